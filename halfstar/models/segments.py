@@ -4,6 +4,7 @@ import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,12 +64,12 @@ def segment_users(
     """Cluster the users' tastes with k-means. Fewer distinct tastes than ``k`` give fewer segments."""
     spark = ratings.sparkSession
     tastes, genres = taste_vectors(ratings, catalog)
-    tastes = materialize(tastes)
+    tastes = materialize(tastes).withColumn("features", array_to_vector(F.col("taste")))
     if genres:
         # Seeding samples by partition and place, so a fixed layout makes it ignore input order.
         partitions = math.ceil(tastes.count() / USERS_PER_PARTITION)
         arranged = tastes.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-        model = KMeans(k=k, seed=seed, featuresCol="taste", predictionCol="segment").fit(arranged)
+        model = KMeans(k=k, seed=seed, predictionCol="segment").fit(arranged)
         assigned = model.transform(tastes)
         centres = [centre.tolist() for centre in model.clusterCenters()]
     else:
