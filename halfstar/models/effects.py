@@ -12,7 +12,7 @@ Genre rows are never built: a rating is weighted by its movie's number of genres
 separated only after the ratings have been summed per movie.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -123,7 +123,7 @@ class EffectsModel:
 
 @dataclass(frozen=True)
 class ModelFamily:
-    """Models fitted side by side. ``n`` and ``effect`` in its tables have a value per variant."""
+    """Models fitted side by side. ``effect`` in its tables is an array with a value per variant."""
 
     variants: Sequence[Variant]
     means: Sequence[float | None]
@@ -132,8 +132,9 @@ class ModelFamily:
 
     def member(self, index: int, terms: Sequence[Term] | None = None) -> EffectsModel:
         """One variant as a model of its own, optionally with only its first terms."""
-        own = {name: F.col(name)[index] for name in ("n", "effect")}
-        tables = {term: self.tables[term].withColumns(own) for term in terms or self.tables}
+        columns = _Columns(self.variants)
+        own = [columns.sql(sql)[index] for sql in ("n_ratings", "{n} AS n", "{effect} AS effect")]
+        tables = {term: self.tables[term].selectExpr(term.key, *own) for term in terms or self.tables}
         reg_param = float(self.variants[index].reg_param)
         return EffectsModel(self.means[index], self.sizes[index], reg_param, tables)
 
@@ -199,74 +200,100 @@ def fit_family(
     if not variants or any(variant.reg_param < 0 for variant in variants):
         raise ValueError("Give at least one reg_param, and none below 0")
 
-    each = _per_variant(variants)
-    movies = materialize(_movie_totals(ratings, catalog, each))
+    columns = _Columns(variants)
+    movies = materialize(_movie_totals(ratings, catalog, columns))
     sizes, means = movies.agg(
-        each("coalesce(sum(n[{i}]), 0)"), each("try_divide(sum(total[{i}]), sum(n[{i}]))")
+        columns.array("coalesce(sum({n}), 0)"), columns.array("try_divide(sum({stars}), sum({n}))")
     ).first()
-    effect = _per_variant(variants, means)(
-        "if(n[{i}] = 0, 0, (total[{i}] - n[{i}] * {mean}) / (n[{i}] + {reg_param}))"
-    ).alias("effect")
+    columns = _Columns(variants, means)
+
+    movies = movies.withColumn("effect", columns.effects("{stars}"))
+    tables = {MOVIE: movies.select("movie_id", *columns.counts, "effect")}
 
     def shrink(totals: DataFrame, term: Term) -> DataFrame:
-        return totals.select(term.key, "n_ratings", "n", effect)
+        effect = columns.effects("{total}").alias("effect")
+        return materialize(totals.select(term.key, *columns.counts, effect))
 
-    tables = {MOVIE: shrink(movies, MOVIE)}
     if USER in terms:
-        users = _user_totals(ratings, movies.select("movie_id", "weight", effect), each)
-        tables[USER] = materialize(shrink(users, USER))
+        tables[USER] = shrink(_user_totals(ratings, movies, columns), USER)
 
     further = terms[2:]
     if further:
-        attributes = movies.select("movie_id", effect, *([] if catalog is None else ["genres"]))
-        cells = _cell_totals(ratings, attributes, tables[USER], further, each)
+        cells = _cell_totals(ratings, movies, tables[USER], further, columns)
         if len(further) > 1:
-            cells = materialize(_sum_by(cells, [term.key for term in further], each))
-        for term in further:
-            tables[term] = materialize(shrink(_sum_by(cells, [term.key], each), term))
-            cells = _take_out(cells, tables[term].select(term.key, "effect"), term.key, each)
+            cells = materialize(_sum_by(cells, [term.key for term in further], columns))
+        for earlier, term in zip((None, *further), further):
+            if earlier:
+                cells = _take_out(cells, tables[earlier].select(earlier.key, "effect"), columns)
+            tables[term] = shrink(_sum_by(cells, [term.key], columns), term)
     return ModelFamily(tuple(variants), means, sizes, tables)
 
 
-PerVariant = Callable[[str], Column]
+class _Columns:
+    """Expands a SQL template into one expression per variant, or per set of training rows.
+
+    Variants that learn from the same rows share ``{n}``, their count of genre rows, and
+    ``{stars}``, their sum of ratings. ``{total}`` is a variant's own sum of what its earlier effects
+    left of the ratings, and ``{effect}`` its element of a looked-up effect.
+    """
+
+    def __init__(self, variants: Sequence[Variant], means: Sequence[float | None] = ()):
+        subsets = list(dict.fromkeys(variant.trains_on for variant in variants))
+        self._fields = [
+            {
+                "trains_on": variant.trains_on,
+                "n": f"n_{subsets.index(variant.trains_on)}",
+                "stars": f"stars_{subsets.index(variant.trains_on)}",
+                "total": f"total_{index}",
+                "effect": f"effect[{index}]",
+                "reg_param": sql_double(variant.reg_param),
+                "mean": sql_double(means[index] if means else None),
+            }
+            for index, variant in enumerate(variants)
+        ]
+        self.counts = ["n_ratings", *dict.fromkeys(self.sql("{n}"))]
 
+    def sql(self, template: str) -> list[str]:
+        return [template.format(**fields) for fields in self._fields]
 
-def _per_variant(variants: Sequence[Variant], means: Sequence[float | None] = ()) -> PerVariant:
-    """A function from a SQL template to an array with one element per variant."""
-    fields = [
-        {
-            "i": index,
-            "trains_on": variant.trains_on,
-            "reg_param": sql_double(variant.reg_param),
-            "mean": sql_double(means[index] if means else None),
-        }
-        for index, variant in enumerate(variants)
-    ]
-    return lambda template: sql_array(template.format(**values) for values in fields)
+    def expand(self, *templates: str) -> list[Column]:
+        distinct = dict.fromkeys(sql for template in templates for sql in self.sql(template))
+        return [F.expr(sql) for sql in distinct]
 
+    def array(self, template: str) -> Column:
+        return sql_array(self.sql(template))
 
-def _movie_totals(ratings: DataFrame, catalog: DataFrame | None, each: PerVariant) -> DataFrame:
-    """Per movie: its ``weight`` in genre rows per rating, and their count and rating total."""
+    def effects(self, total: str) -> Column:
+        return self.array("if({n} = 0, 0, (" + total + " - {n} * {mean}) / ({n} + {reg_param}))")
+
+
+def _movie_totals(ratings: DataFrame, catalog: DataFrame | None, columns: _Columns) -> DataFrame:
+    """Per movie: its ``weight`` in genre rows per rating, and their count and sum of ratings."""
     totals = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"),
-        each("sum(if({trains_on}, 1, 0))").alias("n"),
-        each("sum(if({trains_on}, rating, 0))").alias("total"),
+        *columns.expand(
+            "count(*) AS n_ratings",
+            "sum(if({trains_on}, 1, 0)) AS {n}",
+            "sum(if({trains_on}, rating, 0)) AS {stars}",
+        )
     )
     if catalog is None:
         return totals.withColumn("weight", F.lit(1))
     listed = totals.join(catalog.select("movie_id", "genres"), "movie_id", "left")
-    return listed.withColumn("weight", genre_count()).withColumns({
-        "n": each("weight * n[{i}]"),
-        "total": each("weight * total[{i}]"),
-    })
+    return listed.withColumn("weight", genre_count()).select(
+        "movie_id", "genres", "weight", "n_ratings",
+        *columns.expand("weight * {n} AS {n}", "weight * {stars} AS {stars}"),
+    )
 
 
-def _user_totals(ratings: DataFrame, movies: DataFrame, each: PerVariant) -> DataFrame:
+def _user_totals(ratings: DataFrame, movies: DataFrame, columns: _Columns) -> DataFrame:
     """Per user: the count of genre rows, and their total after the movie effect."""
-    return lookup(ratings, movies, "movie_id").groupBy("user_id").agg(
-        F.count("*").alias("n_ratings"),
-        each("sum(if({trains_on}, weight, 0))").alias("n"),
-        each("sum(if({trains_on}, weight * (rating - effect[{i}]), 0))").alias("total"),
+    rows = lookup(ratings, movies.select("movie_id", "weight", "effect"), "movie_id")
+    return rows.groupBy("user_id").agg(
+        *columns.expand(
+            "count(*) AS n_ratings",
+            "sum(if({trains_on}, weight, 0)) AS {n}",
+            "sum(if({trains_on}, weight * (rating - {effect}), 0)) AS {total}",
+        )
     )
 
 
@@ -275,30 +302,29 @@ def _cell_totals(
     movies: DataFrame,
     users: DataFrame,
     further: Sequence[Term],
-    each: PerVariant,
+    columns: _Columns,
 ) -> DataFrame:
     """Per movie and further keys: the count of genre rows, and their total after both effects."""
-    has_lists = "genres" in movies.columns
-    keys = [term.key for term in further if not (has_lists and term == GENRE)]
+    lists = ["genres"] if "genres" in movies.columns else []
+    keys = [term.key for term in further if not (lists and term == GENRE)]
     rows = lookup(ratings, users.select("user_id", "effect"), "user_id")
     cells = rows.groupBy("movie_id", *keys).agg(
-        F.count("*").alias("n_ratings"),
-        each("sum(if({trains_on}, 1, 0))").alias("n"),
-        each("sum(if({trains_on}, rating - effect[{i}], 0))").alias("total"),
+        *columns.expand(
+            "count(*) AS n_ratings",
+            "sum(if({trains_on}, 1, 0)) AS {n}",
+            "sum(if({trains_on}, rating - {effect}, 0)) AS {total}",
+        )
     )
-    cells = _take_out(cells, movies, "movie_id", each)
-    return explode_genres(cells) if has_lists else cells
+    cells = _take_out(cells, movies.select("movie_id", "effect", *lists), columns)
+    return explode_genres(cells) if lists else cells
 
 
-def _sum_by(cells: DataFrame, keys: Sequence[str], each: PerVariant) -> DataFrame:
-    return cells.groupBy(*keys).agg(
-        F.sum("n_ratings").alias("n_ratings"),
-        each("sum(n[{i}])").alias("n"),
-        each("sum(total[{i}])").alias("total"),
-    )
+def _sum_by(cells: DataFrame, keys: Sequence[str], columns: _Columns) -> DataFrame:
+    sums = ("sum(n_ratings) AS n_ratings", "sum({n}) AS {n}", "sum({total}) AS {total}")
+    return cells.groupBy(*keys).agg(*columns.expand(*sums))
 
 
-def _take_out(cells: DataFrame, effects: DataFrame, key: str, each: PerVariant) -> DataFrame:
-    """Subtract a fitted effect from the totals of the cells that it applies to."""
-    remaining = each("total[{i}] - n[{i}] * effect[{i}]")
-    return lookup(cells, effects, key).withColumn("total", remaining).drop("effect")
+def _take_out(cells: DataFrame, effects: DataFrame, columns: _Columns) -> DataFrame:
+    """Subtract effects, keyed by their first column, from the totals of the cells they apply to."""
+    remaining = dict(zip(columns.sql("{total}"), columns.expand("{total} - {n} * {effect}")))
+    return lookup(cells, effects, effects.columns[0]).withColumns(remaining).drop("effect")

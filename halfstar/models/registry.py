@@ -50,8 +50,7 @@ class ModelRegistry:
         publishes nothing.
         """
         current = self.load()
-        folders = [f"{folder}/events" for folder in self._versions.published().values()]
-        learned = self._spark.read.schema(FEED_SCHEMA).parquet(*folders)
+        learned = self._versions.read_all(FEED_SCHEMA, "events")
         fresh = materialize(valid_events(feed).join(learned, "event_id", "left_anti"))
         if fresh.isEmpty():
             return self.version

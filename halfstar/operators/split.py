@@ -26,7 +26,9 @@ TEST_FRACTION = 0.25
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 MAX_RATING_VALUES = 10_000
-COPIES_PER_CHUNK = 1_000_000
+COPIES_PER_CHUNK = 100_000
+# By Hoeffding's inequality, a rank strays this many times sqrt(n) less than once in 10^13 draws.
+BAND_MARGIN = 4
 
 
 class Stratum(NamedTuple):
@@ -42,7 +44,7 @@ class Stratum(NamedTuple):
 
 
 class Draw(NamedTuple):
-    """The input rows with ``stratum`` and ``drawn`` added, and the strata they were drawn from."""
+    """The input rows with ``stratum`` and ``drawn`` added, and the strata that hold any."""
 
     rows: DataFrame
     strata: list[Stratum]
@@ -114,8 +116,8 @@ def stratified_draw(
     strata = quartile_strata(_rating_counts(tickets))
     above = [(F.col("rating") > stratum.upper_break).cast("int") for stratum in strata[:-1]]
     tickets = tickets.withColumn("stratum", sum(above, F.lit(0)))
-    quotas = [math.ceil(stratum.n * Fraction(str(fraction))) for stratum in strata]
-    drawn = _among_lowest(tickets, quotas, sum(stratum.n for stratum in strata))
+    strata = [stratum for stratum in strata if stratum.n]
+    drawn = _among_lowest(tickets, strata, fraction)
     return Draw(tickets.select(*rows.columns, "stratum", drawn.alias("drawn")), strata)
 
 
@@ -160,36 +162,44 @@ def _rating_counts(rows: DataFrame) -> dict[float, int]:
     return counts
 
 
-def _among_lowest(tickets: DataFrame, quotas: Sequence[int], n_rows: int) -> Column:
-    """A test of whether a row holds one of the ``quotas[stratum]`` lowest tickets of its stratum.
+def _among_lowest(tickets: DataFrame, strata: Sequence[Stratum], fraction: float) -> Column:
+    """A test of whether a row's ticket is among the lowest ``fraction`` of its stratum.
 
-    Tickets are uniform, so their leading bits cut a stratum into about ``sqrt(n_rows)`` buckets
-    of about as many rows. Bucket counts show where the quota runs out, and only that bucket is
-    ranked. One row per stratum is collected.
+    Tickets are uniform, so the last winning one lies in a narrow band around its expected value
+    (Meng, 2013). Tickets below the band are only counted, and those above it ignored; of ``n``
+    rows, about ``8 * sqrt(n)`` are ranked. One row per stratum is collected.
     """
     wins = F.lit(False)
-    if not quotas:
+    if not strata:
         return wins
-    bucket_bits = (n_rows.bit_length() + 1) // 2
-    bucketed = tickets.select(
-        "stratum", "_ticket", "_tie", F.shiftright("_ticket", 64 - bucket_bits).alias("bucket")
-    )
-    stratum = Window.partitionBy("stratum")
-    quota = sql_array(f"{quota}L" for quota in quotas)[F.col("stratum")]
-    earlier = F.sum("count").over(stratum.orderBy("bucket")) - F.col("count")
-    last_buckets = (
-        bucketed.groupBy("stratum", "bucket").count()
-        .withColumn("wanted", quota - earlier)
-        .where(F.col("wanted").between(1, F.col("count")))
+    quotas = [math.ceil(stratum.n * Fraction(str(fraction))) for stratum in strata]
+    bands = [_ticket_band(stratum.n, quota) for stratum, quota in zip(strata, quotas)]
+    numbers = F.lit([stratum.stratum for stratum in strata])
+    quota, band_start, band_end = (
+        F.map_from_arrays(numbers, sql_array(f"{value}L" for value in values))[F.col("stratum")]
+        for values in (quotas, *zip(*bands))
     )
+    ticket, tie = F.col("_ticket"), F.col("_tie")
+    in_band = [F.when(ticket >= band_start, F.col(name)).alias(name) for name in ("_ticket", "_tie")]
+    lowest_first = Window.partitionBy("stratum").orderBy(ticket.asc_nulls_first(), tie)
     last_winners = (
-        bucketed.join(F.broadcast(last_buckets), ["stratum", "bucket"])
-        .withColumn("place", F.row_number().over(stratum.orderBy("_ticket", "_tie")))
-        .where(F.col("place") == F.col("wanted"))
-        .select("stratum", "_ticket", "_tie")
+        tickets.where(ticket <= band_end)
+        .groupBy("stratum", *in_band).count()
+        .withColumn("place", F.sum("count").over(lowest_first))
+        .where((F.col("place") == quota) & ticket.isNotNull())
+        .select("stratum", ticket, tie)
+        .collect()
     )
-    ticket, tie = F.col("_ticket"), F.col("_tie")
-    for index, last_ticket, last_tie in sorted(last_winners.collect()):
+    if len(last_winners) != len(strata):
+        raise ValueError("A quota cannot be met exactly; the row key must be unique")
+    for index, last_ticket, last_tie in sorted(last_winners):
         low_enough = (ticket < last_ticket) | ((ticket == last_ticket) & (tie <= last_tie))
         wins |= (F.col("stratum") == index) & low_enough
     return wins
+
+
+def _ticket_band(n: int, quota: int) -> tuple[int, int]:
+    """The 64-bit values between which the ``quota``-th lowest of ``n`` uniform tickets lies."""
+    margin = math.ceil(BAND_MARGIN * math.sqrt(n)) + 1
+    places = (max(quota - margin, 0), min(quota + margin, n))
+    return tuple((2**64 - 1) * place // n - 2**63 for place in places)

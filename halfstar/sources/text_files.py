@@ -41,12 +41,14 @@ def with_rating_fields(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     complete = F.array_size(fields) == len(RATING_COLUMNS)
     parsers = (parse_integer, parse_integer, parse_decimal, parse_integer)
-    typed = {
-        name: F.when(complete, parse(F.get(fields, index)))
+    typed = [
+        F.when(complete, parse(F.get(fields, index))).alias(name)
         for index, (name, parse) in enumerate(zip(RATING_COLUMNS, parsers))
-    }
+    ]
+    # Filters are not pushed through a generator, so testing a field does not parse it once more.
+    parsed_once = F.inline(F.array(F.struct(*typed)))
     split = lines.withColumn("fields", F.split("line", FIELD_SEPARATOR))
-    return split.withColumns(typed).drop("fields")
+    return split.select(*lines.columns, parsed_once)
 
 
 def split_movie_lines(lines: DataFrame) -> DataFrame:

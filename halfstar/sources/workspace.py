@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+DICTIONARY_OPTION = "parquet.enable.dictionary"
 
 _lock = threading.RLock()
 _session_scratch: dict[str, "Scratch"] = {}
@@ -51,7 +52,9 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and return them without their lineage."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        # Ids, hashes and sums rarely repeat, so only text is worth a dictionary.
+        texts = {f"{DICTIONARY_OPTION}#{name}": True for name, kind in rows.dtypes if kind == "string"}
+        rows.write.option(DICTIONARY_OPTION, False).options(**texts).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def close(self) -> None:

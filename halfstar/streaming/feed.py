@@ -86,9 +86,12 @@ class FeedJob(ABC):
     def add_to_totals(self, additions: DataFrame, version: int) -> None:
         """Write a version in which ``additions`` are added to the stored values of their keys."""
         stored = having(self.table.read(before=version), additions, *self.keys)
+        self.table.change(self.summed(stored, additions), version=version)
+
+    def summed(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
+        """One row per key, with each of the other columns summed over both tables."""
         sums = [F.sum(name).alias(name) for name in stored.columns if name not in self.keys]
-        totals = stored.unionByName(additions).groupBy(*self.keys).agg(*sums)
-        self.table.change(totals, version=version)
+        return stored.unionByName(additions).groupBy(*self.keys).agg(*sums)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:

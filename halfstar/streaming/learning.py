@@ -1,13 +1,14 @@
 """Online learning: score each arriving rating first, and only then learn from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.columns import ColumnOrName
-from halfstar.models.effects import EffectsModel, Term
+from halfstar.functions.columns import sql_array
+from halfstar.models.effects import EffectsModel
 from halfstar.models.evaluation import combine_genre_rows
-from halfstar.operators.cleaning import genre_rows, with_rating_year
-from halfstar.operators.joins import having, lookup, union_all
+from halfstar.operators.cleaning import explode_genres, with_genres, with_rating_year
+from halfstar.operators.joins import having, union_all
+from halfstar.session import run_together
 from halfstar.sources.tables import literal_table
 from halfstar.sources.versions import Versions
 from halfstar.sources.workspace import Scratch
@@ -17,16 +18,15 @@ EVENT_COLUMNS = ("event_id", "user_id", "movie_id", "rating")
 SCORE_SCHEMA = (
     "event_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, prediction DOUBLE, batch INT"
 )
-SUMS = ("n_ratings", "n", "total")
 
 
 class ScoreThenLearn(FeedJob):
     """Predicts a batch with the model that earlier batches left, then updates that model with it.
 
     No rating influences its own prediction, so the stored predictions give an honest running error.
-    The table keeps each key's count and its total of what the earlier terms left over. A batch adds
-    to them term by term, in the order of a full fit. The mean and the movie effects stay equal to
-    a full refit; later terms do not revisit old ratings, so they drift from it slowly.
+    The table keeps each key's count and its total of what the earlier terms left of the ratings.
+    The mean and the movie effects stay equal to a full refit. Later terms take out the earlier
+    effects as they stood when a rating was scored, so they drift slowly from a refit.
     """
 
     schema = "term STRING, level STRING, n_ratings BIGINT, n BIGINT, total DOUBLE"
@@ -42,73 +42,74 @@ class ScoreThenLearn(FeedJob):
             self.table.create(self._starting_totals())
 
     def store(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        rows = genre_rows(with_rating_year(scratch.keep(batch)), self._catalog)
-        levels = [_keyed(rows, term) for term in self._start.tables]
-        needed = union_all([self._overall(0, 0.0), *levels]).select(*self.keys).distinct()
-        totals = scratch.keep(having(self.table.read(before=version), needed, *self.keys))
-
-        model = self._as_model(totals)
-        scores = combine_genre_rows(model.transform(rows), *EVENT_COLUMNS)
-        scores = scores.select(*EVENT_COLUMNS, "prediction", F.lit(version).alias("batch"))
-        self._scores.publish(version, scores.write.parquet)
-        self.table.change(self._learn(rows, totals, model, scratch), version=version)
+        events = with_genres(with_rating_year(scratch.keep(batch)), self._catalog)
+        rows = explode_genres(events, number="piece")
+        needed = rows.select(self._contributions(with_totals=False)).distinct()
+        stored = scratch.keep(having(self.table.read(before=version), needed, *self.keys))
+
+        scored = self._as_model(stored).transform(rows)
+        scores = combine_genre_rows(scored, *EVENT_COLUMNS).select(
+            *EVENT_COLUMNS, "prediction", F.lit(version).alias("batch")
+        )
+        additions = scored.select(
+            self._contributions(with_totals=True),
+            F.expr("if(piece > 0, 0, 1) AS n_ratings"),
+            F.lit(1).alias("n"),
+        )
+        run_together(
+            self.spark,
+            (
+                lambda: self._scores.publish(version, scores.write.parquet),
+                lambda: self.table.change(self.summed(stored, additions), version=version),
+            ),
+        )
 
     def read(self) -> DataFrame:
         """Every event with the prediction made for it and the number of its ``batch``, from 1."""
-        folders = self._scores.published().values()
-        if not folders:
-            return literal_table(self.spark, [], SCORE_SCHEMA)
-        return self.spark.read.schema(SCORE_SCHEMA).parquet(*folders)
+        return self._scores.read_all(SCORE_SCHEMA)
 
     def model(self) -> EffectsModel:
         """The model as it stands after the last finished batch."""
         return self._as_model(self.table.read())
 
-    def _learn(
-        self, rows: DataFrame, totals: DataFrame, before: EffectsModel, scratch: Scratch
-    ) -> DataFrame:
-        """The totals of the keys that a batch touches, with the batch added."""
-        n, total = rows.agg(F.count("*"), F.coalesce(F.sum("rating"), F.lit(0.0))).first()
-        n, total = n + before.n, total + before.n * (before.mean or 0.0)
-        learned = [self._overall(n, total)]
-        rows = rows.withColumn("total", F.col("rating"))
+    def _contributions(self, with_totals: bool) -> Column:
+        """Expands a genre row into its keys, and if it is scored, what it adds to their totals."""
+        entries = [("mean", "'all'", "rating")]
+        remaining = "rating"
         for term in self._start.tables:
-            additions = _keyed(rows, term, "event_id", "total").groupBy(*self.keys).agg(
-                F.count_distinct("event_id").alias("n_ratings"),
-                F.count("*").alias("n"),
-                F.sum("total").alias("total"),
-            )
-            both = totals.where(F.col("term") == term.name).unionByName(additions)
-            sums = scratch.keep(both.groupBy(*self.keys).agg(*(F.sum(s).alias(s) for s in SUMS)))
-            effects = self._effects(sums, term, total / n if n else None).select(term.key, "effect")
-            rows = lookup(rows, effects, term.key).withColumn("total", F.expr("total - effect"))
-            rows = rows.drop("effect")
-            learned.append(sums)
-        return union_all(learned)
+            entries.append((term.name, f"CAST({term.key} AS STRING)", remaining))
+            remaining += f" - coalesce({term.effect}, 0)"
+        fields = "'{}' AS term, {} AS level" + (", {} AS total" if with_totals else "")
+        return F.inline(sql_array(f"struct({fields.format(*entry)})" for entry in entries))
 
     def _starting_totals(self) -> DataFrame:
         model, n = self._start, F.col("n")
         mean = model.mean or 0.0
-        total = (F.col("effect") * (n + model.reg_param) + n * mean).alias("total")
-        levels = [_keyed(table, term, "n_ratings", n, total) for term, table in model.tables.items()]
-        return union_all([self._overall(model.n, model.n * mean), *levels])
+        overall = [("mean", "all", None, model.n, model.n * mean)]
+        levels = [
+            table.select(
+                F.lit(term.name).alias("term"),
+                F.col(term.key).cast("string").alias("level"),
+                "n_ratings",
+                n,
+                (F.col("effect") * (n + model.reg_param) + n * mean).alias("total"),
+            )
+            for term, table in model.tables.items()
+        ]
+        return union_all([literal_table(self.spark, overall, self.schema), *levels])
 
     def _as_model(self, totals: DataFrame) -> EffectsModel:
-        n, total = totals.where(F.col("term") == "mean").select("n", "total").first()
+        n, total = totals.where("term = 'mean'").select("n", "total").first() or (0, 0.0)
         mean = total / n if n else None
-        tables = {term: self._effects(totals, term, mean) for term in self._start.tables}
-        return EffectsModel(mean, n, self._start.reg_param, tables)
-
-    def _effects(self, totals: DataFrame, term: Term, mean: float | None) -> DataFrame:
-        key = F.col("level").try_cast(self._start.tables[term].schema[term.key].dataType)
-        effect = (F.col("total") - F.col("n") * F.lit(mean)) / (F.col("n") + self._start.reg_param)
-        own = totals.where(F.col("term") == term.name)
-        return own.select(key.alias(term.key), "n_ratings", "n", effect.alias("effect"))
-
-    def _overall(self, n: int, total: float) -> DataFrame:
-        return literal_table(self.spark, [("mean", "all", None, n, total)], self.schema)
-
-
-def _keyed(rows: DataFrame, term: Term, *columns: ColumnOrName) -> DataFrame:
-    level = F.col(term.key).cast("string")
-    return rows.select(F.lit(term.name).alias("term"), level.alias("level"), *columns)
+        reg_param = self._start.reg_param
+        effect = (F.col("total") - F.col("n") * F.lit(mean)) / (F.col("n") + reg_param)
+        tables = {
+            term: totals.where(F.col("term") == term.name).select(
+                F.col("level").try_cast(table.schema[term.key].dataType).alias(term.key),
+                "n_ratings",
+                "n",
+                effect.alias("effect"),
+            )
+            for term, table in self._start.tables.items()
+        }
+        return EffectsModel(mean, n, reg_param, tables)

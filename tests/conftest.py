@@ -3,6 +3,8 @@ import os
 import pytest
 
 from halfstar.session import build_session
+from tests import odd_site
+from tests.helpers import write_site
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +22,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_site(tmp_path_factory.mktemp("odd"), **odd_site.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_site(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from halfstar.plans.common_sql import VALID
 from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA, TABLE_SCHEMAS, literal_table
 
 ARROW_TYPES = {"BIGINT": pa.int64(), "DOUBLE": pa.float64(), "STRING": pa.string()}
@@ -57,6 +58,11 @@ def run_sql(data_dir, sql):
         return result.columns, result.fetchall()
 
 
+def valid_rows(data_dir, table="ratings"):
+    """A table's valid ratings as Python tuples, read without Spark."""
+    return run_sql(data_dir, f"SELECT user_id, movie_id, rating, ts FROM {table} WHERE {VALID}")[1]
+
+
 def rows_of(table):
     return [tuple(row) for row in (table.collect() if isinstance(table, DataFrame) else table)]
 
@@ -97,5 +103,5 @@ def _float_order(value):
 def _same(a, b, tolerance):
     if isinstance(a, float) and isinstance(b, float):
         both_nan = math.isnan(a) and math.isnan(b)
-        return both_nan or math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
+        return both_nan or math.isclose(a, b, rel_tol=1e-12, abs_tol=tolerance)
     return a == b
