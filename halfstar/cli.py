@@ -59,6 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
             )
         command.add_argument("--result", help="store the returned table as Parquet at this path")
         command.add_argument("--show", type=int, default=SHOWN_ROWS, help="rows to print")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -66,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, print the start of its result and remove its working tables."""
     options = vars(build_parser().parse_args(arguments))
     job, result_path, shown_rows = (options.pop(name) for name in ("job", "result", "show"))
-    spark = build_session()
+    spark = build_session(settings=dict(item.split("=", 1) for item in options.pop("conf")))
     try:
         result = job(spark, **options)
         if result_path:

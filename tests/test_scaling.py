@@ -25,7 +25,10 @@ def skewed(spark):
     """Ratings of which a third belong to one movie."""
     with scoped_settings(spark, SMALL_SKEW):
         yield spark.range(0, 60_000, numPartitions=8).selectExpr(
-            "id DIV 10 AS user_id", "if(id % 3 = 0, 0, id % 1999) AS movie_id", "3D AS rating"
+            "id DIV 10 AS user_id",
+            "if(id % 3 = 0, 0, id % 1999) AS movie_id",
+            "(pmod(hash(id), 10) + 1) / 2 AS rating",
+            "abs(xxhash64(id)) % 1000000000 AS ts",
         )
 
 
@@ -36,7 +39,7 @@ def skew_joins(table):
 @pytest.mark.parametrize("join", [lookup, having, lacking])
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(skewed, join):
     per_movie = skewed.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
-    joined = join(skewed, per_movie, "movie_id")
+    joined = join(skewed, per_movie.where("mean > 2.5"), "movie_id")
     assert skew_joins(joined.groupBy("movie_id").agg(*map(F.max, joined.columns)))
 
 

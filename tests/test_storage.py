@@ -29,6 +29,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(shared_folder(session)).parent == tmp_path
+    assert shared_folder(session) == folders[1]
+
+
 def test_scratch_removes_only_its_own_tables(spark):
     lasting = materialize(spark.range(5))
     with Scratch(spark) as scratch:
