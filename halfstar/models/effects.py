@@ -78,9 +78,10 @@ class EffectsModel:
         effects = (f"coalesce({term.effect}, 0)" for term in terms)
         return F.expr(" + ".join([sql_double(self.mean), *effects]))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
         """Add each effect and the unclipped ``prediction``; see ``attach_effects``."""
-        return attach_effects(rows, self.tables).withColumn("prediction", self.prediction())
+        attached = attach_effects(rows, self.tables, catalog)
+        return attached.withColumn("prediction", self.prediction())
 
     def support(self, term: Term) -> DataFrame:
         """The number of training ratings per key, in a column such as ``movie_ratings``."""
@@ -138,9 +139,9 @@ class ModelFamily:
         reg_param = float(self.variants[index].reg_param)
         return EffectsModel(self.means[index], self.sizes[index], reg_param, tables)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
         """Add every variant's effects to the rows; see ``attach_effects``."""
-        return attach_effects(rows, self.tables)
+        return attach_effects(rows, self.tables, catalog)
 
     def prediction_sql(self, index: int | str, terms: Sequence[Term] | None = None) -> str:
         """SQL for one variant's prediction of attached rows; ``index`` may itself be SQL."""
@@ -157,20 +158,23 @@ class ModelFamily:
         return f"sqrt(try_divide(sum({error} * {error}), count(*)))"
 
 
-def attach_effects(rows: DataFrame, tables: Mapping[Term, DataFrame]) -> DataFrame:
+def attach_effects(
+    rows: DataFrame, tables: Mapping[Term, DataFrame], catalog: DataFrame | None = None
+) -> DataFrame:
     """Look up each term's effect for the rows.
 
-    Rows that carry a ``genres`` list come back as genre rows if there is a genre term. They are
-    separated after the movie and user lookups, so those joins move each rating only once.
+    With a ``catalog``, a genre term turns the rows into genre rows. That happens after the movie
+    and user lookups, so those joins move each rating only once.
     """
-    # The user comes first: rows often arrive from a join on the movie, and two joins in a row on
-    # one key share their partitioning, which would keep a hot movie from being split.
-    for term in sorted(tables, key=lambda term: term != USER):
-        if term == GENRE and GENRE.key not in rows.columns:
-            rows = explode_genres(rows)
-        effects = tables[term].select(term.key, F.col("effect").alias(term.effect))
-        rows = lookup(rows, effects, term.key)
-    return rows
+    attached = rows
+    for term, table in tables.items():
+        if term == GENRE and catalog is not None:
+            lists = catalog.select("movie_id", "genres")
+            attached = explode_genres(lookup(attached, lists, "movie_id", salt_by=rows))
+        effects = table.select(term.key, F.col("effect").alias(term.effect))
+        salt_by = rows if term.key in rows.columns else attached
+        attached = lookup(attached, effects, term.key, salt_by=salt_by)
+    return attached
 
 
 def fit_effects(
@@ -287,8 +291,8 @@ def _movie_totals(ratings: DataFrame, catalog: DataFrame | None, columns: _Colum
 
 def _user_totals(ratings: DataFrame, movies: DataFrame, columns: _Columns) -> DataFrame:
     """Per user: the count of genre rows, and their total after the movie effect."""
-    rows = lookup(ratings, movies.select("movie_id", "weight", "effect"), "movie_id")
-    return rows.groupBy("user_id").agg(
+    effects = movies.select("movie_id", "weight", "effect")
+    return lookup(ratings, effects, "movie_id", salt_by=ratings).groupBy("user_id").agg(
         *columns.expand(
             "count(*) AS n_ratings",
             "sum(if({trains_on}, weight, 0)) AS {n}",
@@ -307,7 +311,7 @@ def _cell_totals(
     """Per movie and further keys: the count of genre rows, and their total after both effects."""
     lists = ["genres"] if "genres" in movies.columns else []
     keys = [term.key for term in further if not (lists and term == GENRE)]
-    rows = lookup(ratings, users.select("user_id", "effect"), "user_id")
+    rows = lookup(ratings, users.select("user_id", "effect"), "user_id", salt_by=ratings)
     cells = rows.groupBy("movie_id", *keys).agg(
         *columns.expand(
             "count(*) AS n_ratings",

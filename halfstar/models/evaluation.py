@@ -37,7 +37,10 @@ Z_95 = 1.96
 
 
 def tuning_ledger(
-    family: ModelFamily, test: DataFrame, regularized: Variant | None = None
+    family: ModelFamily,
+    test: DataFrame,
+    catalog: DataFrame | None = None,
+    regularized: Variant | None = None,
 ) -> DataFrame:
     """The RMSE of the mean, of each further unshrunk effect and of a shrunk model, in one pass.
 
@@ -51,20 +54,24 @@ def tuning_ledger(
         f"{family.rmse_sql(family.variants.index(variant), terms)} AS rmse)"
         for step, (method, variant, terms) in enumerate(steps, start=1)
     )
-    return family.attach(test).agg(entries.alias("entries")).select(F.inline("entries"))
+    return family.attach(test, catalog).agg(entries.alias("entries")).select(F.inline("entries"))
 
 
 def ledger(
-    family: ModelFamily, test: DataFrame, validation: DataFrame, final: Variant = REGULARIZED
+    family: ModelFamily,
+    test: DataFrame,
+    validation: DataFrame,
+    catalog: DataFrame | None = None,
+    final: Variant = REGULARIZED,
 ) -> DataFrame:
     """The seven-row comparison: six models on ``test``, then the last one on ``validation``."""
     model = family.member(family.variants.index(final), REGULARIZED_TERMS)
-    last_check = overall_error(model.transform(validation)).select(
+    last_check = overall_error(model.transform(validation, catalog)).select(
         F.lit(len(STEPWISE_METHODS) + 2).alias("step"),
         F.lit(VALIDATION_METHOD).alias("method"),
         "*",
     )
-    return tuning_ledger(family, test, final).unionByName(last_check)
+    return tuning_ledger(family, test, catalog, final).unionByName(last_check)
 
 
 def overall_error(scored: DataFrame) -> DataFrame:
@@ -100,16 +107,20 @@ def segment_errors(scored: DataFrame, dimensions: Mapping[str, Column]) -> DataF
     )
 
 
-def support_errors(family: ModelFamily, holdout: DataFrame, names: Mapping[Variant, str]):
-    """Each named variant's RMSE by ``support``: the movie's training ratings, to a power of two."""
-    rows = lookup(family.attach(holdout), family.member(0).support(MOVIE), "movie_id")
-    highest_bit = F.expr("shiftleft(1L, length(bin(movie_ratings)) - 1)")
-    errors = [
-        F.expr(family.rmse_sql(family.variants.index(variant))).alias(name)
-        for variant, name in names.items()
+def support_errors(
+    family: ModelFamily, holdout: DataFrame, catalog: DataFrame, names: Mapping[Variant, str]
+) -> DataFrame:
+    """Each named variant's RMSE by ``support``: its movie's training ratings, as a power of two."""
+    squared = [
+        F.expr(f"sum(pow(rating - ({family.prediction_sql(index)}), 2))").alias(names[variant])
+        for index, variant in enumerate(family.variants)
     ]
+    movies = family.attach(holdout, catalog).groupBy("movie_id").agg(F.count("*").alias("n"), *squared)
+    highest_bit = F.expr("shiftleft(1L, length(bin(movie_ratings)) - 1)")
     support = F.coalesce(highest_bit, F.lit(0)).alias("support")
-    return rows.groupBy(support).agg(F.count("*").alias("n"), *errors)
+    errors = [F.sqrt(F.sum(name) / F.sum("n")).alias(name) for name in names.values()]
+    supported = movies.join(family.member(0).support(MOVIE), "movie_id", "left")
+    return supported.groupBy(support).agg(F.sum("n").alias("n"), *errors)
 
 
 def calibration(scored: DataFrame) -> DataFrame:

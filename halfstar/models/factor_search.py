@@ -8,9 +8,13 @@ Shrinkage gives the long tail of thinly rated movies little reach, so it is hard
 (the length-based pruning of Teflioudi, Gemulla and Mykytiuk, 2015).
 """
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from halfstar.functions.kernels import best_unrated
 from halfstar.models.factorization import FactorModel
@@ -35,43 +39,48 @@ def recommend_by_factors(
 ) -> DataFrame:
     """Each of the model's users' ``k`` highest-scored movies among ``candidates`` not ``rated``."""
     eligible = model.movies.join(candidates, "movie_id", "left_semi")
-    reach = _length(F.greatest("offset", F.lit(0.0))).alias("reach")
+    # Any positive scale gives a valid bound; a typical user's length makes it tight for most users.
+    scale = model.users.agg(F.sqrt(F.avg(_length() ** 2))).first()[0] or 1.0
+    reach = F.hypot(_length() * scale, F.greatest("offset", F.lit(0.0))).alias("reach")
     movies = materialize(
         with_position(eligible.select("*", reach), F.desc("reach"), "movie_id").withColumns({
             "block": F.expr(f"(position - 1) DIV {block_size}"),
             "slot": F.expr(f"(position - 1) % {block_size}"),
         })
     )
-    slots = movies.select("movie_id", "block", "slot")
-    rated_slots = lookup(rated.select("user_id", "movie_id"), slots, "movie_id", how="inner")
+
+    def rated_slots(first_block: int, depth: int) -> DataFrame:
+        slots = movies.where(F.col("block").between(first_block, depth - 1))
+        slots = slots.select("movie_id", "block", "slot")
+        return lookup(rated, slots, "movie_id", how="inner", salt_by=rated)
 
     def ranked(matches: DataFrame) -> DataFrame:
         return top_k_per_group(matches, k, ["user_id"], F.desc("appeal"), "movie_id")
 
     no_bar = F.lit(float("-inf"))
-    opening = model.users.withColumns({"bar": no_bar, "block": F.lit(0).cast("bigint")})
-    lists = materialize(ranked(_search(opening, movies, rated_slots.where("block = 0"), k)))
+    everyone = model.users.withColumns({"bar": no_bar, "depth": F.lit(1).cast("bigint")})
+    lists = materialize(ranked(_search(everyone, 0, movies, rated_slots(0, 1), k)))
 
     bars = lists.where(F.col("rank") == k).select("user_id", (F.col("appeal") - SLACK).alias("bar"))
     users = model.users.join(bars, "user_id", "left").withColumn("bar", F.coalesce("bar", no_bar))
-    needed_reach = F.col("bar") / _length(F.lit(1.0))
     searching = materialize(
-        users.withColumn("needed_reach", needed_reach)
+        users.withColumn("needed_reach", F.col("bar") / F.hypot(_length() / scale, 1.0))
         .withColumn("depth", _blocks_within(F.col("needed_reach"), movies))
         .where(F.col("depth") > 1)
     )
-    if not searching.isEmpty():
-        visits = searching.withColumn("block", F.explode(F.sequence(F.lit(1), F.col("depth") - 1)))
-        further = _search(visits, movies, having(rated_slots, searching, "user_id"), k)
+    greatest_depth = searching.agg(F.max("depth")).first()[0]
+    if greatest_depth:
+        in_reach = having(rated_slots(1, greatest_depth), searching, "user_id")
+        further = _search(searching, 1, movies, in_reach, k)
         lists = ranked(lists.drop("rank").unionByName(further))
 
     score = (model.mean + F.col("offset") + F.col("appeal")).alias("score")
     return lists.join(model.users, "user_id").select("user_id", "rank", "movie_id", score)
 
 
-def _length(last: Column) -> Column:
-    """The Euclidean length of ``factors`` with one more coordinate."""
-    return F.sqrt(F.aggregate("factors", last * last, lambda total, value: total + value * value))
+def _length() -> Column:
+    """The Euclidean length of ``factors``."""
+    return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, value: total + value * value))
 
 
 def _blocks_within(needed_reach: Column, movies: DataFrame) -> Column:
@@ -88,23 +97,37 @@ def _blocks_within(needed_reach: Column, movies: DataFrame) -> Column:
     return depth.cast("bigint")
 
 
-def _search(visits: DataFrame, movies: DataFrame, rated_slots: DataFrame, k: int) -> DataFrame:
-    """Score users against the blocks they visit. A busy block is copied into several tiles."""
+def _search(
+    users: DataFrame, first_block: int, movies: DataFrame, rated_slots: DataFrame, k: int
+) -> DataFrame:
+    """Score users against the blocks from ``first_block`` up to their ``depth``.
+
+    A block is copied into as many tiles as its visitors fill. There are at most 64 depths.
+    """
+    n_tiles, visitors = F.lit(None).cast("bigint"), 0
+    for depth, n_users in sorted(users.groupBy("depth").count().collect(), reverse=True):
+        visitors += n_users
+        tiles = math.ceil(visitors / USERS_PER_TILE)
+        n_tiles = F.when(F.col("block") < depth, tiles).otherwise(n_tiles)
+
+    blocks = F.explode(F.sequence(F.lit(first_block), F.col("depth") - 1))
     rated = rated_slots.groupBy("user_id", "block").agg(F.collect_set("slot").alias("rated"))
-    tiles = visits.groupBy("block").agg(F.ceil(F.count("*") / USERS_PER_TILE).alias("n_tiles"))
-    users = lookup(lookup(visits, rated, "user_id", "block"), tiles, "block").select(
+    visits = lookup(users.withColumn("block", blocks), rated, "user_id", "block").select(
         F.col("block").alias("visited"),
-        F.pmod(F.xxhash64("user_id"), "n_tiles").alias("tile"),
+        F.pmod(F.xxhash64("user_id"), n_tiles).alias("tile"),
         "user_id", "factors", "bar", "rated",
     )
-    copies = lookup(movies, tiles, "block", how="inner").select(
+    copies = movies.where(F.col("block") >= first_block).select(
         "block",
-        F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile"),
+        F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"),
         "movie_id", "slot", "offset", "factors",
     )
+    no_matches = to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA)).empty_table()
 
     def score_tile(tile_users: pa.Table, tile_movies: pa.Table) -> pa.Table:
+        if not (len(tile_users) and len(tile_movies)):
+            return no_matches
         return best_unrated(tile_users, tile_movies, k)
 
-    tiled = users.groupBy("visited", "tile").cogroup(copies.groupBy("block", "tile"))
+    tiled = visits.groupBy("visited", "tile").cogroup(copies.groupBy("block", "tile"))
     return tiled.applyInArrow(score_tile, MATCH_SCHEMA)

@@ -18,7 +18,8 @@ from halfstar.sources.workspace import materialize
 
 N_SEGMENTS = 8
 MAX_GENRES = 10_000
-USERS_PER_PARTITION = 50_000
+MIN_PARTITIONS = 8
+USERS_PER_PARTITION = 200_000
 
 
 class Segmentation(NamedTuple):
@@ -43,19 +44,18 @@ def taste_vectors(
     if len(genres) > MAX_GENRES:
         raise ValueError(f"A taste has one value per genre, so at most {MAX_GENRES} are supported")
 
-    by_genre = F.map_from_entries(F.collect_list(F.struct("genre", F.struct("n", "total"))))
-    users = rating_totals(ratings, "user_id").join(
-        totals.groupBy("user_id").agg(by_genre.alias("by_genre")), "user_id", "left"
+    users = materialize(
+        ratings.groupBy("user_id").agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
     )
-    mean = F.col("total") / F.col("n")
-    likings = F.transform_values(
-        "by_genre", lambda _, own: (own["total"] - own["n"] * mean) / (own["n"] + reg_param)
+    liking = (F.col("total") - F.col("n") * F.col("mean")) / (F.col("n") + reg_param)
+    place = F.array_position(F.lit(genres).cast("array<string>"), F.col("genre")).cast("int") - 1
+    likings = totals.join(users.drop("n"), "user_id").groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(place, liking))).alias("likings")
     )
-    taste = F.transform(
-        F.lit(genres).cast("array<string>"),
-        lambda genre: F.coalesce(F.col("likings")[genre], F.lit(0.0)),
-    )
-    return users.withColumn("likings", likings).select("user_id", "n", taste.alias("taste")), genres
+    zeros = F.array_repeat(F.lit(0.0), len(genres))
+    taste = F.transform(zeros, lambda zero, index: F.coalesce(F.col("likings")[index], zero))
+    tastes = users.join(likings, "user_id", "left").select("user_id", "n", taste.alias("taste"))
+    return tastes, genres
 
 
 def segment_users(
@@ -67,7 +67,7 @@ def segment_users(
     tastes = materialize(tastes).withColumn("features", array_to_vector(F.col("taste")))
     if genres:
         # Seeding samples by partition and place, so a fixed layout makes it ignore input order.
-        partitions = math.ceil(tastes.count() / USERS_PER_PARTITION)
+        partitions = max(MIN_PARTITIONS, math.ceil(tastes.count() / USERS_PER_PARTITION))
         arranged = tastes.repartition(partitions, "user_id").sortWithinPartitions("user_id")
         model = KMeans(k=k, seed=seed, predictionCol="segment").fit(arranged)
         assigned = model.transform(tastes)
@@ -75,16 +75,15 @@ def segment_users(
     else:
         assigned, centres = tastes.withColumn("segment", F.lit(0)), [[]]
 
-    centre_table = literal_table(spark, enumerate(centres), "segment INT, centre ARRAY<DOUBLE>")
-    gaps = F.zip_with("taste", "centre", lambda own, centre: (own - centre) * (own - centre))
+    own_centre = F.array(*(sql_array(map(sql_double, c)) for c in centres))[F.col("segment")]
+    gaps = F.zip_with("taste", own_centre, lambda value, centre: (value - centre) ** 2)
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
-    members = assigned.join(F.broadcast(centre_table), "segment")
     profiles = [
         (segment, genre, value)
         for segment, centre in enumerate(centres)
         for genre, value in zip(genres, centre)
     ]
     return Segmentation(
-        members.select("user_id", "n", "segment", distance.alias("distance")),
+        assigned.select("user_id", "n", "segment", distance.alias("distance")),
         literal_table(spark, profiles, "segment INT, genre STRING, centre DOUBLE"),
     )

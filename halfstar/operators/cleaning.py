@@ -14,7 +14,13 @@ CLEAN_COLUMNS = ("user_id", "movie_id", "rating", "rating_year", "title", "relea
 
 def with_movies(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give each rating the catalog's columns; they are null if its movie is missing or unknown."""
-    return lookup(ratings, catalog.where(F.col("movie_id").isNotNull()), "movie_id")
+    listed = catalog.where(F.col("movie_id").isNotNull())
+    return lookup(ratings, listed, "movie_id", salt_by=ratings)
+
+
+def describe_movies(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Like ``with_movies``, for a table that has few rows per movie and so no hot key."""
+    return totals.join(catalog, "movie_id", "left")
 
 
 def with_genres(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -50,6 +56,11 @@ def genre_rows(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     return explode_genres(with_genres(ratings, catalog))
 
 
+def genre_totals(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each row of a table of totals by movie, once per genre of that movie."""
+    return explode_genres(describe_movies(totals, catalog.select("movie_id", "genres")))
+
+
 def clean(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """The analysis table. No rating is lost, however incomplete."""
     dated = with_rating_year(ratings).withColumn("rating", nan_to_null("rating"))

@@ -26,7 +26,8 @@ def dense_core(ratings: DataFrame, min_partners: int = MIN_PARTNERS) -> DataFram
             inside = links
             for kind, key in ENTITY_KEYS.items():
                 strong = members.where(~is_weak & (F.col("kind") == kind))
-                inside = having(inside, strong.withColumnRenamed("entity_id", key), key)
+                strong = strong.withColumnRenamed("entity_id", key)
+                inside = having(inside, strong, key, salt_by=links)
             members = scratch.keep(_partner_counts(inside))
         core = members.withColumnRenamed("n_partners", "n_core_partners")
         return materialize(everyone.join(core, ["kind", "entity_id"]))
@@ -41,8 +42,8 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     with Scratch(ratings.sparkSession) as scratch:
         anchor = F.min_by("movie_id", F.xxhash64("movie_id")).alias("node")
         anchors = scratch.keep(ratings.groupBy("user_id").agg(anchor))
-        links = lookup(ratings, anchors, "user_id").select("node", F.col("movie_id").alias("other"))
-        roots = _contract(links, scratch)
+        anchored = lookup(ratings, anchors, "user_id", salt_by=ratings)
+        roots = _contract(anchored.select("node", F.col("movie_id").alias("other")), scratch)
 
         users = anchors.select(F.lit("user"), "user_id", "node")
         movies = ratings.select(F.lit("movie"), "movie_id", F.col("movie_id").alias("node"))

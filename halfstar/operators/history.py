@@ -48,7 +48,7 @@ def _hot_key_totals(ratings: DataFrame, key: str, max_window_rows: int) -> DataF
         return literal_table(ratings.sparkSession, [], schema)
 
     period = F.expr(f"ts DIV {max_window_rows}")
-    seconds = materialize(rating_totals(having(ratings, hot, key), key, "ts"))
+    seconds = materialize(rating_totals(having(ratings, hot, key, salt_by=ratings), key, "ts"))
     seconds = seconds.withColumn("period", period)
     periods = seconds.groupBy(key, "period").agg(*(F.sum(v).alias(v) for v in ("n", "total")))
     carried = [_sum_before(v, [key], "period").alias(f"{v}_carried") for v in ("n", "total")]

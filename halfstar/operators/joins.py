@@ -1,39 +1,70 @@
 """Joins of a large, skewed table with a table that has few rows per key.
 
-Nothing here forces a broadcast: Spark broadcasts the right side when its measured size allows,
-and shuffles otherwise. In a shuffled join, adaptive execution splits the partition of a hot key
-over many tasks, but only if both inputs come straight from their own shuffle and no later step
-relies on the join's partitioning. Matching keys null-safely gives every join that shape, because
-it partitions on expressions that no neighbouring ``groupBy`` shares. It is also the right
-meaning here, as a missing genre or year is an ordinary key.
+A hot key is handled in three layers. Spark broadcasts the right side when its measured size
+allows; nothing here forces that. Beyond that size, the keys that are frequent in ``salt_by`` are
+salted over many tasks. Adaptive execution splits whatever skew remains, but it goes by compressed
+bytes, so on its own it underrates a hot key whose rows look alike.
+
+Keys are matched null-safely, since a missing genre or year is an ordinary key. This also gives both
+inputs a shuffle of their own, without which adaptive execution would not split a partition.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Add the other columns of ``table`` to the rows with equal keys; null where there are none."""
-    return _null_safe_join(rows, table, keys, how)
+MAX_HOT_KEYS = 1000
+# The share of rows that is counted to find hot keys. It affects only how a join's work is spread.
+PROBED_SHARE = 0.01
+# A hot key is cut into pieces of at most this part of an average shuffle partition.
+PIECE_OF_PARTITION = 0.25
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "left",
+    salt_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add the other columns of ``table`` to the rows with equal keys; null where there are none.
+
+    Give ``salt_by`` when the rows have not been aggregated: the rows themselves, or an earlier
+    form of them that is cheaper to read.
+    """
+    if salt_by is not None and not fits_broadcast(table):
+        salted = _salt_hot_keys(rows, table, keys, salt_by)
+        if salted:
+            return lookup(*salted, *keys, "_salt", how=how).drop("_salt")
+    renamed = {key: f"_matched_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def having(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+def having(
+    rows: DataFrame, table: DataFrame, *keys: str, salt_by: DataFrame | None = None
+) -> DataFrame:
     """The rows whose keys occur in ``table``. Reduce a skewed ``table`` to distinct keys first."""
-    return _null_safe_join(rows, table.select(*keys), keys, "left_semi")
+    return lookup(rows, table.select(*keys), *keys, how="left_semi", salt_by=salt_by)
 
 
-def lacking(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+def lacking(
+    rows: DataFrame, table: DataFrame, *keys: str, salt_by: DataFrame | None = None
+) -> DataFrame:
     """The rows whose keys are not in ``table``. Reduce a skewed one to distinct keys first."""
-    return _null_safe_join(rows, table.select(*keys), keys, "left_anti")
+    return lookup(rows, table.select(*keys), *keys, how="left_anti", salt_by=salt_by)
 
 
-def flag_known(rows: DataFrame, known: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a boolean column that tells whether a row's keys occur together in ``known``."""
-    present = known.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, present, *keys).withColumn(flag, F.col(flag).isNotNull())
+def flag_known(rows: DataFrame, known: DataFrame, **flags: Sequence[str]) -> DataFrame:
+    """Add boolean columns that each tell whether some keys of a row occur together in ``known``."""
+    flagged = rows
+    for flag, keys in flags.items():
+        present = known.select(*keys).distinct().withColumn(flag, F.lit(True))
+        flagged = lookup(flagged, present, *keys, salt_by=rows)
+    return flagged.fillna(False, list(flags))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -47,7 +78,29 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_matched_{key}" for key in keys}
-    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size for a table is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: DataFrame
+) -> tuple[DataFrame, DataFrame] | None:
+    """Deal the rows of hot keys out over salts, and copy their table rows to every salt."""
+    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    probed = salt_by.select(fingerprint.alias("key")).sample(PROBED_SHARE, seed=0)
+    frequent = probed.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    counts = dict(frequent.collect())
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = counts.pop(None, 0) / partitions * PIECE_OF_PARTITION
+    hot = {key: count for key, count in counts.items() if count > piece}
+    if not hot:
+        return None
+
+    is_hot = fingerprint.isin(*hot)
+    n_salts = math.ceil(max(hot.values()) / piece)
+    # The input partition tells apart even exact copies, and is the same when a task is retried.
+    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    return rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(every_salt))

@@ -17,6 +17,7 @@ from halfstar.functions.genres import genre_count
 from halfstar.functions.ratings import nan_to_null
 from halfstar.operators.cleaning import (
     clean_catalog,
+    describe_movies,
     explode_genres,
     with_movies,
     with_rating_year,
@@ -46,7 +47,7 @@ def tally_movies(ratings: DataFrame, catalog: DataFrame | None = None, *keys: st
     if catalog is None:
         tally = clean_catalog(rows.groupBy("movie_id", "title", "genres", *keys).agg(count))
     else:
-        tally = with_movies(rows.groupBy("movie_id", *keys).agg(count), clean_catalog(catalog))
+        tally = describe_movies(rows.groupBy("movie_id", *keys).agg(count), clean_catalog(catalog))
     return tally.withColumn("n", F.col("n_ratings") * genre_count())
 
 
@@ -177,7 +178,7 @@ def missing_values(ratings: DataFrame, catalog: DataFrame | None = None) -> Data
         tally = ratings.agg(*counts)
     else:
         attributes = catalog.drop("movie_id").dtypes
-        tally = with_movies(ratings.groupBy("movie_id").agg(*counts), catalog).withColumns({
+        tally = describe_movies(ratings.groupBy("movie_id").agg(*counts), catalog).withColumns({
             f"no_{name}": F.when(_is_missing(name, data_type), F.col("n_rows"))
             for name, data_type in attributes
         })
@@ -206,7 +207,7 @@ def preview(
     rows = ratings.withColumn("rating", nan_to_null("rating"))
     order = [*PREVIEW_ORDER, *(name for name in rows.columns if name not in PREVIEW_ORDER)]
     first = top_k(rows, k, *map(F.asc_nulls_last, order), rank="row_no")
-    return first if catalog is None else with_movies(first, catalog)
+    return first if catalog is None else lookup(first, catalog, "movie_id")
 
 
 def exploration_tables(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
-from halfstar.functions.ratings import RATING_COLUMNS, is_on_scale, nan_to_null
+from halfstar.functions.ratings import PAIR, RATING_COLUMNS, is_on_scale, nan_to_null
 from halfstar.operators.joins import flag_known, lookup, union_all
-from halfstar.operators.split import flag_cold_starts, is_covered
+from halfstar.operators.split import is_covered
 from halfstar.sources.tables import literal_table
+from halfstar.sources.workspace import materialize
 
 # The first and last year in which the site is expected to have collected ratings.
 EXPECTED_YEARS = (1995, 2009)
@@ -32,18 +33,18 @@ def offending_rows(
 
     Of equal rows all but one are repeats, and so are all but the latest rating of a user and movie.
     """
-    pair = ("user_id", "movie_id")
     has_pair = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
     submission = F.struct("ts", "rating")
-    repeated_pairs = (
+    repeated_pairs = materialize(
         log.where(has_pair)
-        .groupBy(*pair)
+        .groupBy(*PAIR)
         .agg(F.count("*").alias("n"), F.max(submission).alias("latest"))
         .where(F.col("n") > 1)
     )
     rows = log.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies"))
-    rows = lookup(rows, repeated_pairs, *pair)
-    rows = lookup(rows, catalog.select("movie_id", F.lit(True).alias("listed")), "movie_id")
+    rows = lookup(rows, repeated_pairs, *PAIR, salt_by=log)
+    listed = catalog.select("movie_id", F.lit(True).alias("listed"))
+    rows = lookup(rows, listed, "movie_id", salt_by=log)
 
     copies, rating = F.col("copies"), nan_to_null("rating")
     in_years = F.coalesce(utc_year("ts").between(*years), F.lit(False))
@@ -71,7 +72,7 @@ def failures_per_rule(offenders: DataFrame) -> DataFrame:
 def holdout_coverage(train: DataFrame, holdouts: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows of each named hold-out repeat a training pair, or bring a new user or movie."""
     rows = union_all(table.withColumn("holdout", F.lit(name)) for name, table in holdouts.items())
-    rows = flag_known(flag_cold_starts(rows, train), train, ["user_id", "movie_id"], "pair_known")
+    rows = flag_known(rows, train, user_known=["user_id"], movie_known=["movie_id"], pair_known=PAIR)
     coverage = (
         F.when(F.col("pair_known"), "pair_seen")
         .when(is_covered(), "both_seen")

@@ -17,6 +17,8 @@ HLL_REGISTER_BITS = 13
 QUANTILE_ACCURACY = 10_000
 # Tracking this many movies keeps every count within 0.035% of its year's ratings.
 TRACKED_MOVIES = 10_000
+# Every task makes its own sketches. They are merged in this many shards first, not all in one task.
+MERGE_SHARDS = 1024
 
 ACTIVITY_PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
 # The grains of a cube over genre and year, in the order of Spark's grouping ids.
@@ -31,7 +33,8 @@ def estimate_audience(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Rows are sketched once, at the finest grain; the coarser grains merge those sketches.
     """
-    cells = genre_rows(with_rating_year(ratings), catalog).groupBy("genre", "rating_year").agg(
+    rows = genre_rows(with_rating_year(ratings), catalog)
+    cells = _with_shard(rows).groupBy("genre", "rating_year", "shard").agg(
         F.count("*").alias("n"),
         F.hll_sketch_agg("user_id", HLL_REGISTER_BITS).alias("users"),
         F.hll_sketch_agg("movie_id", HLL_REGISTER_BITS).alias("movies"),
@@ -69,10 +72,14 @@ def estimate_frequent_movies(
     ``k`` do is counted exactly instead.
     """
     dated = with_rating_year(ratings)
+    shards = _with_shard(dated).groupBy("rating_year", "shard").agg(
+        F.count("*").alias("n"),
+        F.expr(f"approx_top_k_accumulate(movie_id, {tracked})").alias("sketch"),
+    )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})"
     years = materialize(
-        dated.groupBy("rating_year").agg(
-            F.count("*").alias("n_year"),
-            F.expr(f"approx_top_k(movie_id, {tracked}, {tracked})").alias("frequent"),
+        shards.groupBy("rating_year").agg(
+            F.sum("n").alias("n_year"), F.expr(merged).alias("frequent")
         )
     )
     has_enough = F.array_size("frequent") >= k
@@ -84,3 +91,7 @@ def estimate_frequent_movies(
     counts = counts.toDF("rating_year", "n_year", "movie_id", "approx_n")
     ranked = top_k_per_group(counts, k, ["rating_year"], F.desc("approx_n"), "movie_id")
     return ranked.select("rating_year", "rank", "movie_id", "approx_n", "n_year")
+
+
+def _with_shard(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shard", F.spark_partition_id() % MERGE_SHARDS)

@@ -123,8 +123,7 @@ def stratified_draw(
 
 def flag_cold_starts(held_out: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``user_known`` and ``movie_known``: whether each occurs in training. The pair need not."""
-    flagged = flag_known(held_out, train, ["user_id"], "user_known")
-    return flag_known(flagged, train, ["movie_id"], "movie_known")
+    return flag_known(held_out, train, user_known=["user_id"], movie_known=["movie_id"])
 
 
 def is_covered() -> Column:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_date
 from halfstar.functions.genres import distinct_genres
 from halfstar.functions.ratings import is_whole_star
-from halfstar.operators.cleaning import clean_catalog, genre_rows, with_movies, with_rating_year
+from halfstar.operators.cleaning import (
+    clean_catalog,
+    describe_movies,
+    genre_totals,
+    with_rating_year,
+)
 from halfstar.operators.joins import lookup, union_all
 from halfstar.operators.ranking import with_position
 from halfstar.session import run_together
@@ -78,7 +83,7 @@ def summarize_movies(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 def summarize_users(ratings: DataFrame) -> DataFrame:
     """Activity and generosity of every user, and how far they rate from the movies' means."""
     movie_means = materialize(ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
-    return lookup(ratings, movie_means, "movie_id").groupBy("user_id").agg(
+    return lookup(ratings, movie_means, "movie_id", salt_by=ratings).groupBy("user_id").agg(
         F.count("*").alias("n"),
         F.count_distinct("movie_id").alias("n_movies"),
         F.count_distinct(utc_date("ts")).alias("active_days"),
@@ -119,7 +124,7 @@ def summarize_years(ratings: DataFrame) -> DataFrame:
 def summarize_genre_years(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each genre's volume, mean, share and rank per year, and its volume the year before."""
     movie_years = rating_totals(with_rating_year(ratings), "movie_id", "rating_year")
-    cells = genre_rows(movie_years, catalog).groupBy("genre", "rating_year").agg(
+    cells = genre_totals(movie_years, catalog).groupBy("genre", "rating_year").agg(
         F.sum("n").alias("n"), pooled_mean().alias("mean_rating")
     )
     year = Window.partitionBy("rating_year")
@@ -145,7 +150,7 @@ def summarize_movie_ages(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Number and level of ratings by release decade and by the movie's age when rated."""
     movie_years = rating_totals(with_rating_year(ratings), "movie_id", "rating_year")
     return (
-        with_movies(movie_years, clean_catalog(catalog))
+        describe_movies(movie_years, clean_catalog(catalog))
         .groupBy(release_decade().alias("release_decade"), movie_age().alias("movie_age"))
         .agg(
             F.sum("n").alias("n"),
@@ -176,8 +181,7 @@ def summarize_genre_pairs(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     Pairs are formed once per distinct genre list, not per movie or rating.
     """
     lists = materialize(
-        rating_totals(ratings, "movie_id")
-        .join(catalog, "movie_id", "left")
+        describe_movies(rating_totals(ratings, "movie_id"), catalog)
         .groupBy(distinct_genres().alias("list"))
         .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.count("*").alias("n_movies"))
     )

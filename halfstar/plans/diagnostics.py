@@ -8,7 +8,7 @@ from halfstar.functions.statistics import shrunk_mean, stable
 from halfstar.models import evaluation
 from halfstar.models.effects import MOVIE, fit_effects, fit_family
 from halfstar.models.evaluation import PLAIN, REGULARIZED
-from halfstar.operators.cleaning import with_genres, with_movies
+from halfstar.operators.cleaning import describe_movies
 from halfstar.operators.ranking import LIST_LENGTH, top_k_per_group
 from halfstar.sources.tables import Site
 
@@ -30,7 +30,7 @@ def best_and_worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     contenders = movies.select("movie_id", "n_ratings", F.inline(F.array(*entries)))
     extreme_first = F.when(F.col("side") == "best", -F.col("effect")).otherwise(F.col("effect"))
     lists = top_k_per_group(contenders, LIST_LENGTH, ["model", "side"], extreme_first, "movie_id")
-    return with_movies(lists, site.movies).select(
+    return describe_movies(lists, site.movies).select(
         "model", "side", "rank", "movie_id", "title", "n_ratings", "effect"
     )
 
@@ -40,7 +40,7 @@ def error_by_movie_support(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     names = {PLAIN: "rmse_plain", REGULARIZED: "rmse_regularized"}
     family = fit_family(site.ratings, site.movies, list(names))
-    return evaluation.support_errors(family, with_genres(site.probe, site.movies), names)
+    return evaluation.support_errors(family, site.probe, site.movies, names)
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hundred probe ratings that the model misses most, with their training support."""
     site = Site(spark, data_dir)
     model = fit_effects(site.ratings, site.movies)
-    scored = model.transform(with_genres(site.probe, site.movies))
+    scored = model.transform(site.probe, site.movies)
     return evaluation.worst_predictions(scored, model)
 
 
@@ -92,4 +92,4 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _score(site: Site, ratings: DataFrame) -> DataFrame:
     """The genre rows of some ratings, as the regularized model predicts them."""
-    return fit_effects(site.ratings, site.movies).transform(with_genres(ratings, site.movies))
+    return fit_effects(site.ratings, site.movies).transform(ratings, site.movies)

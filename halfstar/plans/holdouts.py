@@ -89,14 +89,15 @@ def covered_probe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     rows = site.probe
     for key in ("movie_id", "user_id"):
-        rows = having(rows, site.ratings.select(key).distinct(), key)
+        rows = having(rows, site.ratings.select(key).distinct(), key, salt_by=site.probe)
     return rows
 
 
 def cold_probe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the probe ratings that bring a new user or a new movie."""
     covered = covered_probe_ratings(spark, data_dir).distinct()
-    return lacking(Site(spark, data_dir).probe, covered, *RATING_COLUMNS)
+    probe = Site(spark, data_dir).probe
+    return lacking(probe, covered, *RATING_COLUMNS, salt_by=probe)
 
 
 def repaired_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

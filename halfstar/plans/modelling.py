@@ -20,7 +20,7 @@ from halfstar.models.effects import (
     fit_family,
 )
 from halfstar.models.evaluation import PLAIN, REGULARIZED
-from halfstar.operators.cleaning import genre_rows, with_genres, with_rating_year
+from halfstar.operators.cleaning import genre_rows, genre_totals, with_rating_year
 from halfstar.operators.summaries import pooled_mean, rating_totals
 from halfstar.sources.tables import Site, write_table
 from halfstar.sources.workspace import new_folder
@@ -30,15 +30,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare five stepwise models and the regularized one, then give that one its last check."""
     site = Site(spark, data_dir)
     family = fit_family(with_rating_year(site.ratings), site.movies, [PLAIN, REGULARIZED], ALL_TERMS)
-    probe = with_genres(with_rating_year(site.probe), site.movies)
-    return evaluation.ledger(family, probe, with_genres(site.final, site.movies))
+    return evaluation.ledger(family, with_rating_year(site.probe), site.final, site.movies)
 
 
 def stepwise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the mean and each further unshrunk effect on the probe set, leaving the final unread."""
     site = Site(spark, data_dir)
     family = fit_family(with_rating_year(site.ratings), site.movies, [PLAIN], ALL_TERMS)
-    return evaluation.tuning_ledger(family, with_genres(with_rating_year(site.probe), site.movies))
+    return evaluation.tuning_ledger(family, with_rating_year(site.probe), site.movies)
 
 
 def plain_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +154,7 @@ def shrunk_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each probe genre row its four unshrunk effects; an unseen key shows as null."""
     site = Site(spark, data_dir)
-    probe = with_genres(with_rating_year(site.probe), site.movies)
-    return _fit(site, 0.0, ALL_TERMS).transform(probe).select(
+    return _fit(site, 0.0, ALL_TERMS).transform(with_rating_year(site.probe), site.movies).select(
         *(term.key for term in ALL_TERMS), *(term.effect for term in ALL_TERMS)
     )
 
@@ -164,7 +162,7 @@ def probe_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each probe genre row with the regularized model."""
     site = Site(spark, data_dir)
-    scored = _fit(site).transform(with_genres(site.probe, site.movies))
+    scored = _fit(site).transform(site.probe, site.movies)
     return scored.select("user_id", "movie_id", "genre", "rating", "prediction")
 
 
@@ -209,8 +207,8 @@ def _effect_table(site: Site, term: Term, reg_param: float) -> DataFrame:
 
 
 def _score_final(site: Site) -> DataFrame:
-    return _fit(site).transform(with_genres(site.final, site.movies))
+    return _fit(site).transform(site.final, site.movies)
 
 
 def _genre_totals(site: Site) -> DataFrame:
-    return genre_rows(rating_totals(site.ratings, "movie_id"), site.movies)
+    return genre_totals(rating_totals(site.ratings, "movie_id"), site.movies)

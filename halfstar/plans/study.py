@@ -139,7 +139,7 @@ def _fit_and_score(
     family.member(family.variants.index(final), REGULARIZED_TERMS).save(f"{out_dir}/model")
 
     curve = tuning.sweep(family, test).where(F.col("reg_param").isin(*tuning.LAMBDA_GRID))
-    ledger = evaluation.ledger(family, test, validation, final)
+    ledger = evaluation.ledger(family, test, validation, final=final)
     stored = write_tables({"lambda_sweep": curve, "ledger": ledger}, out_dir)
     best = tuning.best_setting(stored["lambda_sweep"])
     return {**stored, "best_lambda": write_table(best, f"{out_dir}/best_lambda")}

@@ -7,7 +7,7 @@ from halfstar.functions.dates import utc_date
 from halfstar.functions.genres import genre_count
 from halfstar.functions.ratings import is_valid_rating
 from halfstar.functions.statistics import DEFAULT_REG_PARAM, stable
-from halfstar.operators.cleaning import genre_rows, valid_events, with_genres
+from halfstar.operators.cleaning import describe_movies, genre_totals, valid_events
 from halfstar.operators.joins import having, lacking
 from halfstar.operators.ranking import LIST_LENGTH, top_k_per_group
 from halfstar.operators.summaries import pooled_mean, rating_totals
@@ -43,7 +43,7 @@ class MovieEffects(FeedJob):
 
     def store(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         weighted = [(F.col(name) * genre_count()).alias(name) for name in ("n", "total")]
-        totals = with_genres(batch, self._catalog).select("movie_id", *weighted)
+        totals = describe_movies(batch, self._catalog).select("movie_id", *weighted)
         self.table.change(totals, version=version)
 
     def read(self) -> DataFrame:
@@ -70,7 +70,7 @@ class DailyGenreActivity(FeedJob):
             F.sum("rating").alias("total"),
             F.count_if(utc_date("received_ts") > utc_date("ts")).alias("n_late"),
         )
-        additions = genre_rows(movie_days, self._catalog).groupBy(*self.keys).agg(
+        additions = genre_totals(movie_days, self._catalog).groupBy(*self.keys).agg(
             *(F.sum(name).alias(name) for name in ("n", "total", "n_late"))
         )
         self.add_to_totals(scratch.keep(additions), version)

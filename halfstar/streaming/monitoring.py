@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
 from halfstar.models.effects import MOVIE, USER, EffectsModel
-from halfstar.operators.cleaning import valid_events, with_genres, with_rating_year
+from halfstar.operators.cleaning import valid_events, with_rating_year
 from halfstar.operators.summaries import by_entity
 from halfstar.sources.versions import Versions
 from halfstar.sources.workspace import Scratch
@@ -25,7 +25,7 @@ class ErrorMonitor(FeedJob):
 
     def store(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         events = with_rating_year(scratch.keep(batch))
-        scored = self._model.transform(with_genres(events, self._catalog))
+        scored = self._model.transform(events, self._catalog)
         additions = scored.groupBy(utc_date("received_ts").alias("received_date")).agg(
             F.count("*").alias("n"),
             F.count_if(F.isnull(USER.effect) | F.isnull(MOVIE.effect)).alias("n_unseen"),

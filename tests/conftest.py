@@ -9,10 +9,11 @@ from tests.helpers import write_site
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One local session, in a zone far from UTC so that any reliance on the zone shows."""
+    """One local session. It refuses cross joins, and its zone is far from UTC so that both show."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

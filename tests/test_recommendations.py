@@ -52,11 +52,11 @@ def test_lists_skip_rated_movies_across_pages(spark, page_size):
     "layout",
     [
         {},
-        {"block_size": 4, "shard_size": 15},
-        {"block_size": 5, "heavy_above": 12},
-        {"block_size": 5, "shard_size": 30, "heavy_above": 1},
+        {"block_size": 3},
+        {"heavy_above": 11},
+        {"block_size": 8, "heavy_above": 1},
     ],
-    ids=["one_tile", "shared_tiles", "few_heavy_users", "all_users_heavy"],
+    ids=["default", "shared_tiles", "few_heavy_users", "all_users_heavy"],
 )
 def test_correlations_do_not_depend_on_the_layout_of_the_work(spark, layout):
     draw = random.Random(0)
@@ -78,15 +78,24 @@ def test_correlations_do_not_depend_on_the_layout_of_the_work(spark, layout):
     assert_same_rows(movie_correlations(ratings, min_common=7, **layout), expected)
 
 
-def test_co_moments_equal_dense_products_when_taken_in_small_steps(monkeypatch):
-    monkeypatch.setattr(kernels, "PRODUCTS_PER_STEP", 10)
-    generator = np.random.default_rng(0)
-    a, b = generator.integers(0, 4, (2, 40, 6)).astype(float)
+@pytest.mark.parametrize("one_block", [False, True])
+def test_co_moments_equal_dense_products_when_taken_in_small_steps(monkeypatch, one_block):
+    monkeypatch.setattr(kernels, "PRODUCTS_PER_STEP", 200)
+    a, b = np.random.default_rng(0).integers(0, 3, (2, 40, 9)).astype(float)
+    b = a if one_block else b
     columns = {}
     for side, matrix in (("a", a), ("b", b)):
-        columns[f"slots_{side}"] = [np.flatnonzero(row) for row in matrix]
+        columns[f"movies_{side}"] = [np.flatnonzero(row) for row in matrix]
         columns[f"stars_{side}"] = [row[row > 0] for row in matrix]
-    sums = kernels.co_moments(pa.table(columns).to_batches(max_chunksize=15), 6)
+    batches = list(kernels.co_moments(pa.table(columns), 18, one_block))
+
     has_a, has_b = np.sign(a), np.sign(b)
     factors = [(has_a, has_b), (a, has_b), (has_a, b), (a * a, has_b), (has_a, b * b), (a, b)]
-    assert np.array_equal(sums, [left.T @ right for left, right in factors])
+    sums = np.array([left.T @ right for left, right in factors])
+    expected = [
+        (i, j, *sums[:, i, j].tolist())
+        for i, j in itertools.product(range(9), repeat=2)
+        if sums[0, i, j] >= 18 and (i < j or not one_block)
+    ]
+    assert len(batches) > 1
+    assert_same_rows([row.values() for batch in batches for row in batch.to_pylist()], expected)

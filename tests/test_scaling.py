@@ -3,13 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models.effects import fit_effects
-from halfstar.operators.cleaning import with_genres
 from halfstar.operators.joins import having, lacking, lookup
 from halfstar.operators.ranking import top_k_per_group
-from halfstar.plans import exploration, loading, modelling
+from halfstar.plans import exploration, loading, modelling, modelling_sql
 from halfstar.session import scoped_settings
-from tests.helpers import NO_BROADCAST, executed_plan
+from tests.helpers import NO_BROADCAST, assert_matches_sql, assert_same_rows, executed_plan
 
 # Spark's own rule for splitting a partition, with sizes scaled down to the test table.
 SMALL_SKEW = NO_BROADCAST | {
@@ -43,10 +41,35 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(skewed, join):
     assert skew_joins(joined.groupBy("movie_id").agg(*map(F.max, joined.columns)))
 
 
-def test_scoring_splits_the_hot_movie_in_both_of_its_joins(spark, skewed):
-    catalog = spark.range(1999).selectExpr("id AS movie_id", "concat('A|', id % 5) AS genres")
-    scored = fit_effects(skewed, catalog).transform(with_genres(skewed, catalog))
-    assert sum("movie_id" in join for join in skew_joins(scored)) == 2
+def largest_task_share(table):
+    sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_spreads_a_hot_key_and_changes_no_result(spark, skewed, how):
+    rows = skewed.withColumn("movie_id", F.when(F.col("user_id") % 3 > 0, F.col("movie_id")))
+    table = spark.range(1000).selectExpr("CAST(id AS INT) AS movie_id", "explode(array(1, 2)) AS x")
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plain = lookup(rows, table, "movie_id", how=how)
+        salted = lookup(rows, table, "movie_id", how=how, salt_by=rows)
+        assert largest_task_share(salted) < largest_task_share(plain) / 2
+        assert_same_rows(salted, plain)
+
+
+def test_a_small_table_is_broadcast_and_not_salted(spark):
+    rows = spark.range(60_000).selectExpr("id % 2 AS movie_id")
+    table = spark.range(5).selectExpr("id AS movie_id", "id AS x")
+    plan = executed_plan(lookup(rows, table, "movie_id", salt_by=rows))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+def test_fitting_and_scoring_without_any_broadcast_give_the_same_ledger(spark, small_dir):
+    with scoped_settings(spark, NO_BROADCAST):
+        ledger = modelling.model_leaderboard(spark, small_dir)
+        plan = executed_plan(ledger)
+        assert "_salt" in plan and "Broadcast" not in plan
+        assert_matches_sql(ledger, small_dir, modelling_sql.MODEL_LEADERBOARD)
 
 
 def test_lists_are_cut_before_the_shuffle(skewed):
