@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.session import shuffle_partitions
+
 MAX_HOT_KEYS = 1000
 # The share of rows that is counted to find hot keys. It affects only how a join's work is spread.
 PROBED_SHARE = 0.01
@@ -92,8 +94,7 @@ def _salt_hot_keys(
     probed = salt_by.select(fingerprint.alias("key")).sample(PROBED_SHARE, seed=0)
     frequent = probed.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     counts = dict(frequent.collect())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = counts.pop(None, 0) / partitions * PIECE_OF_PARTITION
+    piece = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession) * PIECE_OF_PARTITION
     hot = {key: count for key, count in counts.items() if count > piece}
     if not hot:
         return None

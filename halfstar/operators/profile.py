@@ -22,7 +22,7 @@ from halfstar.operators.cleaning import (
     with_movies,
     with_rating_year,
 )
-from halfstar.operators.joins import side_by_side
+from halfstar.operators.joins import lookup, side_by_side
 from halfstar.operators.ranking import LIST_LENGTH, top_k
 from halfstar.session import run_together
 from halfstar.sources.tables import literal_table

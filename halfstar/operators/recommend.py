@@ -6,8 +6,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.ratings import PAIR
 from halfstar.functions.statistics import stable
-from halfstar.operators.joins import lookup, union_all
+from halfstar.operators.joins import having, lookup, union_all
 from halfstar.operators.ranking import LIST_LENGTH, top_k_per_group, with_position
 from halfstar.sources.workspace import materialize
 
@@ -25,26 +26,30 @@ def best_unrated_movies(
     """For each user, the ``k`` movies of highest ``appeal`` that they have not rated, exactly.
 
     Movies are ranked once, ties to the lower id, and the ranking is cut into pages. A user's list
-    is the first gaps between the positions they rated. Everyone reads the first page, and a further
-    page only if they rated almost all of the one before, so users never meet the whole catalog.
+    is the first gaps between the positions they rated. Everyone reads the first page. Only those
+    who rated almost all of it go on, to the pages they rated in and those after a crowded one.
     """
     if k > page_size:
         raise ValueError(f"A list of {k} does not fit a page of {page_size}")
     ranking = materialize(with_position(appeals, stable("appeal").desc(), "movie_id"))
-    page = F.expr(f"(position - 1) DIV {page_size}").alias("page")
-    rated_positions = lookup(rated, ranking, "movie_id", how="inner").select(
-        "user_id", page, "position"
-    )
+    ranking = ranking.withColumn("page", F.expr(f"(position - 1) DIV {page_size}"))
 
-    # Repeated ratings can only make a page look fuller than it is, which opens one page too many.
-    crowded = rated_positions.groupBy("user_id", "page").count().where(f"count > {page_size - k}")
-    further = materialize(crowded.select("user_id", (F.col("page") + 1).alias("page")))
-    reading = [users.select("user_id", F.lit(0).alias("page")), rated_positions.where("page = 0")]
-    if not further.isEmpty():
-        reading += [further, lookup(rated_positions, further, "user_id", "page", how="inner")]
-    pages = union_all(reading).groupBy("user_id", "page").agg(
-        F.collect_set("position").alias("taken")
-    )
+    def taken_positions(wanted: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+        placed = lookup(ratings, movies, "movie_id", how="inner", salt_by=rated)
+        rows = union_all([wanted, placed.select("user_id", "page", "position")])
+        return rows.groupBy("user_id", "page").agg(F.collect_set("position").alias("taken"))
+
+    first_pages = users.select("user_id", F.lit(0).alias("page"))
+    # The limit drops nothing; it shows the planner that one page is small enough to broadcast.
+    leading_movies = ranking.where("page = 0").limit(page_size)
+    pages = materialize(taken_positions(first_pages, rated, leading_movies))
+    is_crowded = F.array_size("taken") > page_size - k
+    keen_users = pages.where(is_crowded)
+    if not keen_users.isEmpty():
+        their_ratings = having(rated, keen_users, "user_id", salt_by=rated)
+        every_page = taken_positions(first_pages.limit(0), their_ratings, ranking)
+        next_pages = every_page.where(is_crowded).selectExpr("user_id", "page + 1 AS page")
+        pages = pages.union(taken_positions(next_pages, their_ratings, ranking.where("page > 0")))
 
     start = F.col("page") * page_size
     enough = F.least(F.array_size("taken") + k, F.lit(page_size))
@@ -57,14 +62,13 @@ def best_unrated_movies(
 
 def liked_movies(holdout: DataFrame, train: DataFrame) -> DataFrame:
     """The distinct movies that each user rated highly in a hold-out and not at all in training."""
-    pair = ["user_id", "movie_id"]
-    liked = holdout.where(F.col("rating") >= LIKED_RATING).select(*pair).distinct()
-    return liked.join(train.select(*pair).distinct(), pair, "left_anti")
+    liked = holdout.where(F.col("rating") >= LIKED_RATING).select(*PAIR).distinct()
+    return liked.join(train.select(*PAIR).distinct(), list(PAIR), "left_anti")
 
 
 def list_quality(lists: DataFrame, liked: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Mean precision, recall and NDCG at ``k`` over the users who liked something."""
-    users = liked.join(lists, ["user_id", "movie_id"], "left").groupBy("user_id").agg(
+    users = liked.join(lists, list(PAIR), "left").groupBy("user_id").agg(
         F.count("*").alias("liked"),
         F.count("rank").alias("hits"),
         F.coalesce(F.sum(1 / F.log2(F.col("rank") + 1)), F.lit(0.0)).alias("gain"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import sql_array
 from halfstar.operators.joins import flag_known
+from halfstar.session import shuffle_partitions
 from halfstar.sources.workspace import materialize
 
 DEFAULT_SEED = 1
@@ -61,7 +62,7 @@ def number_copies(
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     copies, start = F.col("_copies"), F.col("_start")
     chunks = counted.withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_partitions(rows.sparkSession)
     spread = chunks.where(copies <= chunk).union(
         chunks.where(copies > chunk).repartition(tasks, *rows.columns, start)
     )

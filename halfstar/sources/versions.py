@@ -41,9 +41,9 @@ class Versions:
         file_system, marker = hadoop_path(self._spark, f"{folder}/{MARKER}")
         file_system.create(marker, False).close()
 
-    def read_all(self, schema: str, table: str = "") -> DataFrame:
+    def read_all(self, schema: str, table: str = "", before: int | None = None) -> DataFrame:
         """The Parquet rows of all versions together, from their subfolder ``table`` if given."""
-        folders = [f"{folder}/{table}" for folder in self.published().values()]
+        folders = [f"{folder}/{table}" for folder in self.published(before).values()]
         if not folders:
             return literal_table(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*folders)

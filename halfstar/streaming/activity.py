@@ -5,17 +5,23 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
 from halfstar.functions.genres import genre_count
-from halfstar.functions.ratings import is_valid_rating
+from halfstar.functions.ratings import PAIR
 from halfstar.functions.statistics import DEFAULT_REG_PARAM, stable
 from halfstar.operators.cleaning import describe_movies, genre_totals, valid_events
-from halfstar.operators.joins import having, lacking
+from halfstar.operators.joins import having
 from halfstar.operators.ranking import LIST_LENGTH, top_k_per_group
 from halfstar.operators.summaries import pooled_mean, rating_totals
+from halfstar.session import run_together
+from halfstar.sources.versions import KeyedTable, Versions
 from halfstar.sources.workspace import Scratch
-from halfstar.streaming.feed import FeedJob
+from halfstar.streaming.feed import FeedJob, updated_totals
 
 WINDOW_DAYS = 7
 
+VISIT_SCHEMA = "user_id BIGINT, movie_id BIGINT, day DATE"
+COUNT_SCHEMA = "window_start DATE, movie_id BIGINT, n_users BIGINT, n BIGINT"
+COUNT_KEYS = ("window_start", "movie_id")
+
 
 class MovieEffects(FeedJob):
     """Every movie's count, mean and shrunk effect over the genre rows of the stream.
@@ -73,7 +79,8 @@ class DailyGenreActivity(FeedJob):
         additions = genre_totals(movie_days, self._catalog).groupBy(*self.keys).agg(
             *(F.sum(name).alias(name) for name in ("n", "total", "n_late"))
         )
-        self.add_to_totals(scratch.keep(additions), version)
+        totals = updated_totals(self.table, scratch.keep(additions), version)
+        self.table.change(totals, version=version)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(*self.keys, "n", "total / n AS mean_rating", "n_late")
@@ -82,8 +89,9 @@ class DailyGenreActivity(FeedJob):
 class TrendingMovies(FeedJob):
     """The movies with the most distinct raters in each window of days that starts at UTC midnight.
 
-    The exact counts live in the stream's state. They only grow, so a window's new list lies among
-    its old list and the movies that the batch touched, and nothing else is ever ranked again.
+    Beside the lists, the job stores the exact counts per window and movie, and the days on which
+    each user rated each movie, which tell whether a rater is new to a window. Counts only grow, so
+    a window's new list lies among its old list and the movies that the batch touched.
     """
 
     schema = "window_start DATE, rank INT, movie_id BIGINT, n_users BIGINT, n BIGINT"
@@ -95,27 +103,49 @@ class TrendingMovies(FeedJob):
         super().__init__(spark, folder)
         self._days = days
         self._k = k
+        self._visits = Versions(spark, f"{folder}/visits")
+        self._counts = KeyedTable(spark, f"{folder}/counts", COUNT_SCHEMA, COUNT_KEYS)
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        day = utc_date("ts")
-        starts = F.array(*(F.date_sub(day, back) for back in range(self._days)))
-        columns = (F.explode(starts).alias("window_start"), "movie_id", "user_id")
-        events = valid_events(feed).select(*columns, F.lit(False).alias("is_rater"))
-        raters = feed.where(is_valid_rating()).select(*columns).dropDuplicates()
+    def store(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
+        day = utc_date("ts").alias("day")
+        visits = scratch.keep(batch.groupBy(*PAIR, day).agg(F.count("*").alias("n")))
+        additions = scratch.keep(self._additions(visits, version))
+        touched = scratch.keep(updated_totals(self._counts, additions, version))
+        run_together(
+            self.spark,
+            (
+                lambda: self._visits.publish(version, visits.write.parquet),
+                lambda: self._counts.change(touched, version=version),
+                lambda: self.table.change(self._lists(touched, version), version=version),
+            ),
+        )
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _additions(self, visits: DataFrame, version: int) -> DataFrame:
+        """The new raters and the events that a batch brings to each window and movie."""
+        history = self._visits.read_all(VISIT_SCHEMA, before=version)
+        earlier = history.join(visits, list(PAIR), "left_semi").withColumn("n", F.lit(0))
+        starts = F.array(*(F.date_sub("day", back) for back in range(self._days)))
         return (
-            events.unionByName(raters.withColumn("is_rater", F.lit(True)))
-            .groupBy("window_start", "movie_id")
-            .agg(F.count_if("is_rater").alias("n_users"), F.count_if(~F.col("is_rater")).alias("n"))
+            visits.unionByName(earlier)
+            .repartition(*PAIR)
+            .withColumn("window_start", F.explode(starts))
+            .groupBy("window_start", *PAIR)
+            .agg(F.sum("n").alias("n"), (F.min("n") > 0).alias("is_new"))
+            .where(F.col("n") > 0)
+            .groupBy(*COUNT_KEYS)
+            .agg(F.count_if("is_new").alias("n_users"), F.sum("n").alias("n"))
         )
 
-    def store(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        touched = scratch.keep(batch)
+    def _lists(self, touched: DataFrame, version: int) -> DataFrame:
+        """The new lists of the windows that a batch touched."""
+
+        def leaders(counts: DataFrame) -> DataFrame:
+            return top_k_per_group(counts, self._k, ["window_start"], F.desc("n_users"), "movie_id")
+
         windows = touched.select("window_start").distinct()
         listed = having(self.table.read(before=version), windows, "window_start")
-        contenders = lacking(listed, touched, "window_start", "movie_id").drop("rank")
-        order = (F.desc("n_users"), "movie_id")
-        lists = top_k_per_group(contenders.unionByName(touched), self._k, ["window_start"], *order)
-        self.table.change(lists, version=version)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        contenders = listed.unionByName(leaders(touched)).groupBy(*COUNT_KEYS)
+        return leaders(contenders.agg(F.max("n_users").alias("n_users"), F.max("n").alias("n")))

@@ -21,6 +21,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -83,16 +84,18 @@ class FeedJob(ABC):
         self.start(feed, availableNow=True).awaitTermination()
         return self.read()
 
-    def add_to_totals(self, additions: DataFrame, version: int) -> None:
-        """Write a version in which ``additions`` are added to the stored values of their keys."""
-        stored = having(self.table.read(before=version), additions, *self.keys)
-        self.table.change(self.summed(stored, additions), version=version)
-
-    def summed(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
-        """One row per key, with each of the other columns summed over both tables."""
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in self.keys]
-        return stored.unionByName(additions).groupBy(*self.keys).agg(*sums)
-
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             self.store(batch, batch_id + 1, scratch)
+
+
+def updated_totals(table: KeyedTable, additions: DataFrame, version: int) -> DataFrame:
+    """The additions to a table of sums, plus what their keys held before ``version``."""
+    stored = having(table.read(before=version), additions, *table.keys)
+    return add_up(stored.unionByName(additions), table.keys)
+
+
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with each of the other columns summed."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)

@@ -12,7 +12,7 @@ from halfstar.session import run_together
 from halfstar.sources.tables import literal_table
 from halfstar.sources.versions import Versions
 from halfstar.sources.workspace import Scratch
-from halfstar.streaming.feed import FeedJob
+from halfstar.streaming.feed import FeedJob, add_up
 
 EVENT_COLUMNS = ("event_id", "user_id", "movie_id", "rating")
 SCORE_SCHEMA = (
@@ -56,11 +56,12 @@ class ScoreThenLearn(FeedJob):
             F.expr("if(piece > 0, 0, 1) AS n_ratings"),
             F.lit(1).alias("n"),
         )
+        learned = add_up(stored.unionByName(additions), self.keys)
         run_together(
             self.spark,
             (
                 lambda: self._scores.publish(version, scores.write.parquet),
-                lambda: self.table.change(self.summed(stored, additions), version=version),
+                lambda: self.table.change(learned, version=version),
             ),
         )
 

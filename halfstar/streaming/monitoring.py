@@ -9,7 +9,7 @@ from halfstar.operators.cleaning import valid_events, with_rating_year
 from halfstar.operators.summaries import by_entity
 from halfstar.sources.versions import Versions
 from halfstar.sources.workspace import Scratch
-from halfstar.streaming.feed import FeedJob
+from halfstar.streaming.feed import FeedJob, updated_totals
 
 
 class ErrorMonitor(FeedJob):
@@ -31,7 +31,8 @@ class ErrorMonitor(FeedJob):
             F.count_if(F.isnull(USER.effect) | F.isnull(MOVIE.effect)).alias("n_unseen"),
             F.sum((F.col("rating") - F.col("prediction")) ** 2).alias("squared_error"),
         )
-        self.add_to_totals(scratch.keep(additions), version)
+        totals = updated_totals(self.table, scratch.keep(additions), version)
+        self.table.change(totals, version=version)
 
     def read(self) -> DataFrame:
         rmse = "sqrt(squared_error / n) AS rmse"
