@@ -33,7 +33,7 @@ def fit_jointly(
         movies = materialize(_solve_movies(pairs, reg_param, tolerance, scratch))
         remaining = F.sum(F.col("total") - n * F.col("effect"))
         users = materialize(
-            lookup(pairs, movies.select("movie_id", "effect"), "movie_id")
+            lookup(pairs, movies.select("movie_id", "effect"), "movie_id", salt_by=pairs)
             .groupBy("user_id")
             .agg(F.sum(n).alias("n"), (remaining / (F.sum(n) + reg_param)).alias("effect"))
         )
@@ -49,13 +49,13 @@ def _solve_movies(
     The system's inverse has no negative entry, so no effect is further from the solution than the
     largest ratio of a movie's ``residual`` to its ``row_sum``.
     """
-    state = scratch.keep(_movie_system(pairs, reg_param))
+    state = scratch.keep(_movie_system(pairs, reg_param, scratch))
     state = state.withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / diagonal")})
     progress, error_bound = _measure(state)
     for _ in range(MAX_ITERATIONS):
         if error_bound is None or error_bound <= tolerance:
             return state.select("movie_id", "n", "effect")
-        state = scratch.keep(_with_image(state, pairs, reg_param))
+        state = scratch.keep(_with_image(state, pairs, reg_param, scratch))
         step = progress / state.agg(F.expr("sum(direction * image)")).first()[0]
         state = state.withColumns({
             "effect": F.col("effect") + step * F.col("direction"),
@@ -68,13 +68,13 @@ def _solve_movies(
     raise RuntimeError(f"The joint fit did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _movie_system(pairs: DataFrame, reg_param: float) -> DataFrame:
+def _movie_system(pairs: DataFrame, reg_param: float, scratch: Scratch) -> DataFrame:
     """Per movie: the system's right-hand side (the first ``residual``), diagonal and row sum."""
     weight = F.sum("n") + reg_param
     users = pairs.groupBy("user_id").agg(
         weight.alias("user_weight"), (F.sum("total") / weight).alias("user_level")
     )
-    return lookup(pairs, users, "user_id").groupBy("movie_id").agg(
+    return lookup(pairs, scratch.keep(users), "user_id", salt_by=pairs).groupBy("movie_id").agg(
         F.sum("n").alias("n"),
         F.expr("sum(total - n * user_level)").alias("residual"),
         (reg_param + F.expr("sum(n * (1 - n / user_weight))")).alias("diagonal"),
@@ -82,12 +82,14 @@ def _movie_system(pairs: DataFrame, reg_param: float) -> DataFrame:
     )
 
 
-def _with_image(state: DataFrame, pairs: DataFrame, reg_param: float) -> DataFrame:
+def _with_image(
+    state: DataFrame, pairs: DataFrame, reg_param: float, scratch: Scratch
+) -> DataFrame:
     """Multiply ``direction`` by the system: out to the users and back to the movies."""
-    outward = lookup(pairs, state.select("movie_id", "direction"), "movie_id")
+    outward = lookup(pairs, state.select("movie_id", "direction"), "movie_id", salt_by=pairs)
     response = _weighted_sum("direction") / (F.sum("n") + reg_param)
-    users = outward.groupBy("user_id").agg(response.alias("response"))
-    back = lookup(pairs, users, "user_id").groupBy("movie_id")
+    users = scratch.keep(outward.groupBy("user_id").agg(response.alias("response")))
+    back = lookup(pairs, users, "user_id", salt_by=pairs).groupBy("movie_id")
     echoes = back.agg(_weighted_sum("response").alias("echo"))
     image = (F.col("n") + reg_param) * F.col("direction") - F.col("echo")
     return echoes.join(state, "movie_id").withColumn("image", image).drop("echo")

@@ -135,7 +135,8 @@ class ModelFamily:
         """One variant as a model of its own, optionally with only its first terms."""
         columns = _Columns(self.variants)
         own = [columns.sql(sql)[index] for sql in ("n_ratings", "{n} AS n", "{effect} AS effect")]
-        tables = {term: self.tables[term].selectExpr(term.key, *own) for term in terms or self.tables}
+        kept = terms or self.tables
+        tables = {term: self.tables[term].selectExpr(term.key, *own) for term in kept}
         reg_param = float(self.variants[index].reg_param)
         return EffectsModel(self.means[index], self.sizes[index], reg_param, tables)
 
@@ -237,8 +238,8 @@ class _Columns:
     """Expands a SQL template into one expression per variant, or per set of training rows.
 
     Variants that learn from the same rows share ``{n}``, their count of genre rows, and
-    ``{stars}``, their sum of ratings. ``{total}`` is a variant's own sum of what its earlier effects
-    left of the ratings, and ``{effect}`` its element of a looked-up effect.
+    ``{stars}``, their sum of ratings. ``{total}`` is a variant's own sum of what its earlier
+    effects left of the ratings, and ``{effect}`` its element of a looked-up effect.
     """
 
     def __init__(self, variants: Sequence[Variant], means: Sequence[float | None] = ()):

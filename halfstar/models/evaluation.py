@@ -23,7 +23,7 @@ from halfstar.models.effects import (
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k
 
-# The ledger's labels: the mean alone and then each unshrunk effect, the shrunk model, its last check.
+# The ledger's labels: the mean alone, each unshrunk effect, the shrunk model, its last check.
 STEPWISE_METHODS = ("just the avg", "movie_eff", "user_eff", "genre_eff", "timestamp_eff")
 REGULARIZED_METHOD = "regularization"
 VALIDATION_METHOD = "validation"
@@ -115,7 +115,8 @@ def support_errors(
         F.expr(f"sum(pow(rating - ({family.prediction_sql(index)}), 2))").alias(names[variant])
         for index, variant in enumerate(family.variants)
     ]
-    movies = family.attach(holdout, catalog).groupBy("movie_id").agg(F.count("*").alias("n"), *squared)
+    rows = family.attach(holdout, catalog)
+    movies = rows.groupBy("movie_id").agg(F.count("*").alias("n"), *squared)
     highest_bit = F.expr("shiftleft(1L, length(bin(movie_ratings)) - 1)")
     support = F.coalesce(highest_bit, F.lit(0)).alias("support")
     errors = [F.sqrt(F.sum(name) / F.sum("n")).alias(name) for name in names.values()]

@@ -55,5 +55,6 @@ class ModelRegistry:
         if fresh.isEmpty():
             return self.version
         rows = union_all(table.select(*RATING_COLUMNS) for table in (ratings, learned, fresh))
-        model = fit_effects(with_rating_year(rows), catalog, current.reg_param, list(current.tables))
+        terms = list(current.tables)
+        model = fit_effects(with_rating_year(rows), catalog, current.reg_param, terms)
         return self.publish(model, fresh)

@@ -62,7 +62,7 @@ def taste_vectors(
 def segment_users(
     ratings: DataFrame, catalog: DataFrame, k: int = N_SEGMENTS, seed: int = DEFAULT_SEED
 ) -> Segmentation:
-    """Cluster the users' tastes with k-means. Fewer distinct tastes than ``k`` give fewer segments."""
+    """Cluster the users' tastes with k-means, into ``k`` segments if that many tastes differ."""
     spark = ratings.sparkSession
     tastes, genres = taste_vectors(ratings, catalog)
     tastes = materialize(tastes).withColumn("features", array_to_vector(F.col("taste")))

@@ -12,10 +12,15 @@ from halfstar.operators.joins import lookup
 CLEAN_COLUMNS = ("user_id", "movie_id", "rating", "rating_year", "title", "release_year", "genre")
 
 
-def with_movies(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Give each rating the catalog's columns; they are null if its movie is missing or unknown."""
+def with_movies(
+    ratings: DataFrame, catalog: DataFrame, salt_by: DataFrame | None = None
+) -> DataFrame:
+    """Give each rating the catalog's columns; they are null if its movie is missing or unknown.
+
+    Hot movies are looked for in ``salt_by``, by default in the ratings themselves.
+    """
     listed = catalog.where(F.col("movie_id").isNotNull())
-    return lookup(ratings, listed, "movie_id", salt_by=ratings)
+    return lookup(ratings, listed, "movie_id", salt_by=ratings if salt_by is None else salt_by)
 
 
 def describe_movies(totals: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -23,9 +28,11 @@ def describe_movies(totals: DataFrame, catalog: DataFrame) -> DataFrame:
     return totals.join(catalog, "movie_id", "left")
 
 
-def with_genres(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_genres(
+    ratings: DataFrame, catalog: DataFrame, salt_by: DataFrame | None = None
+) -> DataFrame:
     """Give each rating its movie's genre list."""
-    return with_movies(ratings, catalog.select("movie_id", "genres"))
+    return with_movies(ratings, catalog.select("movie_id", "genres"), salt_by)
 
 
 def with_rating_year(ratings: DataFrame) -> DataFrame:

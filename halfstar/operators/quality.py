@@ -72,7 +72,9 @@ def failures_per_rule(offenders: DataFrame) -> DataFrame:
 def holdout_coverage(train: DataFrame, holdouts: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows of each named hold-out repeat a training pair, or bring a new user or movie."""
     rows = union_all(table.withColumn("holdout", F.lit(name)) for name, table in holdouts.items())
-    rows = flag_known(rows, train, user_known=["user_id"], movie_known=["movie_id"], pair_known=PAIR)
+    rows = flag_known(
+        rows, train, user_known=["user_id"], movie_known=["movie_id"], pair_known=PAIR
+    )
     coverage = (
         F.when(F.col("pair_known"), "pair_seen")
         .when(is_covered(), "both_seen")

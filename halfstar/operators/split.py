@@ -123,7 +123,7 @@ def stratified_draw(
 
 
 def flag_cold_starts(held_out: DataFrame, train: DataFrame) -> DataFrame:
-    """Add ``user_known`` and ``movie_known``: whether each occurs in training. The pair need not."""
+    """Add ``user_known`` and ``movie_known``: whether each, on its own, occurs in training."""
     return flag_known(held_out, train, user_known=["user_id"], movie_known=["movie_id"])
 
 
@@ -180,11 +180,13 @@ def _among_lowest(tickets: DataFrame, strata: Sequence[Stratum], fraction: float
         for values in (quotas, *zip(*bands))
     )
     ticket, tie = F.col("_ticket"), F.col("_tie")
-    in_band = [F.when(ticket >= band_start, F.col(name)).alias(name) for name in ("_ticket", "_tie")]
+    in_band = {name: F.when(ticket >= band_start, F.col(name)) for name in ("_ticket", "_tie")}
     lowest_first = Window.partitionBy("stratum").orderBy(ticket.asc_nulls_first(), tie)
     last_winners = (
         tickets.where(ticket <= band_end)
-        .groupBy("stratum", *in_band).count()
+        .withColumns(in_band)
+        .groupBy("stratum", ticket, tie)
+        .count()
         .withColumn("place", F.sum("count").over(lowest_first))
         .where((F.col("place") == quota) & ticket.isNotNull())
         .select("stratum", ticket, tie)

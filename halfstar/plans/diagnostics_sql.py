@@ -34,7 +34,7 @@ ERROR_BY_SEGMENT = f"""
 WITH {MODELS},
 labelled AS (
     SELECT unnest(['genre', 'rating_year', 'stars', 'all']) AS dimension,
-           unnest([genre, CAST(rating_year AS VARCHAR), printf('%.0f', ceil(rating)), 'all']) AS label,
+           unnest([genre, rating_year::VARCHAR, printf('%.0f', ceil(rating)), 'all']) AS label,
            rating - prediction AS miss
     FROM {scored("shrunk", "final_rows")})
 SELECT dimension, label, count(*) AS n, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae,

@@ -16,7 +16,8 @@ def _histogram(key: str) -> str:
     return f"""
 WITH {CLEANED},
 sizes AS (SELECT log10(count(*)) AS x FROM cleaned WHERE {key} IS NOT NULL GROUP BY {key}),
-widths AS (SELECT x, coalesce(nullif(max(x) OVER () - min(x) OVER (), 0) / 29, 0.1) AS w FROM sizes),
+widths AS (
+    SELECT x, coalesce(nullif(max(x) OVER () - min(x) OVER (), 0) / 29, 0.1) AS w FROM sizes),
 placed AS (SELECT w, CAST(ceil(x / w - 0.5 - 1e-8) AS BIGINT) AS k FROM widths),
 bins AS (SELECT w, min(k) AS lowest, unnest(range(min(k), max(k) + 1)) AS k FROM placed GROUP BY w)
 SELECT k - lowest AS bin, 10 ^ ((k - 0.5) * w) AS lower_edge, 10 ^ ((k + 0.5) * w) AS upper_edge,

@@ -66,7 +66,7 @@ def holdout_test(
     """
     site = Site(spark, data_dir)
     ratings = split.number_copies(site.ratings, "copy")
-    rows = explode_genres(with_genres(ratings, site.movies), number="piece")
+    rows = explode_genres(with_genres(ratings, site.movies, salt_by=site.ratings), number="piece")
     row_key = (*RATING_COLUMNS, "copy", "piece")
     return split.holdout(rows, fraction, seed=seed, row_key=row_key).drop("copy", "piece")
 

@@ -12,6 +12,7 @@ from halfstar.operators.cleaning import with_movies
 from halfstar.session import run_together
 from halfstar.sources import text_files
 from halfstar.sources.tables import Site, write_table
+from halfstar.sources.workspace import materialize
 
 
 def load_ratings_file(spark: SparkSession, ratings_file: str, out_dir: str) -> DataFrame:
@@ -42,8 +43,9 @@ def load_joined_snapshot(
     a null title and null genres.
     """
     ratings = text_files.read_ratings(spark, ratings_file)
-    catalog = text_files.read_movies(spark, movies_file)
-    return write_table(with_movies(ratings, catalog), f"{out_dir}/snapshot")
+    catalog = materialize(text_files.read_movies(spark, movies_file))
+    joined = with_movies(ratings, catalog, salt_by=text_files.skim_movie_ids(spark, ratings_file))
+    return write_table(joined, f"{out_dir}/snapshot")
 
 
 def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,18 +37,20 @@ def upsert_movie_catalog(
     site = Site(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "upsert_movie_catalog")
     catalog = Catalog(spark, f"{out_dir}/catalog")
-    if not catalog.exists():
+    if not catalog.path:
         catalog.create(site.movies)
     catalog.merge(site.table("movie_lines"))
     return catalog.read()
 
 
-def append_feed_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def append_feed_by_year(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Add the feed to a log stored by rating year, exactly once, and report each year's growth."""
     site = Site(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "append_feed_by_year")
     log = YearLog(spark, f"{out_dir}/rating_log")
-    if not log.exists():
+    if not log.path:
         log.create(site.ratings)
     log.append(site.feed)
     return log.read().groupBy("rating_year").agg(
@@ -62,7 +64,7 @@ def append_feed_by_year(spark: SparkSession, data_dir: str, out_dir: str | None
 def refresh_model_with_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish a model that has learned the feed, keep the one before, and show how effects moved."""
+    """Publish a model that has learned the feed, keep the old one, and show how effects moved."""
     site = Site(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "refresh_model_with_feed")
     registry = ModelRegistry(spark, f"{out_dir}/models")

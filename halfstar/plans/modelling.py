@@ -29,12 +29,13 @@ from halfstar.sources.workspace import new_folder
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare five stepwise models and the regularized one, then give that one its last check."""
     site = Site(spark, data_dir)
-    family = fit_family(with_rating_year(site.ratings), site.movies, [PLAIN, REGULARIZED], ALL_TERMS)
+    train = with_rating_year(site.ratings)
+    family = fit_family(train, site.movies, [PLAIN, REGULARIZED], ALL_TERMS)
     return evaluation.ledger(family, with_rating_year(site.probe), site.final, site.movies)
 
 
 def stepwise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the mean and each further unshrunk effect on the probe set, leaving the final unread."""
+    """Score the mean and each further unshrunk effect on the probe set alone."""
     site = Site(spark, data_dir)
     family = fit_family(with_rating_year(site.ratings), site.movies, [PLAIN], ALL_TERMS)
     return evaluation.tuning_ledger(family, with_rating_year(site.probe), site.movies)
@@ -76,7 +77,9 @@ def score_with_saved_model(
     return score_final_pairs(spark, data_dir, f"{out_dir}/model", out_dir)
 
 
-def score_final_pairs(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str) -> DataFrame:
+def score_final_pairs(
+    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str
+) -> DataFrame:
     """Store a saved model's prediction for each user, movie and genre of the final set."""
     site = Site(spark, data_dir)
     model = EffectsModel.load(spark, model_dir)
@@ -186,7 +189,7 @@ def final_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand out the final set's predictions alone, without the ratings they are judged by."""
+    """Hand out the final set's predictions alone, without the true ratings."""
     return _score_final(Site(spark, data_dir)).select("user_id", "movie_id", "genre", "prediction")
 
 

@@ -35,4 +35,5 @@ SELECT movie_id, length(raw_title) AS title_length, length(token) AS token_lengt
 YEAR_RANGE_STARTS = f"""
 WITH {CATALOG} SELECT movie_id, token, string_split(token, '-')[1] AS range_start FROM catalog"""
 
-YEAR_TEXTS = f"WITH {CATALOG} SELECT movie_id, length(token) > 4 AS is_range, year_text FROM catalog"
+YEAR_TEXTS = f"""
+WITH {CATALOG} SELECT movie_id, length(token) > 4 AS is_range, year_text FROM catalog"""

@@ -10,7 +10,8 @@ entries AS (
     SELECT {DISTINCT_GENRE} AS genre, movie_id, title, n,
            (SELECT mu FROM rated_mean) + effect AS score
     FROM rated_movie JOIN movies USING (movie_id))
-SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DESC, movie_id) AS rank,
+SELECT genre,
+       row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DESC, movie_id) AS rank,
        movie_id, title, n, score
 FROM entries QUALIFY rank <= 10"""
 

@@ -21,7 +21,8 @@ _SWEEP = f"""{TRAIN}, {PROBE}, {FINAL},
 everything AS (
     SELECT 'train' AS source, * FROM train_rows
     UNION ALL SELECT 'probe', * FROM probe_rows UNION ALL SELECT 'final', * FROM final_rows),
-trials AS (SELECT *, reg_param AS scenario, source = 'train' AS trains FROM everything, ({LAMBDAS})),
+trials AS (
+    SELECT *, reg_param AS scenario, source = 'train' AS trains FROM everything, ({LAMBDAS})),
 {_scenarios("tried", "trials")},
 curve AS (SELECT reg_param, {RMSE} AS rmse FROM tried WHERE source = 'probe' GROUP BY ALL),
 best AS (SELECT * FROM curve ORDER BY round(rmse, 9), reg_param LIMIT 1)"""
@@ -37,7 +38,8 @@ together AS (SELECT e.*, reg_param, 1 AS scenario, source <> 'final' AS trains
              FROM everything e, best),
 {_scenarios("refitted", "together")}
 SELECT reg_param, rmse AS rmse_probe,
-       (SELECT {RMSE} FROM tried WHERE source = 'final' AND scenario = best.reg_param) AS rmse_final,
+       (SELECT {RMSE} FROM tried WHERE source = 'final' AND scenario = best.reg_param)
+           AS rmse_final,
        (SELECT {RMSE} FROM refitted WHERE source = 'final') AS rmse_final_refit
 FROM best"""
 

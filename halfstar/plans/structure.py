@@ -1,4 +1,4 @@
-"""Iterative jobs on the links between users and movies, which tell how far effects can be trusted."""
+"""Iterative jobs on the links between users and movies, which tell what effects can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

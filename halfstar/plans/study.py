@@ -20,11 +20,14 @@ from halfstar.operators.joins import union_all
 from halfstar.operators.split import DEFAULT_SEED, TEST_FRACTION, VALIDATION_FRACTION
 from halfstar.session import run_together
 from halfstar.sources.tables import write_table, write_tables
-from halfstar.sources.text_files import read_movies, read_ratings
+from halfstar.sources.text_files import read_movies, read_ratings, skim_movie_ids
+from halfstar.sources.workspace import materialize
 
 # What tells joined ratings apart: their fields, their copy, and the catalog line they were given.
 JOINED_KEY = (*RATING_COLUMNS, "copy", "listing")
-SPLIT_COLUMNS = (*RATING_COLUMNS, "rating_year", "title", "release_year", "genre")
+PREPARED_COLUMNS = (*RATING_COLUMNS, "rating_year", "title", "release_year", "genre")
+# No model reads titles, and they would be most of the bytes in the model's tables.
+MODEL_COLUMNS = (*RATING_COLUMNS, "rating_year", "release_year", "genre")
 
 CLEANED_PREVIEW_ROWS = 6
 
@@ -56,9 +59,9 @@ REPORT_TABLES = {
 def prepare_holdout_tables(
     spark: SparkSession, ratings_file: str, movies_file: str, out_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Store cleaned ``dev`` and ``validation`` tables; dev knows every validation user and movie."""
+    """Store cleaned ``dev`` and ``validation`` tables; dev knows every held-out user and movie."""
     sides = _split_files(spark, ratings_file, movies_file, seed)
-    cleaned = {side: _genre_rows(rows).select(*SPLIT_COLUMNS) for side, rows in sides.items()}
+    cleaned = {side: _genre_rows(rows).select(*PREPARED_COLUMNS) for side, rows in sides.items()}
     stored = write_tables(cleaned, out_dir)
     return union_all(rows.withColumn("side", F.lit(side)) for side, rows in stored.items())
 
@@ -66,7 +69,7 @@ def prepare_holdout_tables(
 def rating_study(
     spark: SparkSession, ratings_file: str, movies_file: str, out_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Run the study and return its ledger, storing splits, profiles, tuning curve and final model."""
+    """Run the study and return its ledger; store its splits, profiles, tuning curve and model."""
     sides = _split_files(spark, ratings_file, movies_file, seed)
     return _run_study(sides, out_dir, seed)["ledger"].select("step", "method", "rmse")
 
@@ -74,7 +77,7 @@ def rating_study(
 def report_tables(
     spark: SparkSession, ratings_file: str, movies_file: str, out_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Run the study and store every table and chart series of its report; return all their cells."""
+    """Run the study and store every table and chart series of its report; return their cells."""
     sides = _split_files(spark, ratings_file, movies_file, seed)
     tables = _run_study(sides, out_dir, seed)
 
@@ -104,7 +107,9 @@ def _split_files(
     lines = split.number_copies(read_movies(spark, movies_file), "copy")
     listings = lines.withColumn("listing", F.xxhash64(*lines.columns)).drop("copy")
     joined = cleaning.with_movies(
-        split.number_copies(ratings, "copy"), cleaning.clean_catalog(listings)
+        split.number_copies(ratings, "copy"),
+        materialize(cleaning.clean_catalog(listings)),
+        salt_by=skim_movie_ids(spark, ratings_file),
     )
     sides = ("dev", "validation")
     return _by_side(split.holdout(joined, VALIDATION_FRACTION, sides, seed, JOINED_KEY), sides)
@@ -120,9 +125,10 @@ def _run_study(sides: dict[str, DataFrame], out_dir: str, seed: int) -> dict[str
 
     def model() -> dict[str, DataFrame]:
         inner = ("train", "test")
-        marked = split.holdout(_genre_rows(dev), TEST_FRACTION, inner, seed, (*JOINED_KEY, "piece"))
+        genre_rows = _genre_rows(dev.drop("title"))
+        marked = split.holdout(genre_rows, TEST_FRACTION, inner, seed, (*JOINED_KEY, "piece"))
         splits = {**_by_side(marked, inner), "validation": _genre_rows(sides["validation"])}
-        narrow = {name: rows.select(*SPLIT_COLUMNS) for name, rows in splits.items()}
+        narrow = {name: rows.select(*MODEL_COLUMNS) for name, rows in splits.items()}
         return _fit_and_score(out_dir, **write_tables(narrow, f"{out_dir}/splits"))
 
     profiles, scores = run_together(dev.sparkSession, (explore, model))

@@ -80,6 +80,12 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return parse_ratings(read_lines(spark, path))
 
 
+def skim_movie_ids(spark: SparkSession, path: str) -> DataFrame:
+    """A quick, lenient reading of a ratings file's movie ids: enough to tell which ones are hot."""
+    second_field = F.split_part("line", F.lit(FIELD_SEPARATOR), F.lit(2))
+    return read_lines(spark, path).select(second_field.try_cast("bigint").alias("movie_id"))
+
+
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
     """The typed rows of a ``movie_id::title::genres`` file."""
     return parse_movies(read_lines(spark, path))

@@ -53,8 +53,8 @@ class Scratch:
         """Compute rows once and return them without their lineage."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         # Ids, hashes and sums rarely repeat, so only text is worth a dictionary.
-        texts = {f"{DICTIONARY_OPTION}#{name}": True for name, kind in rows.dtypes if kind == "string"}
-        rows.write.option(DICTIONARY_OPTION, False).options(**texts).parquet(path)
+        texts = [f"{DICTIONARY_OPTION}#{name}" for name, kind in rows.dtypes if kind == "string"]
+        rows.write.options(**{DICTIONARY_OPTION: False}, **dict.fromkeys(texts, True)).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def close(self) -> None:

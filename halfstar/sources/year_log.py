@@ -1,12 +1,13 @@
 """A rating log stored in one folder per rating year, to which feed events are added once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.cleaning import valid_events, with_rating_year
 from halfstar.sources.tables import RATING_SCHEMA
-from halfstar.sources.workspace import hadoop_path, materialize
+from halfstar.sources.versions import Versions
+from halfstar.sources.workspace import materialize
 
 LOG_SCHEMA = f"event_id BIGINT, {RATING_SCHEMA}, rating_year INT"
 
@@ -20,17 +21,19 @@ class YearLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self._starts = Versions(spark, folder)
 
-    def exists(self) -> bool:
-        """Whether the starting rows have been stored in full."""
-        file_system, marker = hadoop_path(self._spark, f"{self._folder}/_SUCCESS")
-        return file_system.exists(marker)
+    @property
+    def path(self) -> str | None:
+        """The folder that holds the year folders; ``None`` until the starting rows are complete."""
+        return self._starts.published().get(0)
 
     def create(self, ratings: DataFrame) -> None:
-        """Store the starting rows, which have no event id. An existing log is an error."""
+        """Store the starting rows, which have no event id. A stopped attempt can be repeated."""
+        if self.path:
+            raise FileExistsError("The log has been started already")
         rows = with_rating_year(ratings).withColumn("event_id", F.lit(None).cast("bigint"))
-        self._write(rows, "errorifexists")
+        self._starts.publish(0, _by_year(rows).parquet)
 
     def append(self, feed: DataFrame) -> None:
         """Add the feed's valid events that the log lacks, each to the year it was rated in.
@@ -38,16 +41,20 @@ class YearLog:
         No existing file is touched, and a rerun after a stop adds just what is still missing.
         """
         events = materialize(with_rating_year(valid_events(feed)))
-        keys = ["rating_year", "event_id"]
-        # Joining on the year lets Spark skip the folders that the feed does not reach.
-        present = self.read().join(events, keys, "left_semi")
-        fresh = events.join(present, keys, "left_anti")
-        self._write(fresh.hint("rebalance", "rating_year"), "append")
+        year = F.col("rating_year")
+        reached = year.between(*events.agg(F.min(year), F.max(year)).first()) | year.isNull()
+        # A small feed is broadcast here, so the ids in the log are scanned but not shuffled.
+        present = self.read().where(reached).join(events, "event_id", "left_semi")
+        fresh = events.join(present, "event_id", "left_anti")
+        _by_year(fresh.hint("rebalance", "rating_year")).mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """The whole log."""
-        return self._spark.read.schema(LOG_SCHEMA).parquet(self._folder)
+        if not self.path:
+            raise FileNotFoundError("The log has not been started")
+        return self._spark.read.schema(LOG_SCHEMA).parquet(self.path)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.select("event_id", *RATING_COLUMNS, "rating_year").write
-        writer.options(**TASK_COMMIT).mode(mode).partitionBy("rating_year").parquet(self._folder)
+
+def _by_year(rows: DataFrame) -> DataFrameWriter:
+    writer = rows.select("event_id", *RATING_COLUMNS, "rating_year").write
+    return writer.options(**TASK_COMMIT).partitionBy("rating_year")

@@ -56,8 +56,8 @@ class MovieEffects(FeedJob):
         totals = self.table.read()
         mean = totals.agg(pooled_mean()).first()[0]
         n, total = F.col("n"), F.col("total")
-        effect = stable((total - n * F.lit(mean)) / (n + self._reg_param))
-        return totals.select("movie_id", n, (total / n).alias("mean_rating"), effect.alias("effect"))
+        effect = stable((total - n * F.lit(mean)) / (n + self._reg_param)).alias("effect")
+        return totals.select("movie_id", n, (total / n).alias("mean_rating"), effect)
 
 
 class DailyGenreActivity(FeedJob):

@@ -68,15 +68,15 @@ class FeedJob(ABC):
         """The result as of the last finished batch."""
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        """Run in the background; ``trigger`` is as for Spark, e.g. ``processingTime="1 minute"``."""
+        """Run in the background, with a Spark trigger such as ``processingTime="1 minute"``."""
         writer = (
             self.aggregate(feed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
-        with scoped_settings(self.spark, settings):
+        chosen = {name: self.spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        with scoped_settings(self.spark, chosen):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class RatingIngest:
         self._folder = folder
 
     def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
-        """Run in the background; ``trigger`` is as for Spark, e.g. ``processingTime="1 minute"``."""
+        """Run in the background, with a Spark trigger such as ``processingTime="1 minute"``."""
         rows = with_rating_year(with_rating_fields(lines)).withColumns({
             "line": F.when(~is_valid_rating(), F.col("line")),
             "outcome": F.when(is_valid_rating(), "accepted").otherwise("quarantined"),

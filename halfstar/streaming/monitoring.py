@@ -43,7 +43,8 @@ class ColdStartArrivals(FeedJob):
     """The users and movies of the stream that ``train`` lacks, with their events so far."""
 
     schema = (
-        "kind STRING, entity_id BIGINT, n BIGINT, mean_rating DOUBLE, first_ts BIGINT, last_ts BIGINT"
+        "kind STRING, entity_id BIGINT, n BIGINT, mean_rating DOUBLE, "
+        "first_ts BIGINT, last_ts BIGINT"
     )
     keys = ("kind", "entity_id")
 

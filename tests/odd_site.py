@@ -1,4 +1,4 @@
-"""A tiny site with every kind of dirt. All rows, the damaged lines too, are made up for the tests."""
+"""A tiny site with every kind of dirt. All rows, damaged lines too, are made up for the tests."""
 
 import random
 

@@ -20,7 +20,7 @@ def test_every_job_has_a_help_page(capsys):
 
 
 def test_options_are_typed_and_default_like_the_job():
-    options = build_parser().parse_args(["stratified_split", "--data-dir", "d", "--fraction", "0.2"])
+    options = build_parser().parse_args("stratified_split --data-dir d --fraction 0.2".split())
     assert options.job is holdouts.stratified_split
     assert (options.fraction, options.seed, options.out_dir) == (0.2, 1, None)
 

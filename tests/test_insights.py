@@ -57,7 +57,8 @@ def test_activity_quantiles_are_within_their_rank_error(spark, medium_dir):
 
 def test_frequent_movies_are_within_their_count_error(spark, medium_dir):
     exact = defaultdict(Counter)
-    for year, movie in run_sql(medium_dir, f"WITH {TRAIN} SELECT rating_year, movie_id FROM train")[1]:
+    sql = f"WITH {TRAIN} SELECT rating_year, movie_id FROM train"
+    for year, movie in run_sql(medium_dir, sql)[1]:
         exact[year][movie] += 1
     rows = insights.approx_frequent_movies(spark, medium_dir).collect()
     for year, counts in exact.items():

@@ -43,7 +43,8 @@ def test_snapshot_doubles_repeated_movies_and_never_matches_null_ids(spark, tmp_
         (2, 8, 3.0, 11, None, None),
         (3, None, 2.0, 12, None, None),
     ]
-    assert_same_rows(loading.load_joined_snapshot(spark, ratings, movies, f"{tmp_path}/o"), expected)
+    snapshot = loading.load_joined_snapshot(spark, ratings, movies, f"{tmp_path}/out")
+    assert_same_rows(snapshot, expected)
 
 
 def test_compressed_files_with_windows_line_endings_are_read(spark, tmp_path):

@@ -1,4 +1,5 @@
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -16,8 +17,9 @@ from tests.odd_site import YEAR_2000
 def earlier_dir(tmp_path):
     """The odd site at a time when only part of the feed and the movie file had arrived."""
     tables = odd_site.tables()
-    partial = {name: tables[name][: len(tables[name]) // 3] for name in ("rating_feed", "movie_lines")}
-    return write_site(tmp_path / "earlier", **(tables | partial))
+    for name in ("rating_feed", "movie_lines"):
+        tables[name] = tables[name][: len(tables[name]) // 3]
+    return write_site(tmp_path / "earlier", **tables)
 
 
 def feed_table(spark, *ratings):
@@ -33,7 +35,7 @@ def feed_table(spark, *ratings):
     ],
     ids=["ratings", "catalog", "log"],
 )
-def test_overlapping_and_repeated_runs_equal_one_run(spark, earlier_dir, odd_dir, tmp_path, job, sql):
+def test_overlapping_runs_equal_one_run(spark, earlier_dir, odd_dir, tmp_path, job, sql):
     for data_dir in (earlier_dir, odd_dir, odd_dir):
         result = job(spark, data_dir, f"{tmp_path}/store")
     assert_matches_sql(result, odd_dir, sql)
@@ -65,7 +67,7 @@ def test_rejected_movie_lines_are_quarantined_unchanged(spark, odd_dir, tmp_path
 
 def test_appending_touches_only_the_years_of_new_events(spark, tmp_path):
     def files(year):
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob(f"log/*={year}/*")}
+        return {path: path.stat().st_mtime_ns for path in Path(log.path).glob(f"*={year}/*")}
 
     log = YearLog(spark, f"{tmp_path}/log")
     log.create(ratings_table(spark, [(1, 1, 3.0, YEAR_2000 - 1), (1, 1, 3.0, YEAR_2000)]))
@@ -83,8 +85,8 @@ def test_files_left_behind_by_a_killed_append_are_not_published(spark, tmp_path)
     finished.append(feed)
     killed.create(start)
     # What a job leaves when it dies after a task has finished but before the job has.
-    staged = tmp_path / "killed/_temporary/0/task_1_0001_m_000000/rating_year=2000"
-    shutil.copytree(tmp_path / "finished/rating_year=2000", staged)
+    staged = f"{killed.path}/_temporary/0/task_1_0001_m_000000/rating_year=2000"
+    shutil.copytree(f"{finished.path}/rating_year=2000", staged)
 
     killed.append(feed)
     assert_same_rows(killed.read(), finished.read())

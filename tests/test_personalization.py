@@ -22,7 +22,7 @@ def pair(row):
 
 
 def gain_over_baseline(data_dir, predictions):
-    """The share by which predictions lower the additive model's error on the probe rows they cover."""
+    """The share by which predictions lower the additive model's error on their probe rows."""
     predicted = {pair(row): row["prediction"] for row in predictions}
     assert len(predicted) == len(predictions)
     rows = [row for row in probe_records(data_dir) if pair(row) in predicted]

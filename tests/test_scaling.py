@@ -89,7 +89,7 @@ def test_the_validity_rule_reaches_the_scan(spark, small_dir):
 
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, small_dir):
     parsed = loading.scan_ratings(spark, small_dir)
-    assert executed_plan(parsed.dropna()).count("RLIKE") == executed_plan(parsed).count("RLIKE") == 4
+    assert [executed_plan(rows).count("RLIKE") for rows in (parsed, parsed.dropna())] == [4, 4]
 
 
 def test_the_leaderboard_stays_in_the_jvm_and_has_only_equi_joins(spark, small_dir):

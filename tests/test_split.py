@@ -103,10 +103,10 @@ def test_unrated_rows_and_repeated_row_keys_are_refused(spark):
 
 
 def test_the_stored_tables_hold_every_rating_once(spark, odd_dir, tmp_path):
-    strata = holdouts.stratified_split(spark, odd_dir, str(tmp_path), fraction=0.3, seed=7).collect()
+    strata = holdouts.stratified_split(spark, odd_dir, str(tmp_path), fraction=0.3, seed=7)
     drawn, kept = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("drawn", "kept"))
     assert_same_rows(drawn.union(kept).select(*RATING_COLUMNS), valid_rows(odd_dir))
-    assert all(row["n_drawn"] == math.ceil(row["n"] * Fraction(3, 10)) for row in strata)
+    assert all(row["n_drawn"] == math.ceil(row["n"] * Fraction(3, 10)) for row in strata.collect())
     sample = holdouts.stratified_sample(spark, odd_dir, fraction=0.3, seed=7)
     assert_same_rows(sample, drawn.drop("drawn"))
 

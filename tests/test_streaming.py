@@ -145,7 +145,8 @@ def test_batch_boundaries_do_not_matter(spark, tmp_path):
 
 def test_ratings_are_scored_before_they_are_learned(spark, deliver, site_dir, tmp_path):
     scores = deliver(streams.stream_score_then_learn, site_dir).collect()
-    assert sorted((row["event_id"], row["batch"]) for row in scores) == [(1, 1), (2, 1), (4, 2), (6, 3)]
+    batches = sorted((row["event_id"], row["batch"]) for row in scores)
+    assert batches == [(1, 1), (2, 1), (4, 2), (6, 3)]
     predictions = {row["event_id"]: row["prediction"] for row in scores}
     assert predictions[1] == predictions[2] == 3.0
     mean = (4 * 3 + 5 + 5 + 2) / 7

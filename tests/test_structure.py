@@ -104,7 +104,11 @@ def test_the_joint_fit_needs_shrinkage(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [structure.dense_rating_core, structure.rating_graph_components, structure.converged_effects_model],
+    [
+        structure.dense_rating_core,
+        structure.rating_graph_components,
+        structure.converged_effects_model,
+    ],
 )
 def test_no_ratings_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

@@ -25,7 +25,7 @@ def write_files(folder, rating_lines, movie_lines):
 def lines(small_dir):
     """The small snapshot's rating and movie lines, with the odd lines added."""
     return [
-        [row[0] for row in run_sql(small_dir, f"SELECT line FROM {table} ORDER BY line_no")[1]] + odd
+        [line for _, line in run_sql(small_dir, f"FROM {table} ORDER BY line_no")[1]] + odd
         for table, odd in (("rating_lines", RATING_LINES), ("movie_lines", MOVIE_LINES))
     ]
 
@@ -65,8 +65,8 @@ def test_preparing_loses_no_genre_row_and_leaves_no_cold_start(prepared, lines,
 
 def test_the_study_splits_the_prepared_tables(prepared, stored):
     train, test = stored("splits/train"), stored("splits/test")
-    assert_same_rows(train.union(test), prepared.where("side = 'dev'").drop("side"))
-    assert_same_rows(stored("splits/validation"), prepared.where("side <> 'dev'").drop("side"))
+    for side, rows in (("dev", train.union(test)), ("validation", stored("splits/validation"))):
+        assert_same_rows(rows, prepared.where(f"side = '{side}'").drop("side", "title"))
     n_dev = train.count() + test.count()
     assert test.count() / n_dev == pytest.approx(0.25, abs=0.005)
     assert stored("profile/shape").first()["n_genre_rows"] == n_dev
@@ -83,7 +83,7 @@ def test_ledger_curve_and_model_follow_from_the_stored_splits(spark, report, sto
     assert_same_rows(stored("ledger").select("step", "rmse"), enumerate(errors, start=1))
     assert max(errors[1:]) < errors[0]
 
-    curve = [(value, brute_force.rmse(test, brute_force.fit(train, value))) for value in LAMBDA_GRID]
+    curve = [(v, brute_force.rmse(test, brute_force.fit(train, v))) for v in LAMBDA_GRID]
     assert_same_rows(stored("lambda_sweep"), curve)
     assert_same_rows(stored("best_lambda"), [min(curve, key=lambda point: point[1])])
 
@@ -94,7 +94,8 @@ def test_ledger_curve_and_model_follow_from_the_stored_splits(spark, report, sto
 
 def test_the_ledger_does_not_depend_on_the_order_of_lines(spark, lines, stored, tmp_path):
     files = write_files(tmp_path, *(texts[::-1] for texts in lines))
-    assert_same_rows(study.rating_study(spark, *files, f"{tmp_path}/out"), stored("ledger").drop("n"))
+    ledger = study.rating_study(spark, *files, f"{tmp_path}/out")
+    assert_same_rows(ledger, stored("ledger").drop("n"))
 
 
 def test_the_report_holds_every_table_in_reading_order(report):
