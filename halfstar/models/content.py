@@ -7,7 +7,7 @@ decade by ridge regression, and the user's liking for the movie's genres.
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,11 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.summaries import release_decade
 from halfstar.sources.workspace import materialize
 
-# Attributes are hashed, so the regression has a fixed size however untidy the genre names are.
-GENRE_FEATURES = 1024
-DECADE_FEATURES = 256
+# The regression is solved directly, which Spark does for up to 4096 coefficients. Rarer spellings
+# of a genre or decade than these get no coefficient of their own; their movies still count.
+MAX_TOKENS = 2000
+# Stands for a missing genre list or release year, and so learns what such movies have in common.
+UNKNOWN = ""
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class ContentModel:
         """``user_seen`` and a ``prediction`` on the scale for each distinct user and movie."""
         described = _describe(pairs.select("user_id", "movie_id").distinct(), catalog)
         rows = self.baseline.transform(self.regression.transform(described))
-        rows = rows.withColumn("genre", F.explode_outer("genre_list"))
+        rows = rows.withColumn("genre", F.explode("genre_list"))
         liking = F.coalesce("liking", F.lit(0.0))
         estimate = self.baseline.prediction([USER]) + F.col("expected_effect") + liking
         return lookup(rows, self.likings, "user_id", "genre").groupBy("user_id", "movie_id").agg(
@@ -77,20 +79,21 @@ def fit_content_model(
 
 
 def _describe(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the movie's ``genre_list`` and ``decade`` as token lists, empty where unknown."""
+    """Add the movie's ``genre_list`` and ``decade`` as lists of at least one token."""
+    genres = F.when(F.array_size(distinct_genres()) > 0, distinct_genres())
     return with_movies(rows, clean_catalog(catalog)).select(
         *rows.columns,
-        F.coalesce(distinct_genres(), F.array()).alias("genre_list"),
-        F.array_compact(F.array(release_decade().cast("string"))).alias("decade"),
+        F.coalesce(genres, F.lit([UNKNOWN])).alias("genre_list"),
+        F.array(F.coalesce(release_decade().cast("string"), F.lit(UNKNOWN))).alias("decade"),
     )
 
 
 def _regression(penalty: float) -> Pipeline:
     return Pipeline(
         stages=[
-            HashingTF(inputCol="genre_list", outputCol="genre_flags", numFeatures=GENRE_FEATURES),
+            CountVectorizer(inputCol="genre_list", outputCol="genre_flags", vocabSize=MAX_TOKENS),
             Normalizer(inputCol="genre_flags", outputCol="genre_shares", p=1.0),
-            HashingTF(inputCol="decade", outputCol="decade_flag", numFeatures=DECADE_FEATURES),
+            CountVectorizer(inputCol="decade", outputCol="decade_flag", vocabSize=MAX_TOKENS),
             VectorAssembler(inputCols=["genre_shares", "decade_flag"], outputCol="features"),
             LinearRegression(
                 weightCol="weight",

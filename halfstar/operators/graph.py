@@ -49,7 +49,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
         movies = ratings.select(F.lit("movie"), "movie_id", F.col("movie_id").alias("node"))
         entities = users.union(movies.distinct()).toDF("kind", "entity_id", "node")
         placed = materialize(
-            lookup(entities, roots, "node").select(
+            lookup(entities, roots, "node", salt_by=anchors).select(
                 "kind", "entity_id", F.coalesce("root", "node").alias("root")
             )
         )
@@ -59,7 +59,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
         F.count_if(is_user).alias("n_users"),
         F.count_if(~is_user).alias("n_movies"),
     )
-    return lookup(placed, components, "root").drop("root")
+    return lookup(placed, components, "root", salt_by=placed).drop("root")
 
 
 def _partner_counts(links: DataFrame) -> DataFrame:
@@ -90,11 +90,13 @@ def _contract(links: DataFrame, scratch: Scratch) -> DataFrame:
         best = F.min_by("offer", F.xxhash64("offer", F.lit(step))).alias("leader")
         leaders = scratch.keep(offers.groupBy("node").agg(best))
         merges.append(leaders)
-        led = lookup(lookup(links, leaders, "node"), leaders.toDF("other", "other_leader"), "other")
-        links = led.select("leader", "other_leader").toDF("node", "other")
+        led = links
+        for end in ("node", "other"):
+            led = lookup(led, leaders.toDF(end, f"{end}_leader"), end, salt_by=links)
+        links = led.select("node_leader", "other_leader").toDF("node", "other")
 
     roots = links.toDF("node", "root")
     for leaders in reversed(merges):
-        followed = lookup(leaders, roots.toDF("leader", "root"), "leader")
+        followed = lookup(leaders, roots.toDF("leader", "root"), "leader", salt_by=leaders)
         roots = followed.select("node", F.coalesce("root", "leader").alias("root"))
     return roots

@@ -18,7 +18,7 @@ MOMENT = ("user_id", "movie_id", "ts")
 
 
 def running_means(ratings: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
-    """For each user, movie and second: the count and mean of both one's strictly earlier ratings.
+    """For each user, movie and second: the count and mean of the earlier ratings of each.
 
     An ordinary key is one window. A key with more than ``max_window_rows`` ratings gets its
     running totals from ``_hot_key_totals``, and its rows are salted so that they share no window.
@@ -30,7 +30,7 @@ def running_means(ratings: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) ->
     for (kind, key), hot in zip(ENTITY_KEYS.items(), hot_totals):
         group = [key, F.when(F.col("n_before").isNotNull(), F.xxhash64(*MOMENT))]
         n, total = (F.coalesce(f"{v}_before", _sum_before(v, group, "ts")) for v in ("n", "total"))
-        rows = lookup(rows, hot, key, "ts").select(
+        rows = lookup(rows, hot, key, "ts", salt_by=ratings).select(
             *rows.columns, n.alias(f"{kind}_n"), F.try_divide(total, n).alias(f"{kind}_mean")
         )
     return rows.drop("n", "total")

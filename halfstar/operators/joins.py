@@ -37,7 +37,7 @@ def lookup(
     Give ``salt_by`` when the rows have not been aggregated: the rows themselves, or an earlier
     form of them that is cheaper to read.
     """
-    if salt_by is not None and not fits_broadcast(table):
+    if salt_by is not None and not (_is_small(salt_by) or _is_small(table)):
         salted = _salt_hot_keys(rows, table, keys, salt_by)
         if salted:
             return lookup(*salted, *keys, "_salt", how=how).drop("_salt")
@@ -80,7 +80,7 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def _is_small(table: DataFrame) -> bool:
     """Whether the planner's size for a table is within the session's broadcast threshold."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

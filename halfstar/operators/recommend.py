@@ -41,8 +41,8 @@ def best_unrated_movies(
 
     first_pages = users.select("user_id", F.lit(0).alias("page"))
     # The limit drops nothing; it shows the planner that one page is small enough to broadcast.
-    leading_movies = ranking.where("page = 0").limit(page_size)
-    pages = materialize(taken_positions(first_pages, rated, leading_movies))
+    in_play = ranking.where("page = 0").limit(page_size)
+    pages = materialize(taken_positions(first_pages, rated, in_play))
     is_crowded = F.array_size("taken") > page_size - k
     keen_users = pages.where(is_crowded)
     if not keen_users.isEmpty():
@@ -50,13 +50,14 @@ def best_unrated_movies(
         every_page = taken_positions(first_pages.limit(0), their_ratings, ranking)
         next_pages = every_page.where(is_crowded).selectExpr("user_id", "page + 1 AS page")
         pages = pages.union(taken_positions(next_pages, their_ratings, ranking.where("page > 0")))
+        in_play = ranking
 
     start = F.col("page") * page_size
     enough = F.least(F.array_size("taken") + k, F.lit(page_size))
     gaps = F.slice(F.array_except(F.sequence(start + 1, start + enough), "taken"), 1, k)
     free = pages.select("user_id", F.explode(gaps).alias("position"))
     lists = top_k_per_group(free, k, ["user_id"], "position")
-    listed = lookup(lists, ranking, "position", how="inner")
+    listed = lookup(lists, in_play, "position", how="inner", salt_by=free)
     return listed.select("user_id", "rank", "movie_id", "appeal")
 
 

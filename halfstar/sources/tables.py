@@ -70,6 +70,13 @@ class Site:
         return self.table("final_ratings").where(is_valid_rating())
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The Parquet rows of several folders together; no folders give an empty table."""
+    if not folders:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as Parquet and return the stored table. An existing path is an error."""
     rows.write.parquet(path)

@@ -6,13 +6,13 @@ readable, also on object stores. One writer at a time is assumed.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lacking
-from halfstar.sources.tables import literal_table
+from halfstar.operators.joins import having, lacking, union_all
+from halfstar.sources.tables import read_folders
 from halfstar.sources.workspace import hadoop_path
 
 MARKER = "_PUBLISHED"
@@ -41,12 +41,10 @@ class Versions:
         file_system, marker = hadoop_path(self._spark, f"{folder}/{MARKER}")
         file_system.create(marker, False).close()
 
-    def read_all(self, schema: str, table: str = "", before: int | None = None) -> DataFrame:
+    def read_all(self, schema: str, table: str = "") -> DataFrame:
         """The Parquet rows of all versions together, from their subfolder ``table`` if given."""
-        folders = [f"{folder}/{table}" for folder in self.published(before).values()]
-        if not folders:
-            return literal_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*folders)
+        folders = [f"{folder}/{table}" for folder in self.published().values()]
+        return read_folders(self._spark, folders, schema)
 
 
 class KeyedTable:
@@ -64,17 +62,18 @@ class KeyedTable:
         keys: Sequence[str],
         changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
     ):
+        self.keys = keys
         self._spark = spark
+        self._folder = folder
         self._schema = schema
-        self.keys = keys
         self._changes_per_snapshot = changes_per_snapshot
         self._snapshots = Versions(spark, f"{folder}/snapshots")
-        self._changes = Versions(spark, f"{folder}/changes")
 
     @property
     def version(self) -> int | None:
         """The latest version, or ``None`` if nothing is stored. Starting rows are version 0."""
-        return max([*self._snapshots.published(), *self._changes.published()], default=None)
+        snapshots = self._snapshots.published()
+        return max([*snapshots, *self._changes_after(snapshots).published()], default=None)
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows. A table that starts empty needs no such call."""
@@ -90,31 +89,48 @@ class KeyedTable:
             version = (self.version or 0) + 1
         rows = upserts.withColumn("_deleted", F.lit(False))
         if deletions is not None:
-            gone = deletions.select(*self.keys, F.lit(True).alias("_deleted"))
-            rows = rows.unionByName(gone, allowMissingColumns=True)
+            rows = union_all([rows, deletions.select(*self.keys, F.lit(True).alias("_deleted"))])
         rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        self._changes.publish(version, rows.write.parquet)
-        if version - max(self._snapshots.published(), default=0) >= self._changes_per_snapshot:
+
+        snapshots = self._snapshots.published(before=version)
+        self._changes_after(snapshots).publish(version, rows.write.parquet)
+        if version - max(snapshots, default=0) >= self._changes_per_snapshot:
             self._snapshots.publish(version, self.read().write.parquet)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version was written."""
-        snapshots = self._snapshots.published(before)
-        start = max(snapshots, default=0)
-        changes = [path for v, path in self._changes.published(before).items() if v > start]
-        if snapshots:
-            rows = self._spark.read.schema(self._schema).parquet(snapshots[start])
-        else:
-            rows = literal_table(self._spark, [], self._schema)
+        snapshot, changes = self._folders(before)
+        rows = read_folders(self._spark, snapshot, self._schema)
         if not changes:
             return rows
+        changed = self._history(changes)
+        return lacking(rows, changed, *self.keys).unionByName(self._newest(changed))
 
-        reader = self._spark.read.schema(f"{self._schema}, _deleted BOOLEAN, _version BIGINT")
-        changed = reader.parquet(*changes)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
-        current = (
-            changed.withColumn("_age", F.row_number().over(newest_first))
-            .where((F.col("_age") == 1) & ~F.col("_deleted"))
-            .select(*rows.columns)
-        )
-        return lacking(rows, changed, *self.keys).unionByName(current)
+    def fetch(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, but only the rows that match ``wanted`` in the key columns that it has.
+
+        While ``wanted`` is small enough to broadcast, the table is scanned but not shuffled.
+        """
+        snapshot, changes = self._folders(before)
+        keys = [key for key in self.keys if key in wanted.columns]
+        return self._newest(having(self._history(snapshot + changes), wanted, *keys))
+
+    def _changes_after(self, snapshots: Iterable[int]) -> Versions:
+        return Versions(self._spark, f"{self._folder}/changes_after_{max(snapshots, default=0)}")
+
+    def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
+        """The folder of the last snapshot, if there is one, and those of the changes since."""
+        snapshots = self._snapshots.published(before)
+        changes = self._changes_after(snapshots).published(before)
+        return list(snapshots.values())[-1:], list(changes.values())
+
+    def _history(self, folders: Sequence[str]) -> DataFrame:
+        """Stored rows with their ``_version`` and ``_deleted``, which are null in a snapshot."""
+        schema = f"{self._schema}, _deleted BOOLEAN, _version BIGINT"
+        return read_folders(self._spark, folders, schema)
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        order = (F.desc_nulls_last("_version"), "_deleted")
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order))
+        current = history.withColumn("_age", age).where("_age = 1 AND _deleted IS NOT TRUE")
+        return current.drop("_age", "_deleted", "_version")

@@ -8,11 +8,10 @@ from halfstar.functions.genres import genre_count
 from halfstar.functions.ratings import PAIR
 from halfstar.functions.statistics import DEFAULT_REG_PARAM, stable
 from halfstar.operators.cleaning import describe_movies, genre_totals, valid_events
-from halfstar.operators.joins import having
 from halfstar.operators.ranking import LIST_LENGTH, top_k_per_group
 from halfstar.operators.summaries import pooled_mean, rating_totals
 from halfstar.session import run_together
-from halfstar.sources.versions import KeyedTable, Versions
+from halfstar.sources.versions import KeyedTable
 from halfstar.sources.workspace import Scratch
 from halfstar.streaming.feed import FeedJob, updated_totals
 
@@ -103,7 +102,7 @@ class TrendingMovies(FeedJob):
         super().__init__(spark, folder)
         self._days = days
         self._k = k
-        self._visits = Versions(spark, f"{folder}/visits")
+        self._visits = KeyedTable(spark, f"{folder}/visits", VISIT_SCHEMA, (*PAIR, "day"))
         self._counts = KeyedTable(spark, f"{folder}/counts", COUNT_SCHEMA, COUNT_KEYS)
 
     def store(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
@@ -114,7 +113,7 @@ class TrendingMovies(FeedJob):
         run_together(
             self.spark,
             (
-                lambda: self._visits.publish(version, visits.write.parquet),
+                lambda: self._visits.change(visits.drop("n"), version=version),
                 lambda: self._counts.change(touched, version=version),
                 lambda: self.table.change(self._lists(touched, version), version=version),
             ),
@@ -125,8 +124,7 @@ class TrendingMovies(FeedJob):
 
     def _additions(self, visits: DataFrame, version: int) -> DataFrame:
         """The new raters and the events that a batch brings to each window and movie."""
-        history = self._visits.read_all(VISIT_SCHEMA, before=version)
-        earlier = history.join(visits, list(PAIR), "left_semi").withColumn("n", F.lit(0))
+        earlier = self._visits.fetch(visits.select(*PAIR), before=version).withColumn("n", F.lit(0))
         starts = F.array(*(F.date_sub("day", back) for back in range(self._days)))
         return (
             visits.unionByName(earlier)
@@ -146,6 +144,6 @@ class TrendingMovies(FeedJob):
             return top_k_per_group(counts, self._k, ["window_start"], F.desc("n_users"), "movie_id")
 
         windows = touched.select("window_start").distinct()
-        listed = having(self.table.read(before=version), windows, "window_start")
+        listed = self.table.fetch(windows, before=version)
         contenders = listed.unionByName(leaders(touched)).groupBy(*COUNT_KEYS)
         return leaders(contenders.agg(F.max("n_users").alias("n_users"), F.max("n").alias("n")))

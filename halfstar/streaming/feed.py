@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators.cleaning import valid_events
-from halfstar.operators.joins import having
 from halfstar.session import scoped_settings
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.sources.versions import KeyedTable
@@ -91,8 +90,7 @@ class FeedJob(ABC):
 
 def updated_totals(table: KeyedTable, additions: DataFrame, version: int) -> DataFrame:
     """The additions to a table of sums, plus what their keys held before ``version``."""
-    stored = having(table.read(before=version), additions, *table.keys)
-    return add_up(stored.unionByName(additions), table.keys)
+    return add_up(table.fetch(additions, before=version).unionByName(additions), table.keys)
 
 
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from halfstar.functions.columns import sql_array
 from halfstar.models.effects import EffectsModel
 from halfstar.models.evaluation import combine_genre_rows
 from halfstar.operators.cleaning import explode_genres, with_genres, with_rating_year
-from halfstar.operators.joins import having, union_all
+from halfstar.operators.joins import union_all
 from halfstar.session import run_together
 from halfstar.sources.tables import literal_table
 from halfstar.sources.versions import Versions
@@ -45,7 +45,7 @@ class ScoreThenLearn(FeedJob):
         events = with_genres(with_rating_year(scratch.keep(batch)), self._catalog)
         rows = explode_genres(events, number="piece")
         needed = rows.select(self._contributions(with_totals=False)).distinct()
-        stored = scratch.keep(having(self.table.read(before=version), needed, *self.keys))
+        stored = scratch.keep(self.table.fetch(scratch.keep(needed), before=version))
 
         scored = self._as_model(stored).transform(rows)
         scores = combine_genre_rows(scored, *EVENT_COLUMNS).select(

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
 from halfstar.sources.workspace import Scratch
 from halfstar.streaming.feed import FeedJob
 
@@ -36,7 +35,8 @@ class RatingSessions(FeedJob):
             F.min("start_ts").alias("first_ts"), F.max("end_ts").alias("last_ts")
         )
         nearby = scratch.keep(
-            lookup(self.table.read(before=version), reach, "user_id", how="inner")
+            self.table.fetch(reach, before=version)
+            .join(reach, "user_id")
             .where(self._follows("first_ts", "end_ts") & self._follows("start_ts", "last_ts"))
             .select(*arrivals.columns)
         )

@@ -84,10 +84,22 @@ def test_changes_are_laid_over_the_snapshot_in_order(spark, tmp_path, changes_pe
     assert_same_rows(table.read(), [("b", 4), ("c", 3), (None, 2)])
     assert_same_rows(table.read(before=3), [("a", 2), ("c", 3), (None, 2)])
     assert_same_rows(table.read(before=2), [("a", 2), ("b", 1), ("c", 2), (None, 2)])
+    wanted = rows(("a", 0), ("b", 0), (None, 0), ("z", 0))
+    assert_same_rows(table.fetch(wanted), [("b", 4), (None, 2)])
+    assert_same_rows(table.fetch(wanted, before=2), [("a", 2), ("b", 1), (None, 2)])
     with pytest.raises(FileExistsError):
         table.create(rows())
 
 
+def test_a_version_can_be_written_again_after_its_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], changes_per_snapshot=1)
+    table.create(literal_table(spark, [("a", 1), ("b", 1)], SCHEMA))
+    for _ in range(2):
+        increased = table.read(before=1).where("name = 'a'").withColumn("value", F.col("value") + 1)
+        table.change(increased, version=1)
+    assert_same_rows(table.read(), [("a", 2), ("b", 1)])
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     table.create(literal_table(spark, [("a", 1)], SCHEMA))
