@@ -1,29 +1,39 @@
 """Every job that has a SQL definition returns exactly what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from halfstar.cli import find_jobs
-from halfstar.session import run_together
 from tests.helpers import assert_matches_sql
 
+JOBS = find_jobs()
 
-def defined_jobs():
-    """Pair each job with the constant of the same name in its sibling SQL module."""
-    for name, job in find_jobs().items():
-        sibling = f"{job.__module__}_sql"
-        if find_spec(sibling) and (sql := getattr(import_module(sibling), name.upper(), None)):
-            yield pytest.param(job, sql, id=name)
 
+def definition(name):
+    """The constant that bears a job's name in its sibling SQL module, if there is one."""
+    sibling = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(sibling), name.upper(), None) if find_spec(sibling) else None
 
-@pytest.mark.parametrize(("job", "sql"), list(defined_jobs()))
-def test_job_equals_its_definition(spark, small_dir, odd_dir, job, sql):
-    def check_usual_tables():
-        assert_matches_sql(job(spark, small_dir), small_dir, sql)
 
-    def check_odd_tables():
-        assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir):
+    """Runs the selected comparisons several at a time, since jobs this small mostly wait."""
+    folders = {"usual": small_dir, "odd": odd_dir}
 
-    run_together(spark, (check_usual_tables, check_odd_tables))
+    def compare(name, tables):
+        assert_matches_sql(JOBS[name](spark, folders[tables]), folders[tables], definition(name))
+
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in own_tests]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["usual", "odd"])
+@pytest.mark.parametrize("name", [name for name in JOBS if definition(name)])
+def test_job_equals_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
