@@ -13,7 +13,7 @@ separated only after the ratings have been summed per movie.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from halfstar.functions.columns import sql_array, sql_double
 from halfstar.functions.genres import genre_count
 from halfstar.functions.statistics import DEFAULT_REG_PARAM
 from halfstar.operators.cleaning import explode_genres
-from halfstar.operators.joins import lookup, union_all
+from halfstar.operators.joins import having, lookup, union_all
 from halfstar.sources.tables import literal_table, write_tables
 from halfstar.sources.workspace import materialize
 
@@ -83,6 +83,16 @@ class EffectsModel:
         attached = attach_effects(rows, self.tables, catalog)
         return attached.withColumn("prediction", self.prediction())
 
+    def restricted_to(self, rows: DataFrame) -> "EffectsModel":
+        """The model with only the movies and users of some rows.
+
+        Scoring a small batch with it scans the large effect tables instead of shuffling them.
+        """
+        tables = dict(self.tables)
+        for term in tables.keys() & BASELINE_TERMS:
+            tables[term] = having(tables[term], rows.select(term.key).distinct(), term.key)
+        return replace(self, tables=tables)
+
     def support(self, term: Term) -> DataFrame:
         """The number of training ratings per key, in a column such as ``movie_ratings``."""
         return self.tables[term].select(term.key, F.col("n_ratings").alias(f"{term.name}_ratings"))

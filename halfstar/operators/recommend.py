@@ -54,8 +54,8 @@ def best_unrated_movies(
 
     start = F.col("page") * page_size
     enough = F.least(F.array_size("taken") + k, F.lit(page_size))
-    gaps = F.slice(F.array_except(F.sequence(start + 1, start + enough), "taken"), 1, k)
-    free = pages.select("user_id", F.explode(gaps).alias("position"))
+    gaps = F.array_except(F.sequence(start + 1, start + enough), "taken")
+    free = pages.select("user_id", F.explode(F.slice(F.sort_array(gaps), 1, k)).alias("position"))
     lists = top_k_per_group(free, k, ["user_id"], "position")
     listed = lookup(lists, in_play, "position", how="inner", salt_by=free)
     return listed.select("user_id", "rank", "movie_id", "appeal")

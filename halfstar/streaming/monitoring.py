@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_date
 from halfstar.models.effects import MOVIE, USER, EffectsModel
 from halfstar.operators.cleaning import valid_events, with_rating_year
+from halfstar.operators.joins import having, lacking
 from halfstar.operators.summaries import by_entity
 from halfstar.sources.versions import Versions
 from halfstar.sources.workspace import Scratch
@@ -25,7 +26,7 @@ class ErrorMonitor(FeedJob):
 
     def store(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         events = with_rating_year(scratch.keep(batch))
-        scored = self._model.transform(events, self._catalog)
+        scored = self._model.restricted_to(events).transform(events, self._catalog)
         additions = scored.groupBy(utc_date("received_ts").alias("received_date")).agg(
             F.count("*").alias("n"),
             F.count_if(F.isnull(USER.effect) | F.isnull(MOVIE.effect)).alias("n_unseen"),
@@ -65,7 +66,10 @@ class ColdStartArrivals(FeedJob):
         )
 
     def store(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        self.table.change(batch.join(self._known, list(self.keys), "left_anti"), version=version)
+        touched = scratch.keep(batch)
+        # Narrowing the known ids to the batch first keeps their large table out of any shuffle.
+        familiar = having(self._known, touched, *self.keys)
+        self.table.change(lacking(touched, familiar, *self.keys), version=version)
 
     def read(self) -> DataFrame:
         return self.table.read()
