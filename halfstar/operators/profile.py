@@ -9,6 +9,7 @@ and ``genres``.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -214,13 +215,17 @@ def exploration_tables(
     ratings: DataFrame, catalog: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """Every exploratory table, by name. All but one are read off two stored tallies."""
-    cells, users = run_together(
-        ratings.sparkSession,
-        (
-            lambda: materialize(tally_movies(ratings, catalog, "rating", "rating_year")),
-            lambda: materialize(tally_users(ratings, catalog)),
-        ),
-    )
+
+    def tally_and_histogram(tally: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        stored = materialize(tally)
+        return stored, log_histogram(frequency(stored, key), key)
+
+    tallies = {
+        "movie_id": tally_movies(ratings, catalog, "rating", "rating_year"),
+        "user_id": tally_users(ratings, catalog),
+    }
+    jobs = [partial(tally_and_histogram, tally, key) for key, tally in tallies.items()]
+    (cells, movie_histogram), (users, user_histogram) = run_together(ratings.sparkSession, jobs)
     return {
         "shape": shape(cells),
         "missing_values": missing_values(ratings, catalog),
@@ -228,8 +233,8 @@ def exploration_tables(
         "year_ranges": year_ranges(cells),
         "top_movies": most_active(frequency(cells, "movie_id", "title"), "movie_id", "title"),
         "top_users": most_active(users, "user_id"),
-        "movie_histogram": log_histogram(frequency(cells, "movie_id"), "movie_id"),
-        "user_histogram": log_histogram(users, "user_id"),
+        "movie_histogram": movie_histogram,
+        "user_histogram": user_histogram,
         "rating_frequency": rating_frequency(cells),
         "rating_year_frequency": rating_year_frequency(cells),
         "release_year_frequency": release_year_frequency(cells),

@@ -180,6 +180,7 @@ def _among_lowest(tickets: DataFrame, strata: Sequence[Stratum], fraction: float
         for values in (quotas, *zip(*bands))
     )
     ticket, tie = F.col("_ticket"), F.col("_tie")
+    # Tickets below the band become null, so that they form one group, which sorts first.
     in_band = {name: F.when(ticket >= band_start, F.col(name)) for name in ("_ticket", "_tie")}
     lowest_first = Window.partitionBy("stratum").orderBy(ticket.asc_nulls_first(), tie)
     last_winners = (

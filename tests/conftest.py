@@ -9,7 +9,7 @@ from tests.helpers import write_site
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One local session. It refuses cross joins, and its zone is far from UTC so that both show."""
+    """One local session. It refuses cross joins, and its time zone is deliberately not UTC."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
