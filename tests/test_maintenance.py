@@ -2,11 +2,13 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.models.registry import ModelRegistry
 from halfstar.operators.merge import Catalog, CurrentRatings
 from halfstar.plans import maintenance, maintenance_sql, modelling_sql
 from halfstar.sources.tables import FEED_SCHEMA, Site, literal_table
+from halfstar.sources.workspace import materialize
 from halfstar.sources.year_log import YearLog
 from tests import odd_site
 from tests.helpers import assert_matches_sql, assert_same_rows, ratings_table, run_sql, write_site
@@ -77,6 +79,25 @@ def test_appending_touches_only_the_years_of_new_events(spark, tmp_path):
     assert files(2000).items() > before_2000.items()
 
 
+def test_an_event_whose_time_has_no_year_is_added_once(spark, tmp_path):
+    log = YearLog(spark, str(tmp_path))
+    log.create(ratings_table(spark, [(1, 1, 3.0, YEAR_2000)]))
+    in_nanoseconds = feed_table(spark, (7, 2, 2, 4.0, YEAR_2000 * 10**9))
+    log.append(in_nanoseconds)
+    log.append(in_nanoseconds)
+    assert_same_rows(log.read().select("event_id", "rating_year"), [(None, 2000), (7, None)])
+
+
+def test_a_stopped_start_of_the_log_can_be_repeated(spark, tmp_path):
+    ratings = materialize(ratings_table(spark, [(1, 1, 3.0, YEAR_2000)]))
+    log = YearLog(spark, str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        log.create(ratings.withColumn("rating", F.raise_error("stopped").cast("double")))
+    assert log.path is None
+    log.create(ratings)
+    assert log.read().count() == 1
+
+
 def test_files_left_behind_by_a_killed_append_are_not_published(spark, tmp_path):
     start = ratings_table(spark, [(1, 1, 3.0, 0)])
     feed = feed_table(spark, (7, 2, 2, 4.0, YEAR_2000))
