@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import sketches, summaries
+from halfstar.operators.cleaning import valid_events
+from halfstar.operators.drift import monthly_drift
 from halfstar.operators.history import running_means
 from halfstar.sources.tables import Site
 
@@ -29,6 +31,12 @@ def genre_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.summarize_genre_years(site.ratings, site.movies)
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell by month how far new ratings have moved from training in stars, genres and years."""
+    site = Site(spark, data_dir)
+    return monthly_drift(site.ratings, valid_events(site.feed), site.movies)
+
+
 def rating_by_movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how ratings depend on a movie's release decade and its age when rated."""
     site = Site(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of the exact ``insights`` jobs, in DuckDB SQL."""
 
-from halfstar.plans.common_sql import CATALOG, DISTINCT_GENRE, TRAIN, utc_date
+from halfstar.plans.common_sql import CATALOG, DISTINCT_GENRE, FEED, TRAIN, utc_date
 
 _WHOLE_STAR_SHARE = "avg(if(rating = floor(rating), 1, 0)) AS whole_star_share"
 
@@ -85,3 +85,27 @@ SELECT DISTINCT user_id, movie_id, ts,
 FROM train WINDOW
 of_movie AS (PARTITION BY movie_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
 of_user AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+FEED_DRIFT_REPORT = f"""
+WITH {TRAIN}, {FEED}, {CATALOG},
+dated AS (
+    SELECT *, CAST(date_trunc('month', {utc_date("received_ts")}) AS DATE) AS month_start
+    FROM feed_rows),
+sides AS (
+    SELECT month_start, movie_id, rating, genre, true AS is_new FROM dated
+    UNION ALL
+    SELECT month_start, movie_id, rating, genre, false
+    FROM train_rows, (SELECT DISTINCT month_start FROM dated)),
+labelled AS (
+    SELECT month_start, is_new, unnest(['rating', 'genre', 'release_year']) AS dimension,
+           unnest([printf('%.2f', rating), genre, CAST(release_year AS VARCHAR)]) AS label
+    FROM sides LEFT JOIN catalog USING (movie_id)),
+counts AS (
+    SELECT month_start, dimension, label, count(*) FILTER (NOT is_new) AS n_train,
+           count(*) FILTER (is_new) AS n_feed
+    FROM labelled GROUP BY ALL),
+gaps AS (
+    SELECT *, abs(n_feed / sum(n_feed) OVER w - n_train / nullif(sum(n_train) OVER w, 0)) AS gap
+    FROM counts WINDOW w AS (PARTITION BY month_start, dimension))
+SELECT * EXCLUDE (gap), sum(gap) OVER (PARTITION BY month_start, dimension) / 2 AS drift
+FROM gaps"""
