@@ -36,13 +36,18 @@ def text_function(
 
     @F.arrow_udf(result_type)
     def in_steps(texts: pa.Array) -> pa.Array:
-        parts = (compute(texts[step].to_pylist()) for step in text_steps(texts, step_bytes))
+        parts = (compute(as_list(texts[step])) for step in text_steps(texts, step_bytes))
         arrays = [pa.array(list(part), arrow_type) for part in parts]
         return pa.chunked_array(arrays, arrow_type).combine_chunks()
 
     return lambda text: in_steps(whole_text(text))
 
 
+def as_list(values: pa.Array) -> list:
+    """Plain values without nulls as a list, several times faster than by ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def steps(weights: np.ndarray, limit: int) -> list[slice]:
     """Cut items into slices that weigh less than ``limit`` without their last item."""
     step_of_item = (np.cumsum(weights, dtype=np.int64) - weights) // limit

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import text_function, text_steps, whole_text
+from halfstar.llm.batches import as_list, text_function, text_steps, whole_text
 from halfstar.llm.lattice import Lattice, PieceTrie
 from halfstar.operators.joins import lookup
 from halfstar.sources.workspace import Scratch, materialize
@@ -145,7 +145,7 @@ def _refit(counts: DataFrame, trie: PieceTrie, weights: np.ndarray) -> np.ndarra
         uses = np.zeros(len(weights))
         for batch in batches:
             for step in text_steps(batch["token"]):
-                lattice = _lattice(trie, batch["token"][step].to_pylist())
+                lattice = _lattice(trie, as_list(batch["token"][step]))
                 uses += lattice.expected_uses(weights, batch["n_train"][step].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
