@@ -78,15 +78,16 @@ class Symbols(Format):
 class Card(Symbols):
     """A payment card number that passes the Luhn check, or any account number of 16 digits.
 
-    The last digit is chosen to keep the Luhn sum, so valid and mistyped numbers each stay so.
+    The first digit stays and the last keeps the Luhn sum, so valid and mistyped numbers stay so.
     """
 
     def __init__(self):
         layouts = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
-        super().__init__("card", f"{_BEFORE}(?:{layouts}){_AFTER}", r"\d(?!$)")
+        super().__init__("card", f"{_BEFORE}(?:{layouts}){_AFTER}", r"(?<=.)\d(?!$)")
 
     def is_valid(self, value: Column) -> Column:
-        return (F.regexp_count(value, F.lit(r"\d")) == 16) | (self._luhn_sum(value) % 10 == 0)
+        is_card = value.rlike("^[2-6]") & (self._luhn_sum(value) % 10 == 0)
+        return is_card | (F.regexp_count(value, F.lit(r"\d")) == 16)
 
     def decode(self, value: Column, digits: Column) -> Column:
         def checked(body: Column) -> Column:

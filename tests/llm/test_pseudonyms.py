@@ -40,7 +40,7 @@ VALUES = {
 }
 LOOK_ALIKES = (
     "378282246310006 GB83WEST12345698765432 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29 1899-12-31 "
-    "3.1415926535897932 a4111111111111111 12345678901234567890 4.0 @home 1,000,000"
+    "3.1415926535897932 a4111111111111111 12345678901234567890 4.0 @home 1,000,000 1700000000004"
 )
 
 
