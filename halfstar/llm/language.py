@@ -31,7 +31,8 @@ GRAM_MIXER = np.uint32(0x9E3779B9)
 MAX_TRAINING_TEXTS = 6000
 N_LANDMARKS = 384
 RIDGE = 0.03
-MIN_SCORE = 0.1
+# An even mix of two learned languages scores above this, and a text of a few letters may not.
+MIN_SCORE = 0.4
 
 TEXTS_PER_PRODUCT = 16
 CHARACTERS_PER_STEP = 1 << 20
