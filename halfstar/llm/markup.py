@@ -31,10 +31,11 @@ ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
 # Words in a class, id or role that name page furniture, and those that name the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo related replies reply respond share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
