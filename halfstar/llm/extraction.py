@@ -10,7 +10,7 @@ and Navathe, 1995). The three passes read the same shuffle, which holds visible
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import owners, text_function
+from halfstar.llm.batches import as_list, owners, text_function
 from halfstar.llm.markup import ARTICLE, BLOCKS_TYPE, FURNITURE, Block, read_blocks
 from halfstar.llm.suffix_array import Repeats
 from halfstar.operators.joins import lookup
@@ -188,14 +188,13 @@ def _covered_pages(
     ascending = np.sort(owner * levels + cover) % levels
     covered = map(
         _Covered,
-        map(Block, *(column.to_pylist() for column in pages.flatten().flatten())),
-        np.split(cover, ends),
+        map(Block, *map(as_list, pages.flatten().flatten())),
+        (cover[start:end] for start, end in pairwise([0, *ends.tolist()])),
         ascending[ends - sizes + (sizes * VARYING_SHARE).astype(int)].tolist(),
         np.bincount(owner[cover > 1], minlength=len(sizes)).tolist(),
         np.bincount(owner, 1 / cover).tolist(),
     )
-    for n_blocks in pages.value_lengths().to_pylist():
-        yield [next(covered) for _ in range(n_blocks)]
+    return (list(islice(covered, n_blocks)) for n_blocks in as_list(pages.value_lengths()))
 
 
 def _article_texts(page: list[_Covered], host_pages: int, rule: Boilerplate) -> Iterator[str]:

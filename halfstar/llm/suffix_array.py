@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.batches import owners, window_hashes, word_hashes
+from halfstar.llm.batches import as_list, owners, window_hashes, word_hashes
 
 KEY_BITS = 63
 
@@ -58,7 +58,7 @@ class Repeats:
         self._intervals = np.cumsum(opens_interval) - 1
         self._run_length = run_length
         self.n_pages = np.bincount(self._intervals[opens_page])
-        hashes = window_hashes(word_hashes(coded.dictionary.to_pylist())[tokens], run_length)
+        hashes = window_hashes(word_hashes(as_list(coded.dictionary))[tokens], run_length)
         self.hashes = hashes[self._positions[opens_interval]]
 
     def cover(self, values: np.ndarray) -> np.ndarray:
