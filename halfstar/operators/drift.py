@@ -35,7 +35,7 @@ def monthly_drift(training: DataFrame, events: DataFrame, catalog: DataFrame) ->
 
 
 def _label_counts(ratings: DataFrame, movies: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Genre rows by dimension and label. Ratings are counted per movie before anything is joined."""
+    """Genre rows by dimension and label. Ratings are counted per movie before any join."""
     totals = describe_movies(ratings.groupBy(*keys, "movie_id", "rating").count(), movies)
     labelled = explode_genres(totals).select(
         *keys,

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
@@ -7,7 +8,14 @@ from halfstar.operators.sketches import estimate_frequent_movies
 from halfstar.plans import insights, insights_sql
 from halfstar.plans.common_sql import TRAIN
 from halfstar.sources.tables import Site
-from tests.helpers import assert_matches_sql, assert_same_rows, ratings_table, run_sql, valid_rows
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    ratings_table,
+    run_sql,
+    valid_rows,
+    write_site,
+)
 from tests.odd_site import YEAR_2000
 
 
@@ -76,3 +84,19 @@ def test_a_year_too_flat_for_the_sketch_is_counted_exactly(spark):
     ratings = ratings_table(spark, [(1, movie, 3.0, YEAR_2000) for movie in range(2000)])
     listed = estimate_frequent_movies(ratings, k=3, tracked=16)
     assert_same_rows(listed, [(2000, movie + 1, movie, 1, 2000) for movie in range(3)])
+
+
+def test_drift_runs_from_zero_to_one_and_is_null_without_training(spark, tmp_path):
+    event = (1, 7, 2, 4.0, 0, YEAR_2000 - 1)
+    tables = {"movies": [(1, "A (1990)", "Farce"), (2, "B", "Farce|")], "rating_feed": [event] * 2}
+    trained = write_site(tmp_path / "trained", ratings=[(7, 1, 4.0, 0)] * 3, **tables)
+    month = date(1999, 12, 1)
+    assert_same_rows(insights.feed_drift_report(spark, trained), [
+        (month, "rating", "4.00", 3, 2, 0.0),
+        (month, "genre", "Farce", 3, 1, 0.5),
+        (month, "genre", "", 0, 1, 0.5),
+        (month, "release_year", "1990", 3, 0, 1.0),
+        (month, "release_year", None, 0, 2, 1.0),
+    ])
+    untrained = insights.feed_drift_report(spark, write_site(tmp_path / "untrained", **tables))
+    assert [row["drift"] for row in untrained.collect()] == [None] * 4
