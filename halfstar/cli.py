@@ -4,7 +4,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,10 +14,12 @@ from halfstar.session import build_session
 from halfstar.sources.tables import write_table
 from halfstar.sources.workspace import release_working_tables
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 SHOWN_ROWS = 20
 
 OPTION_HELP = {
-    "data_dir": "folder of the site's Parquet tables",
+    "data_dir": "folder of the Parquet tables",
     "out_dir": "folder for what the job stores",
     "inbox": "folder in which new files arrive",
     "model_dir": "folder of a stored model",
@@ -25,13 +28,8 @@ OPTION_HELP = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules, by name."""
-    modules = [
-        importlib.import_module(module.name)
-        for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-        if not module.name.endswith("_sql")
-    ]
+def public_functions(*modules: ModuleType) -> Jobs:
+    """The public functions that some modules define themselves, by name."""
     return {
         name: function
         for module in modules
@@ -40,11 +38,21 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="halfstar", description="Run a rating analysis job.")
+def find_jobs() -> Jobs:
+    """The public functions of the job modules, by name."""
+    modules = [
+        importlib.import_module(module.name)
+        for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+        if not module.name.endswith("_sql")
+    ]
+    return public_functions(*modules)
+
+
+def build_parser(jobs: Jobs | None = None, program: str = "halfstar") -> argparse.ArgumentParser:
+    """A parser with one subcommand per job; by default, those of ``find_jobs``."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -66,9 +74,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Jobs | None = None, program: str = "halfstar"
+) -> None:
     """Run one job, print the start of its result and remove its working tables."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     job, result_path, shown_rows = (options.pop(name) for name in ("job", "result", "show"))
     spark = build_session(settings=dict(item.split("=", 1) for item in options.pop("conf")))
     try:
