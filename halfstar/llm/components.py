@@ -20,13 +20,15 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     In a pass, each link goes to the task of whichever end has the lower fresh hash, and each task
     merges what it gets. A node seen by several tasks links their groups in the next pass. That
-    shrinks even a chain by a constant share, and Spark splits the task of a hub.
+    shrinks even a chain by a constant share, and Spark splits the task of a hub. Links are merged
+    in a total order, so a retried task gives the same rows.
     """
     passes = []
     for step in itertools.count():
         draw = F.least(*(F.xxhash64(end, F.lit(step)) for end in ("node", "other")))
         dealt = links.withColumn("draw", draw).hint("rebalance", "draw")
-        merged = dealt.sortWithinPartitions("draw").mapInArrow(_merge_batches, LINK_SCHEMA)
+        ordered = dealt.sortWithinPartitions("draw", "node", "other")
+        merged = ordered.mapInArrow(_merge_batches, LINK_SCHEMA)
         seen = scratch.keep(merged.groupBy("node").agg(F.collect_set("other").alias("groups")))
         passes.append(seen.select("node", F.array_min("groups").alias("root")))
         shared = seen.where(F.size("groups") > 1)

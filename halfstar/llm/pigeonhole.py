@@ -60,7 +60,8 @@ def hamming_links(
             yield from _verify_tiles(batch["probes"], batch["entries"], max_distance)
 
     signatures = prints.mapInArrow(sign, "bucket BIGINT, fingerprint BIGINT, is_probe BOOLEAN")
-    return _tiles(signatures, tile_size, scratch).mapInArrow(verify, LINK_SCHEMA)
+    # A retried task may span its components by other links, so only whole attempts are passed on.
+    return scratch.keep(_tiles(signatures, tile_size, scratch).mapInArrow(verify, LINK_SCHEMA))
 
 
 def cheapest_partition_count(n_prints: int, max_distance: int) -> int:
