@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import text_function, whole_text
 from halfstar.llm.vocabularies import BytePairs
+from halfstar.operators.joins import lookup
+from halfstar.operators.split import number_copies
 from halfstar.sources.workspace import materialize
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -24,8 +26,9 @@ SEQUENCES_PER_SHARD_BITS = 32
 
 PLAN_SCHEMA = (
     "sequence_id BIGINT, capacity INT, offset INT, "
-    "doc_id BIGINT, doc_key BIGINT, token_start BIGINT, n_tokens INT"
+    "doc_id BIGINT, doc_key BIGINT, copy BIGINT, token_start BIGINT, n_tokens INT"
 )
+PIECE = ("doc_id", "doc_key", "copy", "token_start")
 
 
 def training_costs(
@@ -59,8 +62,8 @@ def plan_sequences(
 
     Each result row puts ``n_tokens`` of a document, from ``token_start`` on, at ``offset`` in the
     sequence ``sequence_id`` of length ``capacity``. A document longer than the longest sequence
-    fills whole ones and leaves one shorter piece. Repeated rows are each placed, ids may be null,
-    equal lengths go in order of id, and no rows give no rows.
+    fills whole ones and leaves one shorter piece. Repeated rows are each placed, as ``copy`` 1, 2
+    and so on. Ids may be null, equal lengths go in order of id, and no rows give no rows.
 
     Pieces are dealt by hash into shards of about ``shard_size`` that are packed independently.
     Every shard sees the corpus's mix of lengths, whatever its sources and copies, and the plan
@@ -71,7 +74,7 @@ def plan_sequences(
     longest = max(costs)
     starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))
     pieces = (
-        materialize(counted)
+        number_copies(materialize(counted))
         .withColumn("token_start", F.explode(starts))
         .withColumn("n_tokens", F.least(F.expr("n_tokens - token_start"), F.lit(longest)))
         .withColumn("n_tokens", F.col("n_tokens").cast("int"))
@@ -79,17 +82,16 @@ def plan_sequences(
     n_shards = max(1, math.ceil(pieces.count() / shard_size))
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "doc_key", "token_start")]
-        shard = shard.sort_by([("n_tokens", "descending"), *ties])
+        shard = shard.sort_by([("n_tokens", "descending"), *((tie, "ascending") for tie in PIECE)])
         bins, offsets, capacities = best_fit(shard["n_tokens"].to_pylist(), costs)
         return pa.table({
             "sequence_id": (key[0].as_py() << SEQUENCES_PER_SHARD_BITS) + np.array(bins),
             "capacity": np.array(capacities, np.int32)[bins],
             "offset": np.array(offsets, np.int32),
-            **{name: shard[name] for name in ("doc_id", "doc_key", "token_start", "n_tokens")},
+            **{name: shard[name] for name in (*PIECE, "n_tokens")},
         })
 
-    shard = F.pmod(F.xxhash64("doc_key", "token_start"), F.lit(n_shards))
+    shard = F.pmod(F.xxhash64(*PIECE), F.lit(n_shards))
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, PLAN_SCHEMA)
 
 
@@ -103,10 +105,10 @@ def assemble_sequences(docs: DataFrame, plan: DataFrame, vocabulary: BytePairs)
         return map(vocabulary.encode, texts)
 
     slot = F.struct("sequence_id", "capacity", "offset", "doc_id", "token_start", "n_tokens")
-    slots = plan.groupBy("doc_key").agg(F.collect_list(slot).alias("slots"))
+    slots = plan.groupBy("doc_key", "copy").agg(F.collect_list(slot).alias("slots"))
     texts = docs.select(_doc_key(), "text").dropDuplicates(["doc_key"])
     placed = (
-        texts.join(slots, "doc_key")
+        lookup(slots, texts, "doc_key", how="inner", salt_by=plan)
         .withColumn("tokens", text_function(encode, "ARRAY<INT>")("text"))
         .select("tokens", F.inline("slots"))
         .withColumn("tokens", F.slice("tokens", (F.col("token_start") + 1).cast("int"), "n_tokens"))

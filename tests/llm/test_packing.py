@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from halfstar.llm import jobs
 from halfstar.llm.packing import (
     SEQUENCE_LENGTHS,
+    SEQUENCES_PER_SHARD_BITS,
     assemble_sequences,
     best_fit,
     count_tokens,
@@ -82,6 +83,13 @@ def test_the_plan_does_not_depend_on_partitions_even_with_many_ties(spark, vocab
     assert_sound(plans[0].collect(), COSTS)
 
 
+def test_one_row_repeated_many_times_is_spread_over_the_shards(spark, vocabulary):
+    counted = count_tokens(documents(spark, [(None, "same")] * 1000), vocabulary)
+    plan = plan_sequences(counted, COSTS, shard_size=100).collect()
+    loads = Counter(piece["sequence_id"] >> SEQUENCES_PER_SHARD_BITS for piece in plan)
+    assert loads.total() == 1000 and max(loads.values()) < 150
+
+
 def test_no_rows(spark, vocabulary):
     docs = documents(spark, [])
     plan = plan_sequences(count_tokens(docs, vocabulary), COSTS)
