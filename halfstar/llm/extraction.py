@@ -72,19 +72,22 @@ def extract_main_text(
     located = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), "html")
     located = located.withColumn("host", _host())
     large = materialize(_large_hosts(located, shard_pages))
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_shards", F.lit(1)))
-
-    def dealt(rows: DataFrame) -> DataFrame:
-        sized = lookup(rows, large, "host", salt_by=located)
-        return sized.withColumn("shard", shard).drop("n_shards")
-
+    # The input partition tells apart even rows that are repeated exactly.
+    draw = F.xxhash64("page_id", "url", "html", F.spark_partition_id())
     blocks = text_function(lambda texts: map(read_blocks, texts), BLOCKS_TYPE)("html")
-    shards = dealt(located.withColumn("blocks", blocks).drop("html")).groupBy(*SHARD)
-    large_shards = dealt(located).where(F.isnotnull("host_pages")).select(*SHARD).distinct()
-    host_counts = _count_across_shards(shards, materialize(large_shards), boilerplate)
+    read = located.withColumn("draw", draw).withColumn("blocks", blocks).drop("html")
+    shards = (
+        lookup(read, large, "host", salt_by=located)
+        .withColumn("shard", F.pmod("draw", F.coalesce("n_shards", F.lit(1))))
+        .drop("draw", "n_shards")
+        .groupBy(*SHARD)
+    )
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
+    large_shards = materialize(large.select("host", every_shard).repartition(*SHARD))
+    host_counts = _count_across_shards(shards, large_shards, boilerplate)
 
     def strip(shard: pa.Table, counted: pa.Table) -> pa.Table:
-        return _strip_shard(shard, counted, boilerplate)
+        return _strip_shard(shard, counted, boilerplate) if len(shard) else pa.table({})
 
     schema = "page_id BIGINT, url STRING, text STRING, n_repeated BIGINT"
     return shards.cogroup(host_counts).applyInArrow(strip, schema)
@@ -109,15 +112,14 @@ def _count_across_shards(
     """For each shard of a large host, its nominated ``runs`` with their pages in the whole host."""
 
     def nominate(shard: pa.Table) -> pa.Table:
-        runs = np.empty(0, np.uint64)
-        if shard["host_pages"][0].is_valid:
-            repeats = Repeats(shard["blocks"].combine_chunks(), boilerplate.run_length)
-            runs = repeats.hashes[repeats.n_pages / len(shard) >= boilerplate.share]
-        return _run_table(shard, runs)
+        if not shard["host_pages"][0].is_valid:
+            return pa.table({})
+        repeats = Repeats(shard["blocks"].combine_chunks(), boilerplate.run_length)
+        return _run_table(shard, repeats.hashes[repeats.n_pages / len(shard) >= boilerplate.share])
 
     def count(shard: pa.Table, nominated: pa.Table) -> pa.Table:
-        if not len(nominated):
-            return _run_table(shard, np.empty(0, np.uint64), n_pages=np.empty(0, np.int64))
+        if not (len(shard) and len(nominated)):
+            return pa.table({})
         repeats = Repeats(shard["blocks"].combine_chunks(), boilerplate.run_length)
         asked = _find_runs(repeats, nominated) >= 0
         return _run_table(shard, repeats.hashes[asked], n_pages=repeats.n_pages[asked])
