@@ -68,7 +68,8 @@ def fit_language_model(
     """Learn from the whole ``text`` and the ``lang`` of at most ``max_texts`` distinct rows.
 
     They are drawn by hash, about equally from each language as far as it has texts. Rows with a
-    null ``lang`` or without a letter teach nothing, and copies count once.
+    null ``lang`` or without a letter teach nothing, and copies count once. There can be no more
+    languages than landmarks, which bounds the model that is sent to the tasks.
     """
     labelled = docs.where(F.isnotnull("lang") & _has_letter())
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
@@ -86,6 +87,8 @@ def fit_language_model(
 
     sample = sample.sort_by([("turn", "ascending"), ("lang", "ascending")])
     languages, codes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    if len(languages) > n_landmarks:
+        raise ValueError(f"{len(languages)} languages need more than {n_landmarks} landmarks")
     kernels = np.stack(sample["kernel"].to_numpy())
     targets = np.eye(len(languages))[codes]
     coefficients = _nystrom_ridge(kernels, kernel(landmarks, landmarks), targets, ridge)

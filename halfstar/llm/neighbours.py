@@ -41,8 +41,9 @@ def nearest_neighbours(
     ``relaxation`` prunes more of each tree and may miss neighbours; 1 is exact search.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
-    non-finite component. Only vectors of equal length are compared. Rows that share an id count as
-    one, with their best score. Other columns are ignored, and no rows give no rows.
+    non-finite component. Only vectors of equal length are compared. Repeated rows count once, and an
+    id with several vectors is listed once, with its best score. Other columns are ignored, and no
+    rows give no rows.
     """
     if relaxation < 1 or k < 1:
         raise ValueError("The relaxation and k must be at least 1")
