@@ -213,18 +213,19 @@ def _article_texts(page: list[_Covered], host_pages: int, rule: Boilerplate) ->
         rule.article_pages if paragraph.zone == ARTICLE else 0,
     )
     for each in article:
-        if each.block.path == paragraph.path or each.block.heading:
-            is_kept = each.n_pages < paragraph_limit
-        else:
-            is_kept = each.n_pages < apart_limit and not each.block.is_link
-        if is_kept and (text := _unique_runs(each, paragraph_limit, rule.run_length)):
+        is_prose = each.block.heading or each.block.path == paragraph.path
+        is_menu = each.block.is_link and not each.block.heading
+        if is_menu or each.n_pages >= (paragraph_limit if is_prose else apart_limit):
+            continue
+        if text := _unique_runs(each, paragraph_limit, rule.run_length):
             yield text
 
 
 def _locate_article(page: list[_Covered]) -> tuple[list[_Covered], Block | None]:
     """The blocks of the smallest element around the article, and one of its paragraphs.
 
-    The paragraphs are the like siblings with the most novel text in the likeliest zone.
+    The paragraphs are the like siblings with the most novel text in the likeliest zone. The
+    element also holds the page's own headline or, without one, all blocks of their kind.
     """
     blocks = [each.block for each in page]
     prose = [each for each in page if not (each.block.is_link or each.block.heading)]
@@ -241,7 +242,12 @@ def _locate_article(page: list[_Covered]) -> tuple[list[_Covered], Block | None]
 
     alike = [n for n, block in enumerate(blocks) if (block.path, block.zone) == (path, zone)]
     own = [n for n in alike if blocks[n].container == container]
-    headlines = [n for n in range(own[-1]) if (blocks[n].heading, blocks[n].zone) == (1, zone)]
+    site_wide = BEYOND_COPIES * min(page[n].n_pages for n in own)
+    headlines = [
+        n
+        for n, each in enumerate(page[: own[-1]])
+        if (each.block.heading, each.block.zone) == (1, zone) and each.n_pages < site_wide
+    ]
     anchors = own + headlines[-1:] if headlines or zone == ARTICLE else alike
     first, last = min(anchors), max(anchors)
     depth = min([blocks[own[0]].depth, *(block.joint for block in blocks[first + 1 : last + 1])])

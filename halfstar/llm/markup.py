@@ -23,6 +23,9 @@ BLOCK_TAGS = frozenset(
 EMPTY_TAGS = frozenset(
     "area base br col embed head hr html img input link meta param source track wbr".split()
 )
+PROSE_TAGS = frozenset(
+    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre section ul".split()
+)
 UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
@@ -64,7 +67,8 @@ LINK_SHARE = 0.7
 class Block(NamedTuple):
     """A paragraph, heading, cell or the like, with its white space reduced to single spaces.
 
-    ``path`` hashes the tags and classes above it. ``heading`` is its rank as a heading, or 0.
+    ``path`` hashes the tags and classes above it, less those of plain prose. ``heading`` is its
+    rank as a heading, or 0. ``is_link`` marks a block of mostly links, but not a paragraph of one.
     ``container`` numbers the article or else the element around it, ``depth`` tells how deep that
     lies, and ``joint`` is the depth of the lowest element that also holds the block before.
     """
@@ -126,22 +130,25 @@ class _Page:
         self._blocks: list[Block] = []
         self._suspects: list[tuple[int, int]] = []
         self._texts: list[str] = []
-        self._linked = self._joint = self._n_boxes = 0
+        self._links: list[int] = []
+        self._joint = self._n_boxes = 0
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
         if not element.is_unread:
             self._texts.append(text := _decode(text))
             if element.is_link:
-                self._linked += len(text.strip())
+                self._links.append(len(text.strip()))
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             box = self._stack[-1].box
-            kind = (HEADING_RANKS.get(box.tag, 0), self._linked >= LINK_SHARE * len(text))
+            enough_links = len(self._links) >= (2 if box.tag == "p" else 1)
+            is_link = enough_links and sum(self._links) >= LINK_SHARE * len(text)
+            kind = (HEADING_RANKS.get(box.tag, 0), is_link)
             self._blocks.append(Block(text, box.path, box.zone, *kind, *box.outer, self._joint))
             self._joint = box.depth
-        self._texts, self._linked = [], 0
+        self._texts, self._links = [], []
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
@@ -214,7 +221,8 @@ class _Page:
         own = (self._n_boxes, above.depth + 1)
         inner = above.inner if above.zone == ARTICLE or tag == "section" else own
         outer = inner if zone == ARTICLE else above.inner
-        path = crc32(f"{tag} {classes}".encode(), above.path) >> 1
+        is_plain_prose = tag in PROSE_TAGS and not classes
+        path = above.path if is_plain_prose else crc32(f"{tag} {classes}".encode(), above.path) >> 1
         return _Box(tag, path, above.depth + 1, zone, outer, inner)
 
     def _pop(self) -> str:

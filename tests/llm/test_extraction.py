@@ -43,6 +43,11 @@ LAYOUTS = {
     "table": (
         "<table><tr><td>{menu}<td><h1>{title}</h1>{first}<br><br>{second}<tr><td>{foot}</table>"
     ),
+    "titled": (
+        "<div class=b1><h1>Site</h1>{menu}</div><div class=b2><h2>{title}</h2><ul><li>{first}</ul>"
+        "<p><a href=x>{second}</a><p><a href=y>{own}</a> | <a href=z>more</a></div>"
+        "<div class=b3><p>{own}</div>"
+    ),
     "sections": (
         "<div><section><h1>{title}</h1><p>{first}</section><section><p>{second}</section></div>"
         "<div><p>{own}</div>"
