@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002; Manku and others, 2007).
 
 Equal fingerprints are reduced to one before the search, so a group of copies of any size is one
-point. Texts are read once and only 24 bytes a document go further.
+point. The search sees only ids and hashes; texts are shuffled just once, to drop the copies.
 """
 
 from itertools import islice, repeat
@@ -75,8 +75,9 @@ def drop_near_duplicates(
 
 def _row_key() -> Column:
     """What tells rows apart even if their ids are null or repeated, and orders them."""
-    text_hash = F.xxhash64(whole_text()).alias("text_hash")
-    return F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", text_hash).alias("key")
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text()))
+    # With the very type of a stored key, a join needs no cast and so no shuffle of its own.
+    return key.cast("STRUCT<is_nameless BOOLEAN, doc_id BIGINT, text_hash BIGINT>").alias("key")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -20,7 +20,7 @@ from halfstar.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from halfstar.session import scoped_settings
 from halfstar.sources.tables import literal_table
 from halfstar.sources.workspace import Scratch
-from tests.helpers import NO_BROADCAST, assert_same_rows
+from tests.helpers import NO_BROADCAST, assert_same_rows, executed_plan
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
 
 
@@ -140,6 +140,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark):
+    docs = documents(spark, [(1, "a"), (2, "b")])
+    with scoped_settings(spark, NO_BROADCAST):
+        plan = executed_plan(drop_near_duplicates(docs))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["key", "key", "root"]
+
+
 def test_the_job(spark, medium_dir):
     rows = grouped(stored_rows(medium_dir, "documents", "doc_id", "text"))
     expected = [(id_, f"{value:016x}", name) for id_, value, name in rows]
