@@ -17,6 +17,8 @@ from halfstar.llm.personal_formats import FORMATS, Format, splice
 
 # Every format holds one of these, so a text without any needs no closer look.
 TELLTALE_PATTERN = r"[0-9@]"
+# No value starts inside a word, and one test of that spares most places the test of every format.
+OUTSIDE_WORD_PATTERN = r"(?<![\p{L}\p{N}])"
 
 
 def pseudonymize(
@@ -43,7 +45,7 @@ def with_pseudonyms(
     if not key:
         raise ValueError("Pseudonyms need a key")
     text, secret = as_column(text).cast("string"), sha256(key.encode()).hexdigest()
-    pattern = "|".join(f"(?:{format_.pattern})" for format_ in formats)
+    pattern = f"{OUTSIDE_WORD_PATTERN}(?:{'|'.join(format_.pattern for format_ in formats)})"
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
     values = F.when(text.rlike(TELLTALE_PATTERN), matches).otherwise(F.array())
 
