@@ -2,6 +2,8 @@
 
 import base64
 import os
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +16,9 @@ BYTE_PAIR_FILE = "byte_bpe_50k.tiktoken"
 
 # How the 50k byte-pair vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer's pattern matcher runs out of stack on a million blanks, so such runs are cut.
+MAX_BLANKS = 100_000
+_LONG_BLANK = re.compile(rf"(?<!\s)\s{{{MAX_BLANKS},}}+")
 # SentencePiece's sign for the space before a word.
 WORD_MARK = "▁"
 
@@ -32,7 +37,9 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a document's tokens, followed by the end token."""
-        tokens = self._encoding.encode_ordinary(text)
+        tokens = []
+        for part in _cut_long_blanks(text):
+            tokens += self._encoding.encode_ordinary(part)
         tokens.append(self.end_token)
         return tokens
 
@@ -60,6 +67,12 @@ def read_piece_scores(path: str | None = None) -> dict[bytes, float]:
     return dict(zip(pieces, scores.tolist()))
 
 
+def _cut_long_blanks(text: str) -> list[str]:
+    runs = _LONG_BLANK.finditer(text) if len(text) > MAX_BLANKS else ()
+    cuts = [cut for run in runs for cut in range(*run.span(), MAX_BLANKS)]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 def _locate(path: str | None, default_name: str) -> Path:
     if path is None and FOLDER_VARIABLE not in os.environ:
         raise ValueError(f"Give a tokenizer file, or set {FOLDER_VARIABLE} to find {default_name}")

@@ -90,6 +90,11 @@ def test_one_row_repeated_many_times_is_spread_over_the_shards(spark, vocabulary
     assert loads.total() == 1000 and max(loads.values()) < 150
 
 
+def test_a_million_blanks_are_all_counted(spark, vocabulary):
+    docs = documents(spark, [(1, "a" + " " * 1_250_000 + "a")])
+    assert count_tokens(docs, vocabulary).first()["n_tokens"] == 1_250_002
+
+
 def test_no_rows(spark, vocabulary):
     docs = documents(spark, [])
     plan = plan_sequences(count_tokens(docs, vocabulary), COSTS)
