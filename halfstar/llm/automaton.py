@@ -17,6 +17,7 @@ import numpy as np
 SEPARATOR = b"\xff"
 MAX_STATES = 60_000
 LANE_BYTES = 256
+RUN_UP_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -32,27 +33,27 @@ class Automaton:
     def run(self, data: np.ndarray) -> np.ndarray:
         """The state after each byte of ``data``.
 
-        The bytes are cut into lanes that advance together, each from the start state. A lane is
-        then corrected from the state in which the one before it ended, but only until it meets
-        its earlier states again, which usually takes a few bytes.
+        The bytes are cut into lanes that advance together. Each lane guesses its first state by
+        reading the last bytes of the lane before it. The rare wrong guess is then corrected byte
+        by byte, until the true states meet the guessed ones again.
         """
         lanes = np.pad(data, (0, -len(data) % LANE_BYTES)).reshape(-1, LANE_BYTES).T.copy()
         table = self.transitions.ravel()
-        states = np.empty(lanes.shape, table.dtype)
-        entered = state = np.zeros(lanes.shape[1], table.dtype)
+        guessed = np.zeros(lanes.shape[1], table.dtype)
+        for column in lanes[-RUN_UP_BYTES:, :-1]:
+            guessed[1:] = table.take(guessed[1:] * 256 + column)
+        by_step, state = np.empty(lanes.shape, table.dtype), guessed
         for step, column in enumerate(lanes):
-            states[step] = state = table.take(state * 256 + column)
-
-        while len(wrong := np.flatnonzero(entered[1:] != states[-1, :-1]) + 1):
-            entered[wrong] = state = states[-1, wrong - 1]
-            for step, column in enumerate(lanes):
-                state = table.take(state * 256 + column[wrong])
-                differs = state != states[step, wrong]
-                wrong, state = wrong[differs], state[differs]
-                if not len(wrong):
+            by_step[step] = state = table.take(state * 256 + column)
+
+        states = by_step.T.flatten()[: len(data)]
+        for lane in np.flatnonzero(guessed[1:] != by_step[-1, :-1]) + 1:
+            for position in range(lane * LANE_BYTES, len(data)):
+                true_state = self.transitions.item(states.item(position - 1), data.item(position))
+                if true_state == states.item(position):
                     break
-                states[step, wrong] = state
-        return states.T.ravel()[: len(data)]
+                states[position] = true_state
+        return states
 
     def dead_ends(self) -> np.ndarray:
         """Whether each state is one from which nothing can match any more."""
