@@ -76,7 +76,8 @@ def fit_language_model(
     with Scratch(docs.sparkSession) as scratch:
         drawn = _draw_evenly(texts, max_texts, scratch)
         grams = text_function(_packed_presence, "BINARY")("text").alias("grams")
-        first = drawn.orderBy("turn", "lang").limit(n_landmarks).select(grams).collect()
+        is_landmark = F.col("turn") <= _last_turn(drawn, n_landmarks)
+        first = sorted(drawn.where(is_landmark).select("turn", grams).collect())
         if not first:
             return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32))
         landmarks = _bit_rows([row["grams"] for row in first])
@@ -179,12 +180,15 @@ def _draw_evenly(texts: DataFrame, n_wanted: int, scratch: Scratch) -> DataFrame
     def with_turn(rows: DataFrame) -> DataFrame:
         return lookup(rows, sizes, "lang", salt_by=draws).withColumn("turn", F.expr("draw * count"))
 
-    first_turns = with_turn(draws).select("turn").orderBy("turn").limit(n_wanted)
-    last_turn = max((row["turn"] for row in first_turns.collect()), default=0.0)
-    drawn = with_turn(hashed).where(F.col("turn") <= last_turn)
+    drawn = with_turn(hashed).where(F.col("turn") <= _last_turn(with_turn(draws), n_wanted))
     return scratch.keep(drawn.select("turn", "lang", "text").distinct())
 
 
+def _last_turn(rows: DataFrame, n_first: int) -> float:
+    first_turns = rows.select("turn").orderBy("turn").limit(n_first).collect()
+    return max((row["turn"] for row in first_turns), default=0.0)
+
+
 def _nystrom_ridge(
     kernels: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float
 ) -> np.ndarray:
