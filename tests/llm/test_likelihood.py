@@ -1,4 +1,5 @@
 import math
+import struct
 import zlib
 from collections import Counter
 from functools import cache
@@ -102,6 +103,19 @@ def test_a_document_is_one_lattice():
     assert words.sum() == pytest.approx(math.log(marginal(len(whole))))
 
 
+def test_the_scores_of_a_unigram_file_are_taken_as_they_are(tmp_path):
+    def entry(piece, score, kind):
+        """One piece in the protocol buffer of a SentencePiece model."""
+        text = piece.encode()
+        fields = struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    normal, unknown = 1, 2
+    pieces = [("<unk>", 0, unknown), ("▁a", -1.5, normal), ("b", -0.25, normal)]
+    (tmp_path / "unigram.model").write_bytes(b"".join(entry(*piece) for piece in pieces))
+    assert read_piece_scores(str(tmp_path / "unigram.model")) == {b" a": -1.5, b"b": -0.25}
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     scored = score_documents(docs, PIECES, F.col("doc_id") == 9)
