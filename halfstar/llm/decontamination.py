@@ -5,7 +5,8 @@ contained. So items are partitioned by size (Zhu and others, 2016), and for each
 document is cut into blocks no larger than its items. An item's least shingle is then also the least
 of its block with a chance of at least half the containment, wherever in the document the shingles
 lie. Enough hash functions make a miss negligible, and every candidate is verified exactly against
-the whole document.
+the whole document. Wording that many items share, such as a prompt, is left out of their MinHash
+values as far as that bound allows, so quoting it does not make a document a candidate for them all.
 """
 
 import math
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import (
     MIXER,
     ROW_BYTES,
-    TextFunction,
     owners,
     ranges,
     text_function,
@@ -36,6 +36,8 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 MISS_PROBABILITY = 1e-9
 MAX_BLOCK_SHINGLES = 256
+# A shingle in more items than this is shared wording.
+MAX_TELLING_ITEMS = 8
 # At most about this much benchmark text is indexed and sent to the tasks at a time.
 INDEX_BYTES = 16 << 20
 # Slots per key in the bit table that screens lookups.
@@ -61,11 +63,6 @@ class Overlap:
         if self.shingle_words < 1 or not 0 < self.min_containment <= 1:
             raise ValueError("Shingles need a word, and the containment lies above 0 and up to 1")
 
-    @property
-    def n_hashes(self) -> int:
-        """The hash functions needed to miss a leak no more often than ``MISS_PROBABILITY``."""
-        return math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - self.min_containment / 2))
-
 
 def find_leaks(
     docs: DataFrame,
@@ -80,10 +77,9 @@ def find_leaks(
     columns are ignored, and an empty table on either side gives no rows. Documents are never
     shuffled; a benchmark beyond ``index_bytes`` takes one pass over them for each slice of it.
     """
-    return union_all(
-        materialize(docs.select("doc_id", F.inline(search("text"))))
-        for search in _searches(benchmark, overlap, index_bytes)
-    )
+    indexes = _indexes(benchmark, overlap, index_bytes)
+    searches = (text_function(index.search, LEAKS_TYPE)("text") for index in indexes)
+    return union_all(materialize(docs.select("doc_id", F.inline(leaks))) for leaks in searches)
 
 
 def drop_contaminated(
@@ -93,19 +89,22 @@ def drop_contaminated(
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing. Each is judged on its own."""
-    for n_earlier, search in enumerate(_searches(benchmark, overlap, index_bytes)):
-        docs = (materialize(docs) if n_earlier else docs).where(F.size(search("text")) == 0)
+    for n_earlier, index in enumerate(_indexes(benchmark, overlap, index_bytes)):
+        is_clean = text_function(index.are_clean, "BOOLEAN")("text")
+        docs = (materialize(docs) if n_earlier else docs).where(is_clean)
     return docs
 
 
-def _searches(benchmark: DataFrame, overlap: Overlap, index_bytes: int) -> Iterator[TextFunction]:
-    """For each slice of the benchmark, the column function that lists a text's leaks from it."""
+def _indexes(
+    benchmark: DataFrame, overlap: Overlap, index_bytes: int
+) -> Iterator["ContainmentIndex"]:
+    """An index for each slice of the benchmark."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     n_slices = math.ceil(n_bytes / index_bytes)
     for number in range(n_slices):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices)) == number)
-        yield text_function(ContainmentIndex(some.toArrow(), overlap).search, LEAKS_TYPE)
+        yield ContainmentIndex(some.toArrow(), overlap)
 
 
 class ContainmentIndex:
@@ -121,73 +120,109 @@ class ContainmentIndex:
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._shingles = np.concatenate([np.empty(0, np.uint64), *sets])
 
-        widths = np.minimum(1 << np.frexp(self._sizes)[1] >> 1, MAX_BLOCK_SHINGLES)
-        self._partitions = {}
+        may_lack = np.floor(self._sizes * (1 - overlap.min_containment) + 1e-9).astype(np.int64)
+        telling, n_telling = _telling_shingles(self._shingles, self._sizes, 2 * may_lack + 1)
+        widths = np.minimum(1 << np.frexp(n_telling)[1] >> 1, MAX_BLOCK_SHINGLES)
+        self._partitions = []
         for width in np.unique(widths[widths > 0]).tolist():
             members = np.flatnonzero(widths == width)
-            shingles = np.concatenate([sets[member] for member in members])
-            starts = np.cumsum(self._sizes[members]) - self._sizes[members]
-            minima = [np.minimum.reduceat(each, starts) for each in self._permute(shingles)]
-            self._partitions[width] = _Postings(np.array(minima), members)
+            own, sizes = telling[np.repeat(widths == width, n_telling)], n_telling[members]
+            share = max(1 - (may_lack[members] / sizes).max(), 1 / sizes.max())
+            self._partitions.append(_Partition(members, own, sizes, width, share))
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """The leaks of each text."""
-        shingles, sizes = _shingle(texts, self._overlap.shingle_words)
-        ends = np.cumsum(sizes)
         leaks = [[] for _ in texts]
-        rows, items = np.divmod(self._candidates(shingles, sizes), max(len(self._sizes), 1))
-        rows, firsts = np.unique(rows, return_index=True)
-        for row, asked in zip(rows, np.split(items, firsts[1:])):
-            leaks[row] = self._verify(shingles[ends[row] - sizes[row] : ends[row]], asked)
+        for row, items, counts in self._verified(texts):
+            ids, sizes = self._item_ids.take(items).to_pylist(), self._sizes[items]
+            leaks[row] += zip(ids, sizes.tolist(), counts.tolist(), (counts / sizes).tolist())
         return leaks
 
-    def _permute(self, shingles: np.ndarray) -> Iterator[np.ndarray]:
-        """The shingles under each hash function in turn."""
-        short = (shingles >> 32).astype(np.uint32)
-        draws = np.random.default_rng(0).integers(1 << 32, size=self._overlap.n_hashes)
-        return (short * multiplier for multiplier in (draws | 1).astype(np.uint32))
-
-    def _candidates(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The pairs with a common MinHash value, each as ``row * number of items + item``."""
-        pairs = [np.empty(0, np.int64)]
-        ends = np.cumsum(sizes)
-        for width, postings in self._partitions.items():
-            n_blocks = -(-sizes // width)
-            row = owners(n_blocks)
-            starts = (ends - sizes)[row] + width * ranges(np.zeros_like(sizes), n_blocks)
-            blocks = shingles[np.minimum(starts + np.arange(width)[:, None], ends[row] - 1)]
-            for number, permuted in enumerate(self._permute(blocks)):
-                block, item = postings.find(number, permuted.min(axis=0))
-                pairs.append(row[block] * len(self._sizes) + item)
-        return np.unique(np.concatenate(pairs))
-
-    def _verify(self, shingles: np.ndarray, items: np.ndarray) -> list[tuple]:
-        own, sizes = np.sort(shingles), self._sizes[items]
-        wanted = self._shingles[ranges(self._starts[items], sizes)]
-        is_shared = own[np.searchsorted(own[:-1], wanted)] == wanted
-        counts = np.bincount(owners(sizes)[is_shared], minlength=len(items))
-        return [
-            (self._item_ids[item].as_py(), size, shared, shared / size)
-            for item, size, shared in zip(items.tolist(), sizes.tolist(), counts.tolist())
-            if shared / size >= self._overlap.min_containment
-        ]
-
-
-class _Postings:
-    """The items of one partition, sorted by their MinHash value under each hash function."""
-
-    def __init__(self, minima: np.ndarray, items: np.ndarray):
+    def are_clean(self, texts: list[str]) -> list[bool]:
+        """Whether each text is free of leaks, which are not listed however many there are."""
+        leaky = {row for row, _, _ in self._verified(texts)}
+        return [row not in leaky for row in range(len(texts))]
+
+    def _verified(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per partition, each text that holds items: its number, these, and the shingles shared."""
+        shingles, n_shingles = _shingle(texts, self._overlap.shingle_words)
+        ends = np.cumsum(n_shingles)
+        for partition in self._partitions:
+            for row, items in partition.candidates(shingles, n_shingles):
+                own = np.sort(shingles[ends[row] - n_shingles[row] : ends[row]])
+                sizes = self._sizes[items]
+                wanted = self._shingles[ranges(self._starts[items], sizes)]
+                is_shared = own[np.searchsorted(own[:-1], wanted)] == wanted
+                counts = np.bincount(owners(sizes)[is_shared], minlength=len(items))
+                has_leaked = counts / sizes >= self._overlap.min_containment
+                if has_leaked.any():
+                    yield row, items[has_leaked], counts[has_leaked]
+
+
+class _Partition:
+    """Items of ``width`` shingles or more, sorted by their MinHash value under each hash function.
+
+    There are enough functions to miss a text that holds ``share`` of an item's given shingles no
+    more often than ``MISS_PROBABILITY``.
+    """
+
+    def __init__(
+        self, items: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, width: int, share: float
+    ):
+        n_hashes = math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - share / 2))
+        draws = np.random.default_rng(0).integers(1 << 32, size=n_hashes)
+        self._multipliers, self._width = (draws | 1).astype(np.uint32), width
+        starts = np.cumsum(sizes) - sizes
+        minima = np.array([np.minimum.reduceat(each, starts) for each in self._permute(shingles)])
         self._values, self._items = np.sort(minima), items.astype(np.int32)[np.argsort(minima)]
         n_bits = min((minima.size * SCREEN_SLOTS).bit_length(), MAX_SCREEN_BITS)
         self._screen = np.zeros(1 << n_bits, bool)
         self._screen[minima & len(self._screen) - 1] = True
 
-    def find(self, number: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each position in ``values`` with each item that has that value under a hash function."""
+    def candidates(
+        self, shingles: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The number of each text that shares a MinHash value with some items, and those items.
+
+        Postings are read for one text at a time, so they never take more room than the index.
+        """
+        n_blocks, ends = -(-sizes // self._width), np.cumsum(sizes)
+        row = owners(n_blocks)
+        starts = (ends - sizes)[row] + self._width * ranges(np.zeros_like(sizes), n_blocks)
+        blocks = shingles[np.minimum(starts + np.arange(self._width)[:, None], ends[row] - 1)]
+        hits = np.concatenate([
+            self._look_up(number, permuted.min(axis=0), row)
+            for number, permuted in enumerate(self._permute(blocks))
+        ])
+        hits = np.unique(hits, axis=0)
+        rows, firsts = np.unique(hits[:, 0], return_index=True)
+        for number, own in zip(rows.tolist(), np.split(hits, firsts[1:])):
+            yield number, np.unique(self._items.take(ranges(own[:, 1], own[:, 2])))
+
+    def _permute(self, shingles: np.ndarray) -> Iterator[np.ndarray]:
+        """The shingles under each hash function in turn."""
+        short = (shingles >> 32).astype(np.uint32)
+        return (short * multiplier for multiplier in self._multipliers)
+
+    def _look_up(self, number: int, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The row, first posting and count of postings of each value under one hash function."""
+        listed = self._values[number]
         passed = np.flatnonzero(self._screen.take(values & len(self._screen) - 1))
-        first = self._values[number].searchsorted(values[passed], "left")
-        n_items = self._values[number].searchsorted(values[passed], "right") - first
-        return np.repeat(passed, n_items), self._items[number, ranges(first, n_items)]
+        first, end = (listed.searchsorted(values[passed], side) for side in ("left", "right"))
+        hits = np.column_stack([rows[passed], number * len(listed) + first, end - first])
+        return hits[end > first]
+
+
+def _telling_shingles(
+    shingles: np.ndarray, sizes: np.ndarray, at_least: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each item's shingles that few others have, or its ``at_least`` rarest, and their numbers."""
+    _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    item, n_items = owners(sizes), counts[codes]
+    n_rare = np.bincount(item[n_items <= MAX_TELLING_ITEMS], minlength=len(sizes))
+    n_kept = np.minimum(np.maximum(n_rare, at_least), sizes)
+    rarest_first = shingles[np.lexsort((n_items, item))]
+    return rarest_first[ranges(np.cumsum(sizes) - sizes, n_kept)], n_kept
 
 
 def _shingle(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from halfstar.llm import jobs
-from halfstar.llm.decontamination import Overlap, drop_contaminated, find_leaks
+from halfstar.llm.decontamination import ContainmentIndex, Overlap, drop_contaminated, find_leaks
 from halfstar.sources.tables import literal_table
 from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpora import (
@@ -60,6 +62,35 @@ def test_the_search_equals_comparing_all_pairs(spark, threshold, index_bytes):
     assert clean and {row["doc_id"] for row in drop_contaminated(*arguments).collect()} == clean
 
 
+def index_of(items, threshold=0.8):
+    table = pa.table(list(zip(*items)), names=["item_id", "text"])
+    return ContainmentIndex(table, Overlap(min_containment=threshold))
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1])
+def test_items_with_a_shared_prompt_are_found_like_any_other(threshold):
+    draw, prompt = random.Random(0), prose(30, "prompt")
+    items = [(n, f"{prompt} {prose(n % 50, n, 'bb')}") for n in range(100)]
+    shortened = [" ".join(text.split()[: draw.randint(20, 80)]) for _, text in items * 3]
+    texts = [f"{prose(n, n, 'cc')} {text} {prose(40, -n)}" for n, text in enumerate(shortened)]
+    found = index_of(items, threshold).search(texts)
+    leaks = [(row, *leak) for row, own in enumerate(found) for leak in own]
+    assert_same_rows(leaks, all_pairs(enumerate(texts), items, threshold))
+
+
+@pytest.mark.parametrize("own_words", [20, 6])
+def test_quoting_the_prompt_of_many_items_takes_little_memory(own_words):
+    prompt = prose(20, "prompt")
+    index = index_of([(n, f"{prompt} {prose(own_words, n, 'bb')}") for n in range(1000)])
+    texts = [f"{prompt} {prose(30, n, 'cc')}" for n in range(500)]
+    tracemalloc.start()
+    try:
+        assert all(index.are_clean(texts))
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = [*ODD_ROWS, (20, f"{LONG_TEXT} {ITEMS[0][1]}")]
     items = [*ITEMS, *ITEMS, (1, None), (2, ""), (3, "two words"), (None, prose(40, seed=8))]
