@@ -17,8 +17,30 @@ ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ", "Āž", "ΑΡ", "
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+SHORT_MONTHS = [name[:3] for name in MONTHS]
 # Dates are permuted among the 17 * 4297 days from 1900 to 2099.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 # A number is not part of a word, a decimal or a longer dotted or hyphenated number.
 _BEFORE = r"(?<![\p{L}\p{N}_]|\d[.-])"
@@ -107,10 +129,17 @@ class Card(Symbols):
 
 
 class Iban(Symbols):
-    """A bank account number that passes the check modulo 97. Its country stays."""
+    """A bank account number that passes the check modulo 97. Its country stays.
+
+    The country gives the length, so a match never runs on into the words or numbers after it.
+    """
 
     def __init__(self):
-        layout = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"
+        by_length = "|".join(
+            rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+            for length, countries in IBAN_COUNTRIES.items()
+        )
+        layout = rf"(?=[A-Z][A-Z]\d)(?:{by_length})"
         super().__init__("iban", f"{_BEFORE}{layout}{_AFTER}", r"(?<=.{4})[A-Z0-9]")
 
     def is_valid(self, value: Column) -> Column:
@@ -172,6 +201,25 @@ class IpAddress(Format):
         return F.get(bounds, F.length(octet) - 1), F.get(bounds, F.length(octet))
 
 
+class Ipv6Address(Format):
+    """A public IPv6 address, full or shortened. Its first digit, colons and letter case stay."""
+
+    _VARYING = r"(?<=.)\p{XDigit}"
+
+    def __init__(self):
+        group = r"(?::\p{XDigit}{1,4})"
+        rest = f"(?:{group}{{7}}|{group}{{0,5}}:{group}{{1,6}})"
+        super().__init__("ip", _BEFORE + r"[23]\p{XDigit}{3}" + rest + _AFTER)
+
+    def encode(self, value: Column) -> Column:
+        symbols = _matches(value, self._VARYING)
+        return F.transform(symbols, lambda symbol: _place(F.conv(symbol, 16, 10), 16))
+
+    def decode(self, value: Column, digits: Column) -> Column:
+        address = splice(value, self._VARYING, F.transform(digits, lambda digit: F.hex(digit)))
+        return let(address, lambda new: F.when(value.rlike("[A-F]"), new).otherwise(F.lower(new)))
+
+
 class Date(Format):
     """A calendar day from 1900 to 2099, whose fields ``y``, ``m`` and ``d`` stand in ``order``."""
 
@@ -192,7 +240,9 @@ class Date(Format):
     def decode(self, value: Column, digits: Column) -> Column:
         day = F.date_add(F.lit(FIRST_DAY), digits[0] * DAY_RADICES[1] + digits[1])
         is_spelled = value.rlike("[a-z]")
-        month_name = F.get(constant(MONTHS, "ARRAY<STRING>"), F.month(day) - 1)
+        full_name = F.get(constant(MONTHS, "ARRAY<STRING>"), F.month(day) - 1)
+        is_full = value.rlike("|".join(MONTHS))
+        month_name = F.when(is_full, full_name).otherwise(F.substring(full_name, 1, 3))
         fields = {
             "y": F.year(day).cast("string"),
             "m": F.when(is_spelled, month_name).otherwise(F.format_string("%02d", F.month(day))),
@@ -202,7 +252,7 @@ class Date(Format):
 
     def _day_number(self, value: Column) -> Column:
         year, month, day = (_matches(value, r"\w+")[self._order.index(name)] for name in "ymd")
-        by_name = F.array_position(constant(MONTHS, "ARRAY<STRING>"), month)
+        by_name = F.array_position(constant(SHORT_MONTHS, "ARRAY<STRING>"), month.substr(1, 3))
         fields = (year, F.coalesce(month.try_cast("int"), by_name), day, *[F.lit(0)] * 3)
         midnight = F.try_make_timestamp_ntz(*(field.cast("int") for field in fields))
         return F.datediff(midnight.cast("date"), F.lit(FIRST_DAY))
@@ -229,7 +279,7 @@ def _alphabet(symbol: Column) -> Column:
 _LOCAL = r"[\p{L}\p{N}._%+-]"
 _DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,}+"
 _SYMBOL = "[" + "".join(f"{first}-{last}" for first, last in ALPHABETS) + "]"
-_MONTH = f"(?:{'|'.join(MONTHS)})"
+_MONTH = f"(?=[A-Z])(?:{'|'.join(MONTHS + SHORT_MONTHS)})"
 _NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
 
 # Where several patterns match at one place, the first that gives a valid value decides.
@@ -243,7 +293,8 @@ FORMATS = (
     Card(),
     SocialSecurity(),
     IpAddress(),
+    Ipv6Address(),
     Date("ymd", r"\d{4}[/-]\d\d[/-]\d\d"),
-    Date("mdy", rf"(?:\d\d?/\d\d?/\d{{4}}|{_MONTH} \d\d?, \d{{4}})"),
-    Date("dmy", rf"(?:\d\d?[./]\d\d?[./]\d{{4}}|\d\d? {_MONTH} \d{{4}})"),
+    Date("mdy", rf"(?:\d\d?[/-]\d\d?[/-]\d{{4}}|{_MONTH} \d\d?, \d{{4}})"),
+    Date("dmy", rf"(?:\d\d?[./-]\d\d?[./-]\d{{4}}|\d\d? {_MONTH} \d{{4}})"),
 )

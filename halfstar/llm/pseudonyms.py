@@ -30,9 +30,9 @@ def pseudonymize(
     has no kinds. Repeated rows and null ids come back as they are, other columns are ignored, and
     no rows give no rows.
 
-    With ``inverse`` the same key restores the values. A date comes back with the usual zeros, and
-    one with slashes is read month first whenever it can be. Whoever can read the job's query plan
-    can restore the values too.
+    With ``inverse`` the same key restores the values. A date comes back with the usual zeros, one
+    with slashes or hyphens is read month first whenever it can be, and "May" counts as a month
+    spelled in full. Whoever can read the job's query plan can restore the values too.
     """
     rewritten = with_pseudonyms("text", key, formats, inverse).alias("rewritten")
     return docs.select("doc_id", rewritten).select("doc_id", "rewritten.*")

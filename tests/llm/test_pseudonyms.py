@@ -4,7 +4,7 @@ import itertools
 import random
 import re
 from datetime import date, datetime, timedelta
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,12 +27,15 @@ VALUES = {
     "+44 20 7946 0958": "phone",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
+    "MT84MALT011000012345MTLCAST001S": "iban",
     "4111 1111 1111 1111": "card",
     "378282246310005": "card",
     "1234567890123456": "card",
     "667-01-0001": "ssn",
     "203.0.113.42": "ip",
     "1994-12-31": "date",
+    "07-03-1985": "date",
+    "Sep 17, 1985": "date",
     "02/29/2000": "date",
     "31.12.2099": "date",
     "January 1, 1900": "date",
@@ -72,7 +75,7 @@ def test_each_format_is_kept_hidden_and_restored(spark):
     rows = list(enumerate(f"({value})." for value in VALUES))
     hidden = pseudonymize(documents(spark, rows), KEY)
     for (_, old), (_, new, _) in zip(rows, sorted(hidden.collect())):
-        assert new != old and (shape(new) == shape(old) or re.search("January|March", old))
+        assert new != old and (shape(new) == shape(old) or re.search("January|March|Sep", old))
     expected = [(*row, [kind]) for row, kind in zip(rows, VALUES.values())]
     assert_same_rows(pseudonymize(hidden, KEY, inverse=True), expected)
 
@@ -108,6 +111,32 @@ def test_equal_values_stay_linked_across_documents_and_layouts_under_one_key(spa
     assert not set(hidden) & set(rewrite(spark, texts, key="another key"))
 
 
+def test_a_value_is_hidden_whatever_stands_beside_it(spark):
+    account, card = "BE68 5390 0754 7034", "4111 1111 1111 1111"
+    frames = ["{}", "{} BANK", "{} 12 times", "flight LH42 {}"]
+    for value in (account, card):
+        hidden = rewrite(spark, [frame.format(value) for frame in frames])
+        assert hidden[0] != value and hidden == [frame.format(hidden[0]) for frame in frames]
+
+
+def test_ipv6_addresses_keep_their_layout_and_are_restored(spark):
+    values = ["2001:db8::8a2e:370:7334", "2001:db8::1", "2001:0DB8:85A3:0000:0000:8A2E:0370:7334"]
+    hidden = rewrite(spark, values)
+    for old, new in zip(values, hidden):
+        assert IPv6Address(new) != IPv6Address(old)
+        assert re.sub(r"\w", "x", new) == re.sub(r"\w", "x", old)
+    assert rewrite(spark, hidden, inverse=True) == values
+    assert rewrite(spark, ["2020:12:30:45 std::abs"]) == ["2020:12:30:45 std::abs"]
+
+
+def test_short_month_names_stay_short_and_linked(spark):
+    days = [date(1985, month, 17) for month in range(1, 13) if month != 5]
+    for text in rewrite(spark, [f"{day}; {day:%d %b %Y}" for day in days]):
+        plain, spelled = text.split("; ")
+        assert date.fromisoformat(plain) not in days
+        assert datetime.fromisoformat(plain) == datetime.strptime(spelled, "%d %b %Y")
+
+
 def test_look_alikes_odd_rows_and_no_rows_stay_as_they_are(spark):
     rows = [*ODD_ROWS, (20, LOOK_ALIKES), (21, "7" * 100_000), (22, "a." * 50_000 + "@")]
     found = pseudonymize(with_clashing_columns(documents(spark, rows)), KEY)
