@@ -7,7 +7,7 @@ one shard, so the shards first nominate runs and then all count the nominees (Sa
 and Navathe, 1995). The three passes read the same shuffle, which holds visible text only.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, islice, pairwise
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import as_list, owners, text_function
-from halfstar.llm.markup import ARTICLE, BLOCKS_TYPE, FURNITURE, Block, read_blocks
+from halfstar.llm.markup import ARTICLE, BLOCKS_TYPE, FURNITURE, MAIN, Block, read_blocks
 from halfstar.llm.suffix_array import Repeats
 from halfstar.operators.joins import lookup
 from halfstar.sources.workspace import materialize
@@ -37,6 +37,10 @@ VARYING_SHARE = 0.2
 EDITED_SHARE = 0.1
 # In a copied article, boilerplate is what stands on this many times the pages that the copies do.
 BEYOND_COPIES = 1.5
+# Two or more paragraphs of this many words beside the headline are more than a summary.
+# They count this many times, so that a longer thread of comments does not outweigh them.
+PARAGRAPH_WORDS = 15
+HEADLINE_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -221,41 +225,65 @@ def _article_texts(page: list[_Covered], host_pages: int, rule: Boilerplate) ->
             yield text
 
 
+def _likeliest_paragraphs(page: list[_Covered]) -> tuple[int, int, int] | None:
+    """The container, path and zone of the like siblings with the most novel text.
+
+    They stand in the likeliest zone, or else beside the page's own headline.
+    """
+    visible = [each for each in page if each.block.zone != FURNITURE]
+    prose = [each for each in visible if not (each.block.is_link or each.block.heading)] or visible
+    siblings = defaultdict(list)
+    for each in prose:
+        siblings[each.block.container, each.block.path, each.block.zone].append(each)
+    best_zone = max((zone for _, _, zone in siblings), default=FURNITURE)
+
+    headlines = [each for each in visible if each.block.heading == 1]
+    headline_zone = max((each.block.zone for each in headlines), default=FURNITURE)
+    headline_pages = {each.block.container: each.n_pages for each in headlines}
+    weights = {}
+    for (container, path, zone), own in siblings.items():
+        novelty = sum(each.novelty for each in own)
+        # A site's name stands on more pages than the paragraphs do, and their headline on as many.
+        n_pages = [each.n_pages for each in own if len(each.cover) > PARAGRAPH_WORDS]
+        if zone == headline_zone and n_pages.count(headline_pages.get(container)) >= 2:
+            weights[container, path, zone] = HEADLINE_WEIGHT * novelty
+        elif zone == best_zone:
+            weights[container, path, zone] = novelty
+    return max(weights, key=weights.get, default=None)
+
+
 def _locate_article(page: list[_Covered]) -> tuple[list[_Covered], Block | None]:
     """The blocks of the smallest element around the article, and one of its paragraphs.
 
-    The paragraphs are the like siblings with the most novel text in the likeliest zone. The
-    element also holds the page's own headline or, without one, all blocks of their kind.
+    Beside the paragraphs, the element holds the page's own headline or, without one, all blocks of
+    their kind. An ``<article>`` without a headline takes the one before it in ``<main>``.
     """
-    blocks = [each.block for each in page]
-    prose = [each for each in page if not (each.block.is_link or each.block.heading)]
-    zone = max((each.block.zone for each in prose), default=FURNITURE)
-    if zone == FURNITURE:
-        prose, zone = page, max((block.zone for block in blocks), default=FURNITURE)
-    if zone == FURNITURE:
+    if not (likeliest := _likeliest_paragraphs(page)):
         return [], None
-    novelty = Counter()
-    for each in prose:
-        if each.block.zone == zone:
-            novelty[each.block.container, each.block.path] += each.novelty
-    container, path = max(novelty, key=novelty.get)
-
+    container, path, zone = likeliest
+    blocks = [each.block for each in page]
     alike = [n for n, block in enumerate(blocks) if (block.path, block.zone) == (path, zone)]
     own = [n for n in alike if blocks[n].container == container]
     site_wide = BEYOND_COPIES * min(page[n].n_pages for n in own)
-    headlines = [
-        n
+    headlines = {
+        each.block.zone: n
         for n, each in enumerate(page[: own[-1]])
-        if (each.block.heading, each.block.zone) == (1, zone) and each.n_pages < site_wide
-    ]
-    anchors = own + headlines[-1:] if headlines or zone == ARTICLE else alike
+        if each.block.heading == 1 and each.n_pages < site_wide
+    }
+    if zone in headlines:
+        anchors = [*own, headlines[zone]]
+    else:
+        anchors = own if zone == ARTICLE else alike
     first, last = min(anchors), max(anchors)
     depth = min([blocks[own[0]].depth, *(block.joint for block in blocks[first + 1 : last + 1])])
     while first > 0 and blocks[first].joint >= depth:
         first -= 1
     while last + 1 < len(blocks) and blocks[last + 1].joint >= depth:
         last += 1
-    return [each for each in page[first : last + 1] if each.block.zone >= zone], blocks[own[0]]
+    article = [each for each in page[first : last + 1] if each.block.zone >= zone]
+    if zone == ARTICLE and ARTICLE not in headlines and MAIN in headlines:
+        article.insert(0, page[headlines[MAIN]])
+    return article, blocks[own[0]]
 
 
 def _unique_runs(covered: _Covered, limit: float, run_length: int) -> str:

@@ -34,13 +34,21 @@ ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
 # Words in a class, id or role that name page furniture, and those that name the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply respond share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert alertdialog banner "
+    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disqus foot footer gdpr login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply respond share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
+# Whole blocks that are furniture, and headings that say so of the element which they open.
+FURNITURE_LABEL = re.compile(r"(?i)(?:advertisement|sponsored(?: content)?|share this(?: \w+)?):?")
+FURNITURE_HEADING = re.compile(
+    r"(?i)(?:reader )?comments(?: \(\d+\))?|\d+ (?:comments?|responses?|repl(?:y|ies))"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+)
+# An <article> that opens inside another, after this many characters, is a comment or a teaser.
+ARTICLE_CHARACTERS = 300
 
 _TOKEN = re.compile(
     r"""(?P<text>(?:[^<]++|<(?![a-z/!?]))++)
@@ -100,7 +108,10 @@ def read_blocks(html: str) -> list[Block]:
 
 @dataclass(slots=True)
 class _Box:
-    """A block-level element. Its own text belongs to ``outer``, its children's to ``inner``."""
+    """A block-level element. Its own text belongs to ``outer``, its children's to ``inner``.
+
+    ``in_post`` tells whether it or an element around it is named like an article.
+    """
 
     tag: str = ""
     path: int = 0
@@ -108,17 +119,19 @@ class _Box:
     zone: int = PAGE
     outer: tuple[int, int] = (0, 0)
     inner: tuple[int, int] = (0, 0)
+    in_post: bool = False
 
 
 @dataclass(slots=True)
 class _Element:
-    """An open element. If its name suggests furniture, ``suspect_from`` is its first block."""
+    """An open element. It ``is_suspect`` if its name or place suggests furniture."""
 
     tag: str
     box: _Box
     is_link: bool = False
     is_unread: bool = False
-    suspect_from: int | None = None
+    first_block: int = 0
+    is_suspect: bool = False
 
 
 class _Page:
@@ -129,9 +142,10 @@ class _Page:
         self._open = Counter()
         self._blocks: list[Block] = []
         self._suspects: list[tuple[int, int]] = []
+        self._announced: set[tuple[int, int]] = set()
         self._texts: list[str] = []
         self._links: list[int] = []
-        self._joint = self._n_boxes = 0
+        self._joint = self._n_boxes = self._article_length = 0
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
@@ -145,8 +159,14 @@ class _Page:
             box = self._stack[-1].box
             enough_links = len(self._links) >= (2 if box.tag == "p" else 1)
             is_link = enough_links and sum(self._links) >= LINK_SHARE * len(text)
-            kind = (HEADING_RANKS.get(box.tag, 0), is_link)
-            self._blocks.append(Block(text, box.path, box.zone, *kind, *box.outer, self._joint))
+            heading = HEADING_RANKS.get(box.tag, 0)
+            if heading > 1 and FURNITURE_HEADING.fullmatch(text):
+                self._announced.add((len(self._blocks), box.depth - 1))
+            zone = FURNITURE if heading != 1 and FURNITURE_LABEL.fullmatch(text) else box.zone
+            if zone == ARTICLE:
+                self._article_length += len(text)
+            block = Block(text, box.path, zone, heading, is_link, *box.outer, self._joint)
+            self._blocks.append(block)
             self._joint = box.depth
         self._texts, self._links = [], []
 
@@ -163,13 +183,19 @@ class _Page:
         classes, words, is_hidden = _read_attributes(attributes)
         above = self._stack[-1]
         is_unread = above.is_unread or is_hidden or tag in UNREAD_TAGS
-        element = _Element(tag, above.box, above.is_link or tag == "a", is_unread)
+        is_link = above.is_link or tag == "a"
+        element = _Element(tag, above.box, is_link, is_unread, len(self._blocks))
         is_suspect = tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
+        if tag == "article":
+            if above.box.zone != ARTICLE:
+                self._article_length = 0
+            is_suspect |= self._article_length >= ARTICLE_CHARACTERS
         if tag in BLOCK_TAGS:
-            heads_page = above.box.zone == PAGE and ARTICLE_WORDS.isdisjoint(words)
+            in_post = above.box.in_post or (tag != "body" and not ARTICLE_WORDS.isdisjoint(words))
+            heads_page = above.box.zone == PAGE and not in_post
             element.box = self._new_box(tag, classes, above.box, heads_page)
-            if tag != "body" and (is_suspect or ("header" in words and heads_page)):
-                element.suspect_from = len(self._blocks)
+            element.box.in_post = in_post
+            element.is_suspect = tag != "body" and (is_suspect or heads_page and "header" in words)
         elif is_suspect and not (self._open["pre"] or self._open["code"]):
             element.is_unread = True
         self._stack.append(element)
@@ -183,7 +209,7 @@ class _Page:
                 continue
 
     def finish(self) -> list[Block]:
-        """The blocks, once the elements with suspect names have been judged.
+        """The blocks, once the suspect elements have been judged.
 
         Such an element is furniture unless it merely wraps the page: it holds most of the text,
         and the headline too.
@@ -231,8 +257,8 @@ class _Page:
         element = self._stack.pop()
         self._open[element.tag] -= 1
         self._joint = min(self._joint, self._stack[-1].box.depth)
-        if element.suspect_from is not None:
-            self._suspects.append((element.suspect_from, len(self._blocks)))
+        if element.is_suspect or (element.first_block, element.box.depth) in self._announced:
+            self._suspects.append((element.first_block, len(self._blocks)))
         return element.tag
 
 

@@ -52,6 +52,28 @@ LAYOUTS = {
         "<div><section><h1>{title}</h1><p>{first}</section><section><p>{second}</section></div>"
         "<div><p>{own}</div>"
     ),
+    "long-thread": (
+        "<div class=c1><h1>{title}</h1><p>{first}<p>{second}</div>"
+        "<div class=c2><p>{own}<p>{own}<p>{own}<p>{own}<p>{own}</div>"
+    ),
+    "announced-thread": (
+        "<article><h1>{title}</h1><p>{first}</p><div>Advertisement</div><p>{second}</p>"
+        "<section><h2>2 Comments</h2><div><p>{own}</div><div><p>{own}</div></section></article>"
+    ),
+    "nested-thread": (
+        "<article><h1>{title}</h1><p>{first}</p><ins class=adsbygoogle>{own}</ins><p>{second}</p>"
+        "<div><article><p>{own}</article><article><p>{own}</article></div></article>"
+    ),
+    "nested-body": "<article><h1>{title}</h1><article><p>{first}<p>{second}</article></article>",
+    "teasers": (
+        "<div><h1>{title}</h1><p>{first}<p>{second}</div>"
+        "<div><article><p>{own}</article><article><p>{own}</article></div>"
+    ),
+    "post-header": (
+        "<body class=single-post><header>{own}</header><div class=post><header><h1>{title}</h1>"
+        "</header><p>{first}<p>{second}</div><div><p>{own}</div>"
+    ),
+    "headline-apart": "<main><h1>{title}</h1><article><p>{first}<p>{second}</article></main>",
 }
 
 
@@ -106,6 +128,17 @@ def test_articles_of_all_layouts_whether_hosts_are_sharded_or_not(spark):
         assert texts_of(spark, rows, shard_pages=3) == expected
 
 
+def test_a_summary_beside_the_headline_does_not_displace_the_body(spark):
+    title, summary, caption, body = (prose(n_words, n_words) for n_words in (4, 25, 20, 200))
+    heads = [[summary], [summary, caption]]
+    layout = "<div><div><h1>{}</h1><p>{}</div><div class=d1><p>{}</div></div>"
+    rows = [
+        (n, f"http://{n}.example", layout.format(title, "<p>".join(head), body))
+        for n, head in enumerate(heads)
+    ]
+    assert texts_of(spark, rows) == ["\n".join([title, *head, body]) for head in heads]
+
+
 def test_a_repeat_counts_across_shards_but_not_across_hosts_or_within_a_page(spark):
     hosts = ["http://one.example", "https://WWW.One.example:8080/a?b", "http://other.example"]
     own = [prose(30, seed) for seed in range(3)]
