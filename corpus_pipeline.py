@@ -3,18 +3,25 @@
 A stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
 of corpus tables. All but the last return the columns that they were given. Every stage accepts an
 empty table, nulls in any column, repeated rows and further columns.
+
+``run`` returns the plan. ``build_training_set`` also stores the sequences, and can be resumed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.cli import main
 from halfstar.llm.corpus import pseudonym_key, read_table
 from halfstar.llm.decontamination import drop_contaminated
 from halfstar.llm.language import fit_language_model, keep_identified
-from halfstar.llm.packing import count_tokens, plan_sequences, training_costs
+from halfstar.llm.packing import assemble_sequences, count_tokens, plan_sequences, training_costs
 from halfstar.llm.pseudonyms import with_pseudonyms
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.vocabularies import read_byte_pairs
+from halfstar.sources.tables import literal_table
+from halfstar.sources.versions import Versions
 from halfstar.sources.workspace import materialize
 
 
@@ -62,3 +69,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_training_set(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Store every stage's result and then the token sequences; list each table's rows and folder.
+
+    A table counts only once it is complete. Called again with the same ``out_dir``, the job goes
+    on after the last such table, so another corpus or key needs another ``out_dir``.
+    """
+    report = []
+
+    def stored(name: str, build: Callable[..., DataFrame], *arguments) -> DataFrame:
+        versions = Versions(spark, f"{out_dir}/{name}")
+        if not versions.published():
+            versions.publish(0, build(*arguments).write.parquet)
+        folder = versions.published()[0]
+        table = spark.read.parquet(folder)
+        report.append((name, table.count(), folder))
+        return table
+
+    tables = [read_table(spark, data_dir, "documents")]
+    for name, stage in STAGES:
+        tables.append(stored(name, stage, spark, tables[-1], data_dir))
+    *_, docs, plan = tables
+    stored("sequences", assemble_sequences, docs, plan, read_byte_pairs())
+    return literal_table(spark, report, "name STRING, n_rows BIGINT, folder STRING")
+
+
+if __name__ == "__main__":
+    main(jobs={"build_training_set": build_training_set}, program="corpus_pipeline.py")

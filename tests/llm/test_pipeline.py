@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from halfstar.llm.corpus import KEY_SETTING
+from halfstar.llm.vocabularies import read_byte_pairs
 from halfstar.session import scoped_settings
 from halfstar.sources.workspace import materialize
 from tests.helpers import write_parquet
@@ -63,3 +65,28 @@ def test_no_rows_pass_every_stage(spark, corpus_dir):
 def test_run_packs_what_the_stages_keep(spark, corpus_dir):
     packed = corpus_pipeline.run(spark, corpus_dir).collect()
     assert sorted(row["doc_id"] for row in packed) == [row[0] for row in [*CLEAN, PRIVATE]]
+
+
+def test_a_stopped_build_goes_on_after_its_last_complete_table(
+    spark, corpus_dir, tmp_path, monkeypatch
+):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("made-up failure")).cast("string"))
+
+    stages, out_dir = corpus_pipeline.STAGES, str(tmp_path / "out")
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.build_training_set(spark, corpus_dir, out_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    report = corpus_pipeline.build_training_set(spark, corpus_dir, out_dir).collect()
+    assert [len(ROWS) - row["n_rows"] for row in report[:-1]] == [1, 2, 3, 3, 3]
+    docs, _, sequences = (spark.read.parquet(row["folder"]).collect() for row in report[-3:])
+    packed = {
+        id_: row["tokens"][start:end]
+        for row in sequences
+        for id_, start, end in zip(row["doc_ids"], row["offsets"], [*row["offsets"][1:], None])
+    }
+    vocabulary = read_byte_pairs()
+    assert packed == {row["doc_id"]: vocabulary.encode(row["text"]) for row in docs}
