@@ -4,10 +4,15 @@ The blended-spectrum presence kernel of two texts counts the character n-grams o
 to ``MAX_GRAM`` that both contain, scaled so that a text has 1 with itself. The Nyström method
 (Williams and Seeger, 2001) describes a text by its kernel values with a few landmark texts, and on
 these one ridge regression per language tells that language from the rest.
+
+Presence alone cannot tell a book from a page that it quotes, and a long text has nearly every
+n-gram. So the kernel of a long text is the mean over all its distinct passages, each weighted by
+its number of n-grams.
 """
 
+import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -15,6 +20,7 @@ from itertools import batched
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from halfstar.functions.columns import ColumnOrName
 from halfstar.llm.batches import text_function, whole_text
@@ -34,8 +40,9 @@ RIDGE = 0.03
 # An even mix of two learned languages scores above this, and a text of a few letters may not.
 MIN_SCORE = 0.4
 
-TEXTS_PER_PRODUCT = 16
-CHARACTERS_PER_STEP = 1 << 20
+# A passage then sets at most an eighth of the hashed n-grams.
+PASSAGE_CHARACTERS = 2048
+PASSAGES_PER_PRODUCT = 16
 
 
 @dataclass(frozen=True)
@@ -75,15 +82,13 @@ def fit_language_model(
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         drawn = _draw_evenly(texts, max_texts, scratch)
-        grams = text_function(_packed_presence, "BINARY")("text").alias("grams")
+        grams = text_function(_richest_passages, "BINARY")("text").alias("grams")
         is_landmark = F.col("turn") <= _last_turn(drawn, n_landmarks)
         first = sorted(drawn.where(is_landmark).select("turn", grams).collect())
         if not first:
             return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32))
         landmarks = _bit_rows([row["grams"] for row in first])
-        with_landmarks = text_function(
-            lambda some: kernel(_bit_rows(list(_packed_presence(some))), landmarks), "ARRAY<DOUBLE>"
-        )
+        with_landmarks = text_function(partial(_landmark_kernels, landmarks), "ARRAY<DOUBLE>")
         sample = drawn.select("turn", "lang", with_landmarks("text").alias("kernel")).toArrow()
 
     sample = sample.sort_by([("turn", "ascending"), ("lang", "ascending")])
@@ -115,21 +120,26 @@ def keep_identified(
     return docs.where(model.predict()["score"] > min_score if model.languages else _has_letter())
 
 
-def presence_batches(texts: Sequence[str]) -> Iterator[np.ndarray]:
-    """For a few texts at a time, which hashed n-grams each contains; none if it has no letter.
+def passages(texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each distinct passage of a text, the text's number and which hashed n-grams it contains.
 
-    Letters are taken in lower case, and whatever lies between them counts as one blank.
+    Letters are taken in lower case, and whatever lies between them counts as one blank. A text's
+    passages are of about equal length and hold all its n-grams. Without a letter it has none.
     """
     is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-    for some in batched(texts, TEXTS_PER_PRODUCT):
-        present = np.zeros((len(some), 1 << GRAM_BITS), bool)
-        for row, text in zip(present, some):
-            points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-            letters = is_letter.take(points)
-            if letters.any():
-                follows_letter = np.append(True, letters[:-1])
-                _mark_grams(row, np.where(letters, points, ord(" "))[letters | follows_letter])
-        yield present
+    for row, text in enumerate(texts):
+        points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+        letters = is_letter.take(points)
+        if not letters.any():
+            continue
+        follows_letter = np.append(True, letters[:-1])
+        points = np.where(letters, points, ord(" "))[letters | follows_letter]
+        length, seen = math.ceil(len(points) / math.ceil(len(points) / PASSAGE_CHARACTERS)), set()
+        for start in range(0, len(points), length):
+            present = _presence(points[start : start + length + MAX_GRAM - 1])
+            if (digest := xxh3_64_intdigest(np.packbits(present))) not in seen:
+                seen.add(digest)
+                yield row, present
 
 
 def kernel(rows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
@@ -142,29 +152,54 @@ def kernel(rows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
 def _classify(
     languages: list[str], weights: np.ndarray, texts: list[str]
 ) -> Iterator[tuple[str, float]]:
-    for present in presence_batches(texts):
-        for size, sums in zip(map(np.count_nonzero, present), present.astype(np.float32) @ weights):
-            if size and languages:
-                yield languages[sums.argmax()], min(max(float(sums.max()) / size**0.5, 0.0), 1.0)
-            else:
-                yield UNDETERMINED, 0.0
+    def regressions(present: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return present.astype(np.float32) @ weights / np.sqrt(sizes)
+
+    for scores, n_grams in zip(*_mean_over_passages(texts, regressions, len(languages))):
+        if n_grams and languages:
+            yield languages[scores.argmax()], min(max(float(scores.max()), 0.0), 1.0)
+        else:
+            yield UNDETERMINED, 0.0
+
+
+def _landmark_kernels(landmarks: np.ndarray, texts: list[str]) -> np.ndarray:
+    def kernels(present: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return kernel(np.packbits(present, axis=1).view(np.uint64), landmarks)
+
+    return _mean_over_passages(texts, kernels, len(landmarks))[0]
+
+
+def _mean_over_passages(
+    texts: list[str], measure: Callable[[np.ndarray, np.ndarray], np.ndarray], n_values: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's weighted mean of what ``measure`` gives its passages, and its whole weight."""
+    sums, n_grams = np.zeros((len(texts), n_values)), np.zeros((len(texts), 1))
+    for batch in batched(passages(texts), PASSAGES_PER_PRODUCT):
+        rows, present = map(np.array, zip(*batch))
+        sizes = np.array([[np.count_nonzero(passage)] for passage in present])
+        np.add.at(sums, rows, sizes * measure(present, sizes))
+        np.add.at(n_grams, rows, sizes)
+    return sums / np.maximum(n_grams, 1), n_grams.ravel()
 
 
 def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
-def _mark_grams(present: np.ndarray, points: np.ndarray) -> None:
-    for start in range(0, len(points), CHARACTERS_PER_STEP):
-        window = points[start : start + CHARACTERS_PER_STEP + MAX_GRAM - 1]
-        hashes = np.zeros(len(window) + 1, np.uint32)
-        for known in range(MAX_GRAM):
-            hashes = (hashes[:-1] + window[known:]) * GRAM_MIXER
-            present.put(hashes >> 32 - GRAM_BITS, True)
+def _presence(points: np.ndarray) -> np.ndarray:
+    present, hashes = np.zeros(1 << GRAM_BITS, bool), np.zeros(len(points) + 1, np.uint32)
+    for known in range(MAX_GRAM):
+        hashes = (hashes[:-1] + points[known:]) * GRAM_MIXER
+        present.put(hashes >> 32 - GRAM_BITS, True)
+    return present
 
 
-def _packed_presence(texts: list[str]) -> Iterator[bytes]:
-    return (np.packbits(row).tobytes() for batch in presence_batches(texts) for row in batch)
+def _richest_passages(texts: list[str]) -> list[bytes]:
+    """Each text's passage with the most n-grams, as packed bits. It serves as a landmark."""
+    richest = [(0, bytes((1 << GRAM_BITS) // 8))] * len(texts)
+    for row, present in passages(texts):
+        richest[row] = max(richest[row], (np.count_nonzero(present), bytes(np.packbits(present))))
+    return [bits for _, bits in richest]
 
 
 def _bit_rows(packed: list[bytes]) -> np.ndarray:

@@ -1,3 +1,4 @@
+import random
 import re
 import zlib
 
@@ -7,12 +8,13 @@ import pytest
 from halfstar.llm import jobs
 from halfstar.llm.language import (
     MAX_GRAM,
+    PASSAGE_CHARACTERS,
     RIDGE,
     fit_language_model,
     identify_languages,
     keep_identified,
     kernel,
-    presence_batches,
+    passages,
 )
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import (
@@ -33,7 +35,7 @@ def model(spark):
 
 
 def kernel_of(texts, others):
-    packed = (np.packbits(np.vstack(list(presence_batches(own))), 1) for own in (texts, others))
+    packed = (np.packbits([bits for _, bits in passages(own)], 1) for own in (texts, others))
     return kernel(*(bits.view(np.uint64) for bits in packed))
 
 
@@ -73,6 +75,33 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert identify_languages(docs, model).first()["lang_pred"] == "bb"
 
 
+def test_a_long_text_has_the_language_of_its_bulk_not_of_what_it_quotes(spark):
+    def ideographs(n, seed):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5200), k=n)))
+
+    more = [(n, ideographs(50 * n, n), "dd") for n in range(1, 20)]
+    model = fit_language_model(documents(spark, TRAINING + more))
+    texts = [
+        f"{prose(50_000, 1)} {prose(1500, 2, 'bb')}",
+        f"{ideographs(4000, 3)} {prose(50_000, 4)}",
+        f"{prose(1500, 5, 'cc')} {ideographs(300_000, 6)}",
+    ]
+    docs = documents(spark, enumerate(texts))
+    found = identify_languages(docs, model).drop("score")
+    assert_same_rows(found, enumerate(["aa", "aa", "dd"]))
+    assert keep_identified(docs, model).count() == len(texts)
+
+
+def test_no_gram_is_lost_at_the_border_of_two_passages():
+    def grams(text):
+        return np.any([bits for _, bits in passages([text])], axis=0)
+
+    half = PASSAGE_CHARACTERS - 100
+    for shift in range(-6, 6):
+        text = "a" * (half + shift) + "wxyz" + "a" * (half - shift)
+        assert np.array_equal(grams(text), grams("aaaawxyzaaaa"))
+
+
 def test_odd_rows(spark, model):
     found = identify_languages(with_clashing_columns(documents(spark, ODD_ROWS)), model).collect()
     expected = [(id_, not any(map(str.isalpha, text or ""))) for id_, text in ODD_ROWS]
