@@ -92,7 +92,7 @@ def _count_parts(rows: DataFrame, max_rows: int, wanted: int) -> int:
 
 
 def _one_of(n_parts: int, name: str) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int").alias(name)
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_parts)).cast("int").alias(name)
 
 
 def _all_of(n_parts: int, name: str) -> Column:

@@ -13,6 +13,7 @@ LEAF_SIZE = 128
 # Room for rounding, so that it never prunes a true neighbour or one of several tied ones.
 COSINE_SLACK = 1e-12
 DISTANCE_SLACK = 1e-6
+FREE_PLACE_COSINE = -np.finfo(float).max / 4
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class VantageTree:
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
     ) -> "Neighbours":
-        """Each query's ``k`` best vectors other than those with its own id.
+        """Each query's ``k`` best ids other than its own. An id counts with its best vector.
 
         By the triangle inequality, nothing on the far side of a split is nearer to a query than
         the split's border. That side is skipped if the border, moved ``relaxation`` times as far
@@ -50,7 +51,7 @@ class VantageTree:
         directions = queries / np.abs(queries).max(axis=1, keepdims=True)
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
         directions = np.pad(directions, ((0, 0), (0, 1)))
-        best = Neighbours(len(queries), k)
+        best = Neighbours(len(queries), k, ids_repeat=(self._ids[1:] == self._ids[:-1]).any())
 
         def scan(leaf: np.ndarray, asking: np.ndarray) -> None:
             cosines = directions[asking] @ self._points[leaf].T
@@ -94,11 +95,12 @@ class VantageTree:
 class Neighbours:
     """Each query's best ``ids`` and ``scores`` so far, best first; ties go to the smaller id."""
 
-    def __init__(self, n_queries: int, k: int):
+    def __init__(self, n_queries: int, k: int, ids_repeat: bool):
         self.ids = np.zeros((n_queries, k), np.int64)
         self.scores = np.full((n_queries, k), np.nan)
-        self.cosines = np.full((n_queries, k), -np.finfo(float).max / 4)
+        self.cosines = np.full((n_queries, k), FREE_PLACE_COSINE)
         self.n_compared = 0
+        self._ids_repeat = ids_repeat
 
     def offer(
         self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, cosines: np.ndarray
@@ -108,6 +110,10 @@ class Neighbours:
         queries = np.append(np.repeat(touched, k), queries)
         ids, scores = np.append(self.ids[touched], ids), np.append(self.scores[touched], scores)
         cosines = np.append(self.cosines[touched], cosines)
+        if self._ids_repeat:
+            by_id = np.lexsort((-scores, ids, queries))
+            beaten = by_id[1:][(np.diff(queries[by_id]) == 0) & (np.diff(ids[by_id]) == 0)]
+            scores[beaten], cosines[beaten] = np.nan, FREE_PLACE_COSINE
         order = np.lexsort((ids, -scores, queries))
         kept = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(k)]
         self.ids[touched], self.scores[touched] = ids[kept], scores[kept]

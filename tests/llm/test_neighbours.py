@@ -64,6 +64,20 @@ def test_shards_and_blocks_merge_to_the_exact_lists_with_ties(spark):
     assert_same_rows(found, brute_force(rows, rows[::20], 7), tolerance=0)
 
 
+@pytest.mark.parametrize("shard_rows", [200, 1000])
+def test_an_id_with_a_third_of_the_vectors_takes_one_place(spark, shard_rows):
+    draw = np.random.default_rng(2)
+    others = list(enumerate(draw.normal(size=(600, 5)).tolist(), 1))
+    crowd = [(0, vector) for vector in draw.normal(0, 3, (300, 5)).tolist()]
+    table, queries = embeddings(spark, others + crowd), others[::40]
+    found = nearest_neighbours(table, embeddings(spark, queries), 7, 1, shard_rows)
+    expected = []
+    for query in queries:
+        best = max(crowd, key=lambda row: np.dot(row[1], query[1]))
+        expected += brute_force([best, *others], [query], 7)
+    assert_same_rows(found, expected, tolerance=0)
+
+
 def test_odd_rows_and_no_rows(spark):
     usable = [(1, [1.0, 0.0]), (2, [-3.0, 1.0]), (3, [1e-30, 1e30]), (4, [1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
