@@ -11,6 +11,7 @@ values as far as that bound allows, so quoting it does not make a document a can
 
 import math
 import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,6 +44,8 @@ INDEX_BYTES = 16 << 20
 # Slots per key in the bit table that screens lookups.
 SCREEN_SLOTS = 256
 MAX_SCREEN_BITS = 24
+# The code points of kana and of Chinese characters, which are written without spaces.
+ONE_CHARACTER_WORDS = (slice(0x3040, 0x3100), slice(0x3400, 0xA000), slice(0x20000, 0x40000))
 
 LEAKS_TYPE = "ARRAY<STRUCT<item_id BIGINT, n_shingles BIGINT, n_shared BIGINT, containment DOUBLE>>"
 
@@ -51,9 +54,10 @@ LEAKS_TYPE = "ARRAY<STRUCT<item_id BIGINT, n_shingles BIGINT, n_shared BIGINT, c
 class Overlap:
     """An item has leaked into a document that has ``min_containment`` of its distinct shingles.
 
-    Shingles are ``shingle_words`` consecutive runs of letters and digits in lower case, so layout
-    and punctuation do not matter. They are compared by 64-bit hashes. An item with fewer words is
-    no evidence of a leak and matches nothing.
+    Shingles are ``shingle_words`` consecutive words, compared by 64-bit hashes. A word is a run of
+    letters and digits, or one Chinese or Japanese character. Layout, punctuation, case, ligatures
+    and the way that accents are encoded do not matter. An item with fewer words is no evidence of
+    a leak and matches nothing.
     """
 
     shingle_words: int = SHINGLE_WORDS
@@ -228,10 +232,14 @@ def _telling_shingles(
 def _shingle(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the shingles of all texts in order, and how many each text has."""
     in_word = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-    lowered = [text.lower() for text in texts]
-    points = np.frombuffer(f" {' '.join(lowered)} ".encode("utf-32-le"), np.uint32)
-    inside = in_word.take(points)
-    starts, ends = (np.flatnonzero(np.diff(inside)) + 1).reshape(-1, 2).T
+    in_run = in_word.copy()
+    for block in ONE_CHARACTER_WORDS:
+        in_run[block] = False
+    folded = [unicodedata.normalize("NFKC", text).casefold() for text in texts]
+    points = np.frombuffer(f" {' '.join(folded)} ".encode("utf-32-le"), np.uint32)
+    inside, joins = in_word.take(points), in_run.take(points)
+    is_border = ~(joins[:-1] & joins[1:])
+    starts, ends = (np.flatnonzero(is_border & side) + 1 for side in (inside[1:], inside[:-1]))
 
     # A word's hash is a polynomial in its characters, folded so that shingles cannot undo it.
     lengths = ends - starts
@@ -240,6 +248,6 @@ def _shingle(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     words = np.add.reduceat(terms, np.cumsum(lengths) - lengths)
     words ^= words >> 29
 
-    first_words = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in lowered)]))
+    first_words = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in folded)]))
     sizes = np.maximum(np.diff(first_words) - width + 1, 0)
     return window_hashes(words, width)[ranges(first_words[:-1], sizes)], sizes

@@ -4,12 +4,16 @@ from string import ascii_lowercase, ascii_uppercase
 
 _ASCII_LOWER = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
+# As much of Unicode's case and compatibility folding as DuckDB offers.
+_FOLDED = "replace(lower(nfc_normalize(text)), 'ß', 'ss')"
+_SPACED = rf"regexp_replace({_FOLDED}, '[\p{{Han}}\p{{Hiragana}}\p{{Katakana}}ー]', ' \0 ', 'g')"
+
 
 def _shingles(table: str, id_column: str) -> str:
     return rf"""
     SELECT DISTINCT {id_column},
         unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, len(words) - 3)]) AS run
-    FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pN]+') AS words FROM {table})
+    FROM (SELECT *, regexp_extract_all({_SPACED}, '[\pL\pN]+') AS words FROM {table})
     """
 
 

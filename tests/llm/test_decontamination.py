@@ -1,6 +1,7 @@
 import random
 import re
 import tracemalloc
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -67,6 +68,26 @@ def index_of(items, threshold=0.8):
     return ContainmentIndex(table, Overlap(min_containment=threshold))
 
 
+@pytest.mark.parametrize(
+    ("item", "quoted"),
+    [
+        ("which field of the first figure flows", "which ﬁeld of the ﬁrst ﬁgure ﬂows"),
+        ("wie groß ist die Straße am Fuß", "WIE GROSS IST DIE STRASSE AM FUSS"),
+        ("où est passé l'été dernier", unicodedata.normalize("NFD", "où est passé l'été dernier")),
+        ("what is 12 times 34 minus 5", "what is １２ times ３４ minus ５"),
+    ],
+)
+def test_other_forms_of_the_same_characters_do_not_hide_a_leak(item, quoted):
+    [[leak]] = index_of([(1, item)]).search([f"{prose(50, 1)} {quoted} {prose(50, 2)}"])
+    assert leak[-1] == 1
+
+
+def test_items_are_found_in_text_without_spaces():
+    items = [(1, "小明有12个苹果，吃了3个，还剩几个？"), (2, "日本で一番高い山はどれですか")]
+    texts = [f"今天的练习是{text}答えは次のページ" for _, text in items] + ["小明有一个日本で買った苹果"]
+    assert index_of(items).search(texts) == [[(1, 11, 11, 1.0)], [(2, 10, 10, 1.0)], []]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1])
 def test_items_with_a_shared_prompt_are_found_like_any_other(threshold):
     draw, prompt = random.Random(0), prose(30, "prompt")
