@@ -23,7 +23,6 @@ NOTICE_TEMPLATES = (
     Template("apache-2.0", "Licensed under the [Apache License], Version [2.0]"),
     Template("apache-2.0", "[Apache License, Version 2.0]"),
     Template("apache-2.0", "[Apache License 2.0]"),
-    Template("apache-2.0", "SPDX-[License-Identifier: Apache-2.0]"),
     Template(
         "bsd",
         "[Redistribution and use] in [source and binary forms], with or without modification, are "
@@ -69,7 +68,6 @@ NOTICE_TEMPLATES = (
     ),
     Template("lgpl", "GNU [Lesser General Public License]"),
     Template("mit", "[MIT License]"),
-    Template("mit", "SPDX-[License-Identifier: MIT]"),
     Template(
         "mit",
         "[Permission is hereby granted], [free of charge], to any person obtaining a copy of this "
@@ -81,4 +79,12 @@ NOTICE_TEMPLATES = (
     ),
 )
 
-TEMPLATES = BASE_TEMPLATES + NOTICE_TEMPLATES
+# How the SPDX identifiers begin that no template above would find.
+SPDX_LABELS = (
+    "agpl apache-2.0 bsl-1.0 epl gfdl gpl-2.0 gpl-3.0 isc lgpl mit mpl unlicense zlib"
+).split()
+SPDX_TEMPLATES = tuple(
+    Template(label, f"SPDX-[License-Identifier: {label}]") for label in SPDX_LABELS
+)
+
+TEMPLATES = BASE_TEMPLATES + NOTICE_TEMPLATES + SPDX_TEMPLATES

@@ -1,9 +1,10 @@
 """Finding licence notices with a positional index of their rarest words, in Spark functions alone.
 
 Each template is indexed under its words of highest inverse document frequency in the corpus: two
-more than a match may miss. A document looks up only those words. Each posting it meets votes for
-the place where its template would start, and a place with two votes is verified. No match is lost
-by this, so the frequencies decide how little is verified and never what is found.
+more than a match may miss, and the rarest of its first key phrase, which is its anchor. A document
+looks up only those words. Each posting it meets votes for the place where its template would start,
+and an anchor's place is verified if a second vote lies near it. No match is lost by this, so the
+frequencies decide how little is verified and never what is found.
 """
 
 import math
@@ -22,40 +23,53 @@ from halfstar.llm.licence_templates import TEMPLATES, Template
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MIN_SHARE = 0.7
+# By how many words insertions and omissions may move the rest of a notice.
+MAX_DRIFT = 4
 VOTES_NEEDED = 2
 
-POSTINGS_TYPE = "MAP<STRING, ARRAY<STRUCT<template INT, offset INT>>>"
+POSTINGS_TYPE = "MAP<STRING, ARRAY<STRUCT<template INT, offset INT, is_anchor BOOLEAN>>>"
 WORDINGS_TYPE = (
-    "ARRAY<STRUCT<label STRING, words ARRAY<STRING>, mandatory ARRAY<INT>, n_needed INT>>"
+    "ARRAY<STRUCT<label STRING, words ARRAY<STRING>, first_phrase ARRAY<INT>, "
+    "later_phrases ARRAY<ARRAY<INT>>, n_needed INT, shifts ARRAY<INT>>>"
 )
 
 
 class _Wording(NamedTuple):
-    """A template's words, the offsets of its key phrases' words, and how many must be in place."""
+    """A template's words, key phrases as offsets, and how many words it needs at what shifts."""
 
     label: str
     words: list[str]
-    mandatory: list[int]
+    first_phrase: list[int]
+    later_phrases: list[list[int]]
     n_needed: int
+    shifts: list[int]
 
 
 def find_licences(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_share: float = MIN_SHARE
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    min_share: float = MIN_SHARE,
+    max_drift: int = MAX_DRIFT,
 ) -> DataFrame:
     """Every row's ``doc_id``, the ``n_words`` of its ``text`` and the ``notices`` found in it.
 
-    A notice is a place where a template's key phrases, and ``min_share`` of all its words, stand
-    at their offsets. It has the ``start`` of the template in words from 0 (negative if the text
-    opens in mid-notice), its number as ``template``, its ``label``, and that share as ``score``.
-    Notices are ordered by start and template, and may overlap.
+    A notice is a place where a template's first key phrase stands. Its other key phrases, each
+    unbroken, and ``min_share`` of all its words must stand within ``max_drift`` words of their
+    offsets from there. A template without a key phrase allows no drift.
+
+    A notice has the ``start`` of the template in words from 0 (negative if the text opens in
+    mid-notice), its number as ``template``, its ``label``, and that share as ``score``. Notices
+    are ordered by start and template, and may overlap.
 
     A null or empty text has no words or notices. Texts are never shuffled, so repeated rows and
     null ids come back as they are, other columns are ignored, and no rows give no rows.
     """
-    wordings = [_read_template(template, min_share) for template in templates]
+    if max_drift < 0:
+        raise ValueError("The drift cannot be negative")
+    wordings = [_read_template(template, min_share, max_drift) for template in templates]
     tokenized = docs.select("doc_id", _words(whole_text()).alias("words"))
     postings = _index_rare_words(wordings, _document_frequencies(tokenized, wordings))
-    places = _voted_places(F.col("words"), postings)
+    places = _voted_places(F.col("words"), postings, max_drift)
     return tokenized.select(
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
@@ -69,17 +83,20 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(kept_apart), F.lit(WORD_PATTERN), 0)
 
 
-def _read_template(template: Template, min_share: float) -> _Wording:
-    words, mandatory = [], []
+def _read_template(template: Template, min_share: float, max_drift: int) -> _Wording:
+    words, phrases = [], []
     for number, part in enumerate(re.split(r"[\[\]]", template.wording.lower())):
         found = re.findall(WORD_PATTERN, part)
-        if number % 2:
-            mandatory += range(len(words), len(words) + len(found))
+        if number % 2 and found:
+            phrases.append(list(range(len(words), len(words) + len(found))))
         words += found
     if len(words) < VOTES_NEEDED:
         raise ValueError(f"A template needs {VOTES_NEEDED} words: {template.wording!r}")
-    n_needed = max(VOTES_NEEDED, len(mandatory), math.ceil(round(min_share * len(words), 9)))
-    return _Wording(template.label, words, mandatory, n_needed)
+    n_mandatory = sum(map(len, phrases))
+    n_needed = max(VOTES_NEEDED, n_mandatory, math.ceil(round(min_share * len(words), 9)))
+    first, *later = phrases or [[]]
+    shifts = list(range(-max_drift, max_drift + 1)) if first else [0]
+    return _Wording(template.label, words, first, later, n_needed, shifts)
 
 
 def _document_frequencies(tokenized: DataFrame, wordings: Sequence[_Wording]) -> dict[str, int]:
@@ -94,33 +111,44 @@ def _index_rare_words(
 ) -> dict[str, list[dict]]:
     postings = defaultdict(list)
     for number, wording in enumerate(wordings):
-        by_idf = sorted(enumerate(wording.words), key=lambda item: frequencies.get(item[1], 0))
-        for offset, word in by_idf[: len(wording.words) - wording.n_needed + VOTES_NEEDED]:
-            postings[word].append({"template": number, "offset": offset})
+        counts = [frequencies.get(word, 0) for word in wording.words]
+        by_idf = sorted(range(len(counts)), key=counts.__getitem__)
+        rare = by_idf[: len(counts) - wording.n_needed + VOTES_NEEDED]
+        anchors = [offset for offset in by_idf if offset in wording.first_phrase][:1] or rare
+        for offset in sorted({*rare, *anchors}):
+            posting = {"template": number, "offset": offset, "is_anchor": offset in anchors}
+            postings[wording.words[offset]].append(posting)
     return postings
 
 
-def _voted_places(words: Column, postings: Mapping[str, list[dict]]) -> Column:
-    """Each ``start`` and ``template`` on which enough postings of a text's rare words agree."""
+def _voted_places(words: Column, postings: Mapping[str, list[dict]], max_drift: int) -> Column:
+    """Each ``template`` and ``start`` that an anchor votes for and another rare word supports."""
     index = constant(postings, POSTINGS_TYPE)
 
     def votes_from(position: Column) -> Column:
         return F.transform(
             index[F.get(words, position)],
             lambda posting: F.struct(
-                (position - posting["offset"]).alias("start"), posting["template"].alias("template")
+                posting["template"].alias("template"),
+                (position - posting["offset"]).alias("start"),
+                posting["is_anchor"].alias("is_anchor"),
             ),
         )
 
-    def agreed(votes: Column) -> Column:
+    def agree(vote: Column, other: Column) -> Column:
+        is_near = F.abs(vote["start"] - other["start"]) <= max_drift
+        return (vote["template"] == other["template"]) & is_near
+
+    def supported(votes: Column) -> Column:
         return F.filter(
             votes,
-            lambda vote, n: (vote == F.get(votes, n + VOTES_NEEDED - 1))
+            lambda vote, n: vote["is_anchor"]
+            & (agree(vote, F.get(votes, n - 1)) | agree(vote, F.get(votes, n + 1)))
             & ~vote.eqNullSafe(F.get(votes, n - 1)),
         )
 
     hits = F.transform(words, lambda word, position: F.when(word.isin(*postings), position))
-    return let(F.sort_array(F.flatten(F.transform(F.array_compact(hits), votes_from))), agreed)
+    return let(F.sort_array(F.flatten(F.transform(F.array_compact(hits), votes_from))), supported)
 
 
 def _verify(places: Column, words: Column, wordings: Sequence[_Wording]) -> Column:
@@ -129,19 +157,27 @@ def _verify(places: Column, words: Column, wordings: Sequence[_Wording]) -> Colu
     def notice_at(place: Column) -> Column:
         wording = F.get(library, place["template"])
 
-        def in_place(offset: Column) -> Column:
-            found = F.get(words, place["start"] + offset)
-            return found.eqNullSafe(F.get(wording["words"], offset))
+        def stands(offsets: Column, shift: Column) -> Column:
+            def in_place(offset: Column) -> Column:
+                found = F.get(words, place["start"] + offset + shift)
+                return found.eqNullSafe(F.get(wording["words"], offset))
+
+            return F.forall(offsets, in_place)
+
+        def stands_near(offsets: Column) -> Column:
+            return F.exists(wording["shifts"], lambda shift: stands(offsets, shift))
 
         n_words = F.size(wording["words"])
-        n_found = F.size(F.filter(F.sequence(F.lit(0), n_words - 1), in_place))
+        offsets = F.sequence(F.lit(0), n_words - 1)
+        n_found = F.size(F.filter(offsets, lambda offset: stands_near(F.array(offset))))
         notice = F.struct(
             place["start"].cast("bigint").alias("start"),
             place["template"].alias("template"),
             wording["label"].alias("label"),
             (n_found / n_words).alias("score"),
         )
-        has_phrases = F.forall(wording["mandatory"], in_place)
+        is_anchored = stands(wording["first_phrase"], F.lit(0))
+        has_phrases = is_anchored & F.forall(wording["later_phrases"], stands_near)
         return F.when(has_phrases & (n_found >= wording["n_needed"]), notice)
 
-    return F.array_compact(F.transform(places, notice_at))
+    return F.sort_array(F.array_compact(F.transform(places, notice_at)))

@@ -5,7 +5,7 @@ import pytest
 
 from halfstar.llm import jobs
 from halfstar.llm.licence_templates import BASE_TEMPLATES, TEMPLATES, Template
-from halfstar.llm.licences import MIN_SHARE, find_licences
+from halfstar.llm.licences import MAX_DRIFT, MIN_SHARE, find_licences
 from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpora import ODD_ROWS, documents, stored_rows, with_clashing_columns
 
@@ -15,31 +15,54 @@ def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
-def slide_templates(text):
-    """The word count and notices of a text, from every placement that has one word right."""
+def slide_templates(text, drift=MAX_DRIFT):
+    """The word count and notices of a text, from trying every template at every word."""
     words, notices = words_of(text), []
+
+    def stands(phrase, at, reach):
+        places = range(max(at - reach, 0), at + reach + 1)
+        return any(words[place : place + len(phrase)] == phrase for place in places)
+
     for number, (label, wording) in enumerate(TEMPLATES):
-        parts = enumerate(re.split(r"[\[\]]", wording))
-        wanted = [(word, part % 2) for part, phrase in parts for word in words_of(phrase)]
-        known = dict(wanted)
-        places = {at: word for at, word in enumerate(words) if word in known}
-        for start in {at - offset for at in places for offset in range(len(wanted))}:
-            misses = [key for at, (word, key) in enumerate(wanted, start) if places.get(at) != word]
-            score = (len(wanted) - len(misses)) / len(wanted)
-            if score >= MIN_SHARE and not any(misses):
-                notices.append((start, number, label, score))
+        wanted = words_of(wording)
+        (lead, first), *later = (
+            (len(words_of(wording[: key.start()])), words_of(key[0]))
+            for key in re.finditer(r"\[.*?\]", wording)
+        )
+        for start in (at - lead for at, word in enumerate(words) if word == first[0]):
+            has_later = all(stands(phrase, start + offset, drift) for offset, phrase in later)
+            if has_later and stands(first, start + lead, 0):
+                n_found = sum(stands([word], at, drift) for at, word in enumerate(wanted, start))
+                if n_found / len(wanted) >= MIN_SHARE:
+                    notices.append((start, number, label, n_found / len(wanted)))
     return len(words), sorted(notices)
 
 
-def test_the_index_finds_what_sliding_every_template_finds(spark):
+@pytest.mark.parametrize("drift", [0, 1, MAX_DRIFT])
+def test_the_index_finds_what_sliding_every_template_finds(spark, drift):
     draw, rows = random.Random(0), []
     for id_ in range(300):
         words = " ".join(template.wording for template in draw.sample(TEMPLATES, 3)).split()
         damaged = [draw.choice([word] * 22 + ["", "x", "x y"]) for word in words]
         rows.append((id_, " ".join(damaged)))
-    expected = [(id_, *slide_templates(text)) for id_, text in rows]
+    expected = [(id_, *slide_templates(text, drift)) for id_, text in rows]
     assert any(notice[3] < 1 for _, _, notices in expected for notice in notices)
-    assert_same_rows(find_licences(documents(spark, rows)), expected)
+    assert_same_rows(find_licences(documents(spark, rows), max_drift=drift), expected)
+
+
+def test_notices_with_added_or_omitted_words_and_identifier_lines(spark):
+    labels = {
+        "Redistribution and use of this software in source and binary forms, with or without "
+        "modification, are permitted provided that the following conditions are met": ["bsd"],
+        "the GNU General Public License (GPL) as published by the Free Software Foundation; "
+        "either version 2 of the License": ["gpl-2.0", "gpl"],
+        "the GNU General Public License as published by the Free Software Foundation, "
+        "version 3 of the License": ["gpl-3.0", "gpl"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0"],
+        "Licensed under the Apache License, unlike the old and slow manual of version 2.0": [],
+    }
+    found = find_licences(documents(spark, enumerate(labels))).select("doc_id", "notices.label")
+    assert_same_rows(found, enumerate(labels.values()))
 
 
 def test_key_phrases_are_mandatory_and_other_words_are_not(spark):
@@ -64,6 +87,12 @@ def test_own_templates(spark):
         find_licences(docs, [Template("private", "keep")])
 
 
+def test_a_template_without_a_key_phrase_is_found_once_in_each_place(spark):
+    docs = documents(spark, [(1, "for staff use only, for our use only, for use by staff only")])
+    found = find_licences(docs, [Template("internal", "for staff use only")])
+    assert_same_rows(found.select("notices.start", "notices.score"), [([0, 4], [1.0, 0.75])])
+
+
 def test_odd_rows_and_no_rows_without_python_or_a_shuffle(spark):
     rows = [*ODD_ROWS, (20, "CC BY " * 5000)]
     found = find_licences(with_clashing_columns(documents(spark, rows)))
