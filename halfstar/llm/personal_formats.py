@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.expressions import constant, let
 
 # The first and last characters of the runs within which a character is exchanged.
-ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ", "Āž", "ΑΡ", "ΣΩ", "αω", "АЯ", "ая", "一龥")
+ALPHABETS = "09 AZ az ÀÖ ØÞ ßö øÿ Āž ΑΡ ΣΩ αω АЯ ая ぁゖ ァヺ 一龥 가힣".split()
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
@@ -42,9 +42,14 @@ IBAN_COUNTRIES = {
     33: "RU",
 }
 
-# A number is not part of a word, a decimal or a longer dotted or hyphenated number.
-_BEFORE = r"(?<![\p{L}\p{N}_]|\d[.-])"
-_AFTER = r"(?![\p{L}\p{N}_]|[.-]\d)"
+# Thai, Lao, Burmese, Khmer, Japanese, Chinese and Korean: no space sets a value off from these.
+_UNSPACED = r"฀-໿က-႟ក-៿々-鿿가-힣ｦ-ﾟ"
+WORD_CHARACTER = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]"
+
+# A number is not part of a word, a decimal or a longer dotted or hyphenated number. But a hyphen
+# beside a number with dots or slashes is that of a range of dates or addresses.
+_BEFORE = rf"(?<!{WORD_CHARACTER}|_|\d\.)(?:(?<!\d-)|(?<=\d[./]\d{{1,4}}-))"
+_AFTER = rf"(?!{WORD_CHARACTER}|_|\.\d|-\d(?!\d{{0,3}}[./]\d))"
 
 
 def splice(text: Column, pattern: str, replacements: Column) -> Column:
@@ -104,7 +109,7 @@ class Card(Symbols):
     """
 
     def __init__(self):
-        layouts = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+        layouts = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
         super().__init__("card", f"{_BEFORE}(?:{layouts}){_AFTER}", r"(?<=.)\d(?!$)")
 
     def is_valid(self, value: Column) -> Column:
@@ -221,10 +226,15 @@ class Ipv6Address(Format):
 
 
 class Date(Format):
-    """A calendar day from 1900 to 2099, whose fields ``y``, ``m`` and ``d`` stand in ``order``."""
+    """A calendar day from 1900 to 2099, whose fields ``y``, ``m`` and ``d`` stand in ``order``.
+
+    A month stays a number, a name or a short name, an ordinal stays one, and so do capitals.
+    """
 
-    def __init__(self, order: str, layout: str):
-        super().__init__("date", rf"{_BEFORE}{layout}(?:{_AFTER}|(?=T\d))")
+    _FIELD = r"(?<!\w)(?!of|OF)\w+"
+
+    def __init__(self, order: str, *layouts: str):
+        super().__init__("date", rf"{_BEFORE}(?:{'|'.join(layouts)})(?:{_AFTER}|(?=T\d))")
         self._order = order
 
     def is_valid(self, value: Column) -> Column:
@@ -239,25 +249,37 @@ class Date(Format):
 
     def decode(self, value: Column, digits: Column) -> Column:
         day = F.date_add(F.lit(FIRST_DAY), digits[0] * DAY_RADICES[1] + digits[1])
-        is_spelled = value.rlike("[a-z]")
+        number = F.when(value.rlike("[ 年]"), "%d").otherwise("%02d")
         full_name = F.get(constant(MONTHS, "ARRAY<STRING>"), F.month(day) - 1)
-        is_full = value.rlike("|".join(MONTHS))
-        month_name = F.when(is_full, full_name).otherwise(F.substring(full_name, 1, 3))
+        month = (
+            F.when(value.rlike(r"(?i)\b(?!Sept\b)[a-z]{4}|May,? "), full_name)
+            .when(value.rlike("[A-Z]"), F.substring(full_name, 1, 3))
+            .otherwise(F.printf(number, F.month(day)))
+        )
+        ending = F.when(value.rlike(r"\d[A-Za-z]"), _ordinal_ending(F.day(day)))
         fields = {
             "y": F.year(day).cast("string"),
-            "m": F.when(is_spelled, month_name).otherwise(F.format_string("%02d", F.month(day))),
-            "d": F.printf(F.when(is_spelled, "%d").otherwise("%02d"), F.day(day)),
+            "m": month,
+            "d": F.concat_ws("", F.printf(number, F.day(day)), ending),
         }
-        return splice(value, r"\w+", F.array(*(fields[name] for name in self._order)))
+        written = splice(value, self._FIELD, F.array(*(fields[name] for name in self._order)))
+        return let(written, lambda new: F.when(value.rlike("[a-z]"), new).otherwise(F.upper(new)))
 
     def _day_number(self, value: Column) -> Column:
-        year, month, day = (_matches(value, r"\w+")[self._order.index(name)] for name in "ymd")
-        by_name = F.array_position(constant(SHORT_MONTHS, "ARRAY<STRING>"), month.substr(1, 3))
-        fields = (year, F.coalesce(month.try_cast("int"), by_name), day, *[F.lit(0)] * 3)
+        year, month, day = (_matches(value, self._FIELD)[self._order.index(name)] for name in "ymd")
+        short_name = F.initcap(month.substr(1, 3))
+        by_name = F.array_position(constant(SHORT_MONTHS, "ARRAY<STRING>"), short_name)
+        month = F.coalesce(month.try_cast("int"), by_name)
+        fields = (year, month, _numbers(day)[0], *[F.lit(0)] * 3)
         midnight = F.try_make_timestamp_ntz(*(field.cast("int") for field in fields))
         return F.datediff(midnight.cast("date"), F.lit(FIRST_DAY))
 
 
+def _ordinal_ending(day: Column) -> Column:
+    endings = F.when(day.isin(1, 21, 31), "st").when(day.isin(2, 22), "nd")
+    return endings.when(day.isin(3, 23), "rd").otherwise("th")
+
+
 def _matches(value: Column, pattern: str) -> Column:
     return F.regexp_extract_all(value, F.lit(pattern), 0)
 
@@ -276,15 +298,22 @@ def _alphabet(symbol: Column) -> Column:
     return F.element_at(F.filter(known, lambda run: run["first"] <= F.ascii(symbol)), -1)
 
 
-_LOCAL = r"[\p{L}\p{N}._%+-]"
-_DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,}+"
+# An address ends where prose without spaces begins, unless it is itself written in such a script.
+_LOCAL, _ANY_LOCAL = f"[{WORD_CHARACTER}._%+-]", r"[\p{L}\p{N}._%+-]"
+_MAILBOX = f"(?<!{_LOCAL}){_LOCAL}{{1,64}}+|(?<!{_ANY_LOCAL}){_ANY_LOCAL}{{1,64}}+(?<!{_LOCAL})"
+_DOMAIN = (
+    rf"(?:[{WORD_CHARACTER}-]{{1,63}}+\.){{1,8}}[\p{{L}}&&{WORD_CHARACTER}]{{2,}}+"
+    r"|(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,}+"
+)
 _SYMBOL = "[" + "".join(f"{first}-{last}" for first, last in ALPHABETS) + "]"
-_MONTH = f"(?=[A-Z])(?:{'|'.join(MONTHS + SHORT_MONTHS)})"
+_MONTH_NAME = rf"{'|'.join(MONTHS)}|(?:Sept|{'|'.join(SHORT_MONTHS)})\.?"
+_MONTH = f"(?=[A-Z])(?:{_MONTH_NAME}|{_MONTH_NAME.upper()})"
+_DAY = r"\d\d?(?i:st|nd|rd|th)?"
 _NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
 
 # Where several patterns match at one place, the first that gives a valid value decides.
 FORMATS = (
-    Symbols("email", f"(?<!{_LOCAL}){_LOCAL}{{1,64}}+@{_DOMAIN}", varying=rf"{_SYMBOL}(?=.*\.)"),
+    Symbols("email", f"(?:{_MAILBOX})@(?:{_DOMAIN})", varying=rf"{_SYMBOL}(?=.*\.)"),
     Symbols("phone", f"{_BEFORE}(?:{_NORTH_AMERICAN}){_AFTER}", varying=r"\d(?=(?:\D*\d){0,9}$)"),
     Symbols(
         "phone", _BEFORE + r"\+[2-9](?:[ ()-]{0,2}\d){7,14}" + _AFTER, varying=r"(?<!\+|\+\d)\d"
@@ -294,7 +323,12 @@ FORMATS = (
     SocialSecurity(),
     IpAddress(),
     Ipv6Address(),
-    Date("ymd", r"\d{4}[/-]\d\d[/-]\d\d"),
-    Date("mdy", rf"(?:\d\d?[/-]\d\d?[/-]\d{{4}}|{_MONTH} \d\d?, \d{{4}})"),
-    Date("dmy", rf"(?:\d\d?[./-]\d\d?[./-]\d{{4}}|\d\d? {_MONTH} \d{{4}})"),
+    Date("ymd", r"\d{4}[/-]\d\d?[/-]\d\d?", r"\d{4}年\d\d?月\d\d?(?![^日号])"),
+    Date("mdy", r"\d\d?[/-]\d\d?[/-]\d{4}", rf"{_MONTH} {_DAY},? \d{{4}}"),
+    Date(
+        "dmy",
+        r"\d\d?[./-]\d\d?[./-]\d{4}",
+        rf"\d\d?[/-]{_MONTH}[/-]\d{{4}}",
+        rf"{_DAY} (?:of |OF )?{_MONTH},? \d{{4}}",
+    ),
 )

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import ColumnOrName, as_column
 from halfstar.llm.expressions import let
 from halfstar.llm.feistel import permute
-from halfstar.llm.personal_formats import FORMATS, Format, splice
+from halfstar.llm.personal_formats import FORMATS, WORD_CHARACTER, Format, splice
 
 # Every format holds one of these, so a text without any needs no closer look.
 TELLTALE_PATTERN = r"[0-9@]"
 # No value starts inside a word, and one test of that spares most places the test of every format.
-OUTSIDE_WORD_PATTERN = r"(?<![\p{L}\p{N}])"
+OUTSIDE_WORD_PATTERN = f"(?<!{WORD_CHARACTER})"
 
 
 def pseudonymize(
@@ -31,8 +31,9 @@ def pseudonymize(
     no rows give no rows.
 
     With ``inverse`` the same key restores the values. A date comes back with the usual zeros, one
-    with slashes or hyphens is read month first whenever it can be, and "May" counts as a month
-    spelled in full. Whoever can read the job's query plan can restore the values too.
+    with slashes or hyphens is read month first whenever it can be, "Sept" comes back as "Sep", and
+    "May" before a space counts as spelled in full. Whoever can read the job's query plan can
+    restore the values too.
     """
     rewritten = with_pseudonyms("text", key, formats, inverse).alias("rewritten")
     return docs.select("doc_id", rewritten).select("doc_id", "rewritten.*")

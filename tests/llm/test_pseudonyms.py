@@ -30,6 +30,8 @@ VALUES = {
     "MT84MALT011000012345MTLCAST001S": "iban",
     "4111 1111 1111 1111": "card",
     "378282246310005": "card",
+    "3056 930902 5904": "card",
+    "山田.たろう@例子.中国": "email",
     "1234567890123456": "card",
     "667-01-0001": "ssn",
     "203.0.113.42": "ip",
@@ -119,6 +121,40 @@ def test_a_value_is_hidden_whatever_stands_beside_it(spark):
         assert hidden[0] != value and hidden == [frame.format(hidden[0]) for frame in frames]
 
 
+def test_values_are_hidden_and_stay_linked_in_prose_without_spaces(spark):
+    values = [value for value in VALUES if value.isascii()] + ["ann@example.org"]
+    frames = ["{}", "あ" * 70 + "{}です", "号码是{}或者", "번호는{}입니다", "โทร{}ได้", "{0}または{0}"]
+    hidden = rewrite(spark, [frame.format(value) for value in values for frame in frames])
+    for value, own in zip(values, itertools.batched(hidden, len(frames))):
+        assert own[0] != value and own == tuple(frame.format(own[0]) for frame in frames)
+
+
+def test_both_ends_of_a_range_are_hidden(spark):
+    ranges = [("10.0.0.1", "10.0.0.9"), ("01.02.2020", "05.02.2020"), ("3/7/1985", "3/9/1985")]
+    hidden = rewrite(spark, [text for ends in ranges for text in (*ends, "-".join(ends))])
+    for ends, (first, last, both) in zip(ranges, itertools.batched(hidden, 3)):
+        assert both == f"{first}-{last}" and not {first, last} & set(ends)
+
+
+def test_a_date_keeps_its_style_and_gets_the_same_day_in_each(spark):
+    def styles(day):
+        ending = {1: "st", 2: "nd", 3: "rd"}.get(day.day % 30 % 20, "th")
+        nth, short = f"{day.day}{ending}", f"{day:%b}"
+        written = (
+            f"{day}; {day:%B} {nth}, {day:%Y}; {nth} of {day:%B %Y}; {day:%B} {day.day} {day:%Y}; "
+            f"{short}. {day.day}, {day:%Y}; {day:%d-%b-%Y}; {day.year}年{day.month}月{day.day}日9時"
+        )
+        return f"{written}; {written.upper()}"
+
+    days = [date(1985, 1, 1) + timedelta(n) for n in range(0, 365, 4)]
+    texts = [styles(day) for day in days]
+    hidden = rewrite(spark, texts)
+    for old, new in zip(texts, hidden):
+        assert new != old and new == styles(date.fromisoformat(new[:10]))
+    assert rewrite(spark, hidden, inverse=True) == texts
+    assert len(set(rewrite(spark, ["Sept. 7, 1985", "Sep. 7, 1985"]))) == 1
+
+
 def test_ipv6_addresses_keep_their_layout_and_are_restored(spark):
     values = ["2001:db8::8a2e:370:7334", "2001:db8::1", "2001:0DB8:85A3:0000:0000:8A2E:0370:7334"]
     hidden = rewrite(spark, values)
