@@ -8,6 +8,9 @@ import pandas as pd
 
 from halfstar.llm.batches import owners, ranges
 
+# A graph can take 700 bytes for each byte of text, so this much text is laid out at a time.
+WINDOW_BYTES = 1 << 17
+
 
 class PieceTrie:
     """A unigram vocabulary as a trie over bytes, with ``log_probabilities`` that sum to one.
@@ -20,6 +23,7 @@ class PieceTrie:
         scores = {bytes([byte]): lowest for byte in range(256)} | dict(scores)
         logs = np.array(list(scores.values()))
         self.pieces = list(scores)
+        self.longest = max(map(len, scores))
         self.log_probabilities = logs - np.logaddexp.reduce(logs)
 
         # A branch is known by its parent node and its byte. Branch i leads to node i + 1.
@@ -36,23 +40,76 @@ class PieceTrie:
 
 
 class Lattice:
-    """The segmentation graphs of many words: a node between any two bytes, an edge for a piece.
+    """The segmentations of some words, which may be of any length.
+
+    Words of up to ``window`` bytes share one graph. A longer one is laid out window by window, and
+    the sums at the nodes that pieces reach across a border are carried over, so no path is lost.
+    """
+
+    def __init__(self, trie: PieceTrie, words: Sequence[bytes], window: int = WINDOW_BYTES):
+        self._trie, self._window = trie, window
+        self._long = {number: word for number, word in enumerate(words) if len(word) > window}
+        self._short = _Graph(trie, [word if len(word) <= window else b"" for word in words], window)
+
+    def log_marginals(self, weights: np.ndarray) -> np.ndarray:
+        """Each word's log-probability over all its segmentations, given those of the pieces."""
+        marginals = self._short.forward(weights, self._short.first)[self._short.last]
+        for number, word in self._long.items():
+            marginals[number] = self._carried_sums(word, weights)[-1].item()
+        return marginals
+
+    def expected_uses(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to occur in words that are seen ``counts`` times."""
+        graph = self._short
+        before, after = graph.forward(weights, graph.first), graph.backward(weights, graph.last)
+        uses = graph.uses(weights, before, after, before[graph.last], counts)
+        for number, word in self._long.items():
+            uses = uses + counts[number] * self._uses_in_long_word(word, weights)
+        return uses
+
+    def _window_graph(self, word: bytes, start: int) -> "_Graph":
+        end = start + self._window + self._trie.longest
+        return _Graph(self._trie, [word[start:end]], self._window)
+
+    def _carried_sums(self, word: bytes, weights: np.ndarray) -> list[np.ndarray]:
+        """The forward sums with which each window begins, and last the word's marginal."""
+        carried = [np.zeros(1)]
+        for start in range(0, len(word), self._window):
+            graph = self._window_graph(word, start)
+            before = graph.forward(weights, slice(len(carried[-1])), carried[-1])
+            carried.append(before[min(self._window, len(word) - start) :].copy())
+        return carried
+
+    def _uses_in_long_word(self, word: bytes, weights: np.ndarray) -> np.ndarray:
+        *entries, marginal = self._carried_sums(word, weights)
+        uses, following = np.zeros(len(weights)), np.zeros(1)
+        for number, entry in reversed(list(enumerate(entries))):
+            graph = self._window_graph(word, number * self._window)
+            before = graph.forward(weights, slice(len(entry)), entry)
+            after = graph.backward(weights, slice(-len(following), None), following)
+            uses += graph.uses(weights, before, after, marginal, np.ones(1))
+            following = after[: len(entry)]
+        return uses
+
+
+class _Graph:
+    """Nodes between the bytes of some words, and edges for the pieces that start in ``window``.
 
     Edges are grouped by how far into its word each starts, so one step of a recursion advances
-    all words by one byte.
+    all words by one byte. ``first`` and ``last`` are the nodes at the ends of the words.
     """
 
-    def __init__(self, trie: PieceTrie, words: Sequence[bytes]):
+    def __init__(self, trie: PieceTrie, words: Sequence[bytes], window: int):
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        self._last = np.cumsum(sizes + 1) - 1
-        self._first = self._last - sizes
+        self.last = np.cumsum(sizes + 1) - 1
+        self.first = self.last - sizes
         self._word_of_node = owners(sizes + 1)
         spelled = np.frombuffer(b" ".join(words) + b" ", np.uint8)
         goes_on = np.ones(len(spelled), bool)
-        goes_on[self._last] = False
+        goes_on[self.last] = False
 
-        found = []
-        start = end = ranges(self._first, sizes)
+        found = [np.empty((3, 0), np.int64)]
+        start = end = ranges(self.first, np.minimum(sizes, window))
         node = np.zeros(len(start), np.int64)
         while len(start):
             branch = trie.branches.get_indexer(node * 256 + spelled[end])
@@ -65,35 +122,42 @@ class Lattice:
             start, end, node = start[alive], end[alive], branch[alive] + 1
 
         start, end, piece = map(np.concatenate, zip(*found))
-        depth = start - self._first[self._word_of_node[start]]
+        depth = start - self.first[self._word_of_node[start]]
         order = np.argsort(depth, kind="stable")
         self._start, self._end, self._piece = start[order], end[order], piece[order]
         self._layer_bounds = np.concatenate([[0], np.cumsum(np.bincount(depth))])
 
-    def log_marginals(self, weights: np.ndarray) -> np.ndarray:
-        """Each word's log-probability over all its segmentations, given those of the pieces."""
-        return self._forward(weights[self._piece])[self._last]
-
-    def expected_uses(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to occur in words that are seen ``counts`` times."""
-        edge_weights = weights[self._piece]
-        before, after = self._forward(edge_weights), self._backward(edge_weights)
-        word = self._word_of_node[self._start]
-        through = before[self._start] + edge_weights + after[self._end]
-        uses = np.exp(through - before[self._last][word]) * counts[word]
-        return np.bincount(self._piece, uses, len(weights))
-
-    def _forward(self, edge_weights: np.ndarray) -> np.ndarray:
+    def forward(
+        self, weights: np.ndarray, origins: np.ndarray | slice, sums: np.ndarray | float = 0.0
+    ) -> np.ndarray:
+        """The log-sum over the paths to each node from the ``origins``, which start at ``sums``."""
         layers = (slice(low, high) for low, high in pairwise(self._layer_bounds))
-        return self._sweep(self._first, self._start, self._end, edge_weights, layers)
+        return self._sweep(origins, sums, self._start, self._end, weights[self._piece], layers)
 
-    def _backward(self, edge_weights: np.ndarray) -> np.ndarray:
+    def backward(
+        self, weights: np.ndarray, goals: np.ndarray | slice, sums: np.ndarray | float = 0.0
+    ) -> np.ndarray:
+        """The same over the paths from each node to the ``goals``."""
         layers = (slice(low, high) for high, low in pairwise(self._layer_bounds[::-1]))
-        return self._sweep(self._last, self._end, self._start, edge_weights, layers)
+        return self._sweep(goals, sums, self._end, self._start, weights[self._piece], layers)
+
+    def uses(
+        self,
+        weights: np.ndarray,
+        before: np.ndarray,
+        after: np.ndarray,
+        marginals: np.ndarray,
+        counts: np.ndarray,
+    ) -> np.ndarray:
+        """The expected uses of each piece, from both recursions and the words' marginals."""
+        word = self._word_of_node[self._start]
+        through = before[self._start] + weights[self._piece] + after[self._end]
+        uses = np.exp(through - marginals[word]) * counts[word]
+        return np.bincount(self._piece, uses, len(weights))
 
-    def _sweep(self, origins, sources, targets, edge_weights, layers) -> np.ndarray:
+    def _sweep(self, origins, sums, sources, targets, edge_weights, layers) -> np.ndarray:
         totals = np.full(len(self._word_of_node), -np.inf)
-        totals[origins] = 0.0
+        totals[origins] = sums
         for layer in layers:
             np.logaddexp.at(totals, targets[layer], totals[sources[layer]] + edge_weights[layer])
         return totals

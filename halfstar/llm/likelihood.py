@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import as_list, text_function, text_steps, whole_text
-from halfstar.llm.lattice import Lattice, PieceTrie
+from halfstar.llm.lattice import WINDOW_BYTES, Lattice, PieceTrie
 from halfstar.operators.joins import lookup
 from halfstar.sources.workspace import Scratch, materialize
 
@@ -144,7 +144,7 @@ def _refit(counts: DataFrame, trie: PieceTrie, weights: np.ndarray) -> np.ndarra
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(weights))
         for batch in batches:
-            for step in text_steps(batch["token"]):
+            for step in text_steps(batch["token"], WINDOW_BYTES):
                 lattice = _lattice(trie, as_list(batch["token"][step]))
                 uses += lattice.expected_uses(weights, batch["n_train"][step].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
@@ -166,7 +166,8 @@ def _score_tokens(
         logs = [lattice.log_marginals(each) for each in (weights, trie.log_probabilities)]
         return zip(*(np.array(logs) / np.log(10)).tolist())
 
-    both = text_function(marginals, "STRUCT<score DOUBLE, vocabulary_score DOUBLE>")("token")
+    both_type = "STRUCT<score DOUBLE, vocabulary_score DOUBLE>"
+    both = text_function(marginals, both_type, WINDOW_BYTES)("token")
     smoothed_total = totals.tokens + WORD_SMOOTHING * (totals.distinct + 1)
     return counts.withColumn("both", both).select(
         "token",

@@ -1,5 +1,6 @@
 import math
 import struct
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import cache
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import jobs
-from halfstar.llm.lattice import Lattice, PieceTrie
+from halfstar.llm.lattice import WINDOW_BYTES, Lattice, PieceTrie
 from halfstar.llm.likelihood import PRIOR_PIECES, score_documents
 from halfstar.llm.vocabularies import read_piece_scores
 from halfstar.session import scoped_settings
@@ -49,9 +50,10 @@ def word_model(rows, is_held_out):
         yield id_, is_held_out(id_), len(seen), sum(map(bool, seen)), counts.total(), score
 
 
-def test_recursions_equal_the_sum_over_all_segmentations():
+@pytest.mark.parametrize("window", [1, 2, 3, 7, WINDOW_BYTES])
+def test_recursions_equal_the_sum_over_all_segmentations(window):
     trie, words = PieceTrie(PIECES), [b" kalokalo", b"\n", " kaé".encode(), b" kakaka", b"z"]
-    lattice, counts = Lattice(trie, words), np.array([3, 1, 2, 0, 5])
+    lattice, counts = Lattice(trie, words, window), np.array([3, 1, 2, 0, 5])
     paths = [path_probabilities(word, probabilities(trie)) for word in words]
     totals = [sum(probability for _, probability in own) for own in paths]
     assert lattice.log_marginals(trie.log_probabilities) == pytest.approx(np.log(totals))
@@ -65,6 +67,16 @@ def test_recursions_equal_the_sum_over_all_segmentations():
     assert lattice.expected_uses(trie.log_probabilities, counts) == pytest.approx(expected)
 
 
+def test_a_long_word_has_the_same_score_in_a_fraction_of_the_memory():
+    trie, scores, peaks = PieceTrie(PIECES), [], []
+    for window in (WINDOW_BYTES, 500):
+        tracemalloc.start()
+        scores.append(Lattice(trie, [b"kalo" * 5000], window).log_marginals(trie.log_probabilities))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert scores[1] == pytest.approx(scores[0], rel=1e-12) and peaks[1] < peaks[0] / 10
+
+
 @pytest.mark.parametrize("max_shipped", [0, 20, 10_000])
 def test_scores_match_brute_force_however_many_tokens_are_joined(spark, max_shipped):
     rows = [(id_, prose(12, seed=id_ % 25).title()) for id_ in range(30)]
