@@ -41,6 +41,8 @@ FURNITURE_WORDS = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
+# Furniture that differs on every page. A section of that name is furniture whatever its heading.
+VARYING_FURNITURE_WORDS = frozenset("ad ads comment comments related replies sponsored".split())
 # Whole blocks that are furniture, and headings that say so of the element which they open.
 FURNITURE_LABEL = re.compile(r"(?i)(?:advertisement|sponsored(?: content)?|share this(?: \w+)?):?")
 FURNITURE_HEADING = re.compile(
@@ -124,7 +126,10 @@ class _Box:
 
 @dataclass(slots=True)
 class _Element:
-    """An open element. It ``is_suspect`` if its name or place suggests furniture."""
+    """An open element. It ``is_suspect`` if its name or place suggests furniture.
+
+    ``anchor`` has the words of an id that may merely spell the element's heading.
+    """
 
     tag: str
     box: _Box
@@ -132,6 +137,7 @@ class _Element:
     is_unread: bool = False
     first_block: int = 0
     is_suspect: bool = False
+    anchor: frozenset[str] = frozenset()
 
 
 class _Page:
@@ -180,8 +186,9 @@ class _Page:
         if tag in EMPTY_TAGS or (attributes.endswith("/") and tag != "a"):
             return
 
-        classes, words, is_hidden = _read_attributes(attributes)
+        classes, role_words, id_words, is_hidden = _read_attributes(attributes)
         above = self._stack[-1]
+        words = role_words if above.box.tag in HEADING_RANKS else role_words | id_words
         is_unread = above.is_unread or is_hidden or tag in UNREAD_TAGS
         is_link = above.is_link or tag == "a"
         element = _Element(tag, above.box, is_link, is_unread, len(self._blocks))
@@ -196,6 +203,9 @@ class _Page:
             element.box = self._new_box(tag, classes, above.box, heads_page)
             element.box.in_post = in_post
             element.is_suspect = tag != "body" and (is_suspect or heads_page and "header" in words)
+            is_chapter = tag == "section" and VARYING_FURNITURE_WORDS.isdisjoint(id_words)
+            if (is_chapter or tag in HEADING_RANKS) and FURNITURE_WORDS.isdisjoint(role_words):
+                element.anchor = id_words
         elif is_suspect and not (self._open["pre"] or self._open["code"]):
             element.is_unread = True
         self._stack.append(element)
@@ -257,25 +267,37 @@ class _Page:
         element = self._stack.pop()
         self._open[element.tag] -= 1
         self._joint = min(self._joint, self._stack[-1].box.depth)
-        if element.is_suspect or (element.first_block, element.box.depth) in self._announced:
+        is_suspect = element.is_suspect and not self._is_named_after_heading(element)
+        if is_suspect or (element.first_block, element.box.depth) in self._announced:
             self._suspects.append((element.first_block, len(self._blocks)))
         return element.tag
 
+    def _is_named_after_heading(self, element: _Element) -> bool:
+        """Whether an id such as "market-share" spells a heading that is more than furniture."""
+        if element.anchor <= FURNITURE_WORDS or element.first_block == len(self._blocks):
+            return False
+        first = self._blocks[element.first_block]
+        is_own_heading = first.heading > 0 and not FURNITURE_HEADING.fullmatch(first.text)
+        return is_own_heading and element.anchor <= _name_words(first.text)
+
 
-def _read_attributes(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's classes, the words of its class, id and role, and whether it is hidden."""
+def _read_attributes(attributes: str) -> tuple[str, frozenset[str], frozenset[str], bool]:
+    """An element's classes, the words of class and role, those of its id, and if it is hidden."""
     if not attributes:
-        return "", set(), False
+        return "", frozenset(), frozenset(), False
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
-    words = {
+    classes, role, id_, style = (values.get(name, "") for name in ("class", "role", "id", "style"))
+    is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(style))
+    return classes, _name_words(f"{classes} {role}"), _name_words(id_), is_hidden
+
+
+def _name_words(names: str) -> frozenset[str]:
+    return frozenset(
         word.lower()
-        for attribute in values.keys() & {"class", "id", "role"}
-        for name in values[attribute].split()
+        for name in names.split()
         if not _INCIDENTAL_NAME.search(name)
         for word in _NAME_WORD.findall(name)
-    }
-    is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return values.get("class", ""), words, is_hidden
+    )
 
 
 def _decode(text: str) -> str:

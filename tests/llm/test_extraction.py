@@ -128,6 +128,21 @@ def test_articles_of_all_layouts_whether_hosts_are_sharded_or_not(spark):
         assert texts_of(spark, rows, shard_pages=3) == expected
 
 
+def test_an_id_that_spells_its_heading_does_not_make_furniture(spark):
+    title, first, second, other = (prose(20, seed) for seed in range(4))
+    markup = (
+        f"<article><h1>{title}</h1><h2 id=market-share>Market share</h2><p>{first}"
+        "<h2><span id=Social_life>Social life</span></h2>"
+        f"<section id=celestial-navigation-2><h2>2. Celestial navigation</h2><p>{second}</section>"
+        f"<section id=share-tools><h2>Tell a friend</h2><p>{other}</section>"
+        f"<section id=cookie-notice><h2>Cookie notice</h2><p>{other}</section>"
+        f"<section id=user-comments><h2>User comments</h2><p>{other}</section>"
+        "<h2 id=reader-comments>Reader comments</h2></article>"
+    )
+    blocks = [title, "Market share", first, "Social life", "2. Celestial navigation", second]
+    assert texts_of(spark, [(1, "https://a.example/1", markup)]) == ["\n".join(blocks)]
+
+
 def test_a_summary_beside_the_headline_does_not_displace_the_body(spark):
     title, summary, caption, body = (prose(n_words, n_words) for n_words in (4, 25, 20, 200))
     heads = [[summary], [summary, caption]]
