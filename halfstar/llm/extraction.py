@@ -2,9 +2,9 @@
 
 The pages of a host are joined into one token stream, and its suffix array shows which long runs
 recur on distinct pages. A host too large for one task is dealt into shards with a suffix array
-each. No repeat is lost by that: a run on some share of the host's pages has that share in at least
-one shard, so the shards first nominate runs and then all count the nominees (Savasere, Omiecinski
-and Navathe, 1995). The three passes read the same shuffle, which holds visible text only.
+each. No repeat is lost by that: every shard counts the pages of all its runs, the counts are summed
+by host and run hash, and each shard is told the sums of the runs that it shares with others. Both
+passes over the pages read the same shuffle, which holds visible text only.
 """
 
 from collections import defaultdict
@@ -15,6 +15,7 @@ from itertools import compress, islice, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from halfstar.sources.workspace import materialize
 SHARD = ("host", "shard")
 SHARD_PAGES = 256
 SHARD_BYTES = 16 << 20
-# In a shard of very few pages every run would be nominated.
+# Shards of very few pages would each report the host's boilerplate again.
 MIN_SHARD_PAGES = 32
 HOST_PATTERN = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
@@ -47,13 +48,14 @@ HEADLINE_WEIGHT = 3
 class Boilerplate:
     """When a run of ``run_length`` tokens or more is on enough of a host's pages to be removed.
 
-    Text set apart from the article's paragraphs by its markup needs ``share`` of the pages, and
-    the paragraphs and headings themselves need ``paragraph_share``. Two pages are enough, except
-    in an ``<article>`` element, whose paragraphs need ``article_pages``.
+    Text set apart from the article's paragraphs by its markup needs two pages on a host of any
+    size. The paragraphs and headings themselves need ``paragraph_share`` of the pages, and in an
+    ``<article>`` element also ``article_pages``. Different articles may have the same title, which
+    is taken for the site's name only on ``name_share`` of the pages.
     """
 
     run_length: int = 8
-    share: float = 0.1
+    name_share: float = 0.1
     paragraph_share: float = 0.5
     article_pages: int = 5
 
@@ -83,12 +85,10 @@ def extract_main_text(
     shards = (
         lookup(read, large, "host", salt_by=located)
         .withColumn("shard", F.pmod("draw", F.coalesce("n_shards", F.lit(1))))
-        .drop("draw", "n_shards")
+        .drop("draw")
         .groupBy(*SHARD)
     )
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
-    large_shards = materialize(large.select("host", every_shard).repartition(*SHARD))
-    host_counts = _count_across_shards(shards, large_shards, boilerplate)
+    host_counts = _count_across_shards(shards, boilerplate.run_length)
 
     def strip(shard: pa.Table, counted: pa.Table) -> pa.Table:
         return _strip_shard(shard, counted, boilerplate) if len(shard) else pa.table({})
@@ -110,44 +110,53 @@ def _large_hosts(pages: DataFrame, shard_pages: int) -> DataFrame:
     return hosts.where(F.col("n_shards") > 1)
 
 
-def _count_across_shards(
-    shards: GroupedData, large_shards: DataFrame, boilerplate: Boilerplate
-) -> GroupedData:
-    """For each shard of a large host, its nominated ``runs`` with their pages in the whole host."""
+def _count_across_shards(shards: GroupedData, run_length: int) -> GroupedData:
+    """For each shard, the ``runs`` that other shards have too, with their host's ``n_pages``.
 
-    def nominate(shard: pa.Table) -> pa.Table:
-        if not shard["host_pages"][0].is_valid:
-            return pa.table({})
-        repeats = Repeats(shard["blocks"].combine_chunks(), boilerplate.run_length)
-        return _run_table(shard, repeats.hashes[repeats.n_pages / len(shard) >= boilerplate.share])
+    A host's runs are dealt by hash into as many buckets as it has shards, so a bucket is about as
+    large as a shard's list of runs. They travel in one row per shard and bucket.
+    """
 
-    def count(shard: pa.Table, nominated: pa.Table) -> pa.Table:
-        if not (len(shard) and len(nominated)):
+    def count(shard: pa.Table) -> pa.Table:
+        if not (n_shards := shard["n_shards"][0].as_py()):
             return pa.table({})
-        repeats = Repeats(shard["blocks"].combine_chunks(), boilerplate.run_length)
-        asked = _find_runs(repeats, nominated) >= 0
-        return _run_table(shard, repeats.hashes[asked], n_pages=repeats.n_pages[asked])
-
-    def to_every_shard(runs: DataFrame) -> GroupedData:
-        entry = F.struct(*runs.drop("host").columns)
-        by_host = runs.groupBy("host").agg(F.collect_list(entry).alias("runs"))
-        copies = lookup(large_shards, by_host, "host", how="inner", salt_by=large_shards)
-        return copies.groupBy(*SHARD)
-
-    nominees = to_every_shard(shards.applyInArrow(nominate, "host STRING, run BIGINT").distinct())
-    counts = shards.cogroup(nominees).applyInArrow(count, "host STRING, run BIGINT, n_pages BIGINT")
-    return to_every_shard(counts.groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages")))
-
-
-def _run_table(shard: pa.Table, runs: np.ndarray, **more: np.ndarray) -> pa.Table:
-    hosts = pa.repeat(shard["host"][0], len(runs))
-    return pa.table({"host": hosts, "run": runs.view(np.int64), **more})
+        repeats = Repeats(shard["blocks"].combine_chunks(), run_length)
+        runs = repeats.hashes.view(np.int64)
+        origin = {name: shard[name][0] for name in SHARD}
+        return _run_lists("bucket", (runs >> 32) % n_shards, runs, repeats.n_pages, **origin)
+
+    lists = "runs ARRAY<BIGINT>, n_pages ARRAY<BIGINT>"
+    counts = shards.applyInArrow(count, f"host STRING, shard BIGINT, bucket BIGINT, {lists}")
+    buckets = counts.groupBy("host", "bucket")
+    return buckets.applyInArrow(_sum_bucket, f"host STRING, shard BIGINT, {lists}").groupBy(*SHARD)
+
+
+def _sum_bucket(bucket: pa.Table) -> pa.Table:
+    runs, n_pages = _listed_runs(bucket)
+    shard = np.repeat(bucket["shard"].to_numpy(), pc.list_value_length(bucket["runs"]).to_numpy())
+    codes, _ = pd.factorize(runs)
+    sums = np.bincount(codes, n_pages).astype(np.int64)[codes]
+    shared = sums > n_pages
+    return _run_lists("shard", shard[shared], runs[shared], sums[shared], host=bucket["host"][0])
+
+
+def _run_lists(
+    key: str, keys: np.ndarray, runs: np.ndarray, n_pages: np.ndarray, **constants: pa.Scalar
+) -> pa.Table:
+    """One row for each value of ``keys``, with the lists of its ``runs`` and their ``n_pages``."""
+    order = np.argsort(keys)
+    values, sizes = np.unique(keys, return_counts=True)
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    return pa.table({
+        **{name: pa.repeat(value, len(values)) for name, value in constants.items()},
+        key: values,
+        "runs": pa.ListArray.from_arrays(offsets, runs[order]),
+        "n_pages": pa.ListArray.from_arrays(offsets, n_pages[order]),
+    })
 
 
-def _find_runs(repeats: Repeats, listed: pa.Table) -> np.ndarray:
-    """Where each of a shard's runs stands in its host's list, or -1."""
-    runs = listed["runs"][0].values.field("run").to_numpy()
-    return pd.Index(runs).get_indexer(repeats.hashes.view(np.int64))
+def _listed_runs(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_flatten(lists["runs"]).to_numpy(), pc.list_flatten(lists["n_pages"]).to_numpy()
 
 
 def _strip_shard(shard: pa.Table, counted: pa.Table, boilerplate: Boilerplate) -> pa.Table:
@@ -156,9 +165,10 @@ def _strip_shard(shard: pa.Table, counted: pa.Table, boilerplate: Boilerplate) -
     repeats = Repeats(pages, boilerplate.run_length)
     n_pages = repeats.n_pages
     if len(counted):
-        host_counts = counted["runs"][0].values.field("n_pages")
-        n_pages = np.append(host_counts, 1)[_find_runs(repeats, counted)]
-    cover = repeats.cover(np.where(n_pages / host_pages >= boilerplate.share, n_pages, 1))
+        runs, sums = _listed_runs(counted)
+        places = pd.Index(runs).get_indexer(repeats.hashes.view(np.int64))
+        n_pages = np.where(places >= 0, sums[places], n_pages)
+    cover = repeats.cover(n_pages)
 
     texts, n_repeated = [], []
     for blocks in _covered_pages(pages, repeats.block_sizes, cover):
@@ -205,10 +215,13 @@ def _covered_pages(
 
 def _article_texts(page: list[_Covered], host_pages: int, rule: Boilerplate) -> Iterator[str]:
     """The blocks of a page's article, less its boilerplate."""
-    article, paragraph = _locate_article(page)
+    article, paragraph = _locate_article(page, rule.name_share * host_pages)
     if not article:
         return
-    cover = np.concatenate([each.cover for each in article if each.block.path == paragraph.path])
+    alike = [each for each in article if each.block.path == paragraph.path]
+    # Lists of links may differ between the copies of an article.
+    prose = [each for each in alike if not each.block.is_link] or alike
+    cover = np.concatenate([each.cover for each in prose])
     n_copies = np.sort(cover)[int(len(cover) * EDITED_SHARE)]
     apart_limit = BEYOND_COPIES * n_copies
     paragraph_limit = max(
@@ -225,10 +238,18 @@ def _article_texts(page: list[_Covered], host_pages: int, rule: Boilerplate) ->
             yield text
 
 
-def _likeliest_paragraphs(page: list[_Covered]) -> tuple[int, int, int] | None:
+def _title_pages(blocks: list[_Covered], name_pages: float) -> int:
+    """The pages that share the rarest main heading, or 1 if there is none but the site's name."""
+    titles = (each for each in blocks if each.block.heading in (1, 2))
+    n_pages = (each.n_pages for each in titles if each.block.zone != FURNITURE)
+    return min((n for n in n_pages if n < name_pages), default=1)
+
+
+def _likeliest_paragraphs(page: list[_Covered], name_pages: float) -> tuple[int, int, int] | None:
     """The container, path and zone of the like siblings with the most novel text.
 
-    They stand in the likeliest zone, or else beside the page's own headline.
+    They stand in the likeliest zone, or else beside the page's own headline. Text is no less novel
+    for being copied together with its title.
     """
     visible = [each for each in page if each.block.zone != FURNITURE]
     prose = [each for each in visible if not (each.block.is_link or each.block.heading)] or visible
@@ -239,12 +260,15 @@ def _likeliest_paragraphs(page: list[_Covered]) -> tuple[int, int, int] | None:
 
     headlines = [each for each in visible if each.block.heading == 1]
     headline_zone = max((each.block.zone for each in headlines), default=FURNITURE)
-    headline_pages = {each.block.container: each.n_pages for each in headlines}
+    headline_pages = {each.block.container: max(each.n_pages, name_pages) for each in headlines}
+    title_pages = _title_pages(page, name_pages)
     weights = {}
     for (container, path, zone), own in siblings.items():
-        novelty = sum(each.novelty for each in own)
+        novelty = sum(min(title_pages * each.novelty, len(each.cover)) for each in own)
         # A site's name stands on more pages than the paragraphs do, and their headline on as many.
-        n_pages = [each.n_pages for each in own if len(each.cover) > PARAGRAPH_WORDS]
+        # Counts too low for a site's name are all alike in this.
+        paragraphs = (each for each in own if len(each.cover) > PARAGRAPH_WORDS)
+        n_pages = [max(each.n_pages, name_pages) for each in paragraphs]
         if zone == headline_zone and n_pages.count(headline_pages.get(container)) >= 2:
             weights[container, path, zone] = HEADLINE_WEIGHT * novelty
         elif zone == best_zone:
@@ -252,19 +276,20 @@ def _likeliest_paragraphs(page: list[_Covered]) -> tuple[int, int, int] | None:
     return max(weights, key=weights.get, default=None)
 
 
-def _locate_article(page: list[_Covered]) -> tuple[list[_Covered], Block | None]:
+def _locate_article(page: list[_Covered], name_pages: float) -> tuple[list[_Covered], Block | None]:
     """The blocks of the smallest element around the article, and one of its paragraphs.
 
     Beside the paragraphs, the element holds the page's own headline or, without one, all blocks of
     their kind. An ``<article>`` without a headline takes the one before it in ``<main>``.
     """
-    if not (likeliest := _likeliest_paragraphs(page)):
+    if not (likeliest := _likeliest_paragraphs(page, name_pages)):
         return [], None
     container, path, zone = likeliest
     blocks = [each.block for each in page]
     alike = [n for n, block in enumerate(blocks) if (block.path, block.zone) == (path, zone)]
     own = [n for n in alike if blocks[n].container == container]
-    site_wide = BEYOND_COPIES * min(page[n].n_pages for n in own)
+    title_pages = _title_pages(page[: own[0]], name_pages)
+    site_wide = BEYOND_COPIES * max(title_pages, min(page[n].n_pages for n in own))
     headlines = {
         each.block.zone: n
         for n, each in enumerate(page[: own[-1]])

@@ -162,6 +162,34 @@ def test_a_repeat_counts_across_shards_but_not_across_hosts_or_within_a_page(spa
     assert texts_of(spark, rows) == texts_of(spark, rows, shard_pages=1) == expected
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 16])
+def test_each_section_of_a_large_host_loses_its_own_notice(spark, shard_pages):
+    sections = [*range(12)] * 25 + ["tiny"] * 2
+    rows, expected = [], []
+    for id_, section in enumerate(sections):
+        markup, text = page("opaque", id_)
+        notice = prose(300 if section == 0 else 15, f"notice{section}")
+        rows.append((id_, f"https://a.example/{section}/{id_}", markup.replace(NOTICE, notice)))
+        expected.append(text)
+    assert texts_of(spark, rows, shard_pages=shard_pages) == expected
+
+
+def test_a_large_host_keeps_copied_articles_and_shared_headlines_and_paragraphs(spark):
+    made = [page("opaque", seed) for seed in range(200)]
+    markup, text = page("opaque", "copied")
+    title, first, second = text.split("\n")
+    caption = prose(12, "caption")
+    for n in range(15):
+        copy = markup.replace(NOTICE, caption).replace(prose(20, "owncopied"), prose(20, n))
+        made.append((copy, "\n".join([title, first, caption, second])))
+    for layout in ("classes", "teasers", "long-thread", "headline-apart"):
+        for n, (part, n_words) in enumerate([("title", 4), ("first", 40)] * 2):
+            own, shared = prose(n_words, f"{part}{layout}{n}"), prose(n_words + 6, part + layout)
+            made.append([each.replace(own, shared) for each in page(layout, f"{layout}{n}")])
+    rows = [(id_, f"https://a.example/{id_}", markup) for id_, (markup, _) in enumerate(made)]
+    assert texts_of(spark, rows, shard_pages=16) == [text for _, text in made]
+
+
 def test_odd_rows_and_no_rows(spark):
     markup, text = page("semantic", seed=1)
     cases = [
