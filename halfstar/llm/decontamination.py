@@ -7,9 +7,13 @@ of its block with a chance of at least half the containment, wherever in the doc
 lie. Enough hash functions make a miss negligible, and every candidate is verified exactly against
 the whole document. Wording that many items share, such as a prompt, is left out of their MinHash
 values as far as that bound allows, so quoting it does not make a document a candidate for them all.
+
+A small benchmark is indexed by one task, and that index is sent to the documents. A larger one
+stays a table, whose postings are joined to the least shingles of the documents' blocks.
 """
 
 import math
+import pickle
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -17,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import (
@@ -25,12 +29,13 @@ from halfstar.llm.batches import (
     ROW_BYTES,
     owners,
     ranges,
+    steps,
     text_function,
     text_steps,
     whole_text,
     window_hashes,
 )
-from halfstar.operators.joins import union_all
+from halfstar.operators.joins import having, lacking, lookup
 from halfstar.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -39,8 +44,10 @@ MISS_PROBABILITY = 1e-9
 MAX_BLOCK_SHINGLES = 256
 # A shingle in more items than this is shared wording.
 MAX_TELLING_ITEMS = 8
-# At most about this much benchmark text is indexed and sent to the tasks at a time.
+# Up to this much benchmark text is sent to the tasks as one index. More is joined.
 INDEX_BYTES = 16 << 20
+# A task computes postings from about this many shingles at a time.
+STEP_SHINGLES = 1 << 17
 # Slots per key in the bit table that screens lookups.
 SCREEN_SLOTS = 256
 MAX_SCREEN_BITS = 24
@@ -48,6 +55,7 @@ MAX_SCREEN_BITS = 24
 ONE_CHARACTER_WORDS = (slice(0x3040, 0x3100), slice(0x3400, 0xA000), slice(0x20000, 0x40000))
 
 LEAKS_TYPE = "ARRAY<STRUCT<item_id BIGINT, n_shingles BIGINT, n_shared BIGINT, containment DOUBLE>>"
+DIGEST = "_text_digest"
 
 
 @dataclass(frozen=True)
@@ -78,12 +86,16 @@ def find_leaks(
 
     ``containment`` is ``n_shared`` of the item's ``n_shingles``. Null and empty texts match
     nothing. Repeated documents are each reported, repeated items once. Ids may be null, other
-    columns are ignored, and an empty table on either side gives no rows. Documents are never
-    shuffled; a benchmark beyond ``index_bytes`` takes one pass over them for each slice of it.
+    columns are ignored, and an empty table on either side gives no rows. Documents are
+    shuffled only for a benchmark beyond ``index_bytes``.
     """
-    indexes = _indexes(benchmark, overlap, index_bytes)
-    searches = (text_function(index.search, LEAKS_TYPE)("text") for index in indexes)
-    return union_all(materialize(docs.select("doc_id", F.inline(leaks))) for leaks in searches)
+    items = _distinct_items(benchmark)
+    if _n_bytes(items) <= index_bytes:
+        leaks = text_function(_build_index(items, overlap).search, LEAKS_TYPE)("text")
+        return materialize(docs.select("doc_id", F.inline(leaks)))
+    named = materialize(docs.select("doc_id", _digest()))
+    leaks = _join_leaks(docs, items, overlap)
+    return lookup(named, leaks, DIGEST, how="inner", salt_by=named).drop(DIGEST)
 
 
 def drop_contaminated(
@@ -93,22 +105,133 @@ def drop_contaminated(
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing. Each is judged on its own."""
-    for n_earlier, index in enumerate(_indexes(benchmark, overlap, index_bytes)):
-        is_clean = text_function(index.are_clean, "BOOLEAN")("text")
-        docs = (materialize(docs) if n_earlier else docs).where(is_clean)
-    return docs
-
-
-def _indexes(
-    benchmark: DataFrame, overlap: Overlap, index_bytes: int
-) -> Iterator["ContainmentIndex"]:
-    """An index for each slice of the benchmark."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    n_slices = math.ceil(n_bytes / index_bytes)
-    for number in range(n_slices):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices)) == number)
-        yield ContainmentIndex(some.toArrow(), overlap)
+    items = _distinct_items(benchmark)
+    if _n_bytes(items) <= index_bytes:
+        return docs.where(text_function(_build_index(items, overlap).are_clean, "BOOLEAN")("text"))
+    leaky = materialize(_join_leaks(docs, items, overlap).select(DIGEST).distinct())
+    named = docs.select("*", _digest())
+    return lacking(named, leaky, DIGEST, salt_by=named).drop(DIGEST)
+
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
+
+
+def _n_bytes(items: DataFrame) -> int:
+    return items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+
+
+def _digest() -> Column:
+    return F.sha2(whole_text(), 256).alias(DIGEST)
+
+
+def _build_index(items: DataFrame, overlap: Overlap) -> "ContainmentIndex":
+    """The index of a small benchmark, built in a task."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ContainmentIndex(pa.Table.from_batches(batches), overlap)
+        yield pa.record_batch({"index": [index.to_bytes()]})
+
+    built = items.coalesce(1).mapInArrow(build, "index BINARY").toArrow()["index"]
+    if not len(built):
+        no_items = pa.schema({"item_id": pa.int64(), "text": pa.string()}).empty_table()
+        return ContainmentIndex(no_items, overlap)
+    return ContainmentIndex.from_bytes(built[0].as_py(), overlap)
+
+
+def _join_leaks(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The leaks of each distinct text by its digest, for a benchmark of any size."""
+    shingles = text_function(
+        lambda texts: (own.view(np.int64) for own in _shingle_sets(texts, overlap.shingle_words)),
+        "ARRAY<BIGINT>",
+    )("text")
+    number = F.monotonically_increasing_id().alias("item")
+    sets = materialize(items.select(number, "item_id", shingles.alias("shingles")))
+    postings = materialize(_postings(sets, overlap))
+    n_hashes = dict(postings.groupBy("width").agg(F.max("n_hashes")).collect())
+
+    def block_minima(texts: list[str]) -> Iterator[np.ndarray]:
+        values, sizes = _shingle(texts, overlap.shingle_words)
+        place, is_least = ranges(np.zeros_like(sizes), sizes), np.zeros(len(values), bool)
+        for width, count in n_hashes.items():
+            is_least |= _are_least(values, np.flatnonzero(place % width == 0), count)
+        ends = np.cumsum(np.bincount(owners(sizes)[is_least], minlength=len(sizes)))
+        return map(np.unique, np.split(values[is_least].view(np.int64), ends[:-1]))
+
+    # Texts with the same short key merely share their candidates, and each is verified on its own.
+    texts = docs.select(whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
+    least = text_function(block_minima, "ARRAY<BIGINT>")("text")
+    minima = texts.select("key", F.explode(least).alias("shingle"))
+    listed = postings.select("item", F.explode("least").alias("shingle"))
+    hits = lookup(minima, listed, "shingle", how="inner", salt_by=minima)
+    candidates = materialize(hits.select("key", "item").distinct())
+
+    suspects = having(texts, candidates.select("key").distinct(), "key", salt_by=texts).distinct()
+    own = materialize(suspects.select("key", _digest(), shingles.alias("own")))
+    pairs = lookup(candidates, sets, "item", how="inner", salt_by=candidates)
+    counted = lookup(pairs, own, "key", how="inner", salt_by=candidates).select(
+        DIGEST,
+        "item_id",
+        F.size("shingles").cast("bigint").alias("n_shingles"),
+        F.size(F.array_intersect("own", "shingles")).cast("bigint").alias("n_shared"),
+    )
+    scored = counted.withColumn("containment", F.try_divide("n_shared", "n_shingles"))
+    return scored.where(F.col("containment") >= overlap.min_containment)
+
+
+def _postings(sets: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``item`` with its block ``width`` and its ``least`` shingles under ``n_hashes``."""
+    entries = sets.select("item", F.explode("shingles").alias("shingle"))
+    counts = entries.groupBy("shingle").agg(F.count("*").alias("n_items"))
+    wording = materialize(counts.where(F.col("n_items") > MAX_TELLING_ITEMS))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_items", "shingle")))["shingle"]
+    shared = (
+        lookup(entries, wording, "shingle", how="inner", salt_by=entries)
+        .groupBy("item")
+        .agg(rarest_first.alias("shared"))
+    )
+    common = F.coalesce("shared", F.array())
+    ordered = lookup(sets.where(F.size("shingles") > 0), shared, "item").select(
+        "item",
+        F.concat(F.array_except("shingles", common), common).alias("shingles"),
+        (F.size("shingles") - F.size(common)).alias("n_rare"),
+    )
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in steps(batch["shingles"].value_lengths().to_numpy(), STEP_SHINGLES):
+                yield _post_items(batch[step], overlap)
+
+    return ordered.mapInArrow(post, "item BIGINT, width INT, n_hashes INT, least ARRAY<BIGINT>")
+
+
+def _post_items(items: pa.RecordBatch, overlap: Overlap) -> pa.RecordBatch:
+    """The postings of items whose ``shingles`` begin with the rarest."""
+    sizes = items["shingles"].value_lengths().to_numpy().astype(np.int64)
+    may_lack = _may_lack(sizes, overlap)
+    n_telling = np.minimum(np.maximum(items["n_rare"].to_numpy(), 2 * may_lack + 1), sizes)
+    telling = items["shingles"].flatten().to_numpy()[ranges(np.cumsum(sizes) - sizes, n_telling)]
+    n_hashes = _n_hashes(np.maximum(1 - may_lack / n_telling, 1 / n_telling).min())
+    is_least = _are_least(telling.view(np.uint64), np.cumsum(n_telling) - n_telling, n_hashes)
+    offsets = np.append(0, np.cumsum(is_least)[np.cumsum(n_telling) - 1])
+    return pa.record_batch({
+        "item": items["item"],
+        "width": _block_widths(n_telling).astype(np.int32),
+        "n_hashes": np.full(len(sizes), n_hashes, np.int32),
+        "least": pa.ListArray.from_arrays(offsets.astype(np.int32), telling[is_least]),
+    })
+
+
+def _are_least(shingles: np.ndarray, starts: np.ndarray, n_hashes: int) -> np.ndarray:
+    """Whether each shingle is the least of its block under one of the first hash functions.
+
+    Joining on the shingle itself takes one row however many functions choose it.
+    """
+    sizes, is_least = np.diff(starts, append=len(shingles)), np.zeros(len(shingles), bool)
+    for multiplier in np.random.PCG64(0).random_raw(n_hashes) | 1:
+        permuted = shingles * multiplier
+        is_least |= permuted == np.repeat(np.minimum.reduceat(permuted, starts), sizes)
+    return is_least
 
 
 class ContainmentIndex:
@@ -118,15 +241,14 @@ class ContainmentIndex:
         self._item_ids, self._overlap = items["item_id"], overlap
         sets = []
         for step in text_steps(items["text"]):
-            shingles, sizes = _shingle(items["text"][step].to_pylist(), overlap.shingle_words)
-            sets += map(np.unique, np.split(shingles, np.cumsum(sizes)[:-1]))
+            sets += _shingle_sets(items["text"][step].to_pylist(), overlap.shingle_words)
         self._sizes = np.fromiter(map(len, sets), np.int64)
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._shingles = np.concatenate([np.empty(0, np.uint64), *sets])
 
-        may_lack = np.floor(self._sizes * (1 - overlap.min_containment) + 1e-9).astype(np.int64)
+        may_lack = _may_lack(self._sizes, overlap)
         telling, n_telling = _telling_shingles(self._shingles, self._sizes, 2 * may_lack + 1)
-        widths = np.minimum(1 << np.frexp(n_telling)[1] >> 1, MAX_BLOCK_SHINGLES)
+        widths = _block_widths(n_telling)
         self._partitions = []
         for width in np.unique(widths[widths > 0]).tolist():
             members = np.flatnonzero(widths == width)
@@ -134,6 +256,24 @@ class ContainmentIndex:
             share = max(1 - (may_lack[members] / sizes).max(), 1 / sizes.max())
             self._partitions.append(_Partition(members, own, sizes, width, share))
 
+    def to_bytes(self) -> bytes:
+        """The arrays alone, since a task has only copies of the classes."""
+        partitions = list(map(vars, self._partitions))
+        return pickle.dumps({**vars(self), "_overlap": None, "_partitions": partitions})
+
+    @classmethod
+    def from_bytes(cls, arrays: bytes, overlap: Overlap) -> "ContainmentIndex":
+        """The index that ``to_bytes`` wrote."""
+
+        def restored(kind: type, fields: dict):
+            instance = object.__new__(kind)
+            vars(instance).update(fields)
+            return instance
+
+        fields = pickle.loads(arrays)
+        partitions = [restored(_Partition, own) for own in fields["_partitions"]]
+        return restored(cls, {**fields, "_overlap": overlap, "_partitions": partitions})
+
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """The leaks of each text."""
         leaks = [[] for _ in texts]
@@ -173,8 +313,7 @@ class _Partition:
     def __init__(
         self, items: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, width: int, share: float
     ):
-        n_hashes = math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - share / 2))
-        draws = np.random.default_rng(0).integers(1 << 32, size=n_hashes)
+        draws = np.random.default_rng(0).integers(1 << 32, size=_n_hashes(share))
         self._multipliers, self._width = (draws | 1).astype(np.uint32), width
         starts = np.cumsum(sizes) - sizes
         minima = np.array([np.minimum.reduceat(each, starts) for each in self._permute(shingles)])
@@ -217,6 +356,18 @@ class _Partition:
         return hits[end > first]
 
 
+def _may_lack(sizes: np.ndarray, overlap: Overlap) -> np.ndarray:
+    return np.floor(sizes * (1 - overlap.min_containment) + 1e-9).astype(np.int64)
+
+
+def _block_widths(n_telling: np.ndarray) -> np.ndarray:
+    return np.minimum(1 << np.frexp(n_telling)[1] >> 1, MAX_BLOCK_SHINGLES)
+
+
+def _n_hashes(share: float) -> int:
+    return math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - share / 2))
+
+
 def _telling_shingles(
     shingles: np.ndarray, sizes: np.ndarray, at_least: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -229,6 +380,12 @@ def _telling_shingles(
     return rarest_first[ranges(np.cumsum(sizes) - sizes, n_kept)], n_kept
 
 
+def _shingle_sets(texts: list[str], width: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text."""
+    shingles, sizes = _shingle(texts, width)
+    return map(np.unique, np.split(shingles, np.cumsum(sizes)[:-1]))
+
+
 def _shingle(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the shingles of all texts in order, and how many each text has."""
     in_word = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))

@@ -8,8 +8,9 @@ import pytest
 
 from halfstar.llm import jobs
 from halfstar.llm.decontamination import ContainmentIndex, Overlap, drop_contaminated, find_leaks
+from halfstar.session import scoped_settings
 from halfstar.sources.tables import literal_table
-from tests.helpers import assert_same_rows, executed_plan
+from tests.helpers import NO_BROADCAST, assert_same_rows, executed_plan
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_ROWS,
@@ -127,6 +128,33 @@ def test_odd_rows_on_both_sides(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+@pytest.mark.parametrize("index_bytes", [10**6, 3000])
+def test_benchmark_texts_are_never_collected(spark, monkeypatch, index_bytes):
+    docs, table, fetched = documents(spark, ITEMS), benchmark(spark, ITEMS), set()
+
+    def watched(action):
+        return lambda rows: fetched.update(rows.columns) or action(rows)
+
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(table), name, watched(getattr(type(table), name)))
+    assert_same_rows(find_leaks(docs, table, index_bytes=index_bytes), all_pairs(ITEMS, ITEMS))
+    assert "text" not in fetched
+
+
+def test_a_joined_benchmark_with_a_shared_prompt_and_odd_rows(spark):
+    prompt = prose(30, "prompt")
+    items = [(n, f"{prompt} {prose(n, n, 'bb')}") for n in range(50)]
+    rows = [*ODD_ROWS, *((100 + n, " ".join(text.split()[:60])) for n, text in items)]
+    items += [*items, (1, None), (3, "two words"), (None, prose(40, 8)), (4, prose(40, 9))]
+    docs, table = map(with_clashing_columns, (documents(spark, rows), benchmark(spark, items)))
+    with scoped_settings(spark, NO_BROADCAST):
+        assert_same_rows(find_leaks(docs, table, index_bytes=3000), all_pairs(rows, items))
+        kept = drop_contaminated(docs, table, index_bytes=3000)
+        assert kept.dtypes == docs.dtypes
+        clean = [row for row in rows if not any(all_pairs([row], items))]
+        assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_a_shingle_does_not_run_from_one_document_into_the_next(spark):
     docs = documents(spark, [(1, "a b c"), (2, "d e f")]).coalesce(1)
     assert find_leaks(docs, benchmark(spark, [(1, "a b c d e")])).collect() == []
