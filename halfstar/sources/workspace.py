@@ -49,9 +49,13 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and return them without their lineage."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         # Ids, hashes and sums rarely repeat, so only text is worth a dictionary.
         texts = [f"{DICTIONARY_OPTION}#{name}" for name, kind in rows.dtypes if kind == "string"]
         rows.write.options(**{DICTIONARY_OPTION: False}, **dict.fromkeys(texts, True)).parquet(path)
