@@ -17,8 +17,10 @@ SYLLABLES = {
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "blocks bucket count doc_key draw fingerprint found held_out host key kinds lang_pred n_tokens "
-    "notices rank rewritten root row score secrets shard token turn words"
+    "_salt _text_digest band bar block blocks bucket cell cluster copy count digest distance "
+    "doc_key draw entry fingerprint found held_out high host key kinds lang_pred line lines lost "
+    "low n_tokens notices part point position rank rewritten root row rows score secret secrets "
+    "shard text_hash token turn words"
 ).split()
 
 
@@ -57,8 +59,13 @@ def documents(spark, rows):
     return literal_table(spark, padded, DOCUMENT_SCHEMA)
 
 
+def embeddings(spark, rows):
+    return literal_table(spark, rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+
+
 def with_clashing_columns(table):
-    return table.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
+    names = (name for name in CLASHING_NAMES if name not in table.columns)
+    return table.withColumns(dict.fromkeys(names, F.lit("extra")))
 
 
 def stored_rows(data_dir, name, *columns):
