@@ -9,7 +9,7 @@ TRIAL_KEY = "public key for trial runs"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``pages``, ``embeddings`` or ``benchmark`` with all its columns."""
+    """A table such as ``documents``, ``pages`` or ``conversations``, with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -104,3 +104,72 @@ SELECT doc_id, len(words) AS n_words, count(label) AS n_base,
 FROM texts LEFT JOIN found USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+
+def _assignment(step: int) -> str:
+    return f"""
+    members_{step} AS MATERIALIZED (
+        SELECT vec_id, point, cluster,
+            list_sum([(x - centroid[n]) * (x - centroid[n]) FOR x, n IN point]) AS distance
+        FROM points, centroids_{step}
+        QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1
+    )"""
+
+
+def _update(step: int) -> str:
+    return f"""
+    centroids_{step + 1} AS MATERIALIZED (
+        SELECT cluster, coalesce(mean, centroid) AS centroid
+        FROM centroids_{step} LEFT JOIN (
+            SELECT cluster,
+                list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY place) AS mean
+            FROM (
+                SELECT cluster, place, sum(point[place]) AS total, count(*) AS n
+                FROM members_{step}, range(1, 65) AS places(place)
+                GROUP BY cluster, place
+            )
+            GROUP BY cluster
+        ) USING (cluster)
+    )"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY sha256('3:' || vec_id), embedding) AS row_no, vec_id,
+        [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+), centroids_0 AS (
+    SELECT (row_no - 1)::INTEGER AS cluster, point AS centroid FROM points WHERE row_no <= 8
+), {"".join(f"{_assignment(step)}, {_update(step)}," for step in range(10))} {_assignment(10)}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM members_10 JOIN centroids_10 USING (cluster)
+"""
+
+LINE_REPORT = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS lines,
+        string_split({_ASCII_LOWER}, chr(10)) AS lowered
+    FROM documents
+), keyed AS (
+    SELECT row_no, doc_id, unnest(range(len(lines))) AS line_no, unnest(lines) AS line,
+        regexp_replace(unnest(lowered), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    FROM texts
+), common AS (
+    SELECT key, max(doc_id) AS keeper
+    FROM keyed
+    WHERE length(key) >= 20
+    GROUP BY key
+    HAVING count(DISTINCT doc_id) >= 3
+), judged AS (
+    SELECT *, coalesce(doc_id = keeper, true) AS stays FROM keyed LEFT JOIN common USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT stays) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (stays), '')) AS kept_sha256
+FROM judged
+GROUP BY row_no, doc_id
+"""
