@@ -2,34 +2,35 @@
 
 The pages of a host are joined into one token stream, and its suffix array shows which long runs
 recur on distinct pages. A host too large for one task is dealt into shards with a suffix array
-each. No repeat is lost by that: every shard counts the pages of all its runs, the counts are summed
-by host and run hash, and each shard is told the sums of the runs that it shares with others. Both
-passes over the pages read the same shuffle, which holds visible text only.
+each. No repeat is lost by that, as ``run_counts`` tells each shard how often the others have its
+runs. All passes over the pages read the same shuffle, which holds their visible text, compressed.
 """
 
+import json
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, islice, pairwise
+from itertools import chain, compress, islice, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import as_list, owners, text_function
-from halfstar.llm.markup import ARTICLE, BLOCKS_TYPE, FURNITURE, MAIN, Block, read_blocks
-from halfstar.llm.suffix_array import Repeats
+from halfstar.llm.batches import owners, text_function
+from halfstar.llm.markup import ARTICLE, FURNITURE, MAIN, Block, read_blocks
+from halfstar.llm.run_counts import SHARD, count_elsewhere, read_answers
+from halfstar.llm.suffix_array import Repeats, Stream
 from halfstar.operators.joins import lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources.workspace import materialize
 
-SHARD = ("host", "shard")
-SHARD_PAGES = 256
+# A shard has about this many pages, or this much visible text, at most.
+SHARD_PAGES = 1 << 14
 SHARD_BYTES = 16 << 20
-# Shards of very few pages would each report the host's boilerplate again.
-MIN_SHARD_PAGES = 32
+# Enough to tell how much of a page is visible without reading its structure.
+MARKUP_PATTERN = r"(?is)<(?:(script|style)\b.*?(?:</\1|\z)|[a-z/!][^>]*+>?)"
 HOST_PATTERN = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
 # A block counts as repeated even if this share of its tokens, such as a date, varies.
@@ -75,103 +76,69 @@ def extract_main_text(
     each. Ids may be null, other columns are ignored, and no rows give no rows. ``shard_pages``
     shapes the work and never the result.
     """
+    shards = _deal_into_shards(pages, shard_pages)
+
+    def stream_of(shard: pa.Table) -> Stream:
+        return Stream(_unpack_pages(shard), boilerplate.run_length)
+
+    def strip(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        return _strip_shard(shard, answers, boilerplate)
+
+    schema = "page_id BIGINT, url STRING, text STRING, n_repeated BIGINT"
+    return shards.cogroup(count_elsewhere(shards, stream_of)).applyInArrow(strip, schema)
+
+
+def _deal_into_shards(pages: DataFrame, shard_pages: int) -> GroupedData:
+    """The pages' packed ``blocks``. A host of several shards also has its size on every row."""
     located = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), "html")
     located = located.withColumn("host", _host())
-    large = materialize(_large_hosts(located, shard_pages))
+    visible = F.coalesce(F.octet_length(F.regexp_replace("html", MARKUP_PATTERN, "")), F.lit(0))
+    sizes = F.count("*").alias("host_pages"), F.sum(visible).alias("host_bytes")
+    hosts = materialize(located.groupBy("host").agg(*sizes))
+    load = F.greatest(F.col("host_pages") / shard_pages, F.col("host_bytes") / SHARD_BYTES)
+    large = materialize(hosts.where(load > 1).withColumn("n_shards", F.ceil(load)))
+    n_tasks = math.ceil(hosts.agg(F.sum(load)).first()[0] or 0)
+
     # The input partition tells apart even rows that are repeated exactly.
     draw = F.xxhash64("page_id", "url", "html", F.spark_partition_id())
-    blocks = text_function(lambda texts: map(read_blocks, texts), BLOCKS_TYPE)("html")
+    blocks = text_function(lambda texts: map(_pack_page, texts), "BINARY")("html")
     read = located.withColumn("draw", draw).withColumn("blocks", blocks).drop("html")
-    shards = (
+    return (
         lookup(read, large, "host", salt_by=located)
         .withColumn("shard", F.pmod("draw", F.coalesce("n_shards", F.lit(1))))
         .drop("draw")
+        .repartition(max(n_tasks, shuffle_partitions(pages.sparkSession)), *SHARD)
         .groupBy(*SHARD)
     )
-    host_counts = _count_across_shards(shards, boilerplate.run_length)
-
-    def strip(shard: pa.Table, counted: pa.Table) -> pa.Table:
-        return _strip_shard(shard, counted, boilerplate) if len(shard) else pa.table({})
-
-    schema = "page_id BIGINT, url STRING, text STRING, n_repeated BIGINT"
-    return shards.cogroup(host_counts).applyInArrow(strip, schema)
 
 
 def _host() -> Column:
     return F.coalesce(F.regexp_extract(F.lower(F.trim("url")), HOST_PATTERN, 1), F.lit(""))
 
 
-def _large_hosts(pages: DataFrame, shard_pages: int) -> DataFrame:
-    """The hosts that need several shards, with their ``n_shards`` and ``host_pages``."""
-    n_pages = F.count("*")
-    by_bytes = F.least(F.sum(F.octet_length("html")) / SHARD_BYTES, n_pages / MIN_SHARD_PAGES)
-    n_shards = F.ceil(F.greatest(n_pages / shard_pages, by_bytes))
-    hosts = pages.groupBy("host").agg(n_pages.alias("host_pages"), n_shards.alias("n_shards"))
-    return hosts.where(F.col("n_shards") > 1)
-
-
-def _count_across_shards(shards: GroupedData, run_length: int) -> GroupedData:
-    """For each shard, the ``runs`` that other shards have too, with their host's ``n_pages``.
+def _pack_page(html: str) -> bytes:
+    """A page's blocks, field by field and compressed, after their length."""
+    fields = json.dumps(list(zip(*read_blocks(html))), ensure_ascii=False, separators=",:").encode()
+    return len(fields).to_bytes(4) + pa.compress(fields, "zstd", asbytes=True)
 
-    A host's runs are dealt by hash into as many buckets as it has shards, so a bucket is about as
-    large as a shard's list of runs. They travel in one row per shard and bucket.
-    """
-
-    def count(shard: pa.Table) -> pa.Table:
-        if not (n_shards := shard["n_shards"][0].as_py()):
-            return pa.table({})
-        repeats = Repeats(shard["blocks"].combine_chunks(), run_length)
-        runs = repeats.hashes.view(np.int64)
-        origin = {name: shard[name][0] for name in SHARD}
-        return _run_lists("bucket", (runs >> 32) % n_shards, runs, repeats.n_pages, **origin)
-
-    lists = "runs ARRAY<BIGINT>, n_pages ARRAY<BIGINT>"
-    counts = shards.applyInArrow(count, f"host STRING, shard BIGINT, bucket BIGINT, {lists}")
-    buckets = counts.groupBy("host", "bucket")
-    return buckets.applyInArrow(_sum_bucket, f"host STRING, shard BIGINT, {lists}").groupBy(*SHARD)
-
-
-def _sum_bucket(bucket: pa.Table) -> pa.Table:
-    runs, n_pages = _listed_runs(bucket)
-    shard = np.repeat(bucket["shard"].to_numpy(), pc.list_value_length(bucket["runs"]).to_numpy())
-    codes, _ = pd.factorize(runs)
-    sums = np.bincount(codes, n_pages).astype(np.int64)[codes]
-    shared = sums > n_pages
-    return _run_lists("shard", shard[shared], runs[shared], sums[shared], host=bucket["host"][0])
-
-
-def _run_lists(
-    key: str, keys: np.ndarray, runs: np.ndarray, n_pages: np.ndarray, **constants: pa.Scalar
-) -> pa.Table:
-    """One row for each value of ``keys``, with the lists of its ``runs`` and their ``n_pages``."""
-    order = np.argsort(keys)
-    values, sizes = np.unique(keys, return_counts=True)
-    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-    return pa.table({
-        **{name: pa.repeat(value, len(values)) for name, value in constants.items()},
-        key: values,
-        "runs": pa.ListArray.from_arrays(offsets, runs[order]),
-        "n_pages": pa.ListArray.from_arrays(offsets, n_pages[order]),
-    })
 
+def _unpack_pages(shard: pa.Table) -> list[list[Block]]:
+    def blocks_of(packed: bytes) -> list[Block]:
+        fields = pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)
+        return list(map(Block._make, zip(*json.loads(fields))))
 
-def _listed_runs(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return pc.list_flatten(lists["runs"]).to_numpy(), pc.list_flatten(lists["n_pages"]).to_numpy()
+    return list(map(blocks_of, shard["blocks"].to_pylist()))
 
 
-def _strip_shard(shard: pa.Table, counted: pa.Table, boilerplate: Boilerplate) -> pa.Table:
-    pages = shard["blocks"].combine_chunks()
+def _strip_shard(shard: pa.Table, answers: pa.Table, boilerplate: Boilerplate) -> pa.Table:
+    pages = _unpack_pages(shard)
     host_pages = shard["host_pages"][0].as_py() or len(shard)
-    repeats = Repeats(pages, boilerplate.run_length)
-    n_pages = repeats.n_pages
-    if len(counted):
-        runs, sums = _listed_runs(counted)
-        places = pd.Index(runs).get_indexer(repeats.hashes.view(np.int64))
-        n_pages = np.where(places >= 0, sums[places], n_pages)
-    cover = repeats.cover(n_pages)
+    repeats = Repeats(stream := Stream(pages, boilerplate.run_length))
+    shared_runs, other_pages = read_answers(answers)
+    repeats.n_pages[shared_runs] += other_pages
 
     texts, n_repeated = [], []
-    for blocks in _covered_pages(pages, repeats.block_sizes, cover):
+    for blocks in _covered_pages(pages, stream.block_sizes, repeats.cover()):
         texts.append("\n".join(_article_texts(blocks, host_pages, boilerplate)))
         n_repeated.append(sum(block.n_repeated for block in blocks))
     return pa.table({
@@ -197,20 +164,20 @@ class _Covered:
 
 
 def _covered_pages(
-    pages: pa.ListArray, sizes: np.ndarray, cover: np.ndarray
+    pages: list[list[Block]], sizes: np.ndarray, cover: np.ndarray
 ) -> Iterator[list[_Covered]]:
     owner, ends = owners(sizes), np.cumsum(sizes)
     levels = cover.max(initial=0) + 1
     ascending = np.sort(owner * levels + cover) % levels
     covered = map(
         _Covered,
-        map(Block, *map(as_list, pages.flatten().flatten())),
+        chain.from_iterable(pages),
         (cover[start:end] for start, end in pairwise([0, *ends.tolist()])),
         ascending[ends - sizes + (sizes * VARYING_SHARE).astype(int)].tolist(),
         np.bincount(owner[cover > 1], minlength=len(sizes)).tolist(),
         np.bincount(owner, 1 / cover).tolist(),
     )
-    return (list(islice(covered, n_blocks)) for n_blocks in as_list(pages.value_lengths()))
+    return (list(islice(covered, len(page))) for page in pages)
 
 
 def _article_texts(page: list[_Covered], host_pages: int, rule: Boilerplate) -> Iterator[str]:

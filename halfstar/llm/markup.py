@@ -67,10 +67,6 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _INCIDENTAL_NAME = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-BLOCKS_TYPE = (
-    "ARRAY<STRUCT<text STRING, path INT, zone TINYINT, heading TINYINT, is_link BOOLEAN, "
-    "container INT, depth INT, joint INT>>"
-)
 LINK_SHARE = 0.7
 
 

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from halfstar.llm.batches import as_list, owners, window_hashes, word_hashes
+from halfstar.llm.markup import Block
 
-KEY_BITS = 63
+KEY_BITS = HASH_BITS = 63
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -24,48 +25,61 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         key = np.zeros_like(rank)
         for offset in [*range(0, reach - known, known), reach - known]:
             key = key << bits | padded[offset : offset + len(rank)]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key, stable=reach == depth)
         rank[order] = np.cumsum(np.diff(key[order], prepend=-1) != 0)
         if (known := reach) == depth:
             return order, rank
 
 
+class Stream:
+    """The ``tokens`` of some pages: one for the markup of each block and one for each word.
+
+    A run is ``run_length`` tokens of one page, and ``begins_run`` tells where one has room.
+    """
+
+    def __init__(self, pages: list[list[Block]], run_length: int):
+        spelled = (f"\n{block.path} {block.text}" for page in pages for block in page)
+        blocks = pc.split_pattern(pa.array(spelled, pa.large_string()), " ")
+        coded = blocks.flatten().dictionary_encode()
+        self._vocabulary = coded.dictionary
+        self.run_length = run_length
+        self.tokens = coded.indices.to_numpy()
+        self.block_sizes = blocks.value_lengths().to_numpy()
+        page_of_block = owners(np.fromiter(map(len, pages), int)).astype(np.int32)
+        self.page = np.repeat(page_of_block, self.block_sizes)
+        page_of_end = np.pad(self.page, (0, run_length - 1), constant_values=-1)[run_length - 1 :]
+        self.begins_run = self.page == page_of_end
+
+    def run_hashes(self, starts: np.ndarray | None = None) -> np.ndarray:
+        """For all runs, or those at ``starts``, a hash that is the same in every stream."""
+        words = word_hashes(as_list(self._vocabulary))[self.tokens]
+        starts = np.flatnonzero(self.begins_run) if starts is None else starts
+        return (window_hashes(words, self.run_length)[starts] >> 64 - HASH_BITS).view(np.int64)
+
+
 class Repeats:
-    """The runs of ``run_length`` tokens in some pages, given as lists of blocks.
+    """The distinct runs of a stream by rising ``hashes``, and the ``n_pages`` that have each.
 
-    A page's stream has one token for the markup of each block and one for each of its words. The
-    suffixes that begin with the same run form one interval of the suffix array, and a longer
-    repeat is a chain of such runs. ``n_pages`` counts the distinct pages in each interval, and
-    ``hashes`` names its run in a way that other suffix arrays share.
+    The suffixes that begin with the same run form one interval of the suffix array, and a longer
+    repeat is a chain of such runs.
     """
 
-    def __init__(self, pages: pa.ListArray, run_length: int):
-        blocks = pages.flatten()
-        texts = blocks.field("text")
-        marks = pc.utf8_replace_slice(blocks.field("path").cast(texts.type), 0, 0, "\n")
-        marked = pc.binary_join_element_wise(marks, texts, pa.scalar(" ", texts.type))
-        streams = pc.split_pattern(marked, " ")
-        coded = streams.flatten().dictionary_encode()
-        tokens = coded.indices.to_numpy()
-        self.block_sizes = streams.value_lengths().to_numpy()
-        page = np.repeat(owners(pages.value_lengths().to_numpy()), self.block_sizes)
-
-        order, rank = sort_suffixes(tokens, run_length)
-        page_of_end = np.pad(page, (0, run_length), constant_values=-1)[order + run_length - 1]
-        self._positions = order[page[order] == page_of_end]
-        opens_interval = np.diff(rank[self._positions], prepend=-1) != 0
-        opens_page = opens_interval | (np.diff(page[self._positions], prepend=-1) != 0)
-        self._intervals = np.cumsum(opens_interval) - 1
-        self._run_length = run_length
-        self.n_pages = np.bincount(self._intervals[opens_page])
-        hashes = window_hashes(word_hashes(as_list(coded.dictionary))[tokens], run_length)
-        self.hashes = hashes[self._positions[opens_interval]]
-
-    def cover(self, values: np.ndarray) -> np.ndarray:
-        """For each token, the greatest of the values of the runs over it, and at least 1."""
-        covered = np.ones(self.block_sizes.sum(), np.int64)
-        chosen = np.flatnonzero(values[self._intervals] > 1)
-        starts, levels = self._positions[chosen], values[self._intervals[chosen]]
-        for offset in range(self._run_length):
+    def __init__(self, stream: Stream):
+        order, rank = sort_suffixes(stream.tokens, stream.run_length)
+        self._stream, self._starts = stream, order[stream.begins_run[order]]
+        opens_interval = np.diff(rank[self._starts], prepend=-1) != 0
+        opens_page = opens_interval | (np.diff(stream.page[self._starts], prepend=-1) != 0)
+        del order, rank
+        hashes = stream.run_hashes(self._starts[opens_interval])
+        self.hashes, run_of_interval = np.unique(hashes, return_inverse=True)
+        self._runs = run_of_interval[np.cumsum(opens_interval) - 1]
+        self.n_pages = np.bincount(self._runs[opens_page])
+
+    def cover(self) -> np.ndarray:
+        """For each token, the most pages that have a run over it, and at least 1."""
+        covered = np.ones(len(self._stream.tokens), np.int64)
+        chosen = np.flatnonzero((self.n_pages > 1)[self._runs])
+        starts, levels = self._starts[chosen], self.n_pages[self._runs[chosen]]
+        for offset in range(self._stream.run_length):
             covered[starts + offset] = np.maximum(covered[starts + offset], levels)
         return covered

@@ -1,7 +1,10 @@
 import html
+import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,7 +12,8 @@ from hypothesis import strategies as st
 from halfstar.llm import jobs
 from halfstar.llm.extraction import extract_main_text
 from halfstar.llm.markup import read_blocks
-from halfstar.llm.suffix_array import sort_suffixes
+from halfstar.llm.run_counts import SHARD, count_elsewhere, pack, read_answers, unpack
+from halfstar.llm.suffix_array import Repeats, Stream, sort_suffixes
 from halfstar.session import scoped_settings
 from halfstar.sources.tables import literal_table
 from tests.helpers import NO_BROADCAST, assert_same_rows, executed_plan
@@ -101,6 +105,62 @@ def test_suffixes_are_sorted_by_their_first_tokens(tokens, depth):
     assert rank.tolist() == [sorted(set(prefixes)).index(prefix) + 1 for prefix in prefixes]
 
 
+def pages_with_many_repeats(n_pages=60):
+    draw = random.Random(0)
+    return [" ".join(draw.choices("abc", k=draw.randrange(80))) for _ in range(n_pages)]
+
+
+def runs_of(text):
+    tokens = ["<block>", *text.split()] if text else []
+    return [tuple(tokens[at : at + 8]) for at in range(len(tokens) - 7)], len(tokens)
+
+
+def brute_force_covers(texts):
+    """For each token of each text, the most texts that share a run over it."""
+    n_pages = Counter(run for text in texts for run in set(runs_of(text)[0]))
+    return [
+        [max(map(n_pages.get, runs[max(at - 7, 0) : at + 1]), default=1) for at in range(n_tokens)]
+        for runs, n_tokens in map(runs_of, texts)
+    ]
+
+
+@given(st.lists(st.integers(0, 3) | st.integers(0, 2**63 - 1), min_size=1), st.booleans())
+def test_packed_numbers_come_back(numbers, rising):
+    values = np.array(sorted(numbers) if rising else numbers)
+    assert unpack(pack(values, rising), rising).tolist() == values.tolist()
+
+
+def test_sorted_short_hashes_take_little_more_than_their_entropy():
+    keys = np.sort(np.random.default_rng(0).integers(10_000 << 9, size=10_000))
+    assert 8 * len(pack(keys, rising=True)) / len(keys) < 9 + 1.6
+
+
+def test_the_cover_equals_counting_every_run():
+    texts = pages_with_many_repeats()
+    cover = Repeats(Stream(list(map(read_blocks, texts)), 8)).cover()
+    assert cover.max() > 2 and cover.tolist() == sum(brute_force_covers(texts), [])
+
+
+@pytest.mark.parametrize(("n_shards", "host_bytes"), [(2, 10**6), (7, 0), (60, 5000)])
+def test_shards_learn_exact_page_counts_however_short_the_hashes(spark, n_shards, host_bytes):
+    def stream_of(shard):
+        return Stream(list(map(read_blocks, shard["html"].to_pylist())), 8)
+
+    def covers(shard, answers):
+        repeats, (runs, others) = Repeats(stream := stream_of(shard)), read_answers(answers)
+        repeats.n_pages[runs] += others
+        by_page = [repeats.cover()[stream.page == n] for n in range(len(shard))]
+        return pa.table({"html": shard["html"], "cover": by_page})
+
+    texts = pages_with_many_repeats()
+    rows = [("a.example", n % n_shards, n_shards, host_bytes, own) for n, own in enumerate(texts)]
+    schema = "host STRING, shard BIGINT, n_shards BIGINT, host_bytes BIGINT, html STRING"
+    shards = literal_table(spark, rows, schema).groupBy(*SHARD)
+    answered = shards.cogroup(count_elsewhere(shards, stream_of))
+    found = answered.applyInArrow(covers, "html STRING, cover ARRAY<BIGINT>")
+    assert_same_rows(found, zip(texts, brute_force_covers(texts)))
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
