@@ -11,7 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, compress, islice, pairwise
+from itertools import chain, compress, islice, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import owners, text_function
 from halfstar.llm.markup import ARTICLE, FURNITURE, MAIN, Block, read_blocks
 from halfstar.llm.run_counts import SHARD, count_elsewhere, read_answers
-from halfstar.llm.suffix_array import Repeats, Stream
+from halfstar.llm.suffix_array import Repeats, Stream, words_of
 from halfstar.operators.joins import lookup
 from halfstar.session import shuffle_partitions
 from halfstar.sources.workspace import materialize
@@ -43,6 +43,8 @@ BEYOND_COPIES = 1.5
 # They count this many times, so that a longer thread of comments does not outweigh them.
 PARAGRAPH_WORDS = 15
 HEADLINE_WEIGHT = 3
+# A run of fewer characters, as eight Chinese words may be, is a phrase and stays in its paragraph.
+PHRASE_CHARACTERS = 15
 
 
 @dataclass(frozen=True)
@@ -50,9 +52,10 @@ class Boilerplate:
     """When a run of ``run_length`` tokens or more is on enough of a host's pages to be removed.
 
     Text set apart from the article's paragraphs by its markup needs two pages on a host of any
-    size. The paragraphs and headings themselves need ``paragraph_share`` of the pages, and in an
-    ``<article>`` element also ``article_pages``. Different articles may have the same title, which
-    is taken for the site's name only on ``name_share`` of the pages.
+    size. Paragraphs, headings, quotations, captions and cells need ``paragraph_share`` of the
+    pages. In an ``<article>`` element they also need ``article_pages``, and so does any run that is
+    only a part of its block. Different articles may have the same title, which is taken for the
+    site's name only on ``name_share`` of the pages.
     """
 
     run_length: int = 8
@@ -196,15 +199,26 @@ def _article_texts(page: list[_Covered], host_pages: int, rule: Boilerplate) ->
         rule.paragraph_share * host_pages,
         rule.article_pages if paragraph.zone == ARTICLE else 0,
     )
-    for each in article:
-        is_prose = each.block.heading or each.block.path == paragraph.path
-        is_menu = each.block.is_link and not each.block.heading
-        if is_menu or each.n_pages >= (paragraph_limit if is_prose else apart_limit):
-            continue
-        if text := _unique_runs(each, paragraph_limit, rule.run_length):
+    phrase_limit = max(paragraph_limit, rule.article_pages)
+
+    def is_kept(each: _Covered) -> bool:
+        block = each.block
+        is_prose = block.is_inset or (block.path == paragraph.path and not block.is_link)
+        return each.n_pages < (paragraph_limit if block.heading or is_prose else apart_limit)
+
+    kept = list(filter(is_kept, article))
+    for each in kept if paragraph.zone == ARTICLE else _without_menus(kept):
+        if text := _unique_runs(each, phrase_limit, rule.run_length):
             yield text
 
 
+def _without_menus(article: list[_Covered]) -> Iterator[_Covered]:
+    """Where no element marks the article, links belong to it only between its paragraphs."""
+    prose = [n for n, each in enumerate(article) if not (each.block.is_link or each.block.heading)]
+    body = range(prose[0], prose[-1] + 1) if prose else ()
+    return (each for n, each in enumerate(article) if each.block.heading or n in body)
+
+
 def _title_pages(blocks: list[_Covered], name_pages: float) -> int:
     """The pages that share the rarest main heading, or 1 if there is none but the site's name."""
     titles = (each for each in blocks if each.block.heading in (1, 2))
@@ -247,7 +261,8 @@ def _locate_article(page: list[_Covered], name_pages: float) -> tuple[list[_Cove
     """The blocks of the smallest element around the article, and one of its paragraphs.
 
     Beside the paragraphs, the element holds the page's own headline or, without one, all blocks of
-    their kind. An ``<article>`` without a headline takes the one before it in ``<main>``.
+    their kind, and then the body may go on in its siblings. An ``<article>`` without a headline
+    takes the one before it in ``<main>``.
     """
     if not (likeliest := _likeliest_paragraphs(page, name_pages)):
         return [], None
@@ -268,22 +283,56 @@ def _locate_article(page: list[_Covered], name_pages: float) -> tuple[list[_Cove
         anchors = own if zone == ARTICLE else alike
     first, last = min(anchors), max(anchors)
     depth = min([blocks[own[0]].depth, *(block.joint for block in blocks[first + 1 : last + 1])])
-    while first > 0 and blocks[first].joint >= depth:
-        first -= 1
-    while last + 1 < len(blocks) and blocks[last + 1].joint >= depth:
-        last += 1
-    article = [each for each in page[first : last + 1] if each.block.zone >= zone]
+    span = _element_around(blocks, range(first, last + 1), depth)
+    if zone != ARTICLE and zone not in headlines:
+        span = _with_further_parts(page, span, depth, site_wide)
+    article = [page[n] for n in span if blocks[n].zone >= zone]
     if zone == ARTICLE and ARTICLE not in headlines and MAIN in headlines:
         article.insert(0, page[headlines[MAIN]])
     return article, blocks[own[0]]
 
 
+def _element_around(blocks: list[Block], span: range, depth: int) -> range:
+    """The blocks of the element at ``depth`` that holds a span of them."""
+    start, stop = span.start, span.stop
+    while start > 0 and blocks[start].joint >= depth:
+        start -= 1
+    while stop < len(blocks) and blocks[stop].joint >= depth:
+        stop += 1
+    return range(start, stop)
+
+
+def _with_further_parts(page: list[_Covered], span: range, depth: int, site_wide: float) -> range:
+    """An element and the siblings next to it that have unrepeated paragraphs or headings too.
+
+    Furniture may lie between them. A titled element at the top level of its page is complete.
+    """
+    blocks = [each.block for each in page]
+    parent = _element_around(blocks, span, depth - 1)
+    if blocks[span.start].heading and len(parent) == len(page):
+        return span
+
+    def goes_on(sibling: range) -> bool:
+        visible = [page[n] for n in sibling if blocks[n].zone != FURNITURE]
+        own = (each.block for each in visible if each.n_pages < site_wide)
+        prose = (block for block in own if not block.is_link)
+        return not visible or any(block.depth == depth - bool(block.heading) for block in prose)
+
+    starts = [n for n in parent if n == parent.start or blocks[n].joint < depth]
+    siblings = [range(*ends) for ends in pairwise([*starts, parent.stop])]
+    place = siblings.index(span)
+    before, after = reversed(siblings[:place]), siblings[place + 1 :]
+    parts = [span, *takewhile(goes_on, before), *takewhile(goes_on, after)]
+    return range(min(part.start for part in parts), max(part.stop for part in parts))
+
+
 def _unique_runs(covered: _Covered, limit: float, run_length: int) -> str:
     """A block's text without the runs of ``run_length`` words that are on ``limit`` pages."""
     if covered.n_repeated < run_length or covered.cover.max() < limit:
         return covered.block.text
-    is_repeated = covered.cover[1:] >= limit
-    is_kept = np.ones(len(is_repeated), bool)
+    words, is_repeated = words_of(covered.block.text), covered.cover[1:] >= limit
+    is_kept = np.ones(len(words), bool)
     for start, end in np.flatnonzero(np.diff(is_repeated, prepend=0, append=0)).reshape(-1, 2):
-        is_kept[start:end] = end - start < run_length
-    return " ".join(compress(covered.block.text.split(" "), is_kept))
+        is_phrase = sum(map(len, words[start:end])) < PHRASE_CHARACTERS
+        is_kept[start:end] = is_phrase or end - start < run_length
+    return "".join(compress(words, is_kept)).rstrip()

@@ -26,6 +26,8 @@ EMPTY_TAGS = frozenset(
 PROSE_TAGS = frozenset(
     "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre section ul".split()
 )
+QUOTING_TAGS = frozenset("blockquote figure".split())
+INSET_TAGS = frozenset("caption figcaption pre td th".split())
 UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
@@ -49,8 +51,11 @@ FURNITURE_HEADING = re.compile(
     r"(?i)(?:reader )?comments(?: \(\d+\))?|\d+ (?:comments?|responses?|repl(?:y|ies))"
     r"|leave a (?:comment|reply)|related (?:articles|posts|stories)"
 )
-# An <article> that opens inside another, after this many characters, is a comment or a teaser.
-ARTICLE_CHARACTERS = 300
+# How a reader's comment begins, and how it or a teaser for another page ends.
+COMMENT_OPENING = re.compile(r"(?i).{1,60} (?:says|wrote|replied|commented):")
+CLOSING_LINK = re.compile(r"(?i)(?:reply|read more|continue reading)\W*")
+# A class that names an advert. No other furniture is taken out of the middle of a sentence.
+ADVERT_CLASS = re.compile(r"(?i)(?<![a-z])(?:ads?|adsbygoogle|adsense|advert\w*|sponsored)(?!\S)")
 
 _TOKEN = re.compile(
     r"""(?P<text>(?:[^<]++|<(?![a-z/!?]))++)
@@ -65,6 +70,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names such as "has-sidebar" or "tag-cookies" do not say what their own element is.
 _INCIDENTAL_NAME = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with)[-_]")
+_LINK_TO_OTHER_PAGE = re.compile(r"""(?i)href\s*=\s*["']?+(?!#)""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 LINK_SHARE = 0.7
@@ -74,7 +80,8 @@ class Block(NamedTuple):
     """A paragraph, heading, cell or the like, with its white space reduced to single spaces.
 
     ``path`` hashes the tags and classes above it, less those of plain prose. ``heading`` is its
-    rank as a heading, or 0. ``is_link`` marks a block of mostly links, but not a paragraph of one.
+    rank as a heading, or 0. ``is_link`` marks a block of mostly links, but not a paragraph of one,
+    and ``is_inset`` a quotation, caption, listing or cell.
     ``container`` numbers the article or else the element around it, ``depth`` tells how deep that
     lies, and ``joint`` is the depth of the lowest element that also holds the block before.
     """
@@ -84,6 +91,7 @@ class Block(NamedTuple):
     zone: int
     heading: int
     is_link: bool
+    is_inset: bool
     container: int
     depth: int
     joint: int
@@ -124,7 +132,8 @@ class _Box:
 class _Element:
     """An open element. It ``is_suspect`` if its name or place suggests furniture.
 
-    ``anchor`` has the words of an id that may merely spell the element's heading.
+    ``in_widget`` says the same of inline elements, up to their block. ``anchor`` has the words of
+    an id that may merely spell the element's heading, and a bare element has no attributes.
     """
 
     tag: str
@@ -132,7 +141,9 @@ class _Element:
     is_link: bool = False
     is_unread: bool = False
     first_block: int = 0
+    is_bare: bool = True
     is_suspect: bool = False
+    in_widget: bool = False
     anchor: frozenset[str] = frozenset()
 
 
@@ -145,13 +156,19 @@ class _Page:
         self._blocks: list[Block] = []
         self._suspects: list[tuple[int, int]] = []
         self._announced: set[tuple[int, int]] = set()
+        self._linked_headings: set[int] = set()
         self._texts: list[str] = []
         self._links: list[int] = []
-        self._joint = self._n_boxes = self._article_length = 0
+        self._widgets: set[int] = set()
+        self._joint = self._n_boxes = 0
+        self._last_title = -1
+        self._article_has_prose = False
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
         if not element.is_unread:
+            if element.in_widget:
+                self._widgets.add(len(self._texts))
             self._texts.append(text := _decode(text))
             if element.is_link:
                 self._links.append(len(text.strip()))
@@ -161,16 +178,20 @@ class _Page:
             box = self._stack[-1].box
             enough_links = len(self._links) >= (2 if box.tag == "p" else 1)
             is_link = enough_links and sum(self._links) >= LINK_SHARE * len(text)
-            heading = HEADING_RANKS.get(box.tag, 0)
+            is_inset = box.tag in INSET_TAGS or any(map(self._open.get, QUOTING_TAGS))
+            if heading := HEADING_RANKS.get(box.tag, 0):
+                self._last_title = len(self._blocks)
             if heading > 1 and FURNITURE_HEADING.fullmatch(text):
                 self._announced.add((len(self._blocks), box.depth - 1))
-            zone = FURNITURE if heading != 1 and FURNITURE_LABEL.fullmatch(text) else box.zone
-            if zone == ARTICLE:
-                self._article_length += len(text)
-            block = Block(text, box.path, zone, heading, is_link, *box.outer, self._joint)
+            is_label = heading != 1 and FURNITURE_LABEL.fullmatch(text)
+            is_widget = self._widgets and not (heading or is_inset or self._has_plain_words())
+            zone = FURNITURE if is_label or is_widget else box.zone
+            if zone == ARTICLE and not heading and self._open["article"] == 1:
+                self._article_has_prose = True
+            block = Block(text, box.path, zone, heading, is_link, is_inset, *box.outer, self._joint)
             self._blocks.append(block)
             self._joint = box.depth
-        self._texts, self._links = [], []
+        self._texts, self._links, self._widgets = [], [], set()
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
@@ -187,12 +208,12 @@ class _Page:
         words = role_words if above.box.tag in HEADING_RANKS else role_words | id_words
         is_unread = above.is_unread or is_hidden or tag in UNREAD_TAGS
         is_link = above.is_link or tag == "a"
-        element = _Element(tag, above.box, is_link, is_unread, len(self._blocks))
-        is_suspect = tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
-        if tag == "article":
-            if above.box.zone != ARTICLE:
-                self._article_length = 0
-            is_suspect |= self._article_length >= ARTICLE_CHARACTERS
+        element = _Element(tag, above.box, is_link, is_unread, len(self._blocks), not attributes)
+        is_suspect = above.in_widget or tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
+        if tag == "time":
+            self._last_title = len(self._blocks)
+        if tag == "a" and above.box.tag in HEADING_RANKS and _LINK_TO_OTHER_PAGE.search(attributes):
+            self._linked_headings.add(len(self._blocks))
         if tag in BLOCK_TAGS:
             in_post = above.box.in_post or (tag != "body" and not ARTICLE_WORDS.isdisjoint(words))
             heads_page = above.box.zone == PAGE and not in_post
@@ -203,7 +224,8 @@ class _Page:
             if (is_chapter or tag in HEADING_RANKS) and FURNITURE_WORDS.isdisjoint(role_words):
                 element.anchor = id_words
         elif is_suspect and not (self._open["pre"] or self._open["code"]):
-            element.is_unread = True
+            element.in_widget = True
+            element.is_unread |= bool(ADVERT_CLASS.search(classes))
         self._stack.append(element)
         self._open[tag] += 1
 
@@ -264,10 +286,34 @@ class _Page:
         self._open[element.tag] -= 1
         self._joint = min(self._joint, self._stack[-1].box.depth)
         is_suspect = element.is_suspect and not self._is_named_after_heading(element)
+        if element.tag == "article" and self._open["article"]:
+            is_suspect |= self._is_comment_or_teaser(element)
         if is_suspect or (element.first_block, element.box.depth) in self._announced:
             self._suspects.append((element.first_block, len(self._blocks)))
         return element.tag
 
+    def _has_plain_words(self) -> bool:
+        """Whether the open block has more than widgets and the signs between them."""
+        plain = (text for number, text in enumerate(self._texts) if number not in self._widgets)
+        return any(map(str.isalnum, "".join(plain)))
+
+    def _is_comment_or_teaser(self, nested: _Element) -> bool:
+        """Whether an ``<article>`` in another is not a part of it, such as an entry of a live blog.
+
+        It begins or ends like a comment or teaser, or it has HTML's plainest form of a comment:
+        without name, title or time, in a bare wrapper after the article's own paragraphs.
+        """
+        if nested.first_block == len(self._blocks):
+            return False
+        wrapper, first, last = self._stack[-1], self._blocks[nested.first_block], self._blocks[-1]
+        is_set_apart = self._article_has_prose and wrapper.tag != "article" and wrapper.is_bare
+        return bool(
+            COMMENT_OPENING.fullmatch(first.text)
+            or CLOSING_LINK.fullmatch(last.text)
+            or nested.first_block in self._linked_headings
+            or (is_set_apart and nested.is_bare and self._last_title < wrapper.first_block)
+        )
+
     def _is_named_after_heading(self, element: _Element) -> bool:
         """Whether an id such as "market-share" spells a heading that is more than furniture."""
         if element.anchor <= FURNITURE_WORDS or element.first_block == len(self._blocks):
@@ -284,7 +330,8 @@ def _read_attributes(attributes: str) -> tuple[str, frozenset[str], frozenset[st
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
     classes, role, id_, style = (values.get(name, "") for name in ("class", "role", "id", "style"))
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(style))
-    return classes, _name_words(f"{classes} {role}"), _name_words(id_), is_hidden
+    role_words = _name_words(f"{classes} {role} {values.get('itemprop', '')}")
+    return classes, role_words, _name_words(id_), is_hidden
 
 
 def _name_words(names: str) -> frozenset[str]:

@@ -1,5 +1,7 @@
 """A suffix array over the joined token streams of a host's pages, and the repeats that it shows."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,17 @@ from halfstar.llm.markup import Block
 
 KEY_BITS = HASH_BITS = 63
 
+# What begins a word in scripts without spaces: Chinese characters, the commas and full stop of
+# Chinese and Japanese, and the vowels that open a Thai or Lao syllable.
+WORD_OPENERS = r"\u3400-\u9fff\U00020000-\U0003ffff、，。เ-ไເ-ໄ"
+_OPENER = re.compile(f"[{WORD_OPENERS}]")
+_WORD = re.compile(f"[^ ][^ {WORD_OPENERS}]* ?")
+
+
+def words_of(text: str) -> list[str]:
+    """A block's words, each with the space after it, if there is one."""
+    return _WORD.findall(text)
+
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of non-negative tokens, and the rank of the suffix at each position.
@@ -38,7 +51,7 @@ class Stream:
     """
 
     def __init__(self, pages: list[list[Block]], run_length: int):
-        spelled = (f"\n{block.path} {block.text}" for page in pages for block in page)
+        spelled = (f"\n{block.path} {_spaced(block.text)}" for page in pages for block in page)
         blocks = pc.split_pattern(pa.array(spelled, pa.large_string()), " ")
         coded = blocks.flatten().dictionary_encode()
         self._vocabulary = coded.dictionary
@@ -83,3 +96,10 @@ class Repeats:
         for offset in range(self._stream.run_length):
             covered[starts + offset] = np.maximum(covered[starts + offset], levels)
         return covered
+
+
+def _spaced(text: str) -> str:
+    """A block's words with one space between them."""
+    if text.isascii() or not _OPENER.search(text):
+        return text
+    return " ".join(map(str.rstrip, words_of(text)))

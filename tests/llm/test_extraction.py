@@ -250,6 +250,93 @@ def test_a_large_host_keeps_copied_articles_and_shared_headlines_and_paragraphs(
     assert texts_of(spark, rows, shard_pages=16) == [text for _, text in made]
 
 
+def texts_on_one_host(spark, markups, **options):
+    rows = [(id_, f"https://a.example/{id_}", markup) for id_, markup in enumerate(markups)]
+    return texts_of(spark, rows, **options)
+
+
+def test_what_belongs_to_an_article_stays_and_what_does_not_goes(spark):
+    # Made-up layouts. The parts {a}, {b} and {c} are the article, and {own} is not.
+    entry = "<article><h1>{a}</h1><p>{b}</p>%s</article>"
+    layouts = [
+        entry % "<article><p>{c}</article>",
+        entry % "<div class=live><article><p>{c}</article></div>",
+        entry % "<div><article><time></time><p>{c}</article></div>",
+        entry % "<article><h2><a href='#n1'>{c}</a></h2></article>",
+        entry % "<ul><li><a href=/source>{c}</a></ul>",
+        entry % "<table><tr><td><span class=share-price>{c}</span></table>",
+        entry % "<p>{c}</p><ul><li><a href=/>{menu}</a></ul>",
+        entry % "<p>{c}<p><a class=share>{own}</a> | <a class=share>more</a>",
+        entry % "<p>{c}</p><a class=related href=/b><div>{own}</div></a>",
+        entry % "<p>{c}</p><article><p>Kim says:<p>{own}</article>",
+        entry % "<p>{c}</p><article><p>{own}</p><a href=#form>Reply</a></article>",
+        entry % "<p>{c}</p><article itemprop=comment><p>{own}</article>",
+        entry % "<p>{c}</p><article><h3><a href=/b>Next</a></h3><p>{own}</article>",
+        "<article><h1>{a}</h1><div><article><p>{b}</article><article><p>{c}</article></div>",
+        "<div><p>{a}<ul><li><a href=/source>{b}</a></ul><p>{c}<ul><li><a href=/b>{own}</a></div>",
+        "<div>{menu}</div><div class=x><p>{a}<p>{b}</div><div class=y><p>{c}</div>",
+        "<div class=x><p>{a}</div><div class=ad>{own}</div><div class=y><p>{b}<p>{c}</div>",
+        "<nav>{menu}</nav><h2>{a}</h2><div class=x><p>{b}</div><div class=y><p>{c}</div>",
+        "<nav>{menu}</nav><div><div class=x><h2>{a}</h2><p>{b}</div><div class=y><p>{c}</div>",
+        "<div class=x><p>{a}<p>{b}<p>{c}</div><div><p>{menu}</div><div class=y><p>{own}</div>",
+    ]
+    rows, expected = [], []
+    for host, layout in enumerate(layouts):
+        for n in range(3):
+            sizes = {"a": 6, "b": 90, "c": 30, "own": 20}
+            parts = {name: prose(n_words, f"{name}{n}") for name, n_words in sizes.items()}
+            rows.append((len(rows), f"http://{host}.example", layout.format(**parts, menu=MENU)))
+            expected.append("{a}\n{b}\n{c}".format(**parts))
+    found = texts_of(spark, rows)
+    assert {layouts[n // 3] for n in range(len(rows)) if found[n] != expected[n]} == set()
+
+
+def test_only_an_advert_is_taken_out_of_a_sentence():
+    [block] = read_blocks(
+        "<p>It closed at <span class=share-price>41 dollars</span>, <span class=inline-ad>Buy now!"
+        "</span> as <a class=related-link href=/b><b>we</b> wrote</a>."
+    )
+    assert block.text == "It closed at 41 dollars, as we wrote."
+
+
+def test_a_few_articles_may_share_a_quotation_caption_or_cell(spark):
+    insets = [
+        "<blockquote class=quote><p>{}</blockquote>",
+        "<figure class=wide><figcaption class=small>{}</figcaption></figure>",
+        "<table><tr><td>{}</table>",
+    ]
+    markups, expected = [], []
+    for n in range(200):
+        title, first, second = prose(4, f"t{n}"), prose(40, f"a{n}"), prose(30, f"b{n}")
+        shared = [prose(20, f"inset{n // 2}")] if n < 2 * len(insets) else []
+        inset = insets[n // 2].format(*shared) if shared else ""
+        markups.append(f"<article><h1>{title}</h1><p>{first}</p>{inset}<p>{second}</article>")
+        expected.append("\n".join([title, first, *shared, second]))
+    assert texts_on_one_host(spark, markups) == expected
+
+
+def test_a_phrase_on_both_pages_of_a_host_stays_in_its_paragraph(spark):
+    texts = [f"{prose(30, f'a{n}')} {prose(10, 'phrase')} {prose(30, f'b{n}')}" for n in range(2)]
+    assert texts_on_one_host(spark, [f"<div><p>{text}</div>" for text in texts]) == texts
+
+
+@pytest.mark.parametrize("shard_pages", [1000, 7])
+def test_notices_go_and_phrases_stay_in_text_without_spaces(spark, shard_pages):
+    def chinese(n_characters, seed):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5A00), k=n_characters)))
+
+    notice, closing, phrase = chinese(150, "notice"), chinese(40, "closing"), chinese(9, "phrase")
+    markups, expected = [], []
+    for n in range(50):
+        # Each page has its own character at the borders, so that no repeat reaches across them.
+        title, own = chinese(8, f"t{n}"), chr(0x6000 + n)
+        first, second = f"{chinese(60, n)}{own}{phrase}{own} A4 {own}", chinese(80, -n - 1) + own
+        body = f"<p>{first}</p><div class=x>{notice}</div><p>{second}{closing}"
+        markups.append(f"<div><h1>{title}</h1>{body}</div>")
+        expected.append("\n".join([title, first, second]))
+    assert texts_on_one_host(spark, markups, shard_pages=shard_pages) == expected
+
+
 def test_odd_rows_and_no_rows(spark):
     markup, text = page("semantic", seed=1)
     cases = [
