@@ -1,20 +1,28 @@
 """Approximate nearest neighbours by inner product, with a vantage-point tree for each shard.
 
-Vectors are dealt by hash into shards and queries into blocks, both of bounded size. A task searches
-one shard's tree for one block, and the shards' lists are then merged.
+Vectors of like direction and length share a shard of bounded size. A query first searches the tree
+of its home shard, which tells how good a neighbour has to be. It is then sent only to the shards
+that could hold such a one, and their lists are merged. A task takes one shard and a bounded block
+of its visitors, so a shard that most queries need is searched by many tasks.
 """
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from halfstar.llm.vantage_tree import VantageTree
+from halfstar.llm.vantage_tree import Neighbours, VantageTree
+from halfstar.llm.vector_shards import Regions, ShardMap
+from halfstar.operators.joins import having, lacking, lookup
 from halfstar.operators.ranking import top_k_per_group
+from halfstar.session import shuffle_partitions
+from halfstar.sources.workspace import materialize
 
-# Recall stays above 0.97 at this factor on clustered and unevenly long vectors; at 3 it is 0.77.
 RELAXATION = 1.5
 # Bounds on a shard and on a block of queries: 32 MB of components, and a number of rows.
 MAX_COMPONENTS = 1 << 22
@@ -22,8 +30,15 @@ SHARD_ROWS = 1 << 16
 BLOCK_ROWS = 1 << 14
 # Shards are made smaller to keep all cores busy, but not smaller than this.
 MIN_SHARD_ROWS = 4096
+# One in so many vectors becomes a vantage point of the shards. Every task gets all of these
+# points, so their number and their components are bounded.
+CELL_ROWS = 32
+MAX_VANTAGES = 4096
+MAX_VANTAGE_COMPONENTS = 1 << 20
 
-TILE = ("dimensions", "shard", "block")
+SHARD = ("dimensions", "shard")
+FOUND_TYPE = "ARRAY<STRUCT<vec_id BIGINT, score DOUBLE>>"
+ROUTE_TYPE = "ARRAY<STRUCT<first BIGINT, last BIGINT>>"
 
 
 def nearest_neighbours(
@@ -38,43 +53,114 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. Every vector is indexed, a query never finds its
     own id, and ``score`` is exact in double precision. Ties go to the smaller ``vec_id``. A larger
-    ``relaxation`` prunes more of each tree and may miss neighbours; 1 is exact search.
+    ``relaxation`` prunes more shards and branches and may miss neighbours; 1 is exact search.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
-    non-finite component. Only vectors of equal length are compared. Repeated rows count once, and an
-    id with several vectors is listed once, with its best score. Other columns are ignored, and no
-    rows give no rows.
+    non-finite component. Only vectors of equal dimension are compared. Repeated rows count once,
+    and an id with several vectors is listed once, with its best score. Other columns are ignored,
+    and no rows give no rows.
     """
-    if relaxation < 1 or k < 1:
-        raise ValueError("The relaxation and k must be at least 1")
-    vectors, queries = _usable(vectors), _usable(queries)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_shards = _count_parts(vectors, shard_rows, wanted=cores)
-    n_blocks = _count_parts(queries, block_rows, wanted=1)
-
-    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return pa.table({})
-        query_ids = block["vec_id"].to_numpy()
-        tree = VantageTree(shard["vec_id"].to_numpy(), _matrix(shard))
-        best = tree.search(query_ids, _matrix(block), k, relaxation)
-        found = np.nonzero(~np.isnan(best.scores))
-        return pa.table({
-            "query_id": query_ids[found[0]],
-            "vec_id": best.ids[found],
-            "score": best.scores[found],
-        })
-
-    shards = vectors.distinct().select("*", _one_of(n_shards, "shard"), _all_of(n_blocks, "block"))
-    blocks = queries.distinct().select("*", _all_of(n_shards, "shard"), _one_of(n_blocks, "block"))
-    tiles = shards.groupBy(*TILE).cogroup(blocks.groupBy(*TILE))
-    found = tiles.applyInArrow(search_tile, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    index = VectorIndex(vectors, k, shard_rows, block_rows)
+    found = index.search_shards(queries, relaxation).select("query_id", F.inline("found"))
     pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
     scored = pairs.agg(F.max("score").alias("score"))
     ranked = top_k_per_group(scored, k, ["query_id"], F.desc("score"), "vec_id")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+class VectorIndex:
+    """Vectors placed in shards, for any number of searches for ``k`` neighbours.
+
+    The shards follow a sample of at most ``MAX_VANTAGES`` vectors. Only that sample and a few
+    numbers for each of its regions are collected.
+    """
+
+    def __init__(
+        self, vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS, block_rows: int = BLOCK_ROWS
+    ):
+        if k < 1:
+            raise ValueError("A search asks for at least one neighbour")
+        self._k, self._block_rows = k, block_rows
+        vectors = _without_spare_copies(_usable(vectors), k + 1)
+        regions = _sample_regions(vectors)
+
+        def locate(rows: pa.RecordBatch, dimensions: int) -> dict[str, np.ndarray]:
+            return _regions_of(regions, dimensions).locate(_matrix(rows))
+
+        located = _extended(vectors, locate, "region BIGINT, angle DOUBLE, length DOUBLE")
+        located = materialize(located)
+        self._maps = maps = _map_shards(located, regions, shard_rows)
+
+        def place(rows: pa.RecordBatch, dimensions: int) -> dict[str, np.ndarray]:
+            own_regions, draws = rows["region"].to_numpy(), rows["draw"].to_numpy()
+            return {"shard": maps[dimensions].shards_of(own_regions, draws)}
+
+        placed = _extended(located.drop("angle", "length"), place, "shard BIGINT")
+        self._vectors = placed.select(*SHARD, "vec_id", "embedding")
+
+    @property
+    def n_shards(self) -> int:
+        """The number of shards of all dimensions."""
+        return sum(own.n_shards for own in self._maps.values())
+
+    def search_shards(self, queries: DataFrame, relaxation: float = RELAXATION) -> DataFrame:
+        """One row for each ``query_id`` and ``shard`` that it visits, with what it ``found``."""
+        if relaxation < 1:
+            raise ValueError("The relaxation must be at least 1")
+        k, maps = self._k, self._maps
+
+        def send_home(rows: pa.RecordBatch, dimensions: int) -> dict[str, np.ndarray]:
+            return {"shard": maps[dimensions].homes_of(_matrix(rows), rows["draw"].to_numpy())}
+
+        def at_home(shard: pa.Table, block: pa.Table) -> dict[str, pa.Array]:
+            best = _search(shard, block, k, relaxation, np.full(len(block), -np.inf))
+            shard_map = maps[block["dimensions"][0].as_py()]
+            route = shard_map.routes(_matrix(block), best.bars, relaxation)
+            return {"found": _listed(best), "bar": best.bars, "route": route}
+
+        def away(shard: pa.Table, block: pa.Table) -> dict[str, pa.Array]:
+            return {"found": _listed(_search(shard, block, k, relaxation, block["bar"].to_numpy()))}
+
+        queries = _usable(queries).where(F.col("dimensions").isin(list(maps))).distinct()
+        homed = materialize(_extended(queries, send_home, "shard BIGINT"))
+        added = f"found {FOUND_TYPE}, bar DOUBLE, route {ROUTE_TYPE}"
+        first = materialize(self._visit(homed, at_home, added))
+
+        query = ("vec_id", "embedding", "dimensions", "draw", "bar")
+        runs = first.select(*query, F.col("shard").alias("home"), F.inline("route"))
+        stops = runs.withColumn("shard", F.explode(F.sequence("first", "last")))
+        visitors = stops.where("shard != home").select(*query, "shard")
+        further = self._visit(visitors, away, f"found {FOUND_TYPE}")
+        result = (F.col("vec_id").alias("query_id"), "shard", "found")
+        return first.select(*result).union(further.select(*result))
+
+    def _visit(
+        self, visitors: DataFrame, search: Callable[[pa.Table, pa.Table], dict], added: str
+    ) -> DataFrame:
+        """The visitors with the columns that ``search`` makes of their shard and their block."""
+        most = F.least(F.lit(self._block_rows), MAX_COMPONENTS / F.col("dimensions"))
+        n_blocks = F.ceil(F.count("*") / most).alias("n_blocks")
+        loads = materialize(visitors.groupBy(*SHARD).agg(n_blocks))
+        n_tiles = loads.agg(F.sum("n_blocks")).first()[0] or 0
+        n_tasks = max(n_tiles, shuffle_partitions(visitors.sparkSession))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        one_block = F.pmod(F.xxhash64("draw"), "n_blocks")
+        shards, blocks = (
+            lookup(rows, loads, *SHARD, how="inner")
+            .select(*rows.columns, block.alias("block"))
+            .repartition(n_tasks, *SHARD, "block")
+            .groupBy(*SHARD, "block")
+            for rows, block in ((self._vectors, every_block), (visitors, one_block))
+        )
+
+        def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(block):
+                return pa.table({})
+            return pa.table(_columns(block.drop_columns("block")) | search(shard, block))
+
+        return shards.cogroup(blocks).applyInArrow(search_tile, _schema_with(visitors, added))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     has_length = F.exists("embedding", lambda component: component != 0)
@@ -82,23 +168,96 @@ def _usable(rows: DataFrame) -> DataFrame:
         F.col("vec_id").cast("bigint").alias("vec_id"),
         F.col("embedding").alias("embedding"),
         F.size("embedding").alias("dimensions"),
+        F.xxhash64("vec_id", "embedding").alias("draw"),
     )
 
 
-def _count_parts(rows: DataFrame, max_rows: int, wanted: int) -> int:
-    n_rows, n_components = rows.agg(F.count("*"), F.sum("dimensions")).first()
-    needed = max(n_rows / max_rows, (n_components or 0) / MAX_COMPONENTS, 1)
-    return math.ceil(max(needed, min(wanted, n_rows // MIN_SHARD_ROWS)))
+def _without_spare_copies(vectors: DataFrame, n_ids: int) -> DataFrame:
+    """Each vector under its ``n_ids`` smallest ids. Further ones would lose every tie to these."""
+    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    copied = materialize(hashed.groupBy("hash").count().where(F.col("count") > n_ids))
+    if copied.isEmpty():
+        return vectors
+    copies = having(hashed, copied, "hash", salt_by=hashed).distinct()
+    firsts = top_k_per_group(copies, n_ids, ["embedding"], "vec_id").drop("rank")
+    others = lacking(hashed, copied, "hash", salt_by=hashed)
+    return others.unionByName(materialize(firsts)).drop("hash")
+
+
+def _sample_regions(vectors: DataFrame) -> dict[int, Regions]:
+    """The regions of each dimension that occurs among the vectors with the least draws."""
+    n_vectors, widest = vectors.agg(F.count("*"), F.max("dimensions")).first()
+    n_sampled = min(n_vectors // CELL_ROWS, MAX_VANTAGES, MAX_VANTAGE_COMPONENTS // (widest or 1))
+    # Few rows beyond those wanted pass this, so the tasks do not each send a whole sample.
+    is_drawn = F.pmod("draw", F.lit(n_vectors + 1)) < 2 * n_sampled
+    sample = vectors.where(is_drawn).orderBy("draw").limit(n_sampled).toArrow()
+    return {dimensions: Regions(_matrix(rows)) for rows, dimensions in _by_dimensions(sample)}
+
+
+def _regions_of(sampled: dict[int, Regions], dimensions: int) -> Regions:
+    """Vectors of a dimension too rare for the sample all lie in one cell."""
+    return sampled.get(dimensions) or Regions(np.ones((1, dimensions)))
+
+
+def _map_shards(
+    located: DataFrame, regions: dict[int, Regions], shard_rows: int
+) -> dict[int, ShardMap]:
+    occupied = located.groupBy("dimensions", "region").agg(
+        F.count("*").alias("count"),
+        F.max("angle").alias("radius"),
+        F.min("length").alias("shortest"),
+        F.max("length").alias("longest"),
+    )
+    cores, maps = located.sparkSession.sparkContext.defaultParallelism, {}
+    for own, dimensions in _by_dimensions(occupied.toArrow()):
+        per_core = max(math.ceil(pc.sum(own["count"]).as_py() / cores), MIN_SHARD_ROWS)
+        n_rows = min(shard_rows, per_core, math.ceil(MAX_COMPONENTS / dimensions))
+        maps[dimensions] = ShardMap(_regions_of(regions, dimensions), own, n_rows)
+    return maps
+
+
+def _search(
+    shard: pa.Table, block: pa.Table, k: int, relaxation: float, bars: np.ndarray
+) -> Neighbours:
+    if not len(shard):
+        return Neighbours(bars, k)
+    tree = VantageTree(shard["vec_id"].to_numpy(), _matrix(shard))
+    return tree.search(block["vec_id"].to_numpy(), _matrix(block), k, relaxation, bars)
+
+
+def _listed(best: Neighbours) -> pa.ListArray:
+    is_taken = ~np.isnan(best.scores)
+    offsets = np.append(0, np.cumsum(is_taken.sum(axis=1))).astype(np.int32)
+    found = pa.record_batch({"vec_id": best.ids[is_taken], "score": best.scores[is_taken]})
+    return pa.ListArray.from_arrays(offsets, found.to_struct_array())
+
+
+def _extended(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch, int], dict], added: str
+) -> DataFrame:
+    """The rows with the columns that ``compute`` makes of some that have the same dimension."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, dimensions in _by_dimensions(batch):
+                yield pa.record_batch(_columns(own) | compute(own, dimensions))
+
+    return rows.mapInArrow(extend, _schema_with(rows, added))
+
+
+def _by_dimensions[Rows: (pa.Table, pa.RecordBatch)](rows: Rows) -> Iterator[tuple[Rows, int]]:
+    for dimensions in rows["dimensions"].unique():
+        yield rows.filter(pc.equal(rows["dimensions"], dimensions)), dimensions.as_py()
 
 
-def _one_of(n_parts: int, name: str) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_parts)).cast("int").alias(name)
+def _schema_with(rows: DataFrame, added: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(added)])
 
 
-def _all_of(n_parts: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias(name)
+def _columns(rows: pa.Table | pa.RecordBatch) -> dict[str, pa.Array]:
+    return dict(zip(rows.column_names, rows.columns))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    components = pc.list_flatten(rows["embedding"]).to_numpy()
     return components.astype(np.float64).reshape(len(rows), -1)

@@ -1,29 +1,63 @@
 """A vantage-point tree (Yianilos, 1993) that finds the largest inner products for many queries.
 
-The inner product is no metric. But one more coordinate lifts all vectors onto a sphere, and there
-the distance from a query of the same radius falls as the inner product rises (Bachrach and others,
-2014). The tree works with that distance, on the unit sphere.
+The inner product is no metric, but the angle between two vectors is. So the tree splits directions
+around vantage points, and the triangle inequality tells the least angle between a query and a
+node. Together with the lengths of the node's vectors, that bounds their projections on the query,
+which rank them as their inner products do. Vectors of very different lengths are first parted into
+bands, so that a long one loosens no bound but that of its own band.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 LEAF_SIZE = 128
+# The longest vector of a band is at most this many times as long as the shortest.
+BAND_RATIO = 2
 # Room for rounding, so that it never prunes a true neighbour or one of several tied ones.
 COSINE_SLACK = 1e-12
-DISTANCE_SLACK = 1e-6
-FREE_PLACE_COSINE = -np.finfo(float).max / 4
+ANGLE_SLACK = 1e-6
 
 
-@dataclass(frozen=True)
-class _Split:
-    """The points within ``radius`` of the ``vantage`` point, and the others. A leaf is an array."""
+class Polar(NamedTuple):
+    """Vectors as unit ``directions`` and ``lengths``."""
 
-    vantage: np.ndarray
-    radius: float
-    inside: "_Split | np.ndarray"
-    outside: "_Split | np.ndarray"
+    directions: np.ndarray
+    lengths: np.ndarray
+
+
+def polar(vectors: np.ndarray) -> Polar:
+    """Part non-zero, finite vectors into direction and length, however large their components."""
+    scales = np.abs(vectors).max(axis=1, keepdims=True)
+    norms = np.linalg.norm(scaled := vectors / scales, axis=1, keepdims=True)
+    with np.errstate(over="ignore"):
+        return Polar(scaled / norms, np.nan_to_num(scales * norms)[:, 0])
+
+
+def angles(directions: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The angle between each direction and one other, or each of several."""
+    return np.arccos(np.clip(directions @ others.T, -1, 1))
+
+
+def projection_bound(angle: np.ndarray, shortest: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """The most that a vector of such a length, and at least this far from a query, projects."""
+    cosine = np.cos(np.clip(angle - ANGLE_SLACK, 0, np.pi)) + COSINE_SLACK
+    return cosine * np.where(cosine > 0, longest, shortest)
+
+
+class _Node(NamedTuple):
+    """A leaf of ``members``, or two ``sides``.
+
+    These lie within and beyond ``radius`` of the ``vantage`` point. Without one, they hold the
+    longer and the shorter vectors.
+    """
+
+    shortest: float
+    longest: float
+    members: np.ndarray | None = None
+    sides: tuple["_Node", ...] = ()
+    vantage: np.ndarray | None = None
+    radius: float = 0.0
 
 
 class VantageTree:
@@ -32,96 +66,111 @@ class VantageTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE):
         order = np.argsort(ids, kind="stable")
         self._ids, self._vectors = ids[order], vectors[order]
-        scaled = self._vectors / np.abs(vectors).max()
-        scaled /= np.linalg.norm(scaled, axis=1).max()
-        height = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))
-        self._points = np.column_stack([scaled, height])
+        self._directions, self._lengths = polar(self._vectors)
         self._leaf_size = leaf_size
         self._root = self._build(np.arange(len(ids)))
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        relaxation: float,
+        bars: np.ndarray | float = -np.inf,
     ) -> "Neighbours":
-        """Each query's ``k`` best ids other than its own. An id counts with its best vector.
+        """Each query's ``k`` best ids other than its own, of those that project up to its bar.
 
-        By the triangle inequality, nothing on the far side of a split is nearer to a query than
-        the split's border. That side is skipped if the border, moved ``relaxation`` times as far
-        away, lies beyond the query's k-th neighbour so far. A factor of 1 is exact search.
+        Nothing on the far side of a split is nearer to a query than the split's border. That side
+        is skipped if, at ``relaxation`` times that angle, it could not reach the query's k-th
+        neighbour so far. A factor of 1 is exact search. An id counts with its best vector.
         """
-        directions = queries / np.abs(queries).max(axis=1, keepdims=True)
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        directions = np.pad(directions, ((0, 0), (0, 1)))
-        best = Neighbours(len(queries), k, ids_repeat=(self._ids[1:] == self._ids[:-1]).any())
+        directions = polar(queries).directions
+        ids_repeat = (self._ids[1:] == self._ids[:-1]).any()
+        best = Neighbours(np.full(len(queries), bars), k, ids_repeat)
+        # Leaves remember their queries, as rounding may put one on either side of a border.
+        served: dict[int, np.ndarray] = {}
 
         def scan(leaf: np.ndarray, asking: np.ndarray) -> None:
-            cosines = directions[asking] @ self._points[leaf].T
-            cosines[query_ids[asking, None] == self._ids[leaf]] = -np.inf
-            row, column = np.nonzero(cosines >= best.cosines[asking, -1:] - COSINE_SLACK)
+            cosines, lengths = directions[asking] @ self._directions[leaf].T, self._lengths[leaf]
+            reaches = (cosines + COSINE_SLACK) * lengths >= best.bars[asking, None]
+            row, column = np.nonzero(reaches & (query_ids[asking, None] != self._ids[leaf]))
             scores = _inner_products(queries[asking], self._vectors[leaf], row, column)
-            best.offer(asking[row], self._ids[leaf[column]], scores, cosines[row, column])
+            projections = (cosines[row, column] - COSINE_SLACK) * lengths[column]
+            best.offer(asking[row], self._ids[leaf[column]], scores, projections)
             best.n_compared += cosines.size
 
-        def visit(node: _Split | np.ndarray, asking: np.ndarray, gap: np.ndarray, home: bool):
-            """``gap`` bounds each query's distance to the node; it is negative on its own path."""
-            reach = _distance(best.cosines[asking, -1]) + DISTANCE_SLACK
-            wanted = gap < 0 if home else gap * relaxation <= reach
+        def visit(node: _Node, asking: np.ndarray, gap: np.ndarray, home: bool) -> None:
+            """``gap`` bounds each query's angle to the node; it is negative on its own path."""
+            bound = projection_bound(gap * relaxation, node.shortest, node.longest)
+            wanted = (bound >= best.bars[asking]) & (gap < 0 if home else True)
             asking, gap = asking[wanted], gap[wanted]
             if not len(asking):
                 return
-            if isinstance(node, np.ndarray):
-                scan(node, asking if home else asking[gap >= 0])
+            if node.members is not None:
+                scan(node.members, np.setdiff1d(asking, served.get(id(node), ())))
+                served[id(node)] = asking
                 return
-            beyond = _distance(directions[asking] @ node.vantage) - node.radius
-            across = np.maximum(gap, np.abs(beyond))
-            visit(node.inside, asking, np.where(beyond <= 0, gap, across), home)
-            visit(node.outside, asking, np.where(beyond <= 0, across, gap), home)
-
-        # Every query's own leaf comes first, so that the full walk starts with tight bounds.
+            gaps = gap, gap
+            if node.vantage is not None:
+                beyond = angles(directions[asking], node.vantage) - node.radius
+                across = np.maximum(gap, np.abs(beyond))
+                gaps = np.where(beyond <= 0, [gap, across], [across, gap])
+            for side, own_gap in zip(node.sides, gaps):
+                visit(side, asking, own_gap, home)
+
+        # Every query's own leaves come first, so that the full walk starts with tight bounds.
         for home in (True, False):
             visit(self._root, np.arange(len(queries)), np.full(len(queries), -1.0), home)
         return best
 
-    def _build(self, members: np.ndarray) -> _Split | np.ndarray:
-        """Split around the last member, which is the farthest from the vantage point above."""
+    def _build(self, members: np.ndarray) -> _Node:
+        """Split by length, or around the last member: the farthest from the vantage point above."""
+        lengths = self._lengths[members]
+        shortest, longest = lengths.min(), lengths.max()
         if len(members) <= self._leaf_size:
-            return members
-        vantage = self._points[members[-1]]
-        distances = _distance(self._points[members] @ vantage)
+            return _Node(shortest, longest, members)
+        if longest / BAND_RATIO > shortest:
+            is_long = lengths > np.sqrt(shortest) * np.sqrt(longest)
+            bands = self._build(members[is_long]), self._build(members[~is_long])
+            return _Node(shortest, longest, sides=bands)
+        vantage = self._directions[members[-1]]
+        distances = angles(self._directions[members], vantage)
         order, half = np.argsort(distances, kind="stable"), len(members) // 2
-        sides = (self._build(members[side]) for side in (order[:half], order[half:]))
-        return _Split(vantage, distances[order[half - 1]], *sides)
+        sides = self._build(members[order[:half]]), self._build(members[order[half:]])
+        return _Node(shortest, longest, None, sides, vantage, distances[order[half - 1]])
 
 
 class Neighbours:
-    """Each query's best ``ids`` and ``scores`` so far, best first; ties go to the smaller id."""
+    """Each query's best ``ids`` and ``scores`` so far, best first; ties go to the smaller id.
 
-    def __init__(self, n_queries: int, k: int, ids_repeat: bool):
-        self.ids = np.zeros((n_queries, k), np.int64)
-        self.scores = np.full((n_queries, k), np.nan)
-        self.cosines = np.full((n_queries, k), FREE_PLACE_COSINE)
+    A vector whose projection on a query stays below its entry of ``bars`` cannot join its list.
+    """
+
+    def __init__(self, bars: np.ndarray, k: int, ids_repeat: bool = False):
+        self.bars = bars
+        self.ids = np.zeros((len(bars), k), np.int64)
+        self.scores = np.full((len(bars), k), np.nan)
         self.n_compared = 0
+        self._projections = np.full((len(bars), k), -np.inf)
         self._ids_repeat = ids_repeat
 
     def offer(
-        self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, cosines: np.ndarray
+        self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, projections: np.ndarray
     ) -> None:
         """Merge candidates in. A place that is still free has no score, and so sorts last."""
         touched, k = np.unique(queries), self.ids.shape[1]
         queries = np.append(np.repeat(touched, k), queries)
         ids, scores = np.append(self.ids[touched], ids), np.append(self.scores[touched], scores)
-        cosines = np.append(self.cosines[touched], cosines)
+        projections = np.append(self._projections[touched], projections)
         if self._ids_repeat:
             by_id = np.lexsort((-scores, ids, queries))
             beaten = by_id[1:][(np.diff(queries[by_id]) == 0) & (np.diff(ids[by_id]) == 0)]
-            scores[beaten], cosines[beaten] = np.nan, FREE_PLACE_COSINE
+            scores[beaten], projections[beaten] = np.nan, -np.inf
         order = np.lexsort((ids, -scores, queries))
         kept = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(k)]
         self.ids[touched], self.scores[touched] = ids[kept], scores[kept]
-        self.cosines[touched] = cosines[kept]
-
-
-def _distance(cosines: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+        self._projections[touched] = projections[kept]
+        self.bars[touched] = np.maximum(self.bars[touched], projections[kept[:, -1]])
 
 
 def _inner_products(

@@ -1,18 +1,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from halfstar.llm import jobs
-from halfstar.llm.neighbours import RELAXATION, nearest_neighbours
-from halfstar.llm.vantage_tree import VantageTree
-from halfstar.sources.tables import literal_table
+from halfstar.llm.neighbours import RELAXATION, VectorIndex, nearest_neighbours
+from halfstar.llm.vantage_tree import VantageTree, polar
+from halfstar.llm.vector_shards import Regions, ShardMap
+from halfstar.sources.workspace import materialize
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import stored_rows, with_clashing_columns
-
-
-def embeddings(spark, rows):
-    return literal_table(spark, rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+from tests.llm.corpora import embeddings, stored_rows, with_clashing_columns
 
 
 def brute_force(rows, queries, k):
@@ -33,14 +31,25 @@ def cloud(shape, n=6000):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def search(vectors, relaxation):
-    """The recall of every twentieth vector's 20 neighbours, and the share of pairs compared."""
+def recall(vectors, lists):
+    """The share of every twentieth vector's 20 true neighbours that its list has."""
     ids = np.arange(len(vectors))
-    found = VantageTree(ids, vectors).search(ids[::20], vectors[::20], 20, relaxation)
     scores = np.where(ids[::20, None] == ids, -np.inf, vectors[::20] @ vectors.T)
     true = np.argsort(-scores, axis=1)[:, :20]
-    recall = np.mean([np.isin(*lists) for lists in zip(true, found.ids)])
-    return recall, found.n_compared / scores.size
+    return np.mean([np.isin(*both) for both in zip(true, lists, strict=True)])
+
+
+def search(vectors, relaxation):
+    """The recall of one tree, and the share of pairs that it compares."""
+    ids = np.arange(len(vectors))
+    found = VantageTree(ids, vectors).search(ids[::20], vectors[::20], 20, relaxation)
+    return recall(vectors, found.ids), found.n_compared / len(found.ids) / len(ids)
+
+
+def vectors_and_queries(spark, vectors):
+    rows = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    table = materialize(spark.createDataFrame(rows))
+    return table, table.where("vec_id % 20 = 0")
 
 
 @pytest.mark.parametrize("shape", ["clusters", "few dimensions", "noise", "uneven lengths"])
@@ -55,6 +64,51 @@ def test_a_larger_factor_compares_less(shape):
     assert 1 > exact > default > loose
 
 
+@pytest.mark.parametrize("shape", ["clusters", "few dimensions", "noise", "uneven lengths"])
+@pytest.mark.parametrize("stretch", [1e-9, 1.9, 3, 10, 100])
+def test_one_vector_of_another_length_costs_no_recall(shape, stretch):
+    vectors = cloud(shape)
+    vectors[1] *= stretch
+    assert search(vectors, 1)[0] == 1 and search(vectors, RELAXATION)[0] >= 0.9
+
+
+@pytest.mark.parametrize("shape", ["clusters", "few dimensions", "noise", "uneven lengths"])
+def test_queries_are_routed_to_the_shards_of_all_their_neighbours(shape):
+    vectors = cloud(shape)
+    regions, queries = Regions(vectors[::32]), np.append(vectors[::20], -vectors[::20], axis=0)
+    located = pa.table(regions.locate(vectors))
+    measures = [("region", "count"), ("angle", "max"), ("length", "min"), ("length", "max")]
+    occupied = located.group_by("region").aggregate(measures)
+    names = ["region", "count", "radius", "shortest", "longest"]
+    shard_map = ShardMap(regions, occupied.rename_columns(names), shard_rows=50)
+    shards = shard_map.shards_of(located["region"].to_numpy(), np.arange(len(vectors)))
+
+    projections = polar(queries).directions @ vectors.T
+    bars = np.sort(projections)[:, -20]
+    for own, bar, route in zip(projections, bars, shard_map.routes(queries, bars, 1).to_pylist()):
+        visited = [shard for run in route for shard in range(run["first"], run["last"] + 1)]
+        assert len(visited) == len(set(visited)) and set(shards[own >= bar]) <= set(visited)
+
+
+@pytest.mark.parametrize(
+    ("shape", "relaxation", "least_recall"),
+    [("clusters", RELAXATION, 0.9), ("noise", RELAXATION, 0.9), ("uneven lengths", 1, 1)],
+)
+def test_many_shards_keep_the_recall_beside_longer_vectors(spark, shape, relaxation, least_recall):
+    vectors = cloud(shape)
+    vectors[1:4] *= [[3], [10], [100]]
+    found = nearest_neighbours(*vectors_and_queries(spark, vectors), 20, relaxation, shard_rows=250)
+    lists = found.toArrow().sort_by("query_id")["vec_id"].to_numpy().reshape(-1, 20)
+    assert recall(vectors, lists) >= least_recall
+
+
+def test_a_query_among_clusters_visits_few_shards(spark):
+    table, queries = vectors_and_queries(spark, cloud("clusters"))
+    index = VectorIndex(table, 20, shard_rows=150)
+    assert index.n_shards == 40
+    assert index.search_shards(queries).count() / queries.count() < index.n_shards / 8
+
+
 def test_shards_and_blocks_merge_to_the_exact_lists_with_ties(spark):
     vectors = np.random.default_rng(1).normal(size=(900, 5))
     vectors[::3] = vectors[0]
