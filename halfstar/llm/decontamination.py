@@ -7,17 +7,19 @@ of its block with a chance of at least half the containment, wherever in the doc
 lie. Enough hash functions make a miss negligible, and every candidate is verified exactly against
 the whole document. Wording that many items share, such as a prompt, is left out of their MinHash
 values as far as that bound allows, so quoting it does not make a document a candidate for them all.
+Items too short for a shingle have partitions of their own, in which the whole item is the shingle.
 
 A small benchmark is indexed by one task, and that index is sent to the documents. A larger one
-stays a table, whose postings are joined to the least shingles of the documents' blocks.
+stays a table. Its postings are joined to the least shingles of the documents' blocks, of which a
+Bloom filter lets only the promising ones be computed and shuffled.
 """
 
 import math
 import pickle
-import sys
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import (
-    MIXER,
     ROW_BYTES,
     owners,
     ranges,
@@ -33,8 +34,9 @@ from halfstar.llm.batches import (
     text_function,
     text_steps,
     whole_text,
-    window_hashes,
 )
+from halfstar.llm.bloom import bloom_filter
+from halfstar.llm.shingles import Words
 from halfstar.operators.joins import having, lacking, lookup
 from halfstar.sources.workspace import materialize
 
@@ -51,10 +53,9 @@ STEP_SHINGLES = 1 << 17
 # Slots per key in the bit table that screens lookups.
 SCREEN_SLOTS = 256
 MAX_SCREEN_BITS = 24
-# The code points of kana and of Chinese characters, which are written without spaces.
-ONE_CHARACTER_WORDS = (slice(0x3040, 0x3100), slice(0x3400, 0xA000), slice(0x20000, 0x40000))
 
 LEAKS_TYPE = "ARRAY<STRUCT<item_id BIGINT, n_shingles BIGINT, n_shared BIGINT, containment DOUBLE>>"
+POSTING_SCHEMA = "item BIGINT, n_words INT, width INT, n_hashes INT, least ARRAY<BIGINT>"
 DIGEST = "_text_digest"
 
 
@@ -62,19 +63,26 @@ DIGEST = "_text_digest"
 class Overlap:
     """An item has leaked into a document that has ``min_containment`` of its distinct shingles.
 
-    Shingles are ``shingle_words`` consecutive words, compared by 64-bit hashes. A word is a run of
-    letters and digits, or one Chinese or Japanese character. Layout, punctuation, case, ligatures
-    and the way that accents are encoded do not matter. An item with fewer words is no evidence of
-    a leak and matches nothing.
+    Shingles are ``shingle_words`` consecutive ``Words``, compared by 64-bit hashes. An item with
+    fewer words is one shingle, and so has to stand in the document whole. Raise ``min_words`` to
+    pass over items so short, like "yes", that clean documents hold them by chance.
     """
 
     shingle_words: int = SHINGLE_WORDS
     min_containment: float = MIN_CONTAINMENT
+    min_words: int = 1
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.min_containment <= 1:
+        if min(self.shingle_words, self.min_words) < 1 or not 0 < self.min_containment <= 1:
             raise ValueError("Shingles need a word, and the containment lies above 0 and up to 1")
 
+    def shingle_items(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each item, the number of words in its shingles and the set of them."""
+        words = Words(texts)
+        for count, shingles in zip(words.counts.tolist(), words.item_sets(self.shingle_words)):
+            is_wanted = count >= self.min_words
+            yield min(count, self.shingle_words), shingles if is_wanted else shingles[:0]
+
 
 def find_leaks(
     docs: DataFrame,
@@ -84,10 +92,10 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each ``doc_id`` and each ``item_id`` of the benchmark that its ``text`` holds.
 
-    ``containment`` is ``n_shared`` of the item's ``n_shingles``. Null and empty texts match
-    nothing. Repeated documents are each reported, repeated items once. Ids may be null, other
-    columns are ignored, and an empty table on either side gives no rows. Documents are
-    shuffled only for a benchmark beyond ``index_bytes``.
+    ``containment`` is ``n_shared`` of the item's ``n_shingles``. Texts that are null or have no
+    word match nothing, and those of any length are read whole. Repeated documents are each
+    reported, repeated items once. Ids may be null, other columns are ignored, and an empty table on
+    either side gives no rows. ``index_bytes`` shapes the work and never the result.
     """
     items = _distinct_items(benchmark)
     if _n_bytes(items) <= index_bytes:
@@ -109,8 +117,8 @@ def drop_contaminated(
     if _n_bytes(items) <= index_bytes:
         return docs.where(text_function(_build_index(items, overlap).are_clean, "BOOLEAN")("text"))
     leaky = materialize(_join_leaks(docs, items, overlap).select(DIGEST).distinct())
-    named = docs.select("*", _digest())
-    return lacking(named, leaky, DIGEST, salt_by=named).drop(DIGEST)
+    named = docs.select(_digest(), F.struct("*").alias("row"))
+    return lacking(named, leaky, DIGEST, salt_by=named).select("row.*")
 
 
 def _distinct_items(benchmark: DataFrame) -> DataFrame:
@@ -141,32 +149,29 @@ def _build_index(items: DataFrame, overlap: Overlap) -> "ContainmentIndex":
 
 def _join_leaks(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """The leaks of each distinct text by its digest, for a benchmark of any size."""
-    shingles = text_function(
-        lambda texts: (own.view(np.int64) for own in _shingle_sets(texts, overlap.shingle_words)),
-        "ARRAY<BIGINT>",
-    )("text")
+
+    def item_sets(texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+        return ((n_words, own.view(np.int64)) for n_words, own in overlap.shingle_items(texts))
+
+    shingled = text_function(item_sets, "STRUCT<n_words INT, shingles ARRAY<BIGINT>>")("text")
     number = F.monotonically_increasing_id().alias("item")
-    sets = materialize(items.select(number, "item_id", shingles.alias("shingles")))
+    sets = materialize(items.withColumn("set", shingled).select(number, "item_id", "set.*"))
     postings = materialize(_postings(sets, overlap))
-    n_hashes = dict(postings.groupBy("width").agg(F.max("n_hashes")).collect())
+    partitions = postings.groupBy("n_words", "width").agg(F.max("n_hashes")).collect()
+    lengths = {n_words for n_words, _, _ in partitions}
 
-    def block_minima(texts: list[str]) -> Iterator[np.ndarray]:
-        values, sizes = _shingle(texts, overlap.shingle_words)
-        place, is_least = ranges(np.zeros_like(sizes), sizes), np.zeros(len(values), bool)
-        for width, count in n_hashes.items():
-            is_least |= _are_least(values, np.flatnonzero(place % width == 0), count)
-        ends = np.cumsum(np.bincount(owners(sizes)[is_least], minlength=len(sizes)))
-        return map(np.unique, np.split(values[is_least].view(np.int64), ends[:-1]))
+    def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
+        return (own.view(np.int64) for own in Words(texts).shingle_sets(lengths))
 
     # Texts with the same short key merely share their candidates, and each is verified on its own.
     texts = docs.select(whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
-    least = text_function(block_minima, "ARRAY<BIGINT>")("text")
-    minima = texts.select("key", F.explode(least).alias("shingle"))
     listed = postings.select("item", F.explode("least").alias("shingle"))
+    minima = materialize(_screened_minima(texts, listed, partitions))
     hits = lookup(minima, listed, "shingle", how="inner", salt_by=minima)
     candidates = materialize(hits.select("key", "item").distinct())
 
     suspects = having(texts, candidates.select("key").distinct(), "key", salt_by=texts).distinct()
+    shingles = text_function(shingle_sets, "ARRAY<BIGINT>")("text")
     own = materialize(suspects.select("key", _digest(), shingles.alias("own")))
     pairs = lookup(candidates, sets, "item", how="inner", salt_by=candidates)
     counted = lookup(pairs, own, "key", how="inner", salt_by=candidates).select(
@@ -179,8 +184,38 @@ def _join_leaks(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFram
     return scored.where(F.col("containment") >= overlap.min_containment)
 
 
+def _screened_minima(
+    texts: DataFrame, listed: DataFrame, partitions: list[tuple[int, int, int]]
+) -> DataFrame:
+    """Each ``key`` with every least ``shingle`` of its text's blocks that may be a listed one.
+
+    A partition is the words in its shingles, the width of its blocks and its number of hashes.
+    """
+    screen = bloom_filter(listed, "shingle")
+
+    def block_minima(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for n_words, alike in groupby(sorted(partitions), itemgetter(0)):
+            shingles, sizes = words.shingles(n_words)
+            text, place = owners(sizes), ranges(np.zeros_like(sizes), sizes)
+            passed = np.flatnonzero(passes := screen.may_hold(shingles))
+            for _, width, n_hashes in alike:
+                starts = np.unique(passed - place[passed] % width)
+                widths = np.minimum(sizes[text[starts]] - place[starts], width)
+                members = ranges(starts, widths)
+                is_least = _are_least(shingles[members], np.cumsum(widths) - widths, n_hashes)
+                chosen = members[is_least & passes[members]]
+                yield shingles[chosen], text[chosen]
+
+    def least(some: list[str]) -> Iterator[np.ndarray]:
+        words = Words(some)
+        return (own.view(np.int64) for own in words.sets_of(block_minima(words)))
+
+    shingle = F.explode(text_function(least, "ARRAY<BIGINT>")("text"))
+    return texts.select("key", shingle.alias("shingle"))
+
+
 def _postings(sets: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``item`` with its block ``width`` and its ``least`` shingles under ``n_hashes``."""
+    """Each ``item`` with its partition and its ``least`` shingles under ``n_hashes``."""
     entries = sets.select("item", F.explode("shingles").alias("shingle"))
     counts = entries.groupBy("shingle").agg(F.count("*").alias("n_items"))
     wording = materialize(counts.where(F.col("n_items") > MAX_TELLING_ITEMS))
@@ -193,6 +228,7 @@ def _postings(sets: DataFrame, overlap: Overlap) -> DataFrame:
     common = F.coalesce("shared", F.array())
     ordered = lookup(sets.where(F.size("shingles") > 0), shared, "item").select(
         "item",
+        "n_words",
         F.concat(F.array_except("shingles", common), common).alias("shingles"),
         (F.size("shingles") - F.size(common)).alias("n_rare"),
     )
@@ -202,7 +238,7 @@ def _postings(sets: DataFrame, overlap: Overlap) -> DataFrame:
             for step in steps(batch["shingles"].value_lengths().to_numpy(), STEP_SHINGLES):
                 yield _post_items(batch[step], overlap)
 
-    return ordered.mapInArrow(post, "item BIGINT, width INT, n_hashes INT, least ARRAY<BIGINT>")
+    return ordered.mapInArrow(post, POSTING_SCHEMA)
 
 
 def _post_items(items: pa.RecordBatch, overlap: Overlap) -> pa.RecordBatch:
@@ -216,6 +252,7 @@ def _post_items(items: pa.RecordBatch, overlap: Overlap) -> pa.RecordBatch:
     offsets = np.append(0, np.cumsum(is_least)[np.cumsum(n_telling) - 1])
     return pa.record_batch({
         "item": items["item"],
+        "n_words": items["n_words"],
         "width": _block_widths(n_telling).astype(np.int32),
         "n_hashes": np.full(len(sizes), n_hashes, np.int32),
         "least": pa.ListArray.from_arrays(offsets.astype(np.int32), telling[is_least]),
@@ -239,9 +276,10 @@ class ContainmentIndex:
 
     def __init__(self, items: pa.Table, overlap: Overlap):
         self._item_ids, self._overlap = items["item_id"], overlap
-        sets = []
+        shingled = []
         for step in text_steps(items["text"]):
-            sets += _shingle_sets(items["text"][step].to_pylist(), overlap.shingle_words)
+            shingled += overlap.shingle_items(items["text"][step].to_pylist())
+        lengths, sets = np.array([own[0] for own in shingled]), [own[1] for own in shingled]
         self._sizes = np.fromiter(map(len, sets), np.int64)
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._shingles = np.concatenate([np.empty(0, np.uint64), *sets])
@@ -250,11 +288,11 @@ class ContainmentIndex:
         telling, n_telling = _telling_shingles(self._shingles, self._sizes, 2 * may_lack + 1)
         widths = _block_widths(n_telling)
         self._partitions = []
-        for width in np.unique(widths[widths > 0]).tolist():
-            members = np.flatnonzero(widths == width)
-            own, sizes = telling[np.repeat(widths == width, n_telling)], n_telling[members]
+        for n_words, width in sorted(set(zip(lengths[widths > 0], widths[widths > 0]))):
+            members = np.flatnonzero(is_member := (lengths == n_words) & (widths == width))
+            own, sizes = telling[np.repeat(is_member, n_telling)], n_telling[members]
             share = max(1 - (may_lack[members] / sizes).max(), 1 / sizes.max())
-            self._partitions.append(_Partition(members, own, sizes, width, share))
+            self._partitions.append(_Partition(members, own, sizes, n_words, width, share))
 
     def to_bytes(self) -> bytes:
         """The arrays alone, since a task has only copies of the classes."""
@@ -289,10 +327,12 @@ class ContainmentIndex:
 
     def _verified(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per partition, each text that holds items: its number, these, and the shingles shared."""
-        shingles, n_shingles = _shingle(texts, self._overlap.shingle_words)
-        ends = np.cumsum(n_shingles)
-        for partition in self._partitions:
-            for row, items in partition.candidates(shingles, n_shingles):
+        words = Words(texts)
+        for n_words, alike in groupby(self._partitions, attrgetter("n_words")):
+            shingles, n_shingles = words.shingles(n_words)
+            ends = np.cumsum(n_shingles)
+            candidates = (partition.candidates(shingles, n_shingles) for partition in alike)
+            for row, items in chain.from_iterable(candidates):
                 own = np.sort(shingles[ends[row] - n_shingles[row] : ends[row]])
                 sizes = self._sizes[items]
                 wanted = self._shingles[ranges(self._starts[items], sizes)]
@@ -304,16 +344,25 @@ class ContainmentIndex:
 
 
 class _Partition:
-    """Items of ``width`` shingles or more, sorted by their MinHash value under each hash function.
+    """Items of ``width`` or more shingles of ``n_words``, sorted by each of their MinHash values.
 
     There are enough functions to miss a text that holds ``share`` of an item's given shingles no
     more often than ``MISS_PROBABILITY``.
     """
 
     def __init__(
-        self, items: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, width: int, share: float
+        self,
+        items: np.ndarray,
+        shingles: np.ndarray,
+        sizes: np.ndarray,
+        n_words: int,
+        width: int,
+        share: float,
     ):
-        draws = np.random.default_rng(0).integers(1 << 32, size=_n_hashes(share))
+        self.n_words = n_words
+        # An item's only shingle is its least under every function.
+        n_hashes = _n_hashes(share) if width > 1 else 1
+        draws = np.random.default_rng(0).integers(1 << 32, size=n_hashes)
         self._multipliers, self._width = (draws | 1).astype(np.uint32), width
         starts = np.cumsum(sizes) - sizes
         minima = np.array([np.minimum.reduceat(each, starts) for each in self._permute(shingles)])
@@ -378,33 +427,3 @@ def _telling_shingles(
     n_kept = np.minimum(np.maximum(n_rare, at_least), sizes)
     rarest_first = shingles[np.lexsort((n_items, item))]
     return rarest_first[ranges(np.cumsum(sizes) - sizes, n_kept)], n_kept
-
-
-def _shingle_sets(texts: list[str], width: int) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text."""
-    shingles, sizes = _shingle(texts, width)
-    return map(np.unique, np.split(shingles, np.cumsum(sizes)[:-1]))
-
-
-def _shingle(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the shingles of all texts in order, and how many each text has."""
-    in_word = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-    in_run = in_word.copy()
-    for block in ONE_CHARACTER_WORDS:
-        in_run[block] = False
-    folded = [unicodedata.normalize("NFKC", text).casefold() for text in texts]
-    points = np.frombuffer(f" {' '.join(folded)} ".encode("utf-32-le"), np.uint32)
-    inside, joins = in_word.take(points), in_run.take(points)
-    is_border = ~(joins[:-1] & joins[1:])
-    starts, ends = (np.flatnonzero(is_border & side) + 1 for side in (inside[1:], inside[:-1]))
-
-    # A word's hash is a polynomial in its characters, folded so that shingles cannot undo it.
-    lengths = ends - starts
-    powers = np.cumprod(np.full(lengths.max(initial=0), MIXER))
-    terms = points[inside] * powers[ranges(np.zeros_like(lengths), lengths)]
-    words = np.add.reduceat(terms, np.cumsum(lengths) - lengths)
-    words ^= words >> 29
-
-    first_words = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in folded)]))
-    sizes = np.maximum(np.diff(first_words) - width + 1, 0)
-    return window_hashes(words, width)[ranges(first_words[:-1], sizes)], sizes

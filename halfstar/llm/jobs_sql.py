@@ -7,23 +7,23 @@ _ASCII_LOWER = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowe
 # As much of Unicode's case and compatibility folding as DuckDB offers.
 _FOLDED = "replace(lower(nfc_normalize(text)), 'ß', 'ss')"
 _SPACED = rf"regexp_replace({_FOLDED}, '[\p{{Han}}\p{{Hiragana}}\p{{Katakana}}ー]', ' \0 ', 'g')"
-
-
-def _shingles(table: str, id_column: str) -> str:
-    return rf"""
-    SELECT DISTINCT {id_column},
-        unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, len(words) - 3)]) AS run
-    FROM (SELECT *, regexp_extract_all({_SPACED}, '[\pL\pN]+') AS words FROM {table})
-    """
-
+_WORDS = rf"regexp_extract_all({_SPACED}, '[\pL\pN]+')"
+_RUNS = "[array_to_string(words[n : n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]"
 
 BENCHMARK_LEAKS = f"""
-WITH items AS (
+WITH worded AS (
+    SELECT item_id, {_WORDS} AS words, least(len(words), 5) AS width
+    FROM benchmark
+    WHERE len(words) > 0
+), items AS (
     SELECT *, count(*) OVER (PARTITION BY item_id) AS n_shingles
-    FROM ({_shingles("benchmark", "item_id")})
+    FROM (SELECT DISTINCT item_id, unnest({_RUNS}) AS run FROM worded)
+), runs AS (
+    SELECT DISTINCT doc_id, unnest({_RUNS}) AS run
+    FROM (SELECT doc_id, {_WORDS} AS words FROM documents), (SELECT DISTINCT width FROM worded)
 )
 SELECT doc_id, item_id, n_shingles, count(*) AS n_shared, count(*) / n_shingles AS containment
-FROM ({_shingles("documents", "doc_id")}) JOIN items USING (run)
+FROM runs JOIN items USING (run)
 GROUP BY doc_id, item_id, n_shingles
 HAVING containment >= 0.8
 """

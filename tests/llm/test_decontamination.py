@@ -3,10 +3,12 @@ import re
 import tracemalloc
 import unicodedata
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from halfstar.llm import jobs
+from halfstar.llm.bloom import bloom_filter
 from halfstar.llm.decontamination import ContainmentIndex, Overlap, drop_contaminated, find_leaks
 from halfstar.session import scoped_settings
 from halfstar.sources.tables import literal_table
@@ -27,17 +29,23 @@ def benchmark(spark, items):
     return literal_table(spark, items, "item_id BIGINT, text STRING")
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+def shingles(words, length):
+    return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
+
+
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
 
 
 def all_pairs(rows, items, threshold=0.8):
-    sets = [(item_id, shingles(text)) for item_id, text in set(items)]
+    worded = [(item_id, words_of(text)) for item_id, text in set(items) if words_of(text)]
+    sets = [(item_id, shingles(words, min(len(words), 5))) for item_id, words in worded]
+    lengths = {min(len(words), 5) for _, words in worded}
     for id_, text in rows:
-        own = shingles(text)
+        words = words_of(text)
+        own = set().union(*(shingles(words, length) for length in lengths))
         for item_id, item in sets:
-            if item and len(item & own) / len(item) >= threshold:
+            if len(item & own) / len(item) >= threshold:
                 yield id_, item_id, len(item), len(item & own), len(item & own) / len(item)
 
 
@@ -119,7 +127,7 @@ def test_odd_rows_on_both_sides(spark):
     items += [(4, prose(40, seed=9)), (4, prose(40, seed=10))]
     docs, table = map(with_clashing_columns, (documents(spark, rows), benchmark(spark, items)))
     expected = list(all_pairs(rows, items))
-    assert len(expected) == 5
+    assert len(expected) == 6
     assert_same_rows(find_leaks(docs, table), expected)
 
     kept = drop_contaminated(docs, table)
@@ -155,6 +163,27 @@ def test_a_joined_benchmark_with_a_shared_prompt_and_odd_rows(spark):
         assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+@pytest.mark.parametrize("index_bytes", [10**6, 0])
+def test_items_of_one_to_four_words_are_found_where_they_stand_whole(spark, index_bytes):
+    items = [*ITEMS[:3], *((n, prose(n, f"short{n}", "cc")) for n in (1, 2, 3, 4)), (0, "?!")]
+    quotes = [own for _, text in items for own in (text.upper(), text[1:], f"{text}x")]
+    rows = [(n, f"{prose(n % 4 * 50, n)} {quote}") for n, quote in enumerate(quotes)]
+    docs, table = documents(spark, rows), benchmark(spark, items)
+    expected = list(all_pairs(rows, items))
+    assert {item_id for _, item_id, *_ in expected} == {1, 2, 3, 4, 5, 6, 8}
+    assert_same_rows(find_leaks(docs, table, index_bytes=index_bytes), expected)
+    from_three_words = find_leaks(docs, table, Overlap(min_words=3), index_bytes)
+    assert_same_rows(from_three_words, [leak for leak in expected if leak[1] >= 3])
+
+
+@pytest.mark.parametrize(("max_words", "most_passed"), [(1 << 22, 0.01), (2, 1)])
+def test_a_bloom_filter_passes_all_members_and_few_strangers(spark, max_words, most_passed):
+    table = spark.range(65_000).selectExpr("xxhash64(id) AS shingle")
+    screen = bloom_filter(table, "shingle", max_words)
+    assert screen.may_hold(table.toArrow()["shingle"].to_numpy().view(np.uint64)).all()
+    assert screen.may_hold(np.random.PCG64(0).random_raw(100_000)).mean() <= most_passed
+
+
 def test_a_shingle_does_not_run_from_one_document_into_the_next(spark):
     docs = documents(spark, [(1, "a b c"), (2, "d e f")]).coalesce(1)
     assert find_leaks(docs, benchmark(spark, [(1, "a b c d e")])).collect() == []
