@@ -1,7 +1,7 @@
 """Several regular expressions as one minimal deterministic automaton over bytes.
 
-Python parses the patterns. Thompson's construction joins them in a nondeterministic automaton,
-subset construction makes that deterministic, and Moore's refinement merges equivalent states.
+Thompson's construction joins the patterns in a nondeterministic automaton, subset construction
+makes that deterministic, and Moore's refinement merges equivalent states.
 """
 
 from collections import defaultdict
@@ -9,12 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import count
-from re import _compiler, _parser
 
 import numpy as np
 
-# UTF-8 never holds this byte. No pattern matches it, so it can stand between texts.
-SEPARATOR = b"\xff"
+from halfstar.llm.patterns import Choice, Part, Repeat, parse
+
 MAX_STATES = 60_000
 LANE_BYTES = 256
 RUN_UP_BYTES = 32
@@ -70,7 +69,7 @@ def compile_patterns(
     look-arounds, back-references and lazy repeats raise ``ValueError``.
     """
     graph = _Graph(backwards)
-    finals = [graph.add(_parser.parse(pattern.encode()), graph.branch(0)) for pattern in patterns]
+    finals = [graph.add(parse(pattern), graph.branch(0)) for pattern in patterns]
     if anywhere:
         graph.moves[0].append((frozenset(range(256)), 0))
 
@@ -99,27 +98,15 @@ class _Graph:
             self._free_moves[source].append(target)
         return target
 
-    def add(self, parsed: _parser.SubPattern, state: int, flags: int | None = None) -> int:
-        """Attach a parsed pattern to ``state`` and return the state in which it ends."""
-        flags = parsed.state.flags if flags is None else flags
-        for operation, argument in reversed(parsed) if self._backwards else parsed:
-            match operation.name:
-                case "LITERAL" | "NOT_LITERAL" | "IN" | "ANY":
-                    alone = _parser.SubPattern(_parser.State(), [(operation, argument)])
-                    accepted = _compiler.compile(alone, flags).findall(bytes(range(SEPARATOR[0])))
-                    source, state = state, self.branch()
-                    self.moves[source].append((frozenset(b"".join(accepted)), state))
-                case "SUBPATTERN":
-                    _, added, removed, inner = argument
-                    state = self.add(inner, state, (flags | added) & ~removed)
-                case "BRANCH":
-                    ends = [self.add(inner, self.branch(state), flags) for inner in argument[1]]
-                    state = self.branch(*ends)
-                case "MAX_REPEAT":
-                    state = self._repeat(*argument, state, flags)
-                case name:
-                    raise ValueError(f"A finite automaton is not built for {name} in a pattern")
-        return state
+    def add(self, part: Part, state: int) -> int:
+        """Attach a part of a pattern to ``state`` and return the state in which it ends."""
+        match part:
+            case Choice(options):
+                return self.branch(*(self._chain(parts, self.branch(state)) for parts in options))
+            case Repeat():
+                return self._repeat(*part, state)
+        self.moves[state].append((part, end := self.branch()))
+        return end
 
     def subsets(self, alphabet: Sequence[int]) -> tuple[list[frozenset[int]], np.ndarray]:
         """The sets of states that can be active together, and where each byte takes each set."""
@@ -139,18 +126,20 @@ class _Graph:
                 raise ValueError(f"Over {MAX_STATES} states; use fewer counted repeats")
         return subsets, np.reshape(transitions, (len(subsets), -1))
 
-    def _repeat(
-        self, low: int, high: int, inner: _parser.SubPattern, state: int, flags: int
-    ) -> int:
-        for _ in range(low):
-            state = self.add(inner, state, flags)
-        if high == _parser.MAXREPEAT:
+    def _chain(self, parts: list[Part], state: int) -> int:
+        for part in reversed(parts) if self._backwards else parts:
+            state = self.add(part, state)
+        return state
+
+    def _repeat(self, inner: Part, low: int, high: int | None, state: int) -> int:
+        state = self._chain([inner] * low, state)
+        if high is None:
             loop = self.branch(state)
-            self._free_moves[self.add(inner, loop, flags)].append(loop)
+            self._free_moves[self.add(inner, loop)].append(loop)
             return self.branch(loop)
         exits = [state]
         for _ in range(high - low):
-            exits.append(self.add(inner, exits[-1], flags))
+            exits.append(self.add(inner, exits[-1]))
         return self.branch(*exits)
 
     def _closure(self, states: frozenset[int]) -> frozenset[int]:

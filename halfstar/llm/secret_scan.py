@@ -10,8 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from halfstar.llm.automaton import SEPARATOR, compile_patterns
+from halfstar.llm.automaton import compile_patterns
 from halfstar.llm.batches import text_function
+from halfstar.llm.patterns import SEPARATOR
 
 SPANS_TYPE = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT>>"
 
