@@ -3,7 +3,8 @@
 import base64
 import os
 import re
-from itertools import pairwise
+from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +17,11 @@ BYTE_PAIR_FILE = "byte_bpe_50k.tiktoken"
 
 # How the 50k byte-pair vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The tokenizer's pattern matcher runs out of stack on a million blanks, so such runs are cut.
-MAX_BLANKS = 100_000
-_LONG_BLANK = re.compile(rf"(?<!\s)\s{{{MAX_BLANKS},}}+")
+# That pattern makes one piece of a run of blanks, less the last one if more text follows. Its
+# matcher runs out of stack on a million of them, so the pieces of very long runs are found here.
+_BLANK = r"[^\S\x1c-\x1f]"
+LONG_BLANKS = 100_000
+_LONG_BLANK_PIECE = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{LONG_BLANKS},}})(?={_BLANK}|\Z)")
 # SentencePiece's sign for the space before a word.
 WORD_MARK = "▁"
 
@@ -29,20 +32,25 @@ class BytePairs:
     It knows no special strings, so no text can pass for the end of a document.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.end_token = max(ranks.values()) + 1
-        self._encoding = tiktoken.Encoding(
-            "corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
-        )
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.end_token = ranks, max(ranks.values()) + 1
+        self._of_text = self._encoding(SPLIT_PATTERN)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a document's tokens, followed by the end token."""
-        tokens = []
-        for part in _cut_long_blanks(text):
-            tokens += self._encoding.encode_ordinary(part)
-        tokens.append(self.end_token)
+        parts, tokens = _LONG_BLANK_PIECE.split(text) if len(text) >= LONG_BLANKS else [text], []
+        for prose, *blanks in batched(parts, 2):
+            tokens += self._of_text.encode_ordinary(prose)
+            tokens += self._of_blanks.encode_ordinary(*blanks) if blanks else [self.end_token]
         return tokens
 
+    @cached_property
+    def _of_blanks(self) -> tiktoken.Encoding:
+        return self._encoding(r"\s+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
 
 def read_byte_pairs(path: str | None = None) -> BytePairs:
     """Read a tiktoken rank file; by default ``BYTE_PAIR_FILE`` in ``$TOKENIZER_DIR``."""
@@ -67,12 +75,6 @@ def read_piece_scores(path: str | None = None) -> dict[bytes, float]:
     return dict(zip(pieces, scores.tolist()))
 
 
-def _cut_long_blanks(text: str) -> list[str]:
-    runs = _LONG_BLANK.finditer(text) if len(text) > MAX_BLANKS else ()
-    cuts = [cut for run in runs for cut in range(*run.span(), MAX_BLANKS)]
-    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
-
-
 def _locate(path: str | None, default_name: str) -> Path:
     if path is None and FOLDER_VARIABLE not in os.environ:
         raise ValueError(f"Give a tokenizer file, or set {FOLDER_VARIABLE} to find {default_name}")

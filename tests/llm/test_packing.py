@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -14,7 +15,7 @@ from halfstar.llm.packing import (
     plan_sequences,
     training_costs,
 )
-from halfstar.llm.vocabularies import read_byte_pairs
+from halfstar.llm.vocabularies import LONG_BLANKS, SPLIT_PATTERN, read_byte_pairs
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
 
@@ -95,6 +96,16 @@ def test_a_million_blanks_are_all_counted(spark, vocabulary):
     assert count_tokens(docs, vocabulary).first()["n_tokens"] == 1_250_002
 
 
+@pytest.mark.parametrize("blanks", ["\n", " ", " \n\n\xa0"])
+@pytest.mark.parametrize("frame", ["a {}b", "{}", "a\x1c{0}\x1d{0} b", "it{} 's"])
+def test_very_long_runs_of_blanks_get_the_tokens_of_the_tokenizer(vocabulary, blanks, frame):
+    ranks = vocabulary.ranks
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for n_blanks in (*range(LONG_BLANKS - 1, LONG_BLANKS + 3), 2 * LONG_BLANKS + 1):
+        text = frame.format((blanks * n_blanks)[:n_blanks])
+        assert vocabulary.encode(text) == [*plain.encode_ordinary(text), vocabulary.end_token]
+
+
 def test_no_rows(spark, vocabulary):
     docs = documents(spark, [])
     plan = plan_sequences(count_tokens(docs, vocabulary), COSTS)
