@@ -1,10 +1,11 @@
 """The wording by which texts state their licence."""
 
+import re
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice of two or more words. Phrases in brackets are mandatory; the rest may vary."""
+    """A notice or the name of a licence. Phrases in brackets are mandatory; the rest may vary."""
 
     label: str
     wording: str
@@ -87,4 +88,28 @@ SPDX_TEMPLATES = tuple(
     Template(label, f"SPDX-[License-Identifier: {label}]") for label in SPDX_LABELS
 )
 
-TEMPLATES = BASE_TEMPLATES + NOTICE_TEMPLATES + SPDX_TEMPLATES
+# The short names by which licences go in running text.
+SHORT_NAMES = {
+    "agpl": ("AGPL", "AGPLv3"),
+    "apache-2.0": ("Apache 2.0 License",),
+    "bsd": ("BSD License",),
+    "cc0-1.0": ("CC0",),
+    "gpl": ("GNU GPL",),
+    "gpl-2.0": ("GPLv2", "GPL v2"),
+    "gpl-3.0": ("GPLv3", "GPL v3"),
+    "isc": ("ISC License",),
+    "lgpl": ("LGPL", "LGPLv2", "LGPLv3"),
+    "mit": ("MIT-licensed",),
+}
+SHORT_TEMPLATES = tuple(
+    Template(label, f"[{name}]") for label, names in SHORT_NAMES.items() for name in names
+)
+
+# Each wording with "License" in the British spelling as well.
+BRITISH_TEMPLATES = tuple(
+    Template(label, re.sub(r"License\b", "Licence", wording))
+    for label, wording in BASE_TEMPLATES + NOTICE_TEMPLATES + SHORT_TEMPLATES
+    if re.search(r"License\b", wording)
+)
+
+TEMPLATES = BASE_TEMPLATES + NOTICE_TEMPLATES + SPDX_TEMPLATES + SHORT_TEMPLATES + BRITISH_TEMPLATES

@@ -90,10 +90,10 @@ def _read_template(template: Template, min_share: float, max_drift: int) -> _Wor
         if number % 2 and found:
             phrases.append(list(range(len(words), len(words) + len(found))))
         words += found
-    if len(words) < VOTES_NEEDED:
-        raise ValueError(f"A template needs {VOTES_NEEDED} words: {template.wording!r}")
-    n_mandatory = sum(map(len, phrases))
-    n_needed = max(VOTES_NEEDED, n_mandatory, math.ceil(round(min_share * len(words), 9)))
+    if len(words) < VOTES_NEEDED and not phrases:
+        raise ValueError(f"A template needs a key phrase or more words: {template.wording!r}")
+    n_mandatory = max(sum(map(len, phrases)), min(VOTES_NEEDED, len(words)))
+    n_needed = max(n_mandatory, math.ceil(round(min_share * len(words), 9)))
     first, *later = phrases or [[]]
     shifts = list(range(-max_drift, max_drift + 1)) if first else [0]
     return _Wording(template.label, words, first, later, n_needed, shifts)
@@ -118,6 +118,9 @@ def _index_rare_words(
         for offset in sorted({*rare, *anchors}):
             posting = {"template": number, "offset": offset, "is_anchor": offset in anchors}
             postings[wording.words[offset]].append(posting)
+        if len(wording.words) == 1:
+            # A name of one word casts the second vote itself.
+            postings[wording.words[0]].append({"template": number, "offset": 0, "is_anchor": False})
     return postings
 
 

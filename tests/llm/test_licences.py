@@ -58,6 +58,7 @@ def test_notices_with_added_or_omitted_words_and_identifier_lines(spark):
         "either version 2 of the License": ["gpl-2.0", "gpl"],
         "the GNU General Public License as published by the Free Software Foundation, "
         "version 3 of the License": ["gpl-3.0", "gpl"],
+        "under the MIT licence, GPLv3 or CC0": ["mit", "gpl-3.0", "cc0-1.0"],
         "// SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0"],
         "Licensed under the Apache License, unlike the old and slow manual of version 2.0": [],
     }
