@@ -13,9 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms. Without one, a public key is used under a warning."""
+def pseudonym_key(spark: SparkSession, trial_key: str | None = None) -> str:
+    """The session's key for pseudonyms. A trial run may name one to use instead, and is warned."""
     if key := spark.conf.get(KEY_SETTING, None):
         return key
+    if not trial_key:
+        raise ValueError(f"Set {KEY_SETTING} to the secret key of the pseudonyms")
     warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
-    return TRIAL_KEY
+    return trial_key

@@ -5,7 +5,9 @@ All of this is column expressions, and the patterns are Java's.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,8 +50,14 @@ WORD_CHARACTER = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]"
 
 # A number is not part of a word, a decimal or a longer dotted or hyphenated number. But a hyphen
 # beside a number with dots or slashes is that of a range of dates or addresses.
-_BEFORE = rf"(?<!{WORD_CHARACTER}|_|\d\.)(?:(?<!\d-)|(?<=\d[./]\d{{1,4}}-))"
-_AFTER = rf"(?!{WORD_CHARACTER}|_|\.\d|-\d(?!\d{{0,3}}[./]\d))"
+_BEFORE = rf"(?<!{WORD_CHARACTER}|\d\.)(?:(?<!\d-)|(?<=\d[./]\d{{1,4}}-))"
+_AFTER = rf"(?!{WORD_CHARACTER}|\.\d|-\d(?!\d{{0,3}}[./]\d))"
+# One more group of four digits, unless a date, an address or a card of another layout begins there.
+_NEXT_GROUP = rf"(?: \d{{4}}{_AFTER}(?![年/@]| \d{{6}} \d))"
+# A number without a checksum does not end within a card's four groups.
+_SPLIT_CARD = "|".join(rf"(?<=(?: \d{{4}}){{{n}}}){_NEXT_GROUP}{{{4 - n}}}" for n in (1, 2, 3))
+_NO_CARD_BEGUN = f"(?!(?:{_SPLIT_CARD})(?!{_NEXT_GROUP}))"
+_YEAR = r"(?:19|20)\d\d"
 
 
 def splice(text: Column, pattern: str, replacements: Column) -> Column:
@@ -59,11 +67,23 @@ def splice(text: Column, pattern: str, replacements: Column) -> Column:
     return F.array_join(joined, "")
 
 
+def as_piece(text: Column, is_value: Column | bool = True) -> Column:
+    """A part of a match. It is left as it is unless it may be a value."""
+    return F.struct(text.alias("text"), F.lit(is_value).alias("is_value"))
+
+
 class Format(ABC):
-    """One way of writing a ``kind`` of value. Equal values of a kind get equal pseudonyms."""
+    """One way of writing a ``kind`` of value. Equal values of a kind get equal pseudonyms.
+
+    ``pattern`` fits a value alone. ``in_text`` finds it, and may ask more of its surroundings.
+    """
 
-    def __init__(self, kind: str, pattern: str):
-        self.kind, self.pattern = kind, pattern
+    def __init__(self, kind: str, pattern: str, in_text: str | None = None):
+        self.kind, self.pattern, self.in_text = kind, pattern, in_text or pattern
+
+    def pieces(self, match: Column) -> Column:
+        """If a match holds overlapping candidates, its ``text`` in pieces with ``is_value``."""
+        return F.lit(None)
 
     def is_valid(self, value: Column) -> Column:
         """Whether a match of the pattern is a possible value."""
@@ -81,8 +101,8 @@ class Format(ABC):
 class Symbols(Format):
     """A value whose ``varying`` characters are each exchanged within their alphabet."""
 
-    def __init__(self, kind: str, pattern: str, varying: str):
-        super().__init__(kind, pattern)
+    def __init__(self, kind: str, pattern: str, varying: str, in_text: str | None = None):
+        super().__init__(kind, pattern, in_text)
         self._varying = varying
 
     def encode(self, value: Column) -> Column:
@@ -103,38 +123,80 @@ class Symbols(Format):
 
 
 class Card(Symbols):
-    """A payment card number that passes the Luhn check, or any account number of 16 digits.
+    """A payment card number that passes the Luhn check, or any 16 digits but a list of years.
 
     The first digit stays and the last keeps the Luhn sum, so valid and mistyped numbers stay so.
     """
 
     def __init__(self):
-        layouts = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+        groups = r"(?:[ -]\d{4}){3}|(?:\.\d{4}){3}|[ .-]\d{6}[ .-]\d{4,5}"
+        layouts = rf"\d{{13,19}}|\d{{4}}(?:{groups})"
         super().__init__("card", f"{_BEFORE}(?:{layouts}){_AFTER}", r"(?<=.)\d(?!$)")
 
     def is_valid(self, value: Column) -> Column:
-        is_card = value.rlike("^[2-6]") & (self._luhn_sum(value) % 10 == 0)
-        return is_card | (F.regexp_count(value, F.lit(r"\d")) == 16)
+        is_account = _is_card(value) | (F.regexp_count(value, F.lit(r"\d")) == 16)
+        return is_account & ~_is_list_of_years(value)
 
     def decode(self, value: Column, digits: Column) -> Column:
         def checked(body: Column) -> Column:
-            missing = self._luhn_sum(value) - self._luhn_sum(F.concat(body, F.lit("0")))
+            missing = _luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0")))
             return F.concat(body, F.pmod(missing, 10).cast("string"))
 
         return let(F.regexp_replace(super().decode(value, digits), r"\d$", ""), checked)
 
-    @staticmethod
-    def _luhn_sum(number: Column) -> Column:
-        terms = F.transform(
-            _numbers(F.reverse(number), r"\d"), lambda digit, place: digit * (1 + place % 2)
-        )
-        return F.aggregate(
-            terms, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)
+
+class CardRun(Symbols):
+    """Five or more groups of four digits, of which any four in a row may be a card number.
+
+    Of overlapping candidates, those that pass the Luhn check go first and those that begin with a
+    year go last; ties go to the left. Where two that pass overlap, either may be the card, so the
+    loser's other groups are hidden too, each as a value of its own, unless they are years.
+    """
+
+    _PASSING, _MISTYPED, _FROM_YEAR, _NO_CARD = "3210"
+
+    def __init__(self):
+        super().__init__("card", r"\d{4}", r"\d", rf"{_BEFORE}\d{{4}}{_NEXT_GROUP}{{4,}}+")
+
+    def pieces(self, match: Column) -> Column:
+        def settled(groups: Column) -> Column:
+            def window(start: Column) -> Column:
+                return F.concat_ws(" ", *(F.get(groups, start + n) for n in range(4)))
+
+            ranks = F.transform(groups, lambda _, start: let(window(start), self._rank))
+            return let(ranks, lambda ranks: self._cut(groups, ranks, window))
+
+        return F.when(match.rlike(f"^{self.in_text}$"), let(F.split(match, " "), settled))
+
+    def _rank(self, window: Column) -> Column:
+        is_no_card = (F.regexp_count(window, F.lit(" ")) < 3) | _is_list_of_years(window)
+        return (
+            F.when(is_no_card, self._NO_CARD)
+            .when(window.rlike(f"^{_YEAR}"), self._FROM_YEAR)
+            .when(_is_card(window), self._PASSING)
+            .otherwise(self._MISTYPED)
         )
 
+    def _cut(self, groups: Column, ranks: Column, window: Callable[[Column], Column]) -> Column:
+        def piece(mark: Column, place: Column) -> Column:
+            group = F.get(groups, place)
+            best_over = F.greatest(*(F.get(ranks, place - n) for n in range(4)))
+            alone = as_piece(group, (best_over == self._PASSING) & ~group.rlike(_YEAR))
+            own = F.when(mark == "[", as_piece(window(place))).otherwise(alone)
+            space = as_piece(F.when(place > 0, " ").otherwise(""), is_value=False)
+            return F.when(mark != "-", F.array(space, own)).otherwise(F.array())
+
+        def claim(marks: Column, rank: str) -> Column:
+            """Mark the windows of one rank whose four groups are still free."""
+            return F.regexp_replace(marks, rf"{rank}\d{{3}}", "[---")
+
+        best_first = (self._PASSING, self._MISTYPED, self._FROM_YEAR)
+        marks = reduce(claim, best_first, F.array_join(ranks, ""))
+        return F.flatten(F.transform(_matches(marks, "."), piece))
+
 
 class Iban(Symbols):
-    """A bank account number that passes the check modulo 97. Its country stays.
+    """A bank account number in either case that passes the check modulo 97. Its country stays.
 
     The country gives the length, so a match never runs on into the words or numbers after it.
     """
@@ -144,8 +206,8 @@ class Iban(Symbols):
             rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
             for length, countries in IBAN_COUNTRIES.items()
         )
-        layout = rf"(?=[A-Z][A-Z]\d)(?:{by_length})"
-        super().__init__("iban", f"{_BEFORE}{layout}{_AFTER}", r"(?<=.{4})[A-Z0-9]")
+        layout = rf"(?i:{by_length})"
+        super().__init__("iban", rf"(?=..\d){_BEFORE}{layout}{_AFTER}", r"(?<=.{4})\w")
 
     def is_valid(self, value: Column) -> Column:
         return self._check_digits(value) == F.substring(value, 3, 2)
@@ -164,19 +226,29 @@ class Iban(Symbols):
 
 
 class SocialSecurity(Format):
-    """A US Social Security number: no field is zero, and the area is below 900 and not 666."""
+    """A US Social Security number: no field is zero, and the area is below 900 and not 666.
+
+    Nine digits without separators count only after the label "SSN".
+    """
+
+    _FIELD = r"^\d{3}|\d{4}$|\d\d"
 
     def __init__(self):
-        super().__init__("ssn", _BEFORE + r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}" + _AFTER)
+        fields = r"(?!000|666|9)\d{3}", r"(?!00)\d\d", r"(?!0000)\d{4}"
+        parted = "|".join(separator.join(fields) for separator in ("-", " ", r"\."))
+        labelled = rf"(?=\d)(?<=(?i:ssn)[\W_]{{1,4}}){''.join(fields)}"
+        in_text = f"{_BEFORE}(?:{parted}|{labelled}){_AFTER}{_NO_CARD_BEGUN}"
+        super().__init__("ssn", r"\D?".join(fields), in_text)
 
     def encode(self, value: Column) -> Column:
-        area, group, serial = (_numbers(value)[field] for field in range(3))
+        area, group, serial = (_numbers(value, self._FIELD)[field] for field in range(3))
         rank = area - F.when(area > 666, 2).otherwise(1)
         return F.array(_place(rank, 898), _place(serial - 1, 9999), _place(group - 1, 99))
 
     def decode(self, value: Column, digits: Column) -> Column:
         area = digits[0] + F.when(digits[0] >= 665, 2).otherwise(1)
-        return F.format_string("%03d-%02d-%04d", area, digits[2] + 1, digits[1] + 1)
+        fields = F.format_string("%03d %02d %04d", area, digits[2] + 1, digits[1] + 1)
+        return splice(value, self._FIELD, F.split(fields, " "))
 
 
 class IpAddress(Format):
@@ -228,7 +300,7 @@ class Ipv6Address(Format):
 class Date(Format):
     """A calendar day from 1900 to 2099, whose fields ``y``, ``m`` and ``d`` stand in ``order``.
 
-    A month stays a number, a name or a short name, an ordinal stays one, and so do capitals.
+    A month stays a number, a name or a short name, an ordinal stays one, and so does the case.
     """
 
     _FIELD = r"(?<!\w)(?!of|OF)\w+"
@@ -253,7 +325,7 @@ class Date(Format):
         full_name = F.get(constant(MONTHS, "ARRAY<STRING>"), F.month(day) - 1)
         month = (
             F.when(value.rlike(r"(?i)\b(?!Sept\b)[a-z]{4}|May,? "), full_name)
-            .when(value.rlike("[A-Z]"), F.substring(full_name, 1, 3))
+            .when(value.rlike("[A-Za-z]"), F.substring(full_name, 1, 3))
             .otherwise(F.printf(number, F.month(day)))
         )
         ending = F.when(value.rlike(r"\d[A-Za-z]"), _ordinal_ending(F.day(day)))
@@ -263,7 +335,7 @@ class Date(Format):
             "d": F.concat_ws("", F.printf(number, F.day(day)), ending),
         }
         written = splice(value, self._FIELD, F.array(*(fields[name] for name in self._order)))
-        return let(written, lambda new: F.when(value.rlike("[a-z]"), new).otherwise(F.upper(new)))
+        return let(written, lambda new: _in_case_of(value, new))
 
     def _day_number(self, value: Column) -> Column:
         year, month, day = (_matches(value, self._FIELD)[self._order.index(name)] for name in "ymd")
@@ -275,6 +347,27 @@ class Date(Format):
         return F.datediff(midnight.cast("date"), F.lit(FIRST_DAY))
 
 
+def _is_card(number: Column) -> Column:
+    return number.rlike("^[2-6]") & (_luhn_sum(number) % 10 == 0)
+
+
+def _is_list_of_years(number: Column) -> Column:
+    return number.rlike(rf"^{_YEAR}(?:\D{_YEAR})+$")
+
+
+def _luhn_sum(number: Column) -> Column:
+    digits = _numbers(F.reverse(number), r"\d")
+    terms = F.transform(digits, lambda digit, place: digit * (1 + place % 2))
+    return F.aggregate(
+        terms, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)
+    )
+
+
+def _in_case_of(old: Column, new: Column) -> Column:
+    upper = F.when(~old.rlike("[a-z]"), F.upper(new))
+    return upper.when(~old.rlike("[A-Z]"), F.lower(new)).otherwise(new)
+
+
 def _ordinal_ending(day: Column) -> Column:
     endings = F.when(day.isin(1, 21, 31), "st").when(day.isin(2, 22), "nd")
     return endings.when(day.isin(3, 23), "rd").otherwise("th")
@@ -307,28 +400,29 @@ _DOMAIN = (
 )
 _SYMBOL = "[" + "".join(f"{first}-{last}" for first, last in ALPHABETS) + "]"
 _MONTH_NAME = rf"{'|'.join(MONTHS)}|(?:Sept|{'|'.join(SHORT_MONTHS)})\.?"
-_MONTH = f"(?=[A-Z])(?:{_MONTH_NAME}|{_MONTH_NAME.upper()})"
+_MONTH = rf"(?=[A-Za-z.]{{3,9}}+,?[ /-]\d)(?i:{_MONTH_NAME})"
 _DAY = r"\d\d?(?i:st|nd|rd|th)?"
 _NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
+_INTERNATIONAL = r"\+[2-9](?:[ ()-]{0,2}\d){7,14}"
+_PHONE = f"{_BEFORE}(?:%s){_AFTER}{_NO_CARD_BEGUN}"
 
 # Where several patterns match at one place, the first that gives a valid value decides.
 FORMATS = (
     Symbols("email", f"(?:{_MAILBOX})@(?:{_DOMAIN})", varying=rf"{_SYMBOL}(?=.*\.)"),
-    Symbols("phone", f"{_BEFORE}(?:{_NORTH_AMERICAN}){_AFTER}", varying=r"\d(?=(?:\D*\d){0,9}$)"),
-    Symbols(
-        "phone", _BEFORE + r"\+[2-9](?:[ ()-]{0,2}\d){7,14}" + _AFTER, varying=r"(?<!\+|\+\d)\d"
-    ),
+    Symbols("phone", _PHONE % _NORTH_AMERICAN, varying=r"\d(?=(?:\D*\d){0,9}$)"),
+    Symbols("phone", _PHONE % _INTERNATIONAL, varying=r"(?<!\+|\+\d)\d"),
     Iban(),
+    CardRun(),
     Card(),
     SocialSecurity(),
     IpAddress(),
     Ipv6Address(),
-    Date("ymd", r"\d{4}[/-]\d\d?[/-]\d\d?", r"\d{4}年\d\d?月\d\d?(?![^日号])"),
-    Date("mdy", r"\d\d?[/-]\d\d?[/-]\d{4}", rf"{_MONTH} {_DAY},? \d{{4}}"),
+    Date("ymd", rf"{_YEAR}[/-]\d\d?[/-]\d\d?", rf"{_YEAR}年\d\d?月\d\d?(?![^日号])"),
+    Date("mdy", rf"\d\d?[/-]\d\d?[/-]{_YEAR}", rf"{_MONTH} {_DAY},? {_YEAR}"),
     Date(
         "dmy",
-        r"\d\d?[./-]\d\d?[./-]\d{4}",
-        rf"\d\d?[/-]{_MONTH}[/-]\d{{4}}",
-        rf"{_DAY} (?:of |OF )?{_MONTH},? \d{{4}}",
+        rf"\d\d?[./-]\d\d?[./-]{_YEAR}",
+        rf"\d\d?[/-]{_MONTH}[/-]{_YEAR}",
+        rf"{_DAY} (?:of |OF )?{_MONTH},? {_YEAR}",
     ),
 )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import ColumnOrName, as_column
 from halfstar.llm.expressions import let
 from halfstar.llm.feistel import permute
-from halfstar.llm.personal_formats import FORMATS, WORD_CHARACTER, Format, splice
+from halfstar.llm.personal_formats import FORMATS, WORD_CHARACTER, Format, as_piece, splice
 
 # Every format holds one of these, so a text without any needs no closer look.
 TELLTALE_PATTERN = r"[0-9@]"
@@ -27,39 +27,62 @@ def pseudonymize(
     """Every row's ``doc_id``, its ``text`` with pseudonyms, and their ``kinds`` in order.
 
     What looks like a format but fails its validation stays as it is. A null text stays null and
-    has no kinds. Repeated rows and null ids come back as they are, other columns are ignored, and
-    no rows give no rows.
+    has no kinds, and a text of any length is read whole. Repeated rows and null ids come back as
+    they are, other columns are ignored, and no rows give no rows.
 
     With ``inverse`` the same key restores the values. A date comes back with the usual zeros, one
     with slashes or hyphens is read month first whenever it can be, "Sept" comes back as "Sep", and
-    "May" before a space counts as spelled in full. Whoever can read the job's query plan can
-    restore the values too.
+    "May" before a space counts as spelled in full. A card among further groups of four digits
+    comes back only if no other four of them pass its check, before or after. Whoever can read the
+    job's query plan can restore the values too.
     """
-    rewritten = with_pseudonyms("text", key, formats, inverse).alias("rewritten")
-    return docs.select("doc_id", rewritten).select("doc_id", "rewritten.*")
+    rewritten = _computed_here(with_pseudonyms("text", key, formats, inverse))
+    return docs.select("doc_id", rewritten.alias("rewritten")).select("doc_id", "rewritten.*")
+
+
+def replace_personal_data(
+    docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS
+) -> DataFrame:
+    """Every row with all its columns, and with the ``text`` that ``pseudonymize`` gives it."""
+    return docs.withColumn("text", _computed_here(with_pseudonyms("text", key, formats)["text"]))
 
 
 def with_pseudonyms(
-    text: ColumnOrName, key: str, formats: Sequence[Format] = FORMATS, inverse: bool = False
+    text: ColumnOrName, key: str, formats: Sequence[Format], inverse: bool = False
 ) -> Column:
     """The column expression behind ``pseudonymize``: a struct of ``text`` and ``kinds``."""
     if not key:
         raise ValueError("Pseudonyms need a key")
     text, secret = as_column(text).cast("string"), sha256(key.encode()).hexdigest()
-    pattern = f"{OUTSIDE_WORD_PATTERN}(?:{'|'.join(format_.pattern for format_ in formats)})"
+    pattern = f"{OUTSIDE_WORD_PATTERN}(?:{'|'.join(format_.in_text for format_ in formats)})"
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
     values = F.when(text.rlike(TELLTALE_PATTERN), matches).otherwise(F.array())
 
+    def replaced(piece: Column) -> Column:
+        return _replacement(piece["text"], piece["is_value"], secret, formats, inverse)
+
+    def replaced_pieces(match: Column) -> Column:
+        pieces = F.coalesce(*(each.pieces(match) for each in formats), F.array(as_piece(match)))
+        return F.transform(pieces, replaced)
+
     def rewritten(found: Column) -> Column:
-        new_text = F.when(F.size(found) > 0, splice(text, pattern, found["value"])).otherwise(text)
-        return F.struct(new_text.alias("text"), F.array_compact(found["kind"]).alias("kinds"))
+        joined = F.transform(found, lambda pieces: F.array_join(pieces["value"], ""))
+        new_text = F.when(F.size(found) > 0, splice(text, pattern, joined)).otherwise(text)
+        kinds = F.array_compact(F.flatten(found)["kind"])
+        return F.struct(new_text.alias("text"), kinds.alias("kinds"))
+
+    return let(F.transform(values, replaced_pieces), rewritten)
 
-    found = F.transform(values, lambda value: _replacement(value, secret, formats, inverse))
-    return let(found, rewritten)
 
+def _computed_here(value: Column) -> Column:
+    """Spark would inline the value into a later Python function, and then fail to evaluate it."""
+    return F.explode(F.array(value))
 
-def _replacement(value: Column, secret: str, formats: Sequence[Format], inverse: bool) -> Column:
-    """A match's ``kind`` and its pseudonym as ``value``; or null and itself if it is not valid."""
+
+def _replacement(
+    value: Column, is_candidate: Column, secret: str, formats: Sequence[Format], inverse: bool
+) -> Column:
+    """A value's ``kind`` and its pseudonym as ``value``; or null and itself if it is not valid."""
 
     def in_format(number: Column) -> Column:
         def own(part: Callable[[Format], Column | str]) -> Column:
@@ -77,4 +100,4 @@ def _replacement(value: Column, secret: str, formats: Sequence[Format], inverse:
         F.when(value.rlike(f"^(?:{format_.pattern})$"), F.when(format_.is_valid(value), number))
         for number, format_ in enumerate(formats)
     )
-    return let(F.coalesce(*fits), in_format)
+    return let(F.when(is_candidate, F.coalesce(*fits)), in_format)

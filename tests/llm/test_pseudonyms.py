@@ -17,6 +17,7 @@ from halfstar.session import scoped_settings
 from halfstar.sources.tables import literal_table
 from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, stored_rows, with_clashing_columns
+from tests.llm.plain_pseudonyms import PlainPseudonyms, luhn_sum
 
 KEY = "a key for tests"
 
@@ -42,10 +43,14 @@ VALUES = {
     "31.12.2099": "date",
     "January 1, 1900": "date",
     "7 March 1985": "date",
+    "4111.1111.1111.1111": "card",
+    "123 45 6789": "ssn",
+    "gb82 west 1234 5698 7654 32": "iban",
 }
 LOOK_ALIKES = (
     "378282246310006 GB83WEST12345698765432 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29 1899-12-31 "
-    "3.1415926535897932 a4111111111111111 12345678901234567890 4.0 @home 1,000,000 1700000000004"
+    "3.1415926535897932 a4111111111111111 12345678901234567890 4.0 @home 1,000,000 1700000000004, "
+    "2018 2019 2020 2021, 1997 1998 1999 2000 2001 2002, order 123456789, they may 3 times"
 )
 
 
@@ -54,11 +59,6 @@ def rewrite(spark, texts, key=KEY, inverse=False):
     return [row["text"] for row in sorted(found.collect())]
 
 
-def luhn_sum(number):
-    digits = map(int, reversed(re.findall(r"\d", number)))
-    return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits))
-
-
 def test_the_network_permutes_a_whole_domain_and_is_undone(spark):
     radices, tweak = F.lit([7, 10, 3]), F.lit("tweak")
     domain = [list(digits) for digits in itertools.product(range(7), range(10), range(3))]
@@ -121,6 +121,67 @@ def test_a_value_is_hidden_whatever_stands_beside_it(spark):
         assert hidden[0] != value and hidden == [frame.format(hidden[0]) for frame in frames]
 
 
+def valid_cards(n_cards):
+    draw = random.Random(0)
+    numbers = (str(draw.randrange(3 * 10**15, 7 * 10**15)) for _ in itertools.count())
+    valid = (number for number in numbers if luhn_sum(number) % 10 == 0)
+    return [" ".join(re.findall("....", number)) for number in itertools.islice(valid, n_cards)]
+
+
+def test_a_card_keeps_its_pseudonym_among_numbers_that_overlap_it(spark):
+    frames = ["{}", "2020 {}", "{} 2027", "1999 2000 {} 2001", "card_{}_old", "March 3, {}"]
+    frames += ["555 123 {}", "123 45 {}", "+49 30 123 {}", "{0} {0}", "{0} {0} {0}"]
+    cards = valid_cards(100)
+    hidden = rewrite(spark, [frame.format(card) for card in cards for frame in frames])
+    for card, own in zip(cards, itertools.batched(hidden, len(frames))):
+        assert own[0] != card and own == tuple(frame.format(own[0]) for frame in frames)
+
+
+def test_where_two_overlapping_cards_pass_the_check_no_group_stays(spark):
+    text = "4008 4111 1111 1111 1111"
+    assert luhn_sum(text[:19]) % 10 == luhn_sum(text[5:]) % 10 == 0
+    [hidden] = rewrite(spark, [text])
+    assert all(old != new for old, new in zip(text.split(), hidden.split(), strict=True))
+
+
+def test_other_spellings_of_a_value_get_the_same_pseudonym(spark):
+    spellings = [
+        ["4111111111111111", "card_4111111111111111", "4111.1111.1111.1111"],
+        ["123-45-6789", "ssn 123 45 6789", "SSN: 123456789"],
+        ["March 3, 1985", "march 3, 1985", "MARCH 3, 1985"],
+        ["GB82WEST12345698765432", "gb82west12345698765432", "GB82 West 1234 5698 7654 32"],
+    ]
+    hidden = rewrite(spark, sum(spellings, []))
+    for texts, own in zip(spellings, itertools.batched(hidden, 3)):
+        assert len({re.sub(r"^card_|^ssn|\W", "", text.lower()) for text in own}) == 1
+        assert all(old != new and old.islower() == new.islower() for old, new in zip(texts, own))
+
+
+def test_texts_equal_those_of_a_plain_finder_and_network(spark):
+    draw, cards = random.Random(1), valid_cards(50)
+    makers = [
+        lambda: draw.choice(cards).replace(" ", draw.choice(["", " ", "-", "."])),
+        lambda: " ".join(f"{draw.randrange(10**4):04}" for _ in range(draw.randint(1, 9))),
+        lambda: f"{draw.randrange(1890, 2110)} {draw.choice(cards)} {draw.randrange(1000, 9999)}",
+        lambda: str(draw.randrange(10**12, 10**15)),
+        lambda: f"{draw.randrange(1000):03}-{draw.randrange(30):02}-{draw.randrange(10**4):04}",
+        lambda: ".".join(str(draw.randrange(280)) for _ in range(4)),
+        lambda: f"{draw.randrange(1890, 2110)}-{draw.randint(1, 13):02}-{draw.randint(1, 31):02}",
+        lambda: f"({draw.randrange(1000):03}) 555-{draw.randrange(10**4):04}",
+        lambda: f"Kim.{draw.randrange(99)}@mail{draw.randrange(9)}.example",
+        lambda: f"DE{draw.choice([88, 89])}370400440532013000",
+        lambda: "plain words",
+    ]
+    texts = [", ".join(draw.choice(makers)() for _ in range(8)) for _ in range(300)]
+    assert rewrite(spark, texts) == list(map(PlainPseudonyms(KEY).rewrite, texts))
+
+
+def test_a_very_long_list_of_cards(spark):
+    cards = valid_cards(3000)
+    apart, together = rewrite(spark, [", ".join(cards), " ".join(["2020", *cards])])
+    assert together == f"2020 {apart.replace(',', '')}"
+
+
 def test_values_are_hidden_and_stay_linked_in_prose_without_spaces(spark):
     values = [value for value in VALUES if value.isascii()] + ["ann@example.org"]
     frames = ["{}", "あ" * 70 + "{}です", "号码是{}或者", "번호는{}입니다", "โทร{}ได้", "{0}または{0}"]
@@ -202,6 +263,8 @@ def test_the_job_hides_all_personal_data_without_python_or_a_shuffle(spark, medi
 
 def test_a_missing_key_is_not_passed_over(spark):
     with pytest.warns(UserWarning, match=KEY_SETTING):
+        pseudonym_key(spark, trial_key=KEY)
+    with pytest.raises(ValueError, match=KEY_SETTING):
         pseudonym_key(spark)
     with pytest.raises(ValueError):
         rewrite(spark, ["text"], key="")
