@@ -2,9 +2,11 @@
 
 A stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
 of corpus tables. All but the last return the columns that they were given. Every stage accepts an
-empty table, nulls in any column, repeated rows and further columns.
+empty table, nulls in any column, repeated rows and further columns of any name, and stages can be
+chained in any order without storing their results.
 
-``run`` returns the plan. ``build_training_set`` also stores the sequences, and can be resumed.
+``run`` returns the plan. ``build_training_set`` also stores the sequences, and can be resumed. It
+needs the key of the pseudonyms, for which ``run`` and the single stages have a public stand-in.
 """
 
 from collections.abc import Callable
@@ -13,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.cli import main
-from halfstar.llm.corpus import pseudonym_key, read_table
+from halfstar.llm.corpus import TRIAL_KEY, pseudonym_key, read_table
 from halfstar.llm.decontamination import drop_contaminated
 from halfstar.llm.language import fit_language_model, keep_identified
 from halfstar.llm.packing import assemble_sequences, count_tokens, plan_sequences, training_costs
-from halfstar.llm.pseudonyms import with_pseudonyms
+from halfstar.llm.pseudonyms import replace_personal_data
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.vocabularies import read_byte_pairs
 from halfstar.sources.tables import literal_table
@@ -28,29 +30,42 @@ from halfstar.sources.workspace import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop the texts that are in none of them.
 
-    Null texts and texts without a letter go. A row's own ``lang`` does not decide, and stays.
+    Null texts and texts without a letter go, and a very long text has the language of its bulk.
+    A row's own ``lang`` does not decide, and stays.
     """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Repeated rows are copies too."""
+    """Keep the row with the smallest id of each SimHash group. Repeated rows are copies too.
+
+    Null and empty texts form one group. A very long text's fingerprint is of all its words.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that contain an item of ``benchmark``. Null and empty texts stay.
+
+    A very long text is searched to its end, and each repeated row is judged on its own.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with pseudonyms in its text and ``n_chars`` to match. Null stays null."""
-    rewritten = docs.withColumn("text", with_pseudonyms("text", pseudonym_key(spark))["text"])
+    """Keep every row, with pseudonyms in its text and ``n_chars`` to match.
+
+    Null and empty texts stay so, and a very long one is rewritten to its end.
+    """
+    rewritten = replace_personal_data(docs, pseudonym_key(spark, TRIAL_KEY))
     return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in a training sequence. A null text is its end token alone."""
+    """Place the tokens of every row in a training sequence.
+
+    A null or empty text is its end token alone, and a very long one fills several sequences.
+    """
     return plan_sequences(count_tokens(docs, read_byte_pairs()), training_costs())
 
 
@@ -75,8 +90,10 @@ def build_training_set(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     """Store every stage's result and then the token sequences; list each table's rows and folder.
 
     A table counts only once it is complete. Called again with the same ``out_dir``, the job goes
-    on after the last such table, so another corpus or key needs another ``out_dir``.
+    on after the last such table, so another corpus or key needs another ``out_dir``. A session
+    without a key for the pseudonyms is refused before any work is done.
     """
+    pseudonym_key(spark)
     report = []
 
     def stored(name: str, build: Callable[..., DataFrame], *arguments) -> DataFrame:
