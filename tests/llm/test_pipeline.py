@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from halfstar.llm.corpus import KEY_SETTING
+from halfstar.llm.secret_scan import find_secrets
 from halfstar.llm.vocabularies import read_byte_pairs
 from halfstar.session import scoped_settings
 from halfstar.sources.workspace import materialize
@@ -62,6 +63,20 @@ def test_no_rows_pass_every_stage(spark, corpus_dir):
     assert not any(stage_results(spark, documents(spark, []), corpus_dir))
 
 
+def test_stages_follow_the_pseudonyms_without_being_stored(spark, corpus_dir):
+    hidden = corpus_pipeline.hide_personal_data(spark, documents(spark, ROWS), corpus_dir)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, hidden, corpus_dir)
+    packed = corpus_pipeline.pack_into_sequences(spark, clean, corpus_dir).collect()
+    assert sorted(row["doc_id"] for row in packed) == [row[0] for row in ROWS if row != LEAK]
+    assert len(find_secrets(hidden).collect()) == len(ROWS)
+
+
+def test_no_training_set_is_built_without_a_key(spark, corpus_dir, tmp_path):
+    with scoped_settings(spark, {KEY_SETTING: ""}), pytest.raises(ValueError, match=KEY_SETTING):
+        corpus_pipeline.build_training_set(spark, corpus_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_run_packs_what_the_stages_keep(spark, corpus_dir):
     packed = corpus_pipeline.run(spark, corpus_dir).collect()
     assert sorted(row["doc_id"] for row in packed) == [row[0] for row in [*CLEAN, PRIVATE]]
