@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from halfstar.session import shuffle_partitions
 
@@ -101,7 +102,10 @@ def _salt_hot_keys(
 
     is_hot = fingerprint.isin(*hot)
     n_salts = math.ceil(max(hot.values()) / piece)
-    # The input partition tells apart even exact copies, and is the same when a task is retried.
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    # Ids and times tell apart the rows of one input partition, and that partition tells apart even
+    # exact copies. Unlike a row's place or a sum of floats, both stay the same in a retried task.
+    numbers = (field.name for field in rows.schema if isinstance(field.dataType, IntegralType))
+    draw = F.hash(fingerprint, *(f"`{name}`" for name in numbers)).cast("bigint")
+    salt = F.when(is_hot, F.pmod(draw + F.spark_partition_id(), n_salts).cast("int")).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
     return rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(every_salt))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import having, lacking, lookup
 from halfstar.operators.ranking import top_k_per_group
+from halfstar.operators.similarity import pair_slices
 from halfstar.plans import exploration, loading, modelling, modelling_sql
 from halfstar.session import scoped_settings
 from tests.helpers import NO_BROADCAST, assert_matches_sql, assert_same_rows, executed_plan
@@ -57,6 +58,26 @@ def test_salting_spreads_a_hot_key_and_changes_no_result(spark, skewed, how):
         assert_same_rows(salted, plain)
 
 
+def test_a_hot_key_is_spread_even_if_it_arrives_in_one_partition(spark, skewed):
+    rows, table = skewed.repartition("movie_id"), spark.range(2000).toDF("movie_id")
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(lookup(rows, table, "movie_id", salt_by=skewed)) < 0.1
+
+
+def test_the_block_pairs_of_a_heavy_user_are_made_by_many_tasks(spark):
+    slices = spark.range(400).selectExpr(
+        "if(id < 100, 0, id) AS user_id",
+        "id % 100 AS block",
+        "1 AS shards",
+        "sequence(id, id + 9) AS movie_id",
+        "array_repeat(3D, 10) AS rating",
+    )
+    paired = pair_slices(slices, lane_ratings=1000).select("user_id", "block_a", "block_b")
+    of_heavy_user = [(0, a, b) for b in range(100) for a in range(b + 1)]
+    assert_same_rows(paired, of_heavy_user + [(n, n % 100, n % 100) for n in range(100, 400)])
+    assert largest_task_share(paired) < 0.25
+
+
 def test_a_small_table_is_broadcast_and_not_salted(spark):
     rows = spark.range(60_000).selectExpr("id % 2 AS movie_id")
     table = spark.range(5).selectExpr("id AS movie_id", "id AS x")
