@@ -29,6 +29,10 @@ from halfstar.sources.workspace import materialize
 # A shard has about this many pages, or this much visible text, at most.
 SHARD_PAGES = 1 << 14
 SHARD_BYTES = 16 << 20
+# To keep all tasks busy, a host with a large share of the pages gets further shards, within limits.
+SHARDS_PER_TASK = 3
+MIN_SHARD_PAGES = 200
+MAX_SPREAD = 128
 # Enough to tell how much of a page is visible without reading its structure.
 MARKUP_PATTERN = r"(?is)<(?:(script|style)\b.*?(?:</\1|\z)|[a-z/!][^>]*+>?)"
 HOST_PATTERN = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
@@ -99,8 +103,12 @@ def _deal_into_shards(pages: DataFrame, shard_pages: int) -> GroupedData:
     sizes = F.count("*").alias("host_pages"), F.sum(visible).alias("host_bytes")
     hosts = materialize(located.groupBy("host").agg(*sizes))
     load = F.greatest(F.col("host_pages") / shard_pages, F.col("host_bytes") / SHARD_BYTES)
-    large = materialize(hosts.where(load > 1).withColumn("n_shards", F.ceil(load)))
-    n_tasks = math.ceil(hosts.agg(F.sum(load)).first()[0] or 0)
+    full_shards, n_pages = hosts.agg(F.sum(load), F.sum("host_pages")).first()
+    n_tasks = max(math.ceil(full_shards or 0), shuffle_partitions(pages.sparkSession))
+    even_pages = max((n_pages or 0) / (SHARDS_PER_TASK * n_tasks), MIN_SHARD_PAGES)
+    spread = F.least(F.col("host_pages") / even_pages, F.lit(MAX_SPREAD))
+    n_shards = F.ceil(F.greatest(load, spread))
+    large = materialize(hosts.withColumn("n_shards", n_shards).where("n_shards > 1"))
 
     # The input partition tells apart even rows that are repeated exactly.
     draw = F.xxhash64("page_id", "url", "html", F.spark_partition_id())
@@ -110,7 +118,7 @@ def _deal_into_shards(pages: DataFrame, shard_pages: int) -> GroupedData:
         lookup(read, large, "host", salt_by=located)
         .withColumn("shard", F.pmod("draw", F.coalesce("n_shards", F.lit(1))))
         .drop("draw")
-        .repartition(max(n_tasks, shuffle_partitions(pages.sparkSession)), *SHARD)
+        .repartition(n_tasks, *SHARD)
         .groupBy(*SHARD)
     )
 
