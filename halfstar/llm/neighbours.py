@@ -53,7 +53,8 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. Every vector is indexed, a query never finds its
     own id, and ``score`` is exact in double precision. Ties go to the smaller ``vec_id``. A larger
-    ``relaxation`` prunes more shards and branches and may miss neighbours; 1 is exact search.
+    ``relaxation`` prunes more shards and branches. It may miss neighbours, but never one of a
+    query's best ``k / relaxation``; 1 is exact search.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
     non-finite component. Only vectors of equal dimension are compared. Repeated rows count once,
@@ -113,20 +114,21 @@ class VectorIndex:
             return {"shard": maps[dimensions].homes_of(_matrix(rows), rows["draw"].to_numpy())}
 
         def at_home(shard: pa.Table, block: pa.Table) -> dict[str, pa.Array]:
-            best = _search(shard, block, k, relaxation, np.full(len(block), -np.inf))
+            best = _search(shard, block, k, relaxation, bars=-np.inf)
             shard_map = maps[block["dimensions"][0].as_py()]
             route = shard_map.routes(_matrix(block), best.bars, relaxation)
-            return {"found": _listed(best), "bar": best.bars, "route": route}
+            return {"found": _listed(best), "bars": list(best.bars.T), "route": route}
 
         def away(shard: pa.Table, block: pa.Table) -> dict[str, pa.Array]:
-            return {"found": _listed(_search(shard, block, k, relaxation, block["bar"].to_numpy()))}
+            bars = _matrix(block, "bars").T
+            return {"found": _listed(_search(shard, block, k, relaxation, bars))}
 
         queries = _usable(queries).where(F.col("dimensions").isin(list(maps))).distinct()
         homed = materialize(_extended(queries, send_home, "shard BIGINT"))
-        added = f"found {FOUND_TYPE}, bar DOUBLE, route {ROUTE_TYPE}"
+        added = f"found {FOUND_TYPE}, bars ARRAY<DOUBLE>, route {ROUTE_TYPE}"
         first = materialize(self._visit(homed, at_home, added))
 
-        query = ("vec_id", "embedding", "dimensions", "draw", "bar")
+        query = ("vec_id", "embedding", "dimensions", "draw", "bars")
         runs = first.select(*query, F.col("shard").alias("home"), F.inline("route"))
         stops = runs.withColumn("shard", F.explode(F.sequence("first", "last")))
         visitors = stops.where("shard != home").select(*query, "shard")
@@ -217,10 +219,10 @@ def _map_shards(
 
 
 def _search(
-    shard: pa.Table, block: pa.Table, k: int, relaxation: float, bars: np.ndarray
+    shard: pa.Table, block: pa.Table, k: int, relaxation: float, bars: np.ndarray | float
 ) -> Neighbours:
     if not len(shard):
-        return Neighbours(bars, k)
+        return Neighbours(len(block), k, k, bars, ids_repeat=False)
     tree = VantageTree(shard["vec_id"].to_numpy(), _matrix(shard))
     return tree.search(block["vec_id"].to_numpy(), _matrix(block), k, relaxation, bars)
 
@@ -258,6 +260,6 @@ def _columns(rows: pa.Table | pa.RecordBatch) -> dict[str, pa.Array]:
     return dict(zip(rows.column_names, rows.columns))
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    components = pc.list_flatten(rows["embedding"]).to_numpy()
+def _matrix(rows: pa.Table | pa.RecordBatch, column: str = "embedding") -> np.ndarray:
+    components = pc.list_flatten(rows[column]).to_numpy()
     return components.astype(np.float64).reshape(len(rows), -1)

@@ -7,6 +7,7 @@ which rank them as their inner products do. Vectors of very different lengths ar
 bands, so that a long one loosens no bound but that of its own band.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -39,21 +40,32 @@ def angles(directions: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(directions @ others.T, -1, 1))
 
 
-def projection_bound(angle: np.ndarray, shortest: np.ndarray, longest: np.ndarray) -> np.ndarray:
-    """The most that a vector of such a length, and at least this far from a query, projects."""
-    cosine = np.cos(np.clip(angle - ANGLE_SLACK, 0, np.pi)) + COSINE_SLACK
-    return cosine * np.where(cosine > 0, longest, shortest)
+def is_promising(
+    gap: np.ndarray, shortest: np.ndarray, longest: np.ndarray, bars: np.ndarray, relaxation: float
+) -> np.ndarray:
+    """Whether to look at vectors of such lengths, at an angle of at least ``gap`` to a query.
+
+    They are skipped if they would miss the list at ``relaxation`` times that angle. Where all
+    neighbours are about equally far, that alone would skip nearly everything. So they must also be
+    sure to miss the head of the list. ``bars`` are those of ``Neighbours``.
+    """
+
+    def projection(angle: np.ndarray) -> np.ndarray:
+        cosine = np.cos(np.clip(angle - ANGLE_SLACK, 0, np.pi)) + COSINE_SLACK
+        return cosine * np.where(cosine > 0, longest, shortest)
+
+    list_bar, head_bar = bars
+    return (projection(gap * relaxation) >= list_bar) | (projection(gap) >= head_bar)
 
 
 class _Node(NamedTuple):
-    """A leaf of ``members``, or two ``sides``.
+    """The least and greatest of its vectors' ``lengths``, and their ``members`` or two ``sides``.
 
     These lie within and beyond ``radius`` of the ``vantage`` point. Without one, they hold the
     longer and the shorter vectors.
     """
 
-    shortest: float
-    longest: float
+    lengths: tuple[float, float]
     members: np.ndarray | None = None
     sides: tuple["_Node", ...] = ()
     vantage: np.ndarray | None = None
@@ -78,21 +90,21 @@ class VantageTree:
         relaxation: float,
         bars: np.ndarray | float = -np.inf,
     ) -> "Neighbours":
-        """Each query's ``k`` best ids other than its own, of those that project up to its bar.
+        """Each query's ``k`` best ids other than its own. An id counts with its best vector.
 
-        Nothing on the far side of a split is nearer to a query than the split's border. That side
-        is skipped if, at ``relaxation`` times that angle, it could not reach the query's k-th
-        neighbour so far. A factor of 1 is exact search. An id counts with its best vector.
+        Nothing on the far side of a split is nearer to a query than the split's border, and that
+        side is skipped unless it ``is_promising``. The best ``k / relaxation`` are always found, so
+        a factor of 1 is exact search. ``bars`` from a search of other vectors prune this one too.
         """
         directions = polar(queries).directions
         ids_repeat = (self._ids[1:] == self._ids[:-1]).any()
-        best = Neighbours(np.full(len(queries), bars), k, ids_repeat)
+        best = Neighbours(len(queries), k, math.ceil(k / relaxation), bars, ids_repeat)
         # Leaves remember their queries, as rounding may put one on either side of a border.
         served: dict[int, np.ndarray] = {}
 
         def scan(leaf: np.ndarray, asking: np.ndarray) -> None:
             cosines, lengths = directions[asking] @ self._directions[leaf].T, self._lengths[leaf]
-            reaches = (cosines + COSINE_SLACK) * lengths >= best.bars[asking, None]
+            reaches = (cosines + COSINE_SLACK) * lengths >= best.bars[0, asking, None]
             row, column = np.nonzero(reaches & (query_ids[asking, None] != self._ids[leaf]))
             scores = _inner_products(queries[asking], self._vectors[leaf], row, column)
             projections = (cosines[row, column] - COSINE_SLACK) * lengths[column]
@@ -101,8 +113,8 @@ class VantageTree:
 
         def visit(node: _Node, asking: np.ndarray, gap: np.ndarray, home: bool) -> None:
             """``gap`` bounds each query's angle to the node; it is negative on its own path."""
-            bound = projection_bound(gap * relaxation, node.shortest, node.longest)
-            wanted = (bound >= best.bars[asking]) & (gap < 0 if home else True)
+            wanted = is_promising(gap, *node.lengths, best.bars[:, asking], relaxation)
+            wanted &= gap < 0 if home else True
             asking, gap = asking[wanted], gap[wanted]
             if not len(asking):
                 return
@@ -126,33 +138,36 @@ class VantageTree:
     def _build(self, members: np.ndarray) -> _Node:
         """Split by length, or around the last member: the farthest from the vantage point above."""
         lengths = self._lengths[members]
-        shortest, longest = lengths.min(), lengths.max()
+        shortest, longest = extremes = lengths.min(), lengths.max()
         if len(members) <= self._leaf_size:
-            return _Node(shortest, longest, members)
+            return _Node(extremes, members)
         if longest / BAND_RATIO > shortest:
             is_long = lengths > np.sqrt(shortest) * np.sqrt(longest)
             bands = self._build(members[is_long]), self._build(members[~is_long])
-            return _Node(shortest, longest, sides=bands)
+            return _Node(extremes, sides=bands)
         vantage = self._directions[members[-1]]
         distances = angles(self._directions[members], vantage)
         order, half = np.argsort(distances, kind="stable"), len(members) // 2
         sides = self._build(members[order[:half]]), self._build(members[order[half:]])
-        return _Node(shortest, longest, None, sides, vantage, distances[order[half - 1]])
+        return _Node(extremes, None, sides, vantage, distances[order[half - 1]])
 
 
 class Neighbours:
     """Each query's best ``ids`` and ``scores`` so far, best first; ties go to the smaller id.
 
-    A vector whose projection on a query stays below its entry of ``bars`` cannot join its list.
+    The two rows of ``bars`` hold the projection on each query below which a vector cannot join its
+    list, and that below which it cannot join the first ``n_head`` places.
     """
 
-    def __init__(self, bars: np.ndarray, k: int, ids_repeat: bool = False):
-        self.bars = bars
-        self.ids = np.zeros((len(bars), k), np.int64)
-        self.scores = np.full((len(bars), k), np.nan)
+    def __init__(
+        self, n_queries: int, k: int, n_head: int, bars: np.ndarray | float, ids_repeat: bool
+    ):
+        self.bars = np.full((2, n_queries), bars)
+        self.ids = np.zeros((n_queries, k), np.int64)
+        self.scores = np.full((n_queries, k), np.nan)
         self.n_compared = 0
-        self._projections = np.full((len(bars), k), -np.inf)
-        self._ids_repeat = ids_repeat
+        self._projections = np.full((n_queries, k), -np.inf)
+        self._bar_places, self._ids_repeat = [k - 1, n_head - 1], ids_repeat
 
     def offer(
         self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, projections: np.ndarray
@@ -170,7 +185,8 @@ class Neighbours:
         kept = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(k)]
         self.ids[touched], self.scores[touched] = ids[kept], scores[kept]
         self._projections[touched] = projections[kept]
-        self.bars[touched] = np.maximum(self.bars[touched], projections[kept[:, -1]])
+        reached = projections[kept[:, self._bar_places]].T
+        self.bars[:, touched] = np.maximum(self.bars[:, touched], reached)
 
 
 def _inner_products(

@@ -8,7 +8,7 @@ into shards of equal size. So a shard holds many small regions, or a part of a c
 import numpy as np
 import pyarrow as pa
 
-from halfstar.llm.vantage_tree import BAND_RATIO, angles, polar, projection_bound
+from halfstar.llm.vantage_tree import BAND_RATIO, angles, is_promising, polar
 
 # There are this many bands on either side of the usual length. The outermost are open-ended.
 OUTER_BAND = 8
@@ -68,22 +68,22 @@ class ShardMap:
         return self.shards_of(self._numbers[self._homes[nearest]], draws)
 
     def routes(self, queries: np.ndarray, bars: np.ndarray, relaxation: float) -> pa.ListArray:
-        """For each query, the shards that may reach its bar, in runs from ``first`` to ``last``."""
-        directions, parts = polar(queries).directions, []
+        """For each query, the shards of promising regions, in runs from ``first`` to ``last``."""
+        directions, lengths, parts = polar(queries).directions, (self._shortest, self._longest), []
         for step in _in_steps(len(queries), len(self._numbers) + len(self._vantages)):
-            parts.append(self._runs(self._bounds(directions[step], relaxation) >= bars[step, None]))
+            gaps = self._gaps(directions[step])
+            parts.append(self._runs(is_promising(gaps, *lengths, bars[:, step, None], relaxation)))
         return pa.concat_arrays(parts)
 
-    def _bounds(self, directions: np.ndarray, relaxation: float) -> np.ndarray:
-        """The most that each region may project on each direction, by the triangle inequality.
+    def _gaps(self, directions: np.ndarray) -> np.ndarray:
+        """The least angle between each direction and each region, by the triangle inequality.
 
-        Its vectors lie within its radius of its vantage point, and no nearer to any other.
+        A region lies within its radius of its vantage point, and no nearer to any other.
         """
         to_vantages = angles(directions, self._vantages)
         to_own = to_vantages[:, self._cells]
         past_nearest = to_own - to_vantages.min(axis=1, keepdims=True)
-        gaps = np.maximum(to_own - self._radii, past_nearest / 2)
-        return projection_bound(gaps * relaxation, self._shortest, self._longest)
+        return np.maximum(to_own - self._radii, past_nearest / 2)
 
     def _runs(self, is_wanted: np.ndarray) -> pa.ListArray:
         """The shards of each row's wanted regions, with runs that touch or overlap joined."""

@@ -12,6 +12,9 @@ from halfstar.sources.workspace import materialize
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import embeddings, stored_rows, with_clashing_columns
 
+CLUSTERED = ["clusters", "uneven clusters", "tiny clusters"]
+SHAPES = [*CLUSTERED, "few dimensions", "noise", "uneven lengths"]
+
 
 def brute_force(rows, queries, k):
     for query_id, query in queries:
@@ -25,6 +28,11 @@ def cloud(shape, n=6000):
     draw = np.random.default_rng(0)
     if shape == "clusters":
         return draw.normal(size=(30, 64))[draw.integers(30, size=n)] + draw.normal(0, 0.2, (n, 64))
+    if shape == "uneven clusters":
+        centres = draw.normal(size=(30, 64)) * draw.uniform(1, 10, (30, 1))
+        return centres[draw.integers(30, size=n)] + draw.normal(0, 0.2, (n, 64))
+    if shape == "tiny clusters":
+        return draw.normal(size=(n // 5, 8)).repeat(5, axis=0) + draw.normal(0, 0.01, (n, 8))
     if shape == "uneven lengths":
         return draw.normal(size=(n, 16)) * draw.lognormal(size=(n, 1))
     vectors = draw.normal(size=(n, {"few dimensions": 4, "noise": 64}[shape]))
@@ -52,19 +60,27 @@ def vectors_and_queries(spark, vectors):
     return table, table.where("vec_id % 20 = 0")
 
 
-@pytest.mark.parametrize("shape", ["clusters", "few dimensions", "noise", "uneven lengths"])
+@pytest.mark.parametrize("shape", SHAPES)
 def test_factor_one_is_exact_and_the_default_keeps_recall(shape):
     assert search(cloud(shape), 1)[0] == 1
     assert search(cloud(shape), RELAXATION)[0] >= 0.9
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_the_head_of_every_list_is_exact_however_far_the_query(shape):
+    vectors = cloud(shape)
+    ids, queries = np.arange(len(vectors)), np.append(vectors[::40], -vectors[::40], axis=0)
+    found = VantageTree(ids, vectors).search(np.full(len(queries), -1), queries, 20, relaxation=4)
+    assert found.ids[:, :5].tolist() == np.argsort(-queries @ vectors.T)[:, :5].tolist()
+
+
 @pytest.mark.parametrize("shape", ["clusters", "few dimensions"])
 def test_a_larger_factor_compares_less(shape):
     exact, default, loose = (search(cloud(shape), factor)[1] for factor in (1, RELAXATION, 20))
     assert 1 > exact > default > loose
 
 
-@pytest.mark.parametrize("shape", ["clusters", "few dimensions", "noise", "uneven lengths"])
+@pytest.mark.parametrize("shape", SHAPES)
 @pytest.mark.parametrize("stretch", [1e-9, 1.9, 3, 10, 100])
 def test_one_vector_of_another_length_costs_no_recall(shape, stretch):
     vectors = cloud(shape)
@@ -72,7 +88,7 @@ def test_one_vector_of_another_length_costs_no_recall(shape, stretch):
     assert search(vectors, 1)[0] == 1 and search(vectors, RELAXATION)[0] >= 0.9
 
 
-@pytest.mark.parametrize("shape", ["clusters", "few dimensions", "noise", "uneven lengths"])
+@pytest.mark.parametrize("shape", SHAPES)
 def test_queries_are_routed_to_the_shards_of_all_their_neighbours(shape):
     vectors = cloud(shape)
     regions, queries = Regions(vectors[::32]), np.append(vectors[::20], -vectors[::20], axis=0)
@@ -85,14 +101,15 @@ def test_queries_are_routed_to_the_shards_of_all_their_neighbours(shape):
 
     projections = polar(queries).directions @ vectors.T
     bars = np.sort(projections)[:, -20]
-    for own, bar, route in zip(projections, bars, shard_map.routes(queries, bars, 1).to_pylist()):
+    routes = shard_map.routes(queries, np.stack([bars, bars]), relaxation=1)
+    for own, bar, route in zip(projections, bars, routes.to_pylist()):
         visited = [shard for run in route for shard in range(run["first"], run["last"] + 1)]
         assert len(visited) == len(set(visited)) and set(shards[own >= bar]) <= set(visited)
 
 
 @pytest.mark.parametrize(
     ("shape", "relaxation", "least_recall"),
-    [("clusters", RELAXATION, 0.9), ("noise", RELAXATION, 0.9), ("uneven lengths", 1, 1)],
+    [*((shape, RELAXATION, 0.9) for shape in (*CLUSTERED, "noise")), ("uneven lengths", 1, 1)],
 )
 def test_many_shards_keep_the_recall_beside_longer_vectors(spark, shape, relaxation, least_recall):
     vectors = cloud(shape)
