@@ -18,6 +18,7 @@ Jobs = Mapping[str, Callable[..., DataFrame]]
 
 SHOWN_ROWS = 20
 
+OPTION_TYPES = {int: int, float: float, float | None: float}
 OPTION_HELP = {
     "data_dir": "folder of the Parquet tables",
     "out_dir": "folder for what the job stores",
@@ -61,7 +62,8 @@ def build_parser(jobs: Jobs | None = None, program: str = "halfstar") -> argpars
         for parameter in parameters:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=parameter.annotation if parameter.annotation in (int, float) else str,
+                type=OPTION_TYPES.get(parameter.annotation, str),
+                nargs="+" if isinstance(parameter.default, tuple) else None,
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
                 help=OPTION_HELP.get(parameter.name, "default: %(default)s"),

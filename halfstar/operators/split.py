@@ -100,7 +100,8 @@ def stratified_draw(
     """Draw exactly ``ceil(fraction * n)`` of the ``n`` rows in each rating quartile, at random.
 
     The draw depends on the rows and the seed alone. ``row_key`` names columns that are unique
-    together; without it, equal rows are told apart by numbering them, which costs a shuffle.
+    together; without it, equal rows are told apart by numbering them, which costs a shuffle. A
+    second draw from what the first one left needs another seed or key.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")

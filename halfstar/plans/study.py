@@ -6,15 +6,21 @@
                               +-- dev --+-- exploratory tables           |
                                         +--75/25--+-- train -- models ---+-- ledger
                                                   +-- test --- lambda sweep
+
+The classic study makes its second split on genre rows, so a rating of a movie with several genres
+can be in both train and test. With the split unit ``rating``, such rows stay together.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS, is_valid_rating
-from halfstar.functions.statistics import stable
+from halfstar.functions.statistics import DEFAULT_REG_PARAM, stable
 from halfstar.models import evaluation, tuning
-from halfstar.models.effects import ALL_TERMS, REGULARIZED_TERMS
+from halfstar.models.effects import ALL_TERMS, REGULARIZED_TERMS, Variant
 from halfstar.operators import cleaning, profile, split
 from halfstar.operators.joins import union_all
 from halfstar.operators.split import DEFAULT_SEED, TEST_FRACTION, VALIDATION_FRACTION
@@ -29,6 +35,8 @@ PREPARED_COLUMNS = (*RATING_COLUMNS, "rating_year", "title", "release_year", "ge
 # No model reads titles, and they would be most of the bytes in the model's tables.
 MODEL_COLUMNS = (*RATING_COLUMNS, "rating_year", "release_year", "genre")
 
+GENRE_ROW, RATING = SPLIT_UNITS = ("genre_row", "rating")
+
 CLEANED_PREVIEW_ROWS = 6
 
 # The tables of the written report in their order of appearance, each with the order of its rows.
@@ -57,29 +65,98 @@ REPORT_TABLES = {
 
 
 def prepare_holdout_tables(
-    spark: SparkSession, ratings_file: str, movies_file: str, out_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    ratings_file: str,
+    movies_file: str,
+    out_dir: str,
+    seed: int = DEFAULT_SEED,
+    validation_fraction: float = VALIDATION_FRACTION,
 ) -> DataFrame:
     """Store cleaned ``dev`` and ``validation`` tables; dev knows every held-out user and movie."""
-    sides = _split_files(spark, ratings_file, movies_file, seed)
+    sides = _split_files(spark, ratings_file, movies_file, seed, validation_fraction)
     cleaned = {side: _genre_rows(rows).select(*PREPARED_COLUMNS) for side, rows in sides.items()}
     stored = write_tables(cleaned, out_dir)
     return union_all(rows.withColumn("side", F.lit(side)) for side, rows in stored.items())
 
 
 def rating_study(
-    spark: SparkSession, ratings_file: str, movies_file: str, out_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    ratings_file: str,
+    movies_file: str,
+    out_dir: str,
+    seed: int = DEFAULT_SEED,
+    validation_fraction: float = VALIDATION_FRACTION,
+    test_fraction: float = TEST_FRACTION,
+    split_unit: str = GENRE_ROW,
+    reg_param: float = DEFAULT_REG_PARAM,
+) -> DataFrame:
+    """Run the study and return its ledger; store its splits, profiles, tuning curve and model.
+
+    The final model uses ``reg_param`` whatever the curve says.
+    """
+    _check_options([split_unit], reg_param, validation_fraction, test_fraction)
+    sides = _split_files(spark, ratings_file, movies_file, seed, validation_fraction)
+    tables = _run_study(sides, out_dir, seed, test_fraction, split_unit, reg_param)
+    return tables["ledger"].select("step", "method", "rmse")
+
+
+def split_leak_study(
+    spark: SparkSession,
+    ratings_file: str,
+    movies_file: str,
+    out_dir: str,
+    seed: int = DEFAULT_SEED,
+    validation_fraction: float = VALIDATION_FRACTION,
+    test_fraction: float = TEST_FRACTION,
+    split_units: Sequence[str] = SPLIT_UNITS,
+    reg_param: float | None = None,
 ) -> DataFrame:
-    """Run the study and return its ledger; store its splits, profiles, tuning curve and model."""
-    sides = _split_files(spark, ratings_file, movies_file, seed)
-    return _run_study(sides, out_dir, seed)["ledger"].select("step", "method", "rmse")
+    """Compare the ledgers of split units, to see how far a leak flatters the test error.
+
+    All units share one ``validation`` table, which only the last step reads. Each gets a folder
+    with its splits, tuning curve and final model. That model uses the best lambda of its own curve
+    unless ``reg_param`` is given. Of the ``n`` scored genre rows, ``n_leaked`` belong to a rating
+    that the unit's train table has too.
+    """
+    _check_options(split_units, reg_param, validation_fraction, test_fraction)
+    sides = _split_files(spark, ratings_file, movies_file, seed, validation_fraction)
+    validation = write_table(_model_rows(sides["validation"]), f"{out_dir}/validation")
+
+    def ledger_of(unit: str) -> DataFrame:
+        folder = f"{out_dir}/{unit}"
+        splits = write_tables(_split_dev(sides["dev"], seed, test_fraction, unit), folder)
+        scores = _fit_and_score(folder, reg_param, **splits, validation=validation)
+        used = scores["best_lambda"].first()["reg_param"] if reg_param is None else reg_param
+        in_test, in_validation = _count_leaked(**splits, validation=validation)
+        is_plain = F.col("method").isin(*evaluation.STEPWISE_METHODS)
+        is_last = F.col("method") == evaluation.VALIDATION_METHOD
+        return scores["ledger"].withColumns({
+            "split_unit": F.lit(unit),
+            "reg_param": F.when(is_plain, evaluation.PLAIN.reg_param).otherwise(used),
+            "n_leaked": F.when(is_last, in_validation).otherwise(in_test).cast("bigint"),
+        })
+
+    ledgers = union_all(run_together(spark, [partial(ledger_of, unit) for unit in split_units]))
+    columns = ("split_unit", "step", "method", "reg_param", "n", "n_leaked", "rmse")
+    in_order = ledgers.select(*columns).coalesce(1).sortWithinPartitions("split_unit", "step")
+    return write_table(in_order, f"{out_dir}/ledgers")
 
 
 def report_tables(
-    spark: SparkSession, ratings_file: str, movies_file: str, out_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    ratings_file: str,
+    movies_file: str,
+    out_dir: str,
+    seed: int = DEFAULT_SEED,
+    validation_fraction: float = VALIDATION_FRACTION,
+    test_fraction: float = TEST_FRACTION,
+    split_unit: str = GENRE_ROW,
+    reg_param: float = DEFAULT_REG_PARAM,
 ) -> DataFrame:
     """Run the study and store every table and chart series of its report; return their cells."""
-    sides = _split_files(spark, ratings_file, movies_file, seed)
-    tables = _run_study(sides, out_dir, seed)
+    _check_options([split_unit], reg_param, validation_fraction, test_fraction)
+    sides = _split_files(spark, ratings_file, movies_file, seed, validation_fraction)
+    tables = _run_study(sides, out_dir, seed, test_fraction, split_unit, reg_param)
 
     joined = sides["dev"].select(*profile.JOINED_COLUMNS)
     dated = cleaning.with_rating_year(sides["dev"].select(*joined.columns, "release_year"))
@@ -98,8 +175,18 @@ def report_tables(
     return _as_cells(tables)
 
 
+def _check_options(units: Sequence[str], reg_param: float | None, *fractions: float) -> None:
+    """Refuse wrong options before hours of work depend on them."""
+    if not units or len(set(units) & set(SPLIT_UNITS)) != len(units):
+        raise ValueError(f"Split units are one or both of {SPLIT_UNITS}, not {units}")
+    if not all(0 < fraction < 1 for fraction in fractions):
+        raise ValueError(f"Fractions lie between 0 and 1, unlike one of {fractions}")
+    if reg_param is not None and not reg_param >= 0:
+        raise ValueError(f"Lambda is zero or more, not {reg_param}")
+
+
 def _split_files(
-    spark: SparkSession, ratings_file: str, movies_file: str, seed: int
+    spark: SparkSession, ratings_file: str, movies_file: str, seed: int, fraction: float
 ) -> dict[str, DataFrame]:
     """The valid ratings with their cleaned movie, as ``dev`` and ``validation``, genres unsplit."""
     ratings = read_ratings(spark, ratings_file).where(is_valid_rating())
@@ -112,10 +199,28 @@ def _split_files(
         salt_by=skim_movie_ids(spark, ratings_file),
     )
     sides = ("dev", "validation")
-    return _by_side(split.holdout(joined, VALIDATION_FRACTION, sides, seed, JOINED_KEY), sides)
+    return _by_side(split.holdout(joined, fraction, sides, seed, JOINED_KEY), sides)
 
 
-def _run_study(sides: dict[str, DataFrame], out_dir: str, seed: int) -> dict[str, DataFrame]:
+def _split_dev(dev: DataFrame, seed: int, fraction: float, unit: str) -> dict[str, DataFrame]:
+    """The genre rows of ``train`` and ``test``, drawn one by one or by whole ratings."""
+    sides, rows = ("train", "test"), dev.drop("title")
+    if unit == RATING:
+        # Under the same seed, the ratings would keep the tickets of the draw for validation.
+        marked = _genre_rows(split.holdout(rows, fraction, sides, seed + 1, JOINED_KEY))
+    else:
+        marked = split.holdout(_genre_rows(rows), fraction, sides, seed, (*JOINED_KEY, "piece"))
+    return {side: own.select(*MODEL_COLUMNS) for side, own in _by_side(marked, sides).items()}
+
+
+def _run_study(
+    sides: dict[str, DataFrame],
+    out_dir: str,
+    seed: int,
+    test_fraction: float,
+    split_unit: str,
+    reg_param: float,
+) -> dict[str, DataFrame]:
     """Profile dev and, at the same time, model it. Returns the stored result tables by name."""
     dev = sides["dev"]
 
@@ -124,31 +229,46 @@ def _run_study(sides: dict[str, DataFrame], out_dir: str, seed: int) -> dict[str
         return write_tables(tables, f"{out_dir}/profile")
 
     def model() -> dict[str, DataFrame]:
-        inner = ("train", "test")
-        genre_rows = _genre_rows(dev.drop("title"))
-        marked = split.holdout(genre_rows, TEST_FRACTION, inner, seed, (*JOINED_KEY, "piece"))
-        splits = {**_by_side(marked, inner), "validation": _genre_rows(sides["validation"])}
-        narrow = {name: rows.select(*MODEL_COLUMNS) for name, rows in splits.items()}
-        return _fit_and_score(out_dir, **write_tables(narrow, f"{out_dir}/splits"))
+        splits = _split_dev(dev, seed, test_fraction, split_unit)
+        splits["validation"] = _model_rows(sides["validation"])
+        return _fit_and_score(out_dir, reg_param, **write_tables(splits, f"{out_dir}/splits"))
 
     profiles, scores = run_together(dev.sparkSession, (explore, model))
     return profiles | scores
 
 
 def _fit_and_score(
-    out_dir: str, train: DataFrame, test: DataFrame, validation: DataFrame
+    out_dir: str, reg_param: float | None, train: DataFrame, test: DataFrame, validation: DataFrame
 ) -> dict[str, DataFrame]:
-    """Fit the unshrunk model and the whole grid at once. The final lambda is fixed beforehand."""
-    final = evaluation.REGULARIZED
-    settings = sorted({evaluation.PLAIN.reg_param, final.reg_param, *tuning.LAMBDA_GRID})
-    family = tuning.fit_grid(train, None, settings, ALL_TERMS)
-    family.member(family.variants.index(final), REGULARIZED_TERMS).save(f"{out_dir}/model")
-
+    """Fit the unshrunk model and the whole grid at once. Without a lambda, the best one is used."""
+    settings = {evaluation.PLAIN.reg_param, reg_param, *tuning.LAMBDA_GRID} - {None}
+    family = tuning.fit_grid(train, None, sorted(map(float, settings)), ALL_TERMS)
     curve = tuning.sweep(family, test).where(F.col("reg_param").isin(*tuning.LAMBDA_GRID))
-    ledger = evaluation.ledger(family, test, validation, final=final)
-    stored = write_tables({"lambda_sweep": curve, "ledger": ledger}, out_dir)
-    best = tuning.best_setting(stored["lambda_sweep"])
-    return {**stored, "best_lambda": write_table(best, f"{out_dir}/best_lambda")}
+
+    def tune() -> dict[str, DataFrame]:
+        stored = write_table(curve, f"{out_dir}/lambda_sweep")
+        best = write_table(tuning.best_setting(stored), f"{out_dir}/best_lambda")
+        return {"lambda_sweep": stored, "best_lambda": best}
+
+    def score(final: Variant) -> dict[str, DataFrame]:
+        family.member(family.variants.index(final), REGULARIZED_TERMS).save(f"{out_dir}/model")
+        ledger = evaluation.ledger(family, test, validation, final=final)
+        return write_tables({"ledger": ledger}, out_dir)
+
+    if reg_param is None:
+        tuned = tune()
+        return tuned | score(Variant(tuned["best_lambda"].first()["reg_param"]))
+    tuned, scored = run_together(train.sparkSession, (tune, partial(score, Variant(reg_param))))
+    return tuned | scored
+
+
+def _count_leaked(train: DataFrame, **holdouts: DataFrame) -> list[int]:
+    """How many rows of each hold-out have the user, movie, stars and time of a training row."""
+    tables = {"train": train, **holdouts}
+    rows = union_all(own.withColumn("side", F.lit(side)) for side, own in tables.items())
+    counts = (F.count_if(F.col("side") == side).alias(side) for side in tables)
+    known = rows.groupBy(*RATING_COLUMNS).agg(*counts).where("train > 0")
+    return [n or 0 for n in known.agg(*map(F.sum, holdouts)).first()]
 
 
 def _by_side(rows: DataFrame, sides: tuple[str, str]) -> dict[str, DataFrame]:
@@ -160,6 +280,10 @@ def _genre_rows(joined: DataFrame) -> DataFrame:
     return cleaning.explode_genres(cleaning.with_rating_year(joined), number="piece")
 
 
+def _model_rows(joined: DataFrame) -> DataFrame:
+    return _genre_rows(joined).select(*MODEL_COLUMNS)
+
+
 def _as_cells(tables: dict[str, DataFrame]) -> DataFrame:
     """The report's small tables in one long form, ready for any renderer."""
     parts = []

@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import pytest
 
+from halfstar.cli import build_parser
 from halfstar.models.effects import EffectsModel
 from halfstar.models.evaluation import overall_error
 from halfstar.models.tuning import LAMBDA_GRID
@@ -112,3 +113,66 @@ def test_the_report_holds_every_table_in_reading_order(report):
     ]
     counts = [int(row["n"]) for row in tables["genre_frequency"].values()]
     assert counts == sorted(counts, reverse=True)
+
+
+def expected_ledger(spark, out_dir, unit, reg_param=None):
+    """A split unit's rows by brute force from its stored tables, whose curve and model must fit."""
+    names = (f"{unit}/train", f"{unit}/test", "validation")
+    train, test, validation = (spark.read.parquet(f"{out_dir}/{name}").collect() for name in names)
+    curve = {value: brute_force.rmse(test, brute_force.fit(train, value)) for value in LAMBDA_GRID}
+    assert_same_rows(spark.read.parquet(f"{out_dir}/{unit}/lambda_sweep"), curve.items())
+    used = min(curve, key=curve.get) if reg_param is None else reg_param
+    steps = [(0.0, brute_force.fit(train, 0, PLAIN_KEYS[:n]), test) for n in range(5)]
+    steps += [(used, brute_force.fit(train, used), rows) for rows in (test, validation)]
+
+    trained, ledger = {row[:4] for row in train}, []
+    for step, (value, model, rows) in enumerate(steps, start=1):
+        n_leaked = sum(row[:4] in trained for row in rows)
+        ledger.append((unit, step, value, len(rows), n_leaked, brute_force.rmse(rows, model)))
+    final = EffectsModel.load(spark, f"{out_dir}/{unit}/model")
+    rescored = overall_error(final.transform(spark.read.parquet(f"{out_dir}/validation")))
+    assert_same_rows(rescored.select("rmse"), [ledger[-1][-1:]])
+    return ledger
+
+
+def test_splitting_whole_ratings_stops_the_leak_that_flatters_the_error(
+    spark, lines, stored, tmp_path
+):
+    out_dir = f"{tmp_path}/out"
+    ledgers = study.split_leak_study(spark, *write_files(tmp_path, *lines), out_dir)
+    leaky, tight = (expected_ledger(spark, out_dir, unit) for unit in study.SPLIT_UNITS)
+    assert_same_rows(ledgers.drop("method"), leaky + tight)
+    (*_, n_leaky, flattered), (*_, n_tight, honest) = leaky[5], tight[5]
+    assert n_tight < n_leaky / 10 and flattered < honest
+
+    for name in ("genre_row/train", "genre_row/test", "validation"):
+        own = spark.read.parquet(f"{out_dir}/{name}")
+        assert_same_rows(own, stored(f"splits/{name.removeprefix('genre_row/')}"))
+    train, test = (spark.read.parquet(f"{out_dir}/rating/{side}") for side in ("train", "test"))
+    assert_same_rows(train.union(test), stored("splits/train").union(stored("splits/test")))
+    assert all(test.join(train, key, "left_anti").isEmpty() for key in ("user_id", "movie_id"))
+
+
+def test_fractions_units_and_lambda_can_be_set_on_the_command_line(spark, lines, tmp_path):
+    ratings_file, movies_file = write_files(tmp_path, *lines)
+    command = (
+        f"split_leak_study --ratings-file {ratings_file} --movies-file {movies_file} "
+        f"--out-dir {tmp_path}/out --validation-fraction 0.2 --test-fraction 0.05 "
+        "--split-units rating --reg-param 12.25"
+    )
+    parsed = vars(build_parser().parse_args(command.split()))
+    options = {name: parsed[name] for name in parsed.keys() - {"job", "result", "show", "conf"}}
+    ledger = parsed["job"](spark, **options).drop("method").collect()
+    assert_same_rows(ledger, expected_ledger(spark, f"{tmp_path}/out", "rating", 12.25))
+    n_test, n_validation = (row["n"] for row in ledger[-2:])
+    n_dev = n_test + spark.read.parquet(f"{tmp_path}/out/rating/train").count()
+    assert 0.03 < n_test / n_dev < 0.07 and 0.16 < n_validation / (n_dev + n_validation) < 0.23
+
+
+@pytest.mark.parametrize(
+    "options",
+    [{"split_units": ["user"]}, {"split_units": []}, {"test_fraction": 1}, {"reg_param": -1}],
+)
+def test_wrong_options_are_refused_before_any_file_is_read(spark, options):
+    with pytest.raises(ValueError):
+        study.split_leak_study(spark, "no ratings", "no movies", "nowhere", **options)
