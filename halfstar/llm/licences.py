@@ -20,8 +20,10 @@ from halfstar.llm.batches import whole_text
 from halfstar.llm.expressions import constant, let
 from halfstar.llm.licence_templates import TEMPLATES, Template
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are parted by all of ASCII but letters and digits. Java looks listed characters up in one
+# table, whereas it would test ranges one after the other.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+GAP_PATTERN = f"[{_SEPARATORS}]+"
 MIN_SHARE = 0.7
 # By how many words insertions and omissions may move the rest of a notice.
 MAX_DRIFT = 4
@@ -80,13 +82,13 @@ def find_licences(
 def _words(text: Column) -> Column:
     # The Kelvin sign is the one character beyond A-Z that lower case would turn into ASCII.
     kept_apart = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
-    return F.regexp_extract_all(F.lower(kept_apart), F.lit(WORD_PATTERN), 0)
+    return F.array_remove(F.split(F.lower(kept_apart), GAP_PATTERN), "")
 
 
 def _read_template(template: Template, min_share: float, max_drift: int) -> _Wording:
     words, phrases = [], []
     for number, part in enumerate(re.split(r"[\[\]]", template.wording.lower())):
-        found = re.findall(WORD_PATTERN, part)
+        found = list(filter(None, re.split(GAP_PATTERN, part)))
         if number % 2 and found:
             phrases.append(list(range(len(words), len(words) + len(found))))
         words += found
