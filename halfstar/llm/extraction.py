@@ -29,8 +29,9 @@ from halfstar.sources.workspace import materialize
 # A shard has about this many pages, or this much visible text, at most.
 SHARD_PAGES = 1 << 14
 SHARD_BYTES = 16 << 20
-# To keep all tasks busy, a host with a large share of the pages gets further shards, within limits.
-SHARDS_PER_TASK = 3
+# Shards are dealt to tasks by hash. With this many tasks for each full one, few get several.
+TASKS_PER_SHARD = 4
+# A host with more than one task's share of the pages gets further shards, within these limits.
 MIN_SHARD_PAGES = 200
 MAX_SPREAD = 128
 # Enough to tell how much of a page is visible without reading its structure.
@@ -104,8 +105,9 @@ def _deal_into_shards(pages: DataFrame, shard_pages: int) -> GroupedData:
     hosts = materialize(located.groupBy("host").agg(*sizes))
     load = F.greatest(F.col("host_pages") / shard_pages, F.col("host_bytes") / SHARD_BYTES)
     full_shards, n_pages = hosts.agg(F.sum(load), F.sum("host_pages")).first()
-    n_tasks = max(math.ceil(full_shards or 0), shuffle_partitions(pages.sparkSession))
-    even_pages = max((n_pages or 0) / (SHARDS_PER_TASK * n_tasks), MIN_SHARD_PAGES)
+    n_tasks = math.ceil(TASKS_PER_SHARD * (full_shards or 0))
+    n_tasks = max(n_tasks, shuffle_partitions(pages.sparkSession))
+    even_pages = max((n_pages or 0) / n_tasks, MIN_SHARD_PAGES)
     spread = F.least(F.col("host_pages") / even_pages, F.lit(MAX_SPREAD))
     n_shards = F.ceil(F.greatest(load, spread))
     large = materialize(hosts.withColumn("n_shards", n_shards).where("n_shards > 1"))
