@@ -5,11 +5,15 @@ allows; nothing here forces that. Beyond that size, the keys that are frequent i
 salted over many tasks. Adaptive execution splits whatever skew remains, but it goes by compressed
 bytes, so on its own it underrates a hot key whose rows look alike.
 
+Finding the frequent keys takes a scan of the key columns. A session remembers what it found, so a
+table is scanned once for each key, however many joins or iterations follow.
+
 Keys are matched null-safely, since a missing genre or year is an ordinary key. This also gives both
 inputs a shuffle of their own, without which adaptive execution would not split a partition.
 """
 
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -24,6 +28,11 @@ MAX_HOT_KEYS = 1000
 PROBED_SHARE = 0.01
 # A hot key is cut into pieces of at most this part of an average shuffle partition.
 PIECE_OF_PARTITION = 0.25
+REMEMBERED_PROBES = 128
+
+_lock = threading.Lock()
+# The counts of the latest probes, the least recently used first.
+_probes: dict[tuple, dict[int | None, int]] = {}
 
 
 def lookup(
@@ -84,7 +93,30 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 def _is_small(table: DataFrame) -> bool:
     """Whether the planner's size for a table is within the session's broadcast threshold."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _optimized_plan(table).stats().sizeInBytes() <= threshold
+
+
+def _optimized_plan(table: DataFrame):
+    return table._jdf.queryExecution().optimizedPlan()
+
+
+def _frequent_keys(keys: DataFrame) -> dict[int | None, int]:
+    """How often a sample holds each of its most frequent ``key``; under ``None``, its size.
+
+    A probe is known by its optimized plan, from which all other columns have been pruned. Its size
+    in bytes tells a folder that has been rewritten from its earlier content.
+    """
+    plan, application = _optimized_plan(keys), keys.sparkSession.sparkContext.applicationId
+    probe = (application, plan.semanticHash(), plan.stats().sizeInBytes())
+    counts = _probes.get(probe)
+    if counts is None:
+        counted = keys.sample(PROBED_SHARE, seed=0).rollup("key").count()
+        counts = dict(counted.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    with _lock:
+        _probes[probe] = _probes.pop(probe, counts)
+        if len(_probes) > REMEMBERED_PROBES:
+            del _probes[next(iter(_probes))]
+    return dict(counts)
 
 
 def _salt_hot_keys(
@@ -92,9 +124,7 @@ def _salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame] | None:
     """Deal the rows of hot keys out over salts, and copy their table rows to every salt."""
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    probed = salt_by.select(fingerprint.alias("key")).sample(PROBED_SHARE, seed=0)
-    frequent = probed.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    counts = dict(frequent.collect())
+    counts = _frequent_keys(salt_by.select(fingerprint.alias("key")))
     piece = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession) * PIECE_OF_PARTITION
     hot = {key: count for key, count in counts.items() if count > piece}
     if not hot:

@@ -1,5 +1,7 @@
 """The plans keep the properties that large, skewed inputs depend on."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,40 @@ def test_a_hot_key_is_spread_even_if_it_arrives_in_one_partition(spark, skewed):
         assert largest_task_share(lookup(rows, table, "movie_id", salt_by=skewed)) < 0.1
 
 
+def starts_a_job(spark, action):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return bool(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_a_stored_table_is_probed_once_for_each_key(spark, skewed, tmp_path):
+    skewed.write.parquet(path := str(tmp_path / "ratings"))
+
+    def is_probed(rows, key):
+        table = spark.range(2000).toDF(key)
+        return starts_a_job(spark, lambda: lookup(rows, table, key, salt_by=rows))
+
+    reread = spark.read.parquet(path).withColumn("stars", F.ceil("rating"))
+    assert is_probed(spark.read.parquet(path), "movie_id")
+    assert not is_probed(reread, "movie_id")
+    assert is_probed(reread, "user_id")
+    assert is_probed(reread.where("stars > 3"), "movie_id")
+
+
+def test_a_key_that_becomes_hot_in_a_growing_table_is_spread(spark, skewed, tmp_path):
+    path, table = str(tmp_path / "ratings"), spark.range(2000).toDF("movie_id")
+    for delivery in (skewed, skewed.withColumn("movie_id", F.lit(7).cast("bigint"))):
+        delivery.write.mode("append").parquet(path)
+        rows = spark.read.parquet(path)
+        with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            assert largest_task_share(lookup(rows, table, "movie_id", salt_by=rows)) < 0.1
+
+
 def test_the_block_pairs_of_a_heavy_user_are_made_by_many_tasks(spark):
     slices = spark.range(400).selectExpr(
         "if(id < 100, 0, id) AS user_id",
