@@ -14,7 +14,7 @@ STEPS = 12
 
 
 def permute(
-    digits: Column, radices: Column, key: str, tweak: Column, inverse: bool = False
+    digits: Column, radices: Column, key: Column | str, tweak: Column, inverse: bool = False
 ) -> Column:
     """Permute arrays of digits, where digit i lies below radix i; each ``tweak`` does so anew.
 

@@ -2,8 +2,12 @@
 
 A pseudonym depends only on the key and the value. Equal values therefore stay linked across all
 documents without any table or shuffle, and different values stay different.
+
+The key reaches the tasks as the data of a one-row subquery. As a literal it would be printed in
+every query plan, and so be kept in the event log.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from hashlib import sha256
 
@@ -33,27 +37,27 @@ def pseudonymize(
     With ``inverse`` the same key restores the values. A date comes back with the usual zeros, one
     with slashes or hyphens is read month first whenever it can be, "Sept" comes back as "Sep", and
     "May" before a space counts as spelled in full. A card among further groups of four digits
-    comes back only if no other four of them pass its check, before or after. Whoever can read the
-    job's query plan can restore the values too.
+    comes back only if no other four of them pass its check, before or after.
     """
-    rewritten = _computed_here(with_pseudonyms("text", key, formats, inverse))
-    return docs.select("doc_id", rewritten.alias("rewritten")).select("doc_id", "rewritten.*")
+    keyed = docs.select("doc_id", "text", _secret(docs, key).alias("secret"))
+    rewritten = _computed_here(with_pseudonyms("text", F.col("secret"), formats, inverse))
+    return keyed.select("doc_id", rewritten.alias("rewritten")).select("doc_id", "rewritten.*")
 
 
 def replace_personal_data(
     docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS
 ) -> DataFrame:
     """Every row with all its columns, and with the ``text`` that ``pseudonymize`` gives it."""
-    return docs.withColumn("text", _computed_here(with_pseudonyms("text", key, formats)["text"]))
+    secret = f"secret_{uuid.uuid4().hex}"
+    text = _computed_here(with_pseudonyms("text", F.col(secret), formats)["text"])
+    return docs.withColumn(secret, _secret(docs, key)).withColumn("text", text).drop(secret)
 
 
 def with_pseudonyms(
-    text: ColumnOrName, key: str, formats: Sequence[Format], inverse: bool = False
+    text: ColumnOrName, secret: Column, formats: Sequence[Format], inverse: bool = False
 ) -> Column:
     """The column expression behind ``pseudonymize``: a struct of ``text`` and ``kinds``."""
-    if not key:
-        raise ValueError("Pseudonyms need a key")
-    text, secret = as_column(text).cast("string"), sha256(key.encode()).hexdigest()
+    text = as_column(text).cast("string")
     pattern = f"{OUTSIDE_WORD_PATTERN}(?:{'|'.join(format_.in_text for format_ in formats)})"
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
     values = F.when(text.rlike(TELLTALE_PATTERN), matches).otherwise(F.array())
@@ -74,13 +78,20 @@ def with_pseudonyms(
     return let(F.transform(values, replaced_pieces), rewritten)
 
 
+def _secret(docs: DataFrame, key: str) -> Column:
+    """The digest of the key, as a column whose value no plan shows."""
+    if not key:
+        raise ValueError("Pseudonyms need a key")
+    return docs.sparkSession.sql("VALUES (?)", [sha256(key.encode()).hexdigest()]).scalar()
+
+
 def _computed_here(value: Column) -> Column:
     """Spark would inline the value into a later Python function, and then fail to evaluate it."""
     return F.explode(F.array(value))
 
 
 def _replacement(
-    value: Column, is_candidate: Column, secret: str, formats: Sequence[Format], inverse: bool
+    value: Column, is_candidate: Column, secret: Column, formats: Sequence[Format], inverse: bool
 ) -> Column:
     """A value's ``kind`` and its pseudonym as ``value``; or null and itself if it is not valid."""
 

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 from ipaddress import IPv4Address, IPv6Address
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import jobs
 from halfstar.llm.corpus import KEY_SETTING, pseudonym_key
 from halfstar.llm.feistel import permute
-from halfstar.llm.pseudonyms import pseudonymize
+from halfstar.llm.pseudonyms import pseudonymize, replace_personal_data
 from halfstar.session import scoped_settings
 from halfstar.sources.tables import literal_table
 from tests.helpers import assert_same_rows, executed_plan
@@ -261,6 +262,18 @@ def test_the_job_hides_all_personal_data_without_python_or_a_shuffle(spark, medi
     assert not old
 
 
+@pytest.mark.parametrize("operator", [pseudonymize, replace_personal_data])
+def test_no_plan_shows_the_key_or_its_digest(spark, capsys, operator):
+    rewritten = operator(documents(spark, [(1, " ".join(VALUES))]), KEY)
+    (row,) = rewritten.collect()
+    assert not any(value in row["text"] for value in VALUES)
+    for mode in ("extended", "formatted", "codegen"):
+        rewritten.explain(mode)
+    shown = capsys.readouterr().out
+    assert "sha2(" in shown
+    assert KEY not in shown and sha256(KEY.encode()).hexdigest() not in shown
+
+
 def test_a_missing_key_is_not_passed_over(spark):
     with pytest.warns(UserWarning, match=KEY_SETTING):
         pseudonym_key(spark, trial_key=KEY)
