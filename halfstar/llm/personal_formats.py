@@ -52,10 +52,13 @@ WORD_CHARACTER = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]"
 # beside a number with dots or slashes is that of a range of dates or addresses.
 _BEFORE = rf"(?<!{WORD_CHARACTER}|\d\.)(?:(?<!\d-)|(?<=\d[./]\d{{1,4}}-))"
 _AFTER = rf"(?!{WORD_CHARACTER}|\.\d|-\d(?!\d{{0,3}}[./]\d))"
+# Typeset numbers are grouped by no-break, thin or wide spaces as well as by plain ones.
+_SPACE = r"\p{Zs}"
+_GROUP = rf"(?:{_SPACE}\d{{4}})"
 # One more group of four digits, unless a date, an address or a card of another layout begins there.
-_NEXT_GROUP = rf"(?: \d{{4}}{_AFTER}(?![年/@]| \d{{6}} \d))"
+_NEXT_GROUP = rf"(?:{_GROUP}{_AFTER}(?![年/@]|{_SPACE}\d{{6}}{_SPACE}\d))"
 # A number without a checksum does not end within a card's four groups.
-_SPLIT_CARD = "|".join(rf"(?<=(?: \d{{4}}){{{n}}}){_NEXT_GROUP}{{{4 - n}}}" for n in (1, 2, 3))
+_SPLIT_CARD = "|".join(f"(?<={_GROUP}{{{n}}}){_NEXT_GROUP}{{{4 - n}}}" for n in (1, 2, 3))
 _NO_CARD_BEGUN = f"(?!(?:{_SPLIT_CARD})(?!{_NEXT_GROUP}))"
 _YEAR = r"(?:19|20)\d\d"
 
@@ -123,18 +126,20 @@ class Symbols(Format):
 
 
 class Card(Symbols):
-    """A payment card number that passes the Luhn check, or any 16 digits but a list of years.
+    """A payment card number that passes the Luhn check, or any 16 evenly grouped digits.
 
-    The first digit stays and the last keeps the Luhn sum, so valid and mistyped numbers stay so.
+    A list of years is none. The first digit stays and the last keeps the Luhn sum, so valid and
+    mistyped numbers stay so.
     """
 
     def __init__(self):
-        groups = r"(?:[ -]\d{4}){3}|(?:\.\d{4}){3}|[ .-]\d{6}[ .-]\d{4,5}"
+        gap, any_gap = f"[{_SPACE}-]", f"[{_SPACE}.-]"
+        groups = rf"(?:{gap}\d{{4}}){{3}}|(?:\.\d{{4}}){{3}}|{any_gap}\d{{6}}{any_gap}\d{{4,5}}"
         layouts = rf"\d{{13,19}}|\d{{4}}(?:{groups})"
         super().__init__("card", f"{_BEFORE}(?:{layouts}){_AFTER}", r"(?<=.)\d(?!$)")
 
     def is_valid(self, value: Column) -> Column:
-        is_account = _is_card(value) | (F.regexp_count(value, F.lit(r"\d")) == 16)
+        is_account = _is_card(value) | _is_evenly_grouped(value, r"\D?")
         return is_account & ~_is_list_of_years(value)
 
     def decode(self, value: Column, digits: Column) -> Column:
@@ -150,26 +155,32 @@ class CardRun(Symbols):
 
     Of overlapping candidates, those that pass the Luhn check go first and those that begin with a
     year go last; ties go to the left. Where two that pass overlap, either may be the card, so the
-    loser's other groups are hidden too, each as a value of its own, unless they are years.
+    loser's other groups are hidden too, each as a value of its own, unless they are years. Groups
+    joined by hyphens may well be a serial number, so only a candidate that passes counts there.
     """
 
     _PASSING, _MISTYPED, _FROM_YEAR, _NO_CARD = "3210"
 
     def __init__(self):
-        super().__init__("card", r"\d{4}", r"\d", rf"{_BEFORE}\d{{4}}{_NEXT_GROUP}{{4,}}+")
+        rest = rf"{_NEXT_GROUP}{{4,}}+|(?:-\d{{4}}){{4,}}+{_AFTER}"
+        super().__init__("card", r"\d{4}", r"\d", rf"{_BEFORE}\d{{4}}(?:{rest})")
 
     def pieces(self, match: Column) -> Column:
         def settled(groups: Column) -> Column:
+            """Each of the groups but the first begins with its separator."""
+
             def window(start: Column) -> Column:
-                return F.concat_ws(" ", *(F.get(groups, start + n) for n in range(4)))
+                first, *others = (F.get(groups, start + n) for n in range(4))
+                return F.concat(first.substr(-4, 4), *others)
 
             ranks = F.transform(groups, lambda _, start: let(window(start), self._rank))
             return let(ranks, lambda ranks: self._cut(groups, ranks, window))
 
-        return F.when(match.rlike(f"^{self.in_text}$"), let(F.split(match, " "), settled))
+        return F.when(match.rlike(f"^{self.in_text}$"), let(_matches(match, r"\D?\d+"), settled))
 
     def _rank(self, window: Column) -> Column:
-        is_no_card = (F.regexp_count(window, F.lit(" ")) < 3) | _is_list_of_years(window)
+        is_account = _is_evenly_grouped(window, _SPACE) | _is_card(window)
+        is_no_card = window.isNull() | ~is_account | _is_list_of_years(window)
         return (
             F.when(is_no_card, self._NO_CARD)
             .when(window.rlike(f"^{_YEAR}"), self._FROM_YEAR)
@@ -179,11 +190,11 @@ class CardRun(Symbols):
 
     def _cut(self, groups: Column, ranks: Column, window: Callable[[Column], Column]) -> Column:
         def piece(mark: Column, place: Column) -> Column:
-            group = F.get(groups, place)
+            separator, group = F.get(groups, place).substr(1, 1), F.get(groups, place).substr(-4, 4)
             best_over = F.greatest(*(F.get(ranks, place - n) for n in range(4)))
             alone = as_piece(group, (best_over == self._PASSING) & ~group.rlike(_YEAR))
             own = F.when(mark == "[", as_piece(window(place))).otherwise(alone)
-            space = as_piece(F.when(place > 0, " ").otherwise(""), is_value=False)
+            space = as_piece(F.when(place > 0, separator).otherwise(""), is_value=False)
             return F.when(mark != "-", F.array(space, own)).otherwise(F.array())
 
         def claim(marks: Column, rank: str) -> Column:
@@ -351,6 +362,10 @@ def _is_card(number: Column) -> Column:
     return number.rlike("^[2-6]") & (_luhn_sum(number) % 10 == 0)
 
 
+def _is_evenly_grouped(number: Column, separator: str) -> Column:
+    return number.rlike(rf"^\d{{4}}({separator})\d{{4}}(?:\1\d{{4}}){{2}}$")
+
+
 def _is_list_of_years(number: Column) -> Column:
     return number.rlike(rf"^{_YEAR}(?:\D{_YEAR})+$")
 

@@ -138,6 +138,25 @@ def test_a_card_keeps_its_pseudonym_among_numbers_that_overlap_it(spark):
         assert own[0] != card and own == tuple(frame.format(own[0]) for frame in frames)
 
 
+def test_a_card_is_found_between_typeset_spaces_and_in_a_hyphenated_run(spark):
+    separators = ["\N{NO-BREAK SPACE}", "\N{THIN SPACE}", "\N{IDEOGRAPHIC SPACE}", "-"]
+    frames = ["{0}", "2020 {0}", "2020{1}{0}", "{0}{1}2027", "{0}{1}{0}"]
+
+    def spellings(card):
+        return [frame.format(card.replace(" ", gap), gap) for gap in separators for frame in frames]
+
+    cards = valid_cards(20)
+    hidden = rewrite(spark, ["; ".join([card, *spellings(card)]) for card in cards])
+    for card, text in zip(cards, hidden):
+        plain, *others = text.split("; ")
+        assert plain != card and others == spellings(plain)
+
+
+def test_ranges_and_serial_numbers_are_no_mistyped_cards(spark):
+    texts = ["1850-1900 1900-1950", "open 0900-1200 1300-1700", "1234-5678-9012-3456-7890"]
+    assert rewrite(spark, texts) == texts
+
+
 def test_where_two_overlapping_cards_pass_the_check_no_group_stays(spark):
     text = "4008 4111 1111 1111 1111"
     assert luhn_sum(text[:19]) % 10 == luhn_sum(text[5:]) % 10 == 0
