@@ -147,8 +147,7 @@ def _strip_shard(shard: pa.Table, answers: pa.Table, boilerplate: Boilerplate) -
     pages = _unpack_pages(shard)
     host_pages = shard["host_pages"][0].as_py() or len(shard)
     repeats = Repeats(stream := Stream(pages, boilerplate.run_length))
-    shared_runs, other_pages = read_answers(answers)
-    repeats.n_pages[shared_runs] += other_pages
+    repeats.add_pages(*read_answers(answers))
 
     texts, n_repeated = [], []
     for blocks in _covered_pages(pages, stream.block_sizes, repeats.cover()):

@@ -14,9 +14,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
-from halfstar.llm.suffix_array import HASH_BITS, Repeats, Stream
+from halfstar.llm.suffix_array import HASH_BITS, Stream
 
 SHARD = ("host", "shard")
 # Short hashes have this many values for each byte of a host's text, which is 30 or more for a run.
@@ -38,15 +39,15 @@ def count_elsewhere(shards: GroupedData, stream_of: Callable[[pa.Table], Stream]
         if not shard["n_shards"][0].is_valid:
             return pa.table({})
         bits = (shard["host_bytes"][0].as_py() * SHORT_HASHES_PER_BYTE).bit_length()
-        hashes = np.sort(stream_of(shard).run_hashes())
-        keys = hashes[np.diff(hashes, prepend=-1) > 0] >> (HASH_BITS - bits)
+        keys = _distinct(stream_of(shard).run_hashes()) >> (HASH_BITS - bits)
         return _questions(shard, np.arange(len(keys)), keys, bits, np.ones_like(keys))
 
     def ask_exactly(shard: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(answers):
             return pa.table({})
-        repeats, runs = Repeats(stream_of(shard)), np.sort(read_answers(answers)[0])
-        return _questions(shard, runs, repeats.hashes[runs], HASH_BITS, repeats.n_pages[runs])
+        runs = np.sort(read_answers(answers)[0])
+        hashes, n_pages = _describe_runs(stream_of(shard), runs)
+        return _questions(shard, runs, hashes, HASH_BITS, n_pages)
 
     suspected = _answer(shards.applyInArrow(ask_briefly, QUESTION_SCHEMA))
     return _answer(shards.cogroup(suspected).applyInArrow(ask_exactly, QUESTION_SCHEMA))
@@ -88,6 +89,22 @@ def unpack(packed: bytes, rising: bool) -> np.ndarray:
     return base + (np.cumsum(values) if rising else values)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in order and once each."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
+def _describe_runs(stream: Stream, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The full hashes of the runs with some numbers, and how many of the pages have each."""
+    every_hash, pages = stream.run_hashes(), stream.page[stream.begins_run]
+    hashes = _distinct(every_hash)[runs]
+    places = pc.index_in(every_hash, pa.array(hashes)).fill_null(-1).to_numpy()
+    found = np.flatnonzero(places >= 0)
+    sightings = _distinct(places[found].astype(np.int64) << 32 | pages[found])
+    return hashes, np.bincount(sightings >> 32)
+
+
 def _questions(
     shard: pa.Table, runs: np.ndarray, keys: np.ndarray, key_bits: int, counts: np.ndarray
 ) -> pa.Table:

@@ -28,18 +28,22 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 
     Suffixes are told apart by their first ``depth`` tokens. Those that share as many have one
     rank and stay in the order of their positions. This is prefix doubling (Manber and Myers,
-    1993), except that a step combines as many ranks as fit in one integer and not just two.
+    1993), except that a step combines as many ranks as fit in one integer and not just two. It
+    sorts only the suffixes that are still tied with another (Larsson and Sadakane, 2007).
     """
     rank, known = tokens.astype(np.int64) + 1, 1
+    order, opens_rank = np.arange(len(rank)), np.zeros(len(rank), bool)
     while True:
         bits = int(rank.max(initial=1)).bit_length()
         reach = min(depth, known * (KEY_BITS // bits))
-        padded = np.pad(rank, (0, reach))
-        key = np.zeros_like(rank)
+        is_tied = ~(opens_rank & np.roll(opens_rank, -1))
+        padded, starts = np.pad(rank, (0, reach)), np.sort(order[is_tied])
+        key = np.zeros_like(starts)
         for offset in [*range(0, reach - known, known), reach - known]:
-            key = key << bits | padded[offset : offset + len(rank)]
-        order = np.argsort(key, stable=reach == depth)
-        rank[order] = np.cumsum(np.diff(key[order], prepend=-1) != 0)
+            key = key << bits | padded[offset:][starts]
+        by_key = np.argsort(key, stable=reach == depth)
+        order[is_tied], opens_rank[is_tied] = starts[by_key], np.diff(key[by_key], prepend=-1) != 0
+        rank[order] = np.cumsum(opens_rank)
         if (known := reach) == depth:
             return order, rank
 
@@ -71,7 +75,7 @@ class Stream:
 
 
 class Repeats:
-    """The distinct runs of a stream by rising ``hashes``, and the ``n_pages`` that have each.
+    """The distinct runs of a stream, and the ``n_pages`` that have each.
 
     The suffixes that begin with the same run form one interval of the suffix array, and a longer
     repeat is a chain of such runs.
@@ -83,11 +87,17 @@ class Repeats:
         opens_interval = np.diff(rank[self._starts], prepend=-1) != 0
         opens_page = opens_interval | (np.diff(stream.page[self._starts], prepend=-1) != 0)
         del order, rank
-        hashes = stream.run_hashes(self._starts[opens_interval])
-        self.hashes, run_of_interval = np.unique(hashes, return_inverse=True)
-        self._runs = run_of_interval[np.cumsum(opens_interval) - 1]
+        self._firsts, self._runs = self._starts[opens_interval], np.cumsum(opens_interval) - 1
         self.n_pages = np.bincount(self._runs[opens_page])
 
+    def add_pages(self, runs: np.ndarray, n_pages: np.ndarray) -> None:
+        """Count pages from outside the stream for some runs, which are numbered by rising hash."""
+        if len(runs):
+            hashes, numbers = np.unique(self._stream.run_hashes(self._firsts), return_inverse=True)
+            added = np.zeros(len(hashes), np.int64)
+            added[runs] = n_pages
+            self.n_pages += added[numbers]
+
     def cover(self) -> np.ndarray:
         """For each token, the most pages that have a run over it, and at least 1."""
         covered = np.ones(len(self._stream.tokens), np.int64)

@@ -147,8 +147,8 @@ def test_shards_learn_exact_page_counts_however_short_the_hashes(spark, n_shards
         return Stream(list(map(read_blocks, shard["html"].to_pylist())), 8)
 
     def covers(shard, answers):
-        repeats, (runs, others) = Repeats(stream := stream_of(shard)), read_answers(answers)
-        repeats.n_pages[runs] += others
+        repeats = Repeats(stream := stream_of(shard))
+        repeats.add_pages(*read_answers(answers))
         by_page = [repeats.cover()[stream.page == n] for n in range(len(shard))]
         return pa.table({"html": shard["html"], "cover": by_page})
 
