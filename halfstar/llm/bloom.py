@@ -4,11 +4,13 @@ All bits of a hash lie in one 64-bit word (Putze and others, 2007), so Spark bui
 one aggregation and a test reads memory once. A full filter passes more, but never loses a member.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHES_PER_WORD = 4
@@ -40,5 +42,18 @@ def bloom_filter(rows: DataFrame, column: str, max_words: int = MAX_WORDS) -> Bl
     return BloomFilter(words.view(np.uint64))
 
 
+def bloom_screen(
+    rows: DataFrame, column: str, max_words: int = MAX_WORDS
+) -> Callable[[Column], Column]:
+    """The test of ``bloom_filter`` as a function of a column of hashes without nulls."""
+    words = rows.sparkSession.sparkContext.broadcast(bloom_filter(rows, column, max_words).words)
+
+    @F.arrow_udf("BOOLEAN")
+    def may_hold(hashes: pa.Array) -> pa.Array:
+        return pa.array(BloomFilter(words.value).may_hold(hashes.to_numpy().view(np.uint64)))
+
+    return may_hold
+
+
 def _shift(n_words: int) -> int:
     return 65 - n_words.bit_length()

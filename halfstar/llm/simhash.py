@@ -1,7 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002; Manku and others, 2007).
 
 Equal fingerprints are reduced to one before the search, so a group of copies of any size is one
-point. The search sees only ids and hashes; texts are shuffled just once, to drop the copies.
+point. The search sees only ids and hashes. To drop the copies, a Bloom filter of their keys picks
+the few texts that need a shuffle, and all others stay in the task that read them.
 """
 
 from itertools import islice, repeat
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from halfstar.llm.batches import text_function, whole_text
+from halfstar.llm.bloom import MAX_WORDS, bloom_screen
 from halfstar.llm.components import component_roots
 from halfstar.llm.pigeonhole import BITS, hamming_links
 from halfstar.operators.joins import lookup
@@ -59,18 +61,35 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    filter_words: int = MAX_WORDS,
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
     It is the row with the smallest id; a null id comes last. Of rows that repeat both id and text,
-    any one stands for the rest.
+    any one stands for the rest. ``filter_words`` bounds the Bloom filter: a fuller one has more
+    texts shuffled, and never changes the result.
     """
     with Scratch(docs.sparkSession) as scratch:
         prints = scratch.keep(_fingerprints(docs, shingle_words))
         kept = _first_rows(_place_in_components(prints, max_distance))
-    rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(kept, "key", "left_semi").select("row.*")
+        may_go = bloom_screen(scratch.keep(_surplus(prints, kept)), "key_hash", filter_words)
+    rows, in_doubt = docs.select(_row_key(), F.struct("*").alias("row")), may_go(_key_hash())
+    cleared = rows.where(in_doubt).dropDuplicates(["key"]).join(kept, "key", "left_semi")
+    return rows.where(~in_doubt).unionByName(cleared).select("row.*")
+
+
+def _surplus(prints: DataFrame, kept: DataFrame) -> DataFrame:
+    """Each ``key_hash`` that more rows have than are to be kept."""
+    signed = prints.select(_key_hash(), F.lit(1)).union(kept.select(_key_hash(), F.lit(-1)))
+    balances = signed.toDF("key_hash", "n").groupBy("key_hash").agg(F.sum("n").alias("n"))
+    return balances.where(F.col("n") > 0).select("key_hash")
+
+
+def _key_hash() -> Column:
+    return F.xxhash64("key").alias("key_hash")
 
 
 def _row_key() -> Column:

@@ -141,12 +141,34 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_dropping_copies_shuffles_the_texts_once(spark):
-    docs = documents(spark, [(1, "a"), (2, "b")])
+    # Only a repeated row both passes the filter and stays; without one Spark drops the join.
+    docs = documents(spark, [(1, "a"), (1, "a"), (2, "b")])
     with scoped_settings(spark, NO_BROADCAST):
         plan = executed_plan(drop_near_duplicates(docs))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["key", "key", "root"]
 
 
+def numbered_documents(spark):
+    """Four partitions of 250 ids. Every tenth text is a copy of the one before it."""
+    return spark.range(0, 1000, numPartitions=4).selectExpr(
+        "id AS doc_id", "sha2(string(if(id % 10 = 9, id - 1, id)), 256) AS text"
+    )
+
+
+def test_texts_that_stay_are_hardly_ever_shuffled(spark):
+    kept = drop_near_duplicates(numbered_documents(spark))
+    places = kept.selectExpr("doc_id DIV 250", "spark_partition_id()").collect()
+    assert len(places) == 900
+    assert sum(before != after for before, after in places) < 18
+
+
+@pytest.mark.parametrize("filter_words", [2, 8, 1024])
+def test_the_size_of_the_filter_changes_no_result(spark, filter_words):
+    docs = numbered_documents(spark)
+    kept = drop_near_duplicates(docs.union(docs.where("doc_id < 50")), filter_words=filter_words)
+    assert_same_rows(kept, docs.where("doc_id % 10 < 9"))
+
+
 def test_the_job(spark, medium_dir):
     rows = grouped(stored_rows(medium_dir, "documents", "doc_id", "text"))
     expected = [(id_, f"{value:016x}", name) for id_, value, name in rows]
