@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
-from xxhash import xxh3_64_intdigest
 
 from halfstar.functions.columns import ColumnOrName, as_column
 
@@ -19,6 +18,11 @@ STEP_BYTES = 1 << 20
 ROW_BYTES = 64
 # The odd 64-bit number nearest to 2^64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+# The shifts and multipliers with which SplitMix64 scrambles a number, and its closing shift.
+SCRAMBLERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+CLOSING_SHIFT = 31
+# The arrays that hash this much text stay in the processor's cache.
+CACHED_BYTES = 1 << 16
 
 TextFunction = Callable[[ColumnOrName], Column]
 
@@ -70,9 +74,42 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def word_hashes(words: list[str]) -> np.ndarray:
-    """A 64-bit hash of each word that is the same in every process."""
-    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in order and once each."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
+def find_hashes(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the ``hashes`` that are ``wanted``, and their places among those.
+
+    A table of the wanted low bits turns nearly all others away before they are looked up.
+    """
+    low_bits = (1 << (8 * len(wanted)).bit_length()) - 1
+    may_be_wanted = np.zeros(low_bits + 1, bool)
+    may_be_wanted[wanted & low_bits] = True
+    positions = np.flatnonzero(may_be_wanted[hashes & low_bits])
+    places = pc.index_in(hashes[positions], pa.array(wanted)).fill_null(-1).to_numpy()
+    return positions[places >= 0], places[places >= 0].astype(np.int64)
+
+
+def span_hashes(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes between each two rising ``offsets``, the same in every process.
+
+    No span becomes a Python object. It is read as numbers of eight bytes, each of these is
+    scrambled with its distance from the span's end, and the results are added.
+    """
+    eights = np.ndarray(len(data), "<u8", data + bytes(7), strides=1)
+    ends, lengths = offsets[1:], np.diff(offsets)
+    hashes = np.empty(len(lengths), np.uint64)
+    for step in steps(lengths, CACHED_BYTES):
+        n_parts = (lengths[step] + 7) >> 3
+        owner, firsts = owners(n_parts), np.cumsum(n_parts) - n_parts
+        to_end = (lengths[step] + 8 * firsts)[owner] - np.arange(0, 8 * len(owner), 8)
+        surplus_bits = np.maximum(64 - 8 * to_end, 0).view(np.uint64)
+        parts = _scrambled(eights[ends[step][owner] - to_end] << surplus_bits)
+        hashes[step] = np.add.reduceat(_scrambled(parts + to_end.view(np.uint64)), firsts)
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -82,3 +119,9 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         combined += hashes[offset : offset + len(combined)]
         combined *= MIXER
     return combined
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    for shift, multiplier in SCRAMBLERS:
+        numbers = (numbers ^ numbers >> shift) * np.uint64(multiplier)
+    return numbers ^ numbers >> CLOSING_SHIFT

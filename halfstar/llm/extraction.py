@@ -130,15 +130,17 @@ def _host() -> Column:
 
 
 def _pack_page(html: str) -> bytes:
-    """A page's blocks, field by field and compressed, after their length."""
-    fields = json.dumps(list(zip(*read_blocks(html))), ensure_ascii=False, separators=",:").encode()
-    return len(fields).to_bytes(4) + pa.compress(fields, "zstd", asbytes=True)
+    """A line for each block's text and one for all other fields, compressed, after their length."""
+    texts, *fields = list(zip(*read_blocks(html))) or [()]
+    lines = "\n".join([*texts, json.dumps(fields, separators=",:")]).encode()
+    return len(lines).to_bytes(4) + pa.compress(lines, "zstd", asbytes=True)
 
 
 def _unpack_pages(shard: pa.Table) -> list[list[Block]]:
     def blocks_of(packed: bytes) -> list[Block]:
-        fields = pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)
-        return list(map(Block._make, zip(*json.loads(fields))))
+        lines = pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)
+        *texts, fields = lines.decode().split("\n")
+        return list(map(Block._make, zip(texts, *json.loads(fields))))
 
     return list(map(blocks_of, shard["blocks"].to_pylist()))
 

@@ -67,6 +67,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|itemprop|role|style")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names such as "has-sidebar" or "tag-cookies" do not say what their own element is.
 _INCIDENTAL_NAME = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with)[-_]")
@@ -74,6 +75,9 @@ _LINK_TO_OTHER_PAGE = re.compile(r"""(?i)href\s*=\s*["']?+(?!#)""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 LINK_SHARE = 0.7
+# A host repeats the attributes of its templates. So many are remembered, each up to this length.
+REMEMBERED_ATTRIBUTES = 4096
+REMEMBERED_LENGTH = 256
 
 
 class Block(NamedTuple):
@@ -112,6 +116,19 @@ def read_blocks(html: str) -> list[Block]:
     return page.finish()
 
 
+class _Names(NamedTuple):
+    """An element's classes, the words of class and role, those of its id, and if it is hidden."""
+
+    classes: str = ""
+    role_words: frozenset[str] = frozenset()
+    id_words: frozenset[str] = frozenset()
+    is_hidden: bool = False
+
+
+_NAMELESS = _Names()
+_known_names: dict[str, _Names] = {}
+
+
 @dataclass(slots=True)
 class _Box:
     """A block-level element. Its own text belongs to ``outer``, its children's to ``inner``.
@@ -174,7 +191,9 @@ class _Page:
                 self._links.append(len(text.strip()))
 
     def end_block(self) -> None:
-        if self._texts and (text := " ".join("".join(self._texts).split())):
+        if not self._texts:
+            return
+        if text := _single_spaced("".join(self._texts)):
             box = self._stack[-1].box
             enough_links = len(self._links) >= (2 if box.tag == "p" else 1)
             is_link = enough_links and sum(self._links) >= LINK_SHARE * len(text)
@@ -203,7 +222,7 @@ class _Page:
         if tag in EMPTY_TAGS or (attributes.endswith("/") and tag != "a"):
             return
 
-        classes, role_words, id_words, is_hidden = _read_attributes(attributes)
+        classes, role_words, id_words, is_hidden = _names_in(attributes)
         above = self._stack[-1]
         words = role_words if above.box.tag in HEADING_RANKS else role_words | id_words
         is_unread = above.is_unread or is_hidden or tag in UNREAD_TAGS
@@ -323,15 +342,24 @@ class _Page:
         return is_own_heading and element.anchor <= _name_words(first.text)
 
 
-def _read_attributes(attributes: str) -> tuple[str, frozenset[str], frozenset[str], bool]:
-    """An element's classes, the words of class and role, those of its id, and if it is hidden."""
-    if not attributes:
-        return "", frozenset(), frozenset(), False
+def _names_in(attributes: str) -> _Names:
+    if not (attributes and _TELLING_ATTRIBUTE.search(attributes.lower())):
+        return _NAMELESS
+    if len(attributes) > REMEMBERED_LENGTH:
+        return _read_attributes(attributes)
+    if not (names := _known_names.get(attributes)):
+        if len(_known_names) >= REMEMBERED_ATTRIBUTES:
+            _known_names.clear()
+        names = _known_names[attributes] = _read_attributes(attributes)
+    return names
+
+
+def _read_attributes(attributes: str) -> _Names:
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
     classes, role, id_, style = (values.get(name, "") for name in ("class", "role", "id", "style"))
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(style))
     role_words = _name_words(f"{classes} {role} {values.get('itemprop', '')}")
-    return classes, role_words, _name_words(id_), is_hidden
+    return _Names(classes, role_words, _name_words(id_), is_hidden)
 
 
 def _name_words(names: str) -> frozenset[str]:
@@ -343,6 +371,11 @@ def _name_words(names: str) -> frozenset[str]:
     )
 
 
+def _single_spaced(text: str) -> str:
+    # The space is the only printable white space, so most texts need not be cut into words.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _decode(text: str) -> str:
     if "&" not in text:
         return text

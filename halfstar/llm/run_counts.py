@@ -14,9 +14,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
+from halfstar.llm.batches import find_hashes, sorted_distinct
 from halfstar.llm.suffix_array import HASH_BITS, Stream
 
 SHARD = ("host", "shard")
@@ -39,7 +39,7 @@ def count_elsewhere(shards: GroupedData, stream_of: Callable[[pa.Table], Stream]
         if not shard["n_shards"][0].is_valid:
             return pa.table({})
         bits = (shard["host_bytes"][0].as_py() * SHORT_HASHES_PER_BYTE).bit_length()
-        keys = _distinct(stream_of(shard).run_hashes()) >> (HASH_BITS - bits)
+        keys = sorted_distinct(stream_of(shard).run_hashes()) >> (HASH_BITS - bits)
         return _questions(shard, np.arange(len(keys)), keys, bits, np.ones_like(keys))
 
     def ask_exactly(shard: pa.Table, answers: pa.Table) -> pa.Table:
@@ -89,19 +89,12 @@ def unpack(packed: bytes, rising: bool) -> np.ndarray:
     return base + (np.cumsum(values) if rising else values)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    """Non-negative integers in order and once each."""
-    values = np.sort(values)
-    return values[np.diff(values, prepend=-1) != 0]
-
-
 def _describe_runs(stream: Stream, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The full hashes of the runs with some numbers, and how many of the pages have each."""
     every_hash, pages = stream.run_hashes(), stream.page[stream.begins_run]
-    hashes = _distinct(every_hash)[runs]
-    places = pc.index_in(every_hash, pa.array(hashes)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(places >= 0)
-    sightings = _distinct(places[found].astype(np.int64) << 32 | pages[found])
+    hashes = sorted_distinct(every_hash)[runs]
+    found, places = find_hashes(every_hash, hashes)
+    sightings = sorted_distinct(places << 32 | pages[found])
     return hashes, np.bincount(sightings >> 32)
 
 

@@ -4,9 +4,8 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from halfstar.llm.batches import as_list, owners, window_hashes, word_hashes
+from halfstar.llm.batches import find_hashes, owners, sorted_distinct, span_hashes, window_hashes
 from halfstar.llm.markup import Block
 
 KEY_BITS = HASH_BITS = 63
@@ -49,29 +48,36 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 
 
 class Stream:
-    """The ``tokens`` of some pages: one for the markup of each block and one for each word.
+    """The tokens of some pages: one for the markup of each block and one for each word.
 
     A run is ``run_length`` tokens of one page, and ``begins_run`` tells where one has room.
     """
 
     def __init__(self, pages: list[list[Block]], run_length: int):
-        spelled = (f"\n{block.path} {_spaced(block.text)}" for page in pages for block in page)
-        blocks = pc.split_pattern(pa.array(spelled, pa.large_string()), " ")
-        coded = blocks.flatten().dictionary_encode()
-        self._vocabulary = coded.dictionary
+        # A space ends every token, and only those of markup begin with a line break.
+        spelled = (f"\n{block.path} {_spaced(block.text)} " for page in pages for block in page)
+        self._spelled = b"".join(map(str.encode, spelled))
+        octets = np.frombuffer(self._spelled, np.uint8)
+        self._offsets = np.append(0, np.flatnonzero(octets == ord(" ")) + 1)
+        block_starts = self._offsets.searchsorted(np.flatnonzero(octets == ord("\n")))
         self.run_length = run_length
-        self.tokens = coded.indices.to_numpy()
-        self.block_sizes = blocks.value_lengths().to_numpy()
+        self.block_sizes = np.diff(block_starts, append=len(self._offsets) - 1)
         page_of_block = owners(np.fromiter(map(len, pages), int)).astype(np.int32)
         self.page = np.repeat(page_of_block, self.block_sizes)
         page_of_end = np.pad(self.page, (0, run_length - 1), constant_values=-1)[run_length - 1 :]
         self.begins_run = self.page == page_of_end
 
+    def tokens(self) -> np.ndarray:
+        """Each token as a small number, which it shares exactly with those of its spelling."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._spelled)]
+        spelled = pa.Array.from_buffers(pa.large_binary(), len(self.page), buffers)
+        return spelled.dictionary_encode().indices.to_numpy()
+
     def run_hashes(self, starts: np.ndarray | None = None) -> np.ndarray:
         """For all runs, or those at ``starts``, a hash that is the same in every stream."""
-        words = word_hashes(as_list(self._vocabulary))[self.tokens]
-        starts = np.flatnonzero(self.begins_run) if starts is None else starts
-        return (window_hashes(words, self.run_length)[starts] >> 64 - HASH_BITS).view(np.int64)
+        hashes = window_hashes(span_hashes(self._spelled, self._offsets), self.run_length)
+        chosen = self.begins_run[: len(hashes)] if starts is None else starts
+        return (hashes[chosen] >> 64 - HASH_BITS).view(np.int64)
 
 
 class Repeats:
@@ -82,7 +88,7 @@ class Repeats:
     """
 
     def __init__(self, stream: Stream):
-        order, rank = sort_suffixes(stream.tokens, stream.run_length)
+        order, rank = sort_suffixes(stream.tokens(), stream.run_length)
         self._stream, self._starts = stream, order[stream.begins_run[order]]
         opens_interval = np.diff(rank[self._starts], prepend=-1) != 0
         opens_page = opens_interval | (np.diff(stream.page[self._starts], prepend=-1) != 0)
@@ -93,14 +99,13 @@ class Repeats:
     def add_pages(self, runs: np.ndarray, n_pages: np.ndarray) -> None:
         """Count pages from outside the stream for some runs, which are numbered by rising hash."""
         if len(runs):
-            hashes, numbers = np.unique(self._stream.run_hashes(self._firsts), return_inverse=True)
-            added = np.zeros(len(hashes), np.int64)
-            added[runs] = n_pages
-            self.n_pages += added[numbers]
+            hashes = self._stream.run_hashes(self._firsts)
+            found, places = find_hashes(hashes, sorted_distinct(hashes)[runs])
+            self.n_pages[found] += n_pages[places]
 
     def cover(self) -> np.ndarray:
         """For each token, the most pages that have a run over it, and at least 1."""
-        covered = np.ones(len(self._stream.tokens), np.int64)
+        covered = np.ones(len(self._stream.page), np.int64)
         chosen = np.flatnonzero((self.n_pages > 1)[self._runs])
         starts, levels = self._starts[chosen], self.n_pages[self._runs[chosen]]
         for offset in range(self._stream.run_length):

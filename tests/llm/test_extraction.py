@@ -10,8 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from halfstar.llm import jobs
+from halfstar.llm.batches import CACHED_BYTES, find_hashes, span_hashes
 from halfstar.llm.extraction import extract_main_text
-from halfstar.llm.markup import read_blocks
+from halfstar.llm.markup import FURNITURE, REMEMBERED_ATTRIBUTES, REMEMBERED_LENGTH, read_blocks
 from halfstar.llm.run_counts import SHARD, count_elsewhere, pack, read_answers, unpack
 from halfstar.llm.suffix_array import Repeats, Stream, sort_suffixes
 from halfstar.session import scoped_settings
@@ -363,3 +364,30 @@ def test_the_job_returns_each_article_and_reads_the_markup_once(spark, medium_di
     texts = jobs.page_texts(spark, medium_dir).drop("n_repeated")
     assert_same_rows(texts, expected)
     assert executed_plan(texts).count("ArrowEvalPython") == 1
+
+
+@given(st.lists(st.text("\0ab", min_size=1, max_size=20).map(str.encode)))
+def test_spans_share_a_hash_exactly_if_they_are_equal(spans):
+    long_span, halves = b"a" * CACHED_BYTES, (b"a" * 8, b"b" * 8)
+    spans = [*spans, long_span, b"".join(halves), b"".join(halves[::-1]), long_span + b"a", *spans]
+    hashes = span_hashes(b"".join(spans), np.cumsum([0, *map(len, spans)])).tolist()
+    assert len(set(spans)) == len(set(hashes)) == len(set(zip(spans, hashes)))
+
+
+@given(st.lists(st.integers(0, 300)), st.lists(st.integers(0, 300), unique=True))
+def test_wanted_hashes_are_found_wherever_they_stand(hashes, wanted):
+    found = find_hashes(np.array(hashes, np.int64), np.array(wanted, np.int64))
+    expected = [(n, wanted.index(each)) for n, each in enumerate(hashes) if each in wanted]
+    assert list(zip(*found)) == expected
+
+
+@given(st.text(" \t\n\x1f\x85\xa0\u2003\u200b\u3000a\xe9"))
+def test_any_white_space_in_a_block_becomes_one_space(text):
+    assert "".join(block.text for block in read_blocks(f"<p>{text}")) == " ".join(text.split())
+
+
+def test_attributes_too_many_or_too_long_to_remember_are_read_all_the_same():
+    titles = [*range(REMEMBERED_ATTRIBUTES + 10), "x" * REMEMBERED_LENGTH, 0]
+    page = "".join(f'<div title="{title}" CLASS="ad">Buy</div><p>Text</p>' for title in titles)
+    is_furniture = [block.zone == FURNITURE for block in read_blocks(page)]
+    assert is_furniture == [True, False] * len(titles)
