@@ -78,9 +78,13 @@ def test_correlations_do_not_depend_on_the_layout_of_the_work(spark, layout):
     assert_same_rows(movie_correlations(ratings, min_common=7, **layout), expected)
 
 
+@pytest.mark.parametrize("cells_per_product", [0, 1000], ids=["sorted", "counted"])
 @pytest.mark.parametrize("one_block", [False, True])
-def test_co_moments_equal_dense_products_when_taken_in_small_steps(monkeypatch, one_block):
+def test_co_moments_equal_dense_products_when_taken_in_small_steps(
+    monkeypatch, one_block, cells_per_product
+):
     monkeypatch.setattr(kernels, "PRODUCTS_PER_STEP", 200)
+    monkeypatch.setattr(kernels, "CELLS_PER_PRODUCT", cells_per_product)
     a, b = np.random.default_rng(0).integers(0, 3, (2, 40, 9)).astype(float)
     b = a if one_block else b
     columns = {}
