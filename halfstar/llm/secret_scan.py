@@ -22,13 +22,15 @@ class Rule:
     """A secret that matches ``pattern`` right after ``lead_in`` and has ``min_length`` characters.
 
     Both patterns are read over UTF-8 bytes. The lead-in takes as much as it can and is left out of
-    the span. Prefer ``min_length`` to a counted repeat, which multiplies the automaton's states.
+    the span, unless the rule ``spans_lead_in``; it never counts toward the length. Prefer
+    ``min_length`` to a counted repeat, which multiplies the automaton's states.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
     lead_in: str = ""
+    spans_lead_in: bool = False
 
 
 # Generic shapes: an assignment to a telling name, a cloud access key id, and a long hex string.
@@ -92,27 +94,28 @@ class Scanner:
         states = self._starts.run(values[::-1])[::-1]
         places = np.flatnonzero(self._starts.accepts.any(axis=1)[states])
         found = sorted(
-            (start, number, end)
+            (first if self._rules[number].spans_lead_in else secret, number, secret, end)
             for number, begins in enumerate(self._starts.accepts[states[places]].T)
-            for start, end in self._matches(data, number, places[begins])
+            for first, secret, end in self._matches(data, number, places[begins])
         )
 
         continuation_bytes = np.flatnonzero(values >> 6 == 0b10)
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         spans = [[] for _ in texts]
-        for start, number, end in found:
-            start, end = (start, end) - continuation_bytes.searchsorted((start, end))
+        for start, number, secret, end in found:
+            in_bytes = (start, secret, end)
+            start, secret, end = in_bytes - continuation_bytes.searchsorted(in_bytes)
             row = text_starts.searchsorted(start, side="right") - 1
             rule = self._rules[number]
-            if end - start >= rule.min_length:
+            if end - secret >= rule.min_length:
                 spans[row].append((rule.kind, start - text_starts[row], end - text_starts[row]))
         return spans
 
-    def _matches(self, data: bytes, number: int, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """One rule's secrets as byte spans, given all the places where it matches."""
+    def _matches(self, data: bytes, number: int, starts: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """The bytes at which each match of one rule begins, its secret begins, and both end."""
         end = 0
         while (following := starts.searchsorted(end)) < len(starts):
-            position = led_in = int(starts[following])
+            first = position = led_in = int(starts[following])
             state = 0
             while not self._is_dead[state]:
                 if self._ends_match[state, number]:
@@ -121,4 +124,4 @@ class Scanner:
                     led_in = position
                 state = self._transitions[state, data[position]]
                 position += 1
-            yield start, end
+            yield first, start, end
