@@ -15,7 +15,7 @@ from halfstar.operators.cleaning import (
     genre_totals,
     with_rating_year,
 )
-from halfstar.operators.joins import lookup, union_all
+from halfstar.operators.joins import gathered, lookup, union_all
 from halfstar.operators.ranking import with_position
 from halfstar.session import run_together
 from halfstar.sources.workspace import materialize
@@ -81,17 +81,28 @@ def summarize_movies(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def summarize_users(ratings: DataFrame) -> DataFrame:
-    """Activity and generosity of every user, and how far they rate from the movies' means."""
+    """Activity and generosity of every user, and how far they rate from the movies' means.
+
+    Days and movies are counted apart: two distinct counts in one aggregate triple its rows.
+    """
     movie_means = materialize(ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
-    return lookup(ratings, movie_means, "movie_id", salt_by=ratings).groupBy("user_id").agg(
+    compared = lookup(ratings, movie_means, "movie_id", salt_by=ratings).withColumn(
+        "distance", F.abs(F.col("rating") - F.col("movie_mean"))
+    )
+    choices = gathered(compared, "user_id", salt_by=ratings).groupBy("user_id").agg(
+        F.count_distinct("movie_id").alias("n_movies"), F.avg("distance").alias("mean_distance")
+    )
+    habits = gathered(ratings, "user_id", salt_by=ratings).groupBy("user_id").agg(
         F.count("*").alias("n"),
-        F.count_distinct("movie_id").alias("n_movies"),
         F.count_distinct(utc_date("ts")).alias("active_days"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.avg("rating").alias("mean_rating"),
         F.avg(is_whole_star().cast("int")).alias("whole_star_share"),
-        F.avg(F.abs(F.col("rating") - F.col("movie_mean"))).alias("mean_distance"),
+    )
+    return lookup(habits, choices, "user_id", how="inner").select(
+        "user_id", "n", "n_movies", "active_days", "first_ts", "last_ts",
+        "mean_rating", "whole_star_share", "mean_distance",
     )
 
 
