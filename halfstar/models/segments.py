@@ -12,6 +12,7 @@ from halfstar.functions.columns import sql_array, sql_double
 from halfstar.functions.genres import distinct_genres
 from halfstar.functions.statistics import DEFAULT_REG_PARAM
 from halfstar.operators.cleaning import with_movies
+from halfstar.operators.joins import bounded_tasks, gathered
 from halfstar.operators.split import DEFAULT_SEED
 from halfstar.operators.summaries import rating_totals
 from halfstar.sources.tables import literal_table
@@ -38,7 +39,8 @@ def taste_vectors(
     A value is the shrunk mean of how far the user rates that genre above their own average.
     """
     lists = catalog.select("movie_id", distinct_genres().alias("genre_list"))
-    rows = with_movies(ratings, lists).withColumn("genre", F.explode("genre_list"))
+    by_user = gathered(with_movies(ratings, lists), "user_id", salt_by=ratings)
+    rows = by_user.withColumn("genre", F.explode("genre_list"))
     totals = materialize(rating_totals(rows, "user_id", "genre"))
     vocabulary = totals.select("genre").distinct().limit(MAX_GENRES + 1)
     genres = sorted(row["genre"] for row in vocabulary.collect())
@@ -64,8 +66,9 @@ def segment_users(
 ) -> Segmentation:
     """Cluster the users' tastes with k-means, into ``k`` segments if that many tastes differ."""
     spark = ratings.sparkSession
-    tastes, genres = taste_vectors(ratings, catalog)
-    tastes = materialize(tastes).withColumn("features", array_to_vector(F.col("taste")))
+    with bounded_tasks(ratings):
+        tastes, genres = taste_vectors(ratings, catalog)
+        tastes = materialize(tastes).withColumn("features", array_to_vector(F.col("taste")))
     if genres:
         # Seeding samples by partition and place, so a fixed layout makes it ignore input order.
         partitions = max(MIN_PARTITIONS, math.ceil(tastes.count() / USERS_PER_PARTITION))
