@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import having, lookup
+from halfstar.operators.joins import bounded_tasks, having, lookup
 from halfstar.operators.summaries import ENTITY_KEYS, by_entity
 from halfstar.sources.workspace import Scratch, materialize
 
@@ -39,7 +39,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     Each user is first folded into one of their movies, which leaves a much smaller graph of
     movies. That graph is contracted until no link remains.
     """
-    with Scratch(ratings.sparkSession) as scratch:
+    with Scratch(ratings.sparkSession) as scratch, bounded_tasks(ratings):
         anchor = F.min_by("movie_id", F.xxhash64("movie_id")).alias("node")
         anchors = scratch.keep(ratings.groupBy("user_id").agg(anchor))
         anchored = lookup(ratings, anchors, "user_id", salt_by=ratings)
