@@ -1,12 +1,13 @@
 """The graph in which every rating links a user to a movie."""
 
 import itertools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import bounded_tasks, having, lookup
-from halfstar.operators.summaries import ENTITY_KEYS, by_entity
+from halfstar.operators.joins import bounded_tasks, having, lookup, union_all
+from halfstar.operators.summaries import ENTITY_KEYS
 from halfstar.sources.workspace import Scratch, materialize
 
 MIN_PARTNERS = 10
@@ -16,21 +17,26 @@ def dense_core(ratings: DataFrame, min_partners: int = MIN_PARTNERS) -> DataFram
     """The largest set of users and movies in which each has ``min_partners`` partners in the set.
 
     Members with too few partners are dropped until none is left to drop. The links are stored
-    once; a pass writes only the members' new partner counts.
+    once. A pass picks out only the links of the members that it drops, and takes them off their
+    partners' counts, so once few are dropped, the links are read without being shuffled.
     """
-    with Scratch(ratings.sparkSession) as scratch:
+    with Scratch(ratings.sparkSession) as scratch, bounded_tasks(ratings):
         links = scratch.keep(ratings.select("user_id", "movie_id").distinct())
-        everyone = members = scratch.keep(_partner_counts(links))
-        is_weak = F.col("n_partners") < min_partners
+        members = scratch.keep(_partner_counts(dict.fromkeys(ENTITY_KEYS, links), "n_partners"))
+        members = members.withColumn("n_core_partners", F.col("n_partners"))
+        is_weak = F.col("n_core_partners") < min_partners
         while not members.where(is_weak).isEmpty():
-            inside = links
-            for kind, key in ENTITY_KEYS.items():
-                strong = members.where(~is_weak & (F.col("kind") == kind))
-                strong = strong.withColumnRenamed("entity_id", key)
-                inside = having(inside, strong, key, salt_by=links)
-            members = scratch.keep(_partner_counts(inside))
-        core = members.withColumnRenamed("n_partners", "n_core_partners")
-        return materialize(everyone.join(core, ["kind", "entity_id"]))
+            cut = {}
+            for kind, partner in itertools.permutations(ENTITY_KEYS):
+                key = ENTITY_KEYS[kind]
+                weak = members.where(is_weak & (F.col("kind") == kind))
+                dropped = scratch.keep(weak.select(F.col("entity_id").alias(key)))
+                cut[partner] = having(links, dropped, key, salt_by=links)
+            losses = _partner_counts(cut, "n_lost")
+            staying = lookup(members.where(~is_weak), losses, "kind", "entity_id")
+            left = F.expr("n_core_partners - coalesce(n_lost, 0)")
+            members = scratch.keep(staying.withColumn("n_core_partners", left).drop("n_lost"))
+        return materialize(members)
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
@@ -62,8 +68,14 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     return lookup(placed, components, "root", salt_by=placed).drop("root")
 
 
-def _partner_counts(links: DataFrame) -> DataFrame:
-    return by_entity(links).groupBy("kind", "entity_id").agg(F.count("*").alias("n_partners"))
+def _partner_counts(links: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Count the links given for each ``kind`` by the ``entity_id`` at that end."""
+    return union_all(
+        own.groupBy(F.col(ENTITY_KEYS[kind]).alias("entity_id"))
+        .agg(F.count("*").alias(name))
+        .select(F.lit(kind).alias("kind"), "*")
+        for kind, own in links.items()
+    )
 
 
 def _contract(links: DataFrame, scratch: Scratch) -> DataFrame:
