@@ -21,6 +21,7 @@ from halfstar.models.effects import (
 )
 from halfstar.models.evaluation import PLAIN, REGULARIZED
 from halfstar.operators.cleaning import genre_rows, genre_totals, with_rating_year
+from halfstar.operators.joins import bounded_tasks
 from halfstar.operators.summaries import pooled_mean, rating_totals
 from halfstar.sources.tables import Site, write_table
 from halfstar.sources.workspace import new_folder
@@ -201,7 +202,8 @@ def validation_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit(
     site: Site, reg_param: float = DEFAULT_REG_PARAM, terms: Sequence[Term] = REGULARIZED_TERMS
 ) -> EffectsModel:
-    return fit_effects(with_rating_year(site.ratings), site.movies, reg_param, terms)
+    with bounded_tasks(site.ratings):
+        return fit_effects(with_rating_year(site.ratings), site.movies, reg_param, terms)
 
 
 def _effect_table(site: Site, term: Term, reg_param: float) -> DataFrame:
