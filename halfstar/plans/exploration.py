@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import profile, quality
 from halfstar.operators.cleaning import clean
-from halfstar.operators.joins import side_by_side, union_all
+from halfstar.operators.joins import bounded_tasks, side_by_side, union_all
 from halfstar.sources.tables import Site, write_table, write_tables
 from halfstar.sources.workspace import materialize, new_folder
 
@@ -14,7 +14,8 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store every exploratory table, and return the counts by rating, year, release and genre."""
     site = Site(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "exploration_report")
-    stored = write_tables(profile.exploration_tables(site.log, site.movies), out_dir)
+    with bounded_tasks(site.log):
+        stored = write_tables(profile.exploration_tables(site.log, site.movies), out_dir)
     labels = {
         "rating": F.format_string("%.2f", "rating"),
         "rating_year": F.col("rating_year").cast("string"),
