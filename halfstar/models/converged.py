@@ -4,14 +4,16 @@ The effects minimize the squared error plus ``reg_param`` times their own square
 effects, the best user effects have a closed form; putting that in leaves one linear system over
 the movies alone. It is solved by preconditioned conjugate gradients, which needs a fraction of the
 passes that alternating between the two sides would, above all when one pair is rated very often.
+The pairs are packed once and stay in place, so an iteration moves only numbers about movies.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.statistics import DEFAULT_REG_PARAM
 from halfstar.models.effects import MOVIE, USER, EffectsModel
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import bounded_tasks
+from halfstar.operators.pair_blocks import PairBlocks, pair_blocks
 from halfstar.operators.summaries import pooled_mean, rating_totals
 from halfstar.sources.workspace import Scratch, materialize
 
@@ -22,40 +24,38 @@ MAX_ITERATIONS = 500
 def fit_jointly(
     ratings: DataFrame, reg_param: float = DEFAULT_REG_PARAM, tolerance: float = TOLERANCE
 ) -> EffectsModel:
-    """Fit until every effect is provably within ``tolerance`` of the exact solution."""
+    """Fit valid ratings until each effect is provably within ``tolerance`` of the exact solution."""
     if reg_param <= 0:
         raise ValueError("The joint fit has a unique solution only for a reg_param above 0")
     n = F.col("n")
-    with Scratch(ratings.sparkSession) as scratch:
-        pairs = scratch.keep(rating_totals(ratings, "user_id", "movie_id"))
-        n_ratings, mean = pairs.agg(F.sum(n), pooled_mean()).first()
-        pairs = pairs.withColumn("total", F.col("total") - n * F.lit(mean))
-        movies = materialize(_solve_movies(pairs, reg_param, tolerance, scratch))
-        remaining = F.sum(F.col("total") - n * F.col("effect"))
-        users = materialize(
-            lookup(pairs, movies.select("movie_id", "effect"), "movie_id", salt_by=pairs)
-            .groupBy("user_id")
-            .agg(F.sum(n).alias("n"), (remaining / (F.sum(n) + reg_param)).alias("effect"))
-        )
+    with Scratch(ratings.sparkSession) as scratch, bounded_tasks(ratings):
+        rated = scratch.keep(rating_totals(ratings, "movie_id"))
+        n_ratings, n_movies, mean = rated.agg(F.sum(n), F.count("*"), pooled_mean()).first()
+        totals = rating_totals(ratings, "user_id", "movie_id")
+        with pair_blocks(totals, n_ratings or 0, n_movies, scratch) as pairs:
+            system = scratch.keep(_movie_system(pairs, rated, mean, reg_param))
+            movies = materialize(_solve_movies(system, pairs, reg_param, tolerance, scratch))
+            sums = pairs.by_user(movies.withColumn("value", F.lit(mean) + F.col("effect")))
+            effect = (F.col("total") - F.col("value")) / (n + reg_param)
+            users = materialize(sums.select("user_id", n, effect.alias("effect")))
     tables = {MOVIE: movies.withColumn("n_ratings", n), USER: users.withColumn("n_ratings", n)}
     return EffectsModel(mean, n_ratings or 0, reg_param, tables)
 
 
 def _solve_movies(
-    pairs: DataFrame, reg_param: float, tolerance: float, scratch: Scratch
+    system: DataFrame, pairs: PairBlocks, reg_param: float, tolerance: float, scratch: Scratch
 ) -> DataFrame:
     """Conjugate gradients, with one stored row per movie and one written table per iteration.
 
     The system's inverse has no negative entry, so no effect is further from the solution than the
     largest ratio of a movie's ``residual`` to its ``row_sum``.
     """
-    state = scratch.keep(_movie_system(pairs, reg_param, scratch))
-    state = state.withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / diagonal")})
+    state = system.withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / diagonal")})
     progress, error_bound = _measure(state)
     for _ in range(MAX_ITERATIONS):
         if error_bound is None or error_bound <= tolerance:
             return state.select("movie_id", "n", "effect")
-        state = scratch.keep(_with_image(state, pairs, reg_param, scratch))
+        state = scratch.keep(_with_image(state, pairs, reg_param))
         step = progress / state.agg(F.expr("sum(direction * image)")).first()[0]
         state = state.withColumns({
             "effect": F.col("effect") + step * F.col("direction"),
@@ -68,35 +68,37 @@ def _solve_movies(
     raise RuntimeError(f"The joint fit did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _movie_system(pairs: DataFrame, reg_param: float, scratch: Scratch) -> DataFrame:
+def _movie_system(
+    pairs: PairBlocks, movies: DataFrame, mean: float | None, reg_param: float
+) -> DataFrame:
     """Per movie: the system's right-hand side (the first ``residual``), diagonal and row sum."""
-    weight = F.sum("n") + reg_param
-    users = pairs.groupBy("user_id").agg(
-        weight.alias("user_weight"), (F.sum("total") / weight).alias("user_level")
+    mean = F.lit(mean).cast("double")
+    sums = pairs.by_movie(
+        movies.withColumn("value", mean),
+        n=lambda n, user: n,
+        levels=lambda n, user: n * (user["total"] - user["value"]) / (user["n"] + reg_param),
+        kept=lambda n, user: n * (1 - n / (user["n"] + reg_param)),
+        shares=lambda n, user: n / (user["n"] + reg_param),
     )
-    return lookup(pairs, scratch.keep(users), "user_id", salt_by=pairs).groupBy("movie_id").agg(
-        F.sum("n").alias("n"),
-        F.expr("sum(total - n * user_level)").alias("residual"),
-        (reg_param + F.expr("sum(n * (1 - n / user_weight))")).alias("diagonal"),
-        (reg_param * F.expr("1 + sum(n / user_weight)")).alias("row_sum"),
+    return sums.select(
+        "movie_id",
+        F.col("n").cast("bigint"),
+        (F.col("total") - F.col("n") * mean - F.col("levels")).alias("residual"),
+        (reg_param + F.col("kept")).alias("diagonal"),
+        (reg_param * (1 + F.col("shares"))).alias("row_sum"),
     )
 
 
-def _with_image(
-    state: DataFrame, pairs: DataFrame, reg_param: float, scratch: Scratch
-) -> DataFrame:
+def _with_image(state: DataFrame, pairs: PairBlocks, reg_param: float) -> DataFrame:
     """Multiply ``direction`` by the system: out to the users and back to the movies."""
-    outward = lookup(pairs, state.select("movie_id", "direction"), "movie_id", salt_by=pairs)
-    response = _weighted_sum("direction") / (F.sum("n") + reg_param)
-    users = scratch.keep(outward.groupBy("user_id").agg(response.alias("response")))
-    back = lookup(pairs, users, "user_id", salt_by=pairs).groupBy("movie_id")
-    echoes = back.agg(_weighted_sum("response").alias("echo"))
+    echoes = pairs.by_movie(
+        state.withColumnRenamed("direction", "value"),
+        echo=lambda n, user: n * user["value"] / (user["n"] + reg_param),
+    )
     image = (F.col("n") + reg_param) * F.col("direction") - F.col("echo")
-    return echoes.join(state, "movie_id").withColumn("image", image).drop("echo")
-
-
-def _weighted_sum(value: str) -> Column:
-    return F.sum(F.col("n") * F.col(value))
+    # A broadcast would take every movie through the driver in each iteration.
+    joined = state.join(echoes.select("movie_id", "echo").hint("shuffle_hash"), "movie_id")
+    return joined.withColumn("image", image).drop("echo")
 
 
 def _measure(state: DataFrame) -> tuple[float | None, float | None]:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from halfstar.models.converged import TOLERANCE, fit_jointly
+from halfstar.operators import pair_blocks
 from halfstar.operators.graph import connected_components, dense_core
 from halfstar.plans import structure
 from tests.helpers import assert_same_rows, ratings_table, valid_rows, write_site
@@ -97,6 +98,16 @@ def test_the_joint_fit_converges_when_one_pair_holds_most_rows(spark, tmp_path):
     assert_same_rows(fitted, expected_joint_fit(ratings, 0.5), TOLERANCE)
 
 
+def test_the_joint_fit_is_the_same_in_many_blocks_and_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pair_blocks, "PAIRS_PER_COHORT", 20)
+    monkeypatch.setattr(pair_blocks, "MOVIES_PER_SHARD", 3)
+    draw, ids = random.Random(0), [-(2**63), 2**63 - 1, *range(28)]
+    ratings = [(*draw.choices(ids, k=2), draw.randint(1, 10) / 2, 0) for _ in range(150)]
+    ratings += [(1, 2, 5.0, 0)] * 300 + [(99, 99, 1.0, 0)]
+    fitted = structure.converged_effects_model(spark, write_site(tmp_path, ratings=ratings))
+    assert_same_rows(fitted, expected_joint_fit(ratings, 4.5), TOLERANCE)
+
+
 def test_the_joint_fit_needs_shrinkage(spark):
     with pytest.raises(ValueError, match="above 0"):
         fit_jointly(ratings_table(spark, as_ratings([(1, 1)])), reg_param=0)
