@@ -109,10 +109,9 @@ def stratified_draw(
     key = row_key or identified.columns
     # Hashes skip nulls, so the flags keep (null, x) and (x, null) apart.
     identity = [F.lit(seed), *key, *map(F.isnull, key)]
-    tickets = materialize(
-        identified.select(
-            *rows.columns, F.xxhash64(*identity).alias("_ticket"), F.hash(*identity).alias("_tie")
-        )
+    # Tickets are random bits that no file compresses, so they are hashed anew, not stored.
+    tickets = materialize(identified).select(
+        *rows.columns, F.xxhash64(*identity).alias("_ticket"), F.hash(*identity).alias("_tie")
     )
 
     strata = quartile_strata(_rating_counts(tickets))

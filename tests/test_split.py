@@ -1,6 +1,8 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from os.path import getsize
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -137,3 +139,10 @@ def test_repair_moves_cold_rows_in_one_pass(spark, tmp_path):
     holdouts.cold_start_repair(spark, data_dir, f"{tmp_path}/out")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/train"), train + cold)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/test"), covered)
+
+
+def test_a_draw_stores_no_tickets(spark):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("id", "double(id % 5) AS rating")
+    marked = split.stratified_draw(rows, 0.1, row_key=["id"]).rows
+    assert marked.where("drawn").count() == 5000
+    assert 0 < sum(getsize(urlparse(file).path) for file in marked.inputFiles()) < 8 * 50_000
