@@ -11,8 +11,8 @@ The classic study makes its second split on genre rows, so a rating of a movie w
 can be in both train and test. With the split unit ``rating``, such rows stay together.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from halfstar.models.effects import ALL_TERMS, REGULARIZED_TERMS, Variant
 from halfstar.operators import cleaning, profile, split
 from halfstar.operators.joins import union_all
 from halfstar.operators.split import DEFAULT_SEED, TEST_FRACTION, VALIDATION_FRACTION
-from halfstar.session import run_together
+from halfstar.session import COMPACT_TABLES, run_together, scoped_settings
 from halfstar.sources.tables import write_table, write_tables
 from halfstar.sources.text_files import read_movies, read_ratings, skim_movie_ids
 from halfstar.sources.workspace import materialize
@@ -64,6 +64,17 @@ REPORT_TABLES = {
 }
 
 
+def _with_compact_tables(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job that stores the ratings several times over compress its tables tightly."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scoped_settings(spark, COMPACT_TABLES):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def prepare_holdout_tables(
     spark: SparkSession,
     ratings_file: str,
@@ -79,6 +90,7 @@ def prepare_holdout_tables(
     return union_all(rows.withColumn("side", F.lit(side)) for side, rows in stored.items())
 
 
+@_with_compact_tables
 def rating_study(
     spark: SparkSession,
     ratings_file: str,
@@ -100,6 +112,7 @@ def rating_study(
     return tables["ledger"].select("step", "method", "rmse")
 
 
+@_with_compact_tables
 def split_leak_study(
     spark: SparkSession,
     ratings_file: str,
@@ -142,6 +155,7 @@ def split_leak_study(
     return write_table(in_order, f"{out_dir}/ledgers")
 
 
+@_with_compact_tables
 def report_tables(
     spark: SparkSession,
     ratings_file: str,

@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
 # Spark otherwise keeps the shuffle files of finished queries until the driver collects its garbage.
 # Under this setting, give MLlib stored tables only: it reads its input after that query has ended.
 EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Unlike Snappy, this codec shortens values that vary in only a few bits, such as ids and stars.
+COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def build_session(

@@ -1,5 +1,7 @@
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from halfstar.cli import build_parser
@@ -176,3 +178,12 @@ def test_fractions_units_and_lambda_can_be_set_on_the_command_line(spark, lines,
 def test_wrong_options_are_refused_before_any_file_is_read(spark, options):
     with pytest.raises(ValueError):
         study.split_leak_study(spark, "no ratings", "no movies", "nowhere", **options)
+
+
+def codecs(folder):
+    files = map(pq.read_metadata, Path(folder).rglob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_the_splits_are_stored_compactly(report):
+    assert codecs(f"{report[1]}/splits") == {"ZSTD"}
