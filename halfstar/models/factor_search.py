@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from halfstar.functions.kernels import best_unrated
 from halfstar.models.factorization import FactorModel
-from halfstar.operators.joins import having, lookup
+from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import LIST_LENGTH, top_k_per_group, with_position
 from halfstar.sources.workspace import materialize
 
 MOVIES_PER_BLOCK = 1024
 USERS_PER_TILE = 4096
+# A user is shuffled once for so many blocks, and their tile takes as many times more users.
+BLOCKS_PER_VISIT = 16
 # Keeps floating-point error from pruning a movie that ties with the bar.
 SLACK = 1e-9
 
@@ -42,16 +44,13 @@ def recommend_by_factors(
     # Any positive scale gives a valid bound; a typical user's length makes it tight for most users.
     scale = model.users.agg(F.sqrt(F.avg(_length() ** 2))).first()[0] or 1.0
     reach = F.hypot(_length() * scale, F.greatest("offset", F.lit(0.0))).alias("reach")
-    movies = materialize(
-        with_position(eligible.select("*", reach), F.desc("reach"), "movie_id").withColumns({
-            "block": F.expr(f"(position - 1) DIV {block_size}"),
-            "slot": F.expr(f"(position - 1) % {block_size}"),
-        })
-    )
+    movies = with_position(eligible.select("*", reach), F.desc("reach"), "movie_id")
+    movies = materialize(movies.withColumn("block", F.expr(f"(position - 1) DIV {block_size}")))
 
     def rated_slots(first_block: int, depth: int) -> DataFrame:
         slots = movies.where(F.col("block").between(first_block, depth - 1))
-        slots = slots.select("movie_id", "block", "slot")
+        # Stored apart, these movies show their true size; if they are few, no rating is shuffled.
+        slots = materialize(slots.select("movie_id", "position"))
         return lookup(rated, slots, "movie_id", how="inner", salt_by=rated)
 
     def ranked(matches: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def recommend_by_factors(
 
     no_bar = F.lit(float("-inf"))
     everyone = model.users.withColumns({"bar": no_bar, "depth": F.lit(1).cast("bigint")})
-    lists = materialize(ranked(_search(everyone, 0, movies, rated_slots(0, 1), k)))
+    lists = materialize(ranked(_search(everyone, 0, movies, rated_slots(0, 1), k, block_size)))
 
     bars = lists.where(F.col("rank") == k).select("user_id", (F.col("appeal") - SLACK).alias("bar"))
     users = model.users.join(bars, "user_id", "left").withColumn("bar", F.coalesce("bar", no_bar))
@@ -70,8 +69,8 @@ def recommend_by_factors(
     )
     greatest_depth = searching.agg(F.max("depth")).first()[0]
     if greatest_depth:
-        in_reach = having(rated_slots(1, greatest_depth), searching, "user_id")
-        further = _search(searching, 1, movies, in_reach, k)
+        in_reach = rated_slots(1, greatest_depth)
+        further = _search(searching, 1, movies, in_reach, k, block_size)
         lists = ranked(lists.drop("rank").unionByName(further))
 
     score = (model.mean + F.col("offset") + F.col("appeal")).alias("score")
@@ -98,27 +97,44 @@ def _blocks_within(needed_reach: Column, movies: DataFrame) -> Column:
 
 
 def _search(
-    users: DataFrame, first_block: int, movies: DataFrame, rated_slots: DataFrame, k: int
+    users: DataFrame,
+    first_block: int,
+    movies: DataFrame,
+    rated_slots: DataFrame,
+    k: int,
+    block_size: int,
 ) -> DataFrame:
     """Score users against the blocks from ``first_block`` up to their ``depth``.
 
-    A block is copied into as many tiles as its visitors fill. There are at most 64 depths.
+    A visit takes in a *span* of blocks, which is named after its first. A span is copied into as
+    many tiles as its visitors fill. There are at most 64 depths.
     """
+    depths = sorted(users.groupBy("depth").count().collect(), reverse=True)
+    greatest_depth = depths[0][0] if depths else first_block + 1
+    width = min(greatest_depth - first_block, BLOCKS_PER_VISIT)
     n_tiles, visitors = F.lit(None).cast("bigint"), 0
-    for depth, n_users in sorted(users.groupBy("depth").count().collect(), reverse=True):
+    for depth, n_users in depths:
         visitors += n_users
-        tiles = math.ceil(visitors / USERS_PER_TILE)
-        n_tiles = F.when(F.col("block") < depth, tiles).otherwise(n_tiles)
-
-    blocks = F.explode(F.sequence(F.lit(first_block), F.col("depth") - 1))
-    rated = rated_slots.groupBy("user_id", "block").agg(F.collect_set("slot").alias("rated"))
-    visits = lookup(users.withColumn("block", blocks), rated, "user_id", "block").select(
-        F.col("block").alias("visited"),
+        tiles = math.ceil(visitors / (USERS_PER_TILE * width))
+        n_tiles = F.when(F.col("span") < depth, tiles).otherwise(n_tiles)
+
+    place = f"(position - {1 + first_block * block_size})"
+    in_span = {
+        "span": F.expr(f"{first_block} + {place} DIV {width * block_size} * {width}"),
+        "slot": F.expr(f"{place} % {width * block_size}"),
+    }
+    spans = F.explode(F.expr(f"sequence({first_block}L, depth - 1, {width}L)"))
+    rated = rated_slots.withColumns(in_span).groupBy("user_id", "span")
+    rated = rated.agg(F.collect_set("slot").alias("rated"))
+    visits = lookup(users.withColumn("span", spans), rated, "user_id", "span").select(
+        F.col("span").alias("visited"),
         F.pmod(F.xxhash64("user_id"), n_tiles).alias("tile"),
+        ((F.col("depth") - F.col("span")) * block_size).alias("n_slots"),
         "user_id", "factors", "bar", "rated",
     )
-    copies = movies.where(F.col("block") >= first_block).select(
-        "block",
+    searched = movies.where(F.col("block").between(first_block, greatest_depth - 1))
+    copies = searched.withColumns(in_span).select(
+        "span",
         F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"),
         "movie_id", "slot", "offset", "factors",
     )
@@ -129,5 +145,5 @@ def _search(
             return no_matches
         return best_unrated(tile_users, tile_movies, k)
 
-    tiled = visits.groupBy("visited", "tile").cogroup(copies.groupBy("block", "tile"))
+    tiled = visits.groupBy("visited", "tile").cogroup(copies.groupBy("span", "tile"))
     return tiled.applyInArrow(score_tile, MATCH_SCHEMA)
