@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import sql_array, sql_double
@@ -306,6 +306,32 @@ def fit_family(
     return ModelFamily(tuple(variants), means, sizes, tables)
 
 
+def user_genre_residuals(
+    ratings: DataFrame, catalog: DataFrame, reg_param: float = DEFAULT_REG_PARAM
+) -> DataFrame:
+    """Fit movie, user and genre effects, and sum what they leave of the same ratings.
+
+    A row has the ``n`` genre rows of a ``user_id`` and ``genre``, and their ``residual`` in all.
+    The last two effects are constant within such a cell and follow from the cells' totals, so the
+    ratings meet their movie and their user only once for the fit and the residuals together.
+    """
+    model = fit_effects(ratings, catalog, reg_param, [MOVIE])
+    listed = model.tables[MOVIE].join(catalog.select("movie_id", "genres"), "movie_id", "left")
+    movies = materialize(listed.select("movie_id", "genres", "effect"))
+    rows = lookup(ratings, movies, "movie_id", salt_by=ratings)
+    cells = explode_genres(gathered(rows, "user_id", salt_by=ratings)).groupBy("user_id", "genre")
+    cells = cells.agg(
+        F.count("*").alias("n"),
+        F.expr(f"sum(rating - {sql_double(model.mean)} - effect) AS residual"),
+    )
+    n, residual, own = F.col("n"), F.col("residual"), Window.partitionBy("user_id")
+    user_effect = F.sum(residual).over(own) / (F.sum(n).over(own) + reg_param)
+    cells = materialize(cells.withColumn("residual", residual - n * user_effect))
+    genres = cells.groupBy("genre").agg((F.sum(residual) / (F.sum(n) + reg_param)).alias("effect"))
+    cells = lookup(cells, materialize(genres), "genre", salt_by=cells)
+    return cells.withColumn("residual", residual - n * F.col("effect")).drop("effect")
+
+
 class _Columns:
     """Expands a SQL template into one expression per variant, or per set of training rows.
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
-from halfstar.functions.statistics import shrunk_mean, stable
+from halfstar.functions.statistics import DEFAULT_REG_PARAM, stable
 from halfstar.models import evaluation
-from halfstar.models.effects import MOVIE, fit_effects, fit_family
+from halfstar.models.effects import MOVIE, fit_effects, fit_family, user_genre_residuals
 from halfstar.models.evaluation import PLAIN, REGULARIZED
 from halfstar.operators.cleaning import describe_movies
+from halfstar.operators.joins import bounded_tasks
 from halfstar.operators.ranking import LIST_LENGTH, top_k_per_group
 from halfstar.sources.tables import Site
 
@@ -85,9 +86,10 @@ def rmse_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each user's liking for each genre from what the model leaves unexplained."""
     site = Site(spark, data_dir)
-    affinity = stable(shrunk_mean(F.col("rating") - F.col("prediction")))
-    groups = _score(site, site.ratings).groupBy("user_id", "genre")
-    return groups.agg(F.count("*").alias("n"), affinity.alias("affinity"))
+    with bounded_tasks(site.ratings):
+        cells = user_genre_residuals(site.ratings, site.movies)
+    affinity = stable(F.col("residual") / (F.col("n") + DEFAULT_REG_PARAM))
+    return cells.select("user_id", "genre", "n", affinity.alias("affinity"))
 
 
 def _score(site: Site, ratings: DataFrame) -> DataFrame:
