@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import sql_array
-from halfstar.operators.joins import flag_known
+from halfstar.operators.joins import lookup
 from halfstar.session import shuffle_partitions
 from halfstar.sources.workspace import materialize
 
@@ -123,8 +123,17 @@ def stratified_draw(
 
 
 def flag_cold_starts(held_out: DataFrame, train: DataFrame) -> DataFrame:
-    """Add ``user_known`` and ``movie_known``: whether each, on its own, occurs in training."""
-    return flag_known(held_out, train, user_known=["user_id"], movie_known=["movie_id"])
+    """Add ``user_known`` and ``movie_known``: whether each, on its own, occurs in training.
+
+    The unknown ids are found first. They are usually few enough to be broadcast, so that the
+    held-out rows, however wide, need no shuffle.
+    """
+    flagged = held_out
+    for flag, key in (("user_known", "user_id"), ("movie_known", "movie_id")):
+        ids = held_out.select(key, F.lit(False).alias(flag)).union(train.select(key, F.lit(True)))
+        unknown = ids.groupBy(key).agg(F.max(flag).alias(flag)).where(~F.col(flag))
+        flagged = lookup(flagged, materialize(unknown), key, salt_by=held_out).fillna(True, flag)
+    return flagged
 
 
 def is_covered() -> Column:
